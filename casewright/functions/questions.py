@@ -1,0 +1,31 @@
+"""Grading questions that a plain word match can answer."""
+
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from casewright.functions.expressions import ColumnOrName
+
+# Whole questions that ask for nothing but one quoted word, which stands at the braces.
+WORD_QUESTIONS = (
+    "Does this answer contain the word {}?",
+    "Kommt in der Antwort das Wort {} vor?",
+    "¿Aparece la palabra {} en la respuesta?",
+    "回答里有没有{}这个词?",
+)
+QUOTE_PAIRS = ("''", '""', "“”", "„“", "«»")
+
+_MARKS = "".join(QUOTE_PAIRS)
+_WORD = f"[^{_MARKS}]+"
+_QUOTED_WORD = "(?:" + "|".join(left + _WORD + right for left, right in QUOTE_PAIRS) + ")"
+
+
+def target_word(question: ColumnOrName, forms: tuple[str, ...] = WORD_QUESTIONS) -> Column:
+    """The word that a question asks for, or null unless the whole question is one of ``forms``.
+
+    A question that only resembles them may ask for more than the word, so it needs a judge.
+    """
+    patterns = (_QUOTED_WORD.join(map(re.escape, form.split("{}"))) for form in forms)
+    is_word_question = F.regexp_like(question, F.lit(rf"\A(?:{'|'.join(patterns)})\z"))
+    return F.when(is_word_question, F.regexp_extract(question, f"[{_MARKS}]({_WORD})", 1))
