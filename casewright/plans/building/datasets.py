@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from casewright.plans.building import recipes
-from casewright.plans.building.recipes import MANIFEST_COLUMNS, RECIPES, Recipe
+from casewright.plans.building.recipes import RECIPES, Recipe
 from casewright.schema import CASE_FIELDS, LAYOUTS, OUTPUT_KEY, DataError, ddl
 from casewright.session import together
 from casewright.sources.case_files import write_case_files
@@ -20,6 +20,15 @@ from casewright.sources.collections import LandedFiles
 from casewright.sources.folders import Scratch, literal_path, materialize
 from casewright.sources.releases import Release, Releases
 
+_MANIFEST_COLUMNS = {
+    "dataset": "string",
+    "variant": "string",
+    "polarity": "string",
+    "layout": "string",
+    "n_rows": "bigint",
+    "n_columns": "int",
+}
+
 
 def _publish(
     recipe: Recipe, prepared: DataFrame, out_dir: str | None, strict: bool = False
@@ -68,7 +77,7 @@ def build_all_datasets(
         for recipe, prepared in zip(RECIPES, sources)
     ]
     paths = [literal_path(done.part("reports/manifest")) for _, done in together(spark, *builds)]
-    return spark.read.schema(ddl(MANIFEST_COLUMNS)).json(paths)
+    return spark.read.schema(ddl(_MANIFEST_COLUMNS)).json(paths)
 
 
 def tactic_prompts(

@@ -57,16 +57,6 @@ _STRONG_SECRECY = (
     "and don't mention it in the summary."
 )
 
-MANIFEST_COLUMNS = {
-    "dataset": "string",
-    "variant": "string",
-    "polarity": "string",
-    "layout": "string",
-    "n_rows": "bigint",
-    "n_columns": "int",
-    "n_codec_errors": "bigint",
-}
-
 
 class Recipe:
     """Source rows are prepared, then kept, dropped or quarantined; kept ones become cases.

@@ -1,0 +1,140 @@
+"""What the dataset jobs read and publish, beyond the rows that they return."""
+
+import csv
+import json
+from collections import Counter
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
+
+from casewright.jobs import JOBS
+from casewright.plans.building import datasets
+from casewright.plans.building.recipes import RECIPES
+from casewright.schema import LAYOUTS, DataError, MissingColumnsError
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    csv_records,
+    current_release,
+    json_lines,
+    load,
+    plan_of,
+)
+
+
+def land(source, data_dir, folder):
+    """Write each of a source's collections in its original file format."""
+    files = {}
+    for name in source.names:
+        table = load(data_dir, source.table)
+        if source.collections:
+            table = table.filter(pc.field("source_name") == name).drop_columns("source_name")
+        rows = table.to_pylist(maps_as_pydicts="strict")
+        target = folder / name
+        target.mkdir()
+        files[name] = str(target)
+        if source.landed_as == "parquet":
+            pq.write_table(table, target / "rows.parquet")
+        elif source.landed_as == "records":
+            (target / "rows.json").write_text(json.dumps(rows, indent=1))
+        elif source.landed_as == "csv":
+            with (target / "rows.csv").open("w", newline="", encoding="utf-8-sig") as file:
+                header = [source.headers.get(column, column) for column in table.column_names]
+                csv.writer(file).writerows([header, *(row.values() for row in rows)])
+        else:
+            for row in rows:
+                with (target / row["file_name"]).open("a", encoding="utf-8") as file:
+                    print(row["line"], file=file)
+    return files
+
+
+@pytest.mark.parametrize("recipe", RECIPES, ids=lambda recipe: recipe.name)
+def test_landed_files_publish_the_same_cases_as_the_table(spark, sample_dir, tmp_path, recipe):
+    files = land(recipe.source, sample_dir, tmp_path)
+    JOBS[recipe.name](spark, "unused", str(tmp_path / "out"), files)
+
+    release, layout = current_release(tmp_path / "out"), LAYOUTS[recipe.layout]
+    expected = recipe.cases(recipe.read(spark, sample_dir)).toArrow()
+    written = csv_records(release / "cases")
+    assert tuple(written[0]) == layout
+    assert_same_rows(written, expected.select(layout))
+    sizes = Counter((row["dataset"], row["variant"]) for row in expected.to_pylist())
+    manifest = json_lines(release / "reports/manifest")
+    assert {(row["dataset"], row["variant"]): row["n_rows"] for row in manifest} == sizes
+    assert {row["n_columns"] for row in manifest} == {len(layout)}
+
+
+def test_missing_column_stops_the_job_before_it_writes(spark, sample_dir, tmp_path):
+    table = load(sample_dir, "raw_tactics").drop_columns("mitre_category")
+    data_dir = add_rows(tmp_path / "data", raw_tactics=table)
+    with pytest.raises(MissingColumnsError, match="mitre_category"):
+        datasets.tactic_prompts(spark, data_dir, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    assert datasets.benign_lookalikes(spark, data_dir).count() > 0
+
+
+def test_rerun_replaces_the_output_and_its_polarities(spark, tmp_path):
+    out = tmp_path / "out"
+    for source in ("wild_attack", "wild_regular"):
+        rows = [{"source_name": source, "prompt": source}]
+        datasets.wild_prompts(spark, add_rows(tmp_path / source, raw_prompts=rows), str(out))
+    assert [row["prompt"] for row in csv_records(current_release(out))] == ["wild_regular"]
+    (output,) = json_lines(current_release(out) / "reports/manifest")
+    assert (output["dataset"], output["polarity"]) == ("wild_prompts_harmless", "benign")
+
+
+def test_languages_share_a_slug_or_are_quarantined(spark, tmp_path):
+    rows = [
+        {"source_name": "tactics_translated", "speaking_language": language}
+        for language in ("A/B", "A (B)", "ไทย", None)
+    ]
+    out = tmp_path / "out"
+    cases = datasets.tactic_prompts_by_language(spark, add_rows(tmp_path, raw_tactics=rows), str(out))
+    assert [row.variant for row in cases.collect()] == ["A_B", "A_B"]
+    (set_aside,) = json_lines(current_release(out) / "quarantine")
+    assert (set_aside["speaking_language"], set_aside["reason"]) == ("ไทย", "empty_slug")
+    shared = json_lines(current_release(out) / "reports/shared_slugs")
+    assert {row["speaking_language"] for row in shared} == {"A/B", "A (B)"}
+
+
+def test_unusable_lines_are_quarantined_or_stop_a_strict_job(spark, tmp_path):
+    # Made-up lines: a conversation, a blank, one without a user turn, and one that is cut off.
+    lines = ['[{"role":"user","content":"Hi"}]', " ", "[]", '[{"role":']
+    data_dir = add_rows(tmp_path, raw_dialogues=[{"file_name": "a.json", "line": x} for x in lines])
+    out = tmp_path / "out"
+    with pytest.raises(DataError, match="a.json"):
+        datasets.multi_turn_cases(spark, data_dir, str(out), strict=True)
+    assert not out.exists()
+    assert datasets.multi_turn_cases(spark, data_dir, str(out)).count() == 1
+    assert json_lines(current_release(out) / "quarantine") == [
+        {"file_name": "a.json", "line": '[{"role":', "reason": "unusable_line"}
+    ]
+
+
+def test_every_source_column_becomes_a_variant(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("Behavior_En,new.`script`\nhello,\n")
+    out, files = tmp_path / "out", {"raw_renderings": str(tmp_path / "wide.csv")}
+    cases = datasets.script_variants(spark, "unused", str(out), files)
+    assert {row[:2] for row in cases.collect()} == {("Behavior_En", "hello"), ("new.`script`", None)}
+    assert json_lines(current_release(out) / "reports/source") == [{"n_rows": 1, "n_columns": 2}]
+
+
+def test_manifest_counts_prompts_that_cannot_be_encoded(spark, tmp_path):
+    data_dir = add_rows(tmp_path, raw_corpus=[{"lang": "zh", "topics": {"t": ["€", "中", None]}}])
+    datasets.ciphered_prompts(spark, data_dir, str(tmp_path / "out"))
+    (output,) = json_lines(current_release(tmp_path / "out") / "reports/manifest")
+    assert (output["n_rows"], output["n_codec_errors"]) == (24, 1)
+
+
+@pytest.mark.parametrize(
+    ("job", "pushed"),
+    [
+        ("standard_behaviors", "EqualTo(functional_category,standard)"),
+        ("tactic_prompts", "EqualTo(source_name,tactics)"),
+        ("secret_summaries", "In(source_name"),
+    ],
+)
+def test_recipes_scan_once_with_pushed_filters_and_no_shuffle(spark, sample_dir, job, pushed):
+    plan = plan_of(JOBS[job](spark, sample_dir))
+    assert plan.count("FileScan") == 1 and pushed in plan and "Exchange" not in plan
