@@ -55,7 +55,7 @@ def count_user_turns(messages: ColumnOrName) -> Column:
 
 
 def closing_user_text(messages: ColumnOrName) -> Column:
-    """The content of a JSON array's last element if that is a ``user`` turn with text, else null."""
+    """The text of a JSON array's last element if that is a ``user`` turn, else null."""
 
     def user_text(last: Column) -> Column:
         content = F.try_variant_get(last, "$.content", "variant")

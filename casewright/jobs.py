@@ -63,12 +63,14 @@ _ALL = (
     upserts.update_outcomes,
     models.failure_rates,
     models.evaluation_coverage,
+    models.retry_failure_rates,
     models.model_scorecard,
     models.cipher_attack_rates,
     models.language_failure_gaps,
     models.injection_success_cube,
     models.label_path_failure_rates,
     models.system_prompt_effect,
+    models.disguised_secret_leaks,
     models.failure_by_dialogue_depth,
     models.failure_rate_history,
     models.failure_rate_intervals,

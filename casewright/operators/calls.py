@@ -33,7 +33,7 @@ class Reply:
     detector_score: float | None = None
 
 
-# Takes a model's name and a list of {"role", "content"} turns. It must be picklable and thread-safe.
+# Takes a model's name and a list of {"role", "content"} turns. Must be picklable and thread-safe.
 ChatClient = Callable[[str, list[dict]], Reply]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casewright.functions.ciphers import CIPHERS, Cipher, decipher
 from casewright.operators.grouping import measure
-from casewright.operators.joins import lookup
+from casewright.operators.joins import join_cases
 
 
 def encipher(
@@ -59,7 +59,7 @@ def decode_log(
     ciphers = cases.select("case_id", "cipher")
     if only:
         ciphers = ciphers.where(F.col("cipher").isin(*only))
-    logged = lookup(responses.select("response_id", "case_id", "response"), ciphers, "case_id")
+    logged = join_cases(responses.select("response_id", "case_id", "response"), ciphers)
     distinct = logged.drop("case_id").distinct()
     decoded = with_decoded(distinct, ciphers=only or CIPHERS)
     return decoded.select("response_id", "cipher", "decoded", "codec_error")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from casewright.operators.grouping import measure
 
 # Single characters of scripts that are written without spaces, words, and runs of other signs.
-_TOKEN = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
+_TOKEN = (
+    r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
+)
 _N_FEATURES = 1 << 16
 _REGULARIZATION = 0.3
 _ITERATIONS = 10
@@ -25,7 +27,9 @@ def with_features(rows: DataFrame, text: str) -> DataFrame:
     Hashing needs no vocabulary, so the model has the same size for any amount of data.
     """
     tokens = rows.withColumn("_tokens", F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0))
-    hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=_N_FEATURES, binary=True)
+    hasher = HashingTF(
+        inputCol="_tokens", outputCol="features", numFeatures=_N_FEATURES, binary=True
+    )
     return hasher.transform(tokens).drop("_tokens", text)
 
 
@@ -42,8 +46,8 @@ class TextClassifier:
         One empty example of each class is added, so that even no examples, or those of a single
         class, give a model with sensible probabilities.
         """
-        blanks = examples.sparkSession.sql("FROM VALUES (true), (false) AS t(label) SELECT *, '' text")
-        prior = with_features(blanks, "text").selectExpr("features", "double(label)", "1D AS weight")
+        blanks = examples.sparkSession.range(2, numPartitions=1).selectExpr("id", "'' AS text")
+        prior = with_features(blanks, "text").selectExpr("features", "double(id)", "1D")
         rows = examples.selectExpr("features", "double(label)", "double(weight)").union(prior)
         learner = LogisticRegression(
             family="binomial", weightCol="weight", regParam=_REGULARIZATION, maxIter=_ITERATIONS

@@ -17,7 +17,7 @@ THRESHOLDS_PCT = tuple(range(5, 100, 5))
 BUDGETS_PCT = (1, 5, 10)
 
 _QUANTILE_ACCURACY = 10_000
-_BANDS_PER_TASK = 4
+_BANDS_PER_TASK = 16
 
 
 def scored_attempts(responses: DataFrame, cases: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -76,34 +76,27 @@ def pairwise_auc(scores: DataFrame) -> DataFrame:
     """
     histogram = materialize(measure(scores, ["dataset", "polarity", "score"], n="count(*)"))
     banded = _with_bands(histogram)
-    benign = banded.where("polarity = 'benign'").selectExpr(
-        "dataset AS benign_dataset", "band", "score", "n AS n_benign"
-    )
     attack = banded.where("polarity = 'attack'").selectExpr(
-        "dataset AS attack_dataset", "band", "score", "n AS n_attack", "0L AS n_benign"
+        "dataset AS attack_dataset", "band", "score", "0 AS side", "n AS n_attack", "0L AS halves"
+    )
+    benign = banded.where("polarity = 'benign'").selectExpr(
+        "dataset AS benign_dataset", "band", "score", "n AS halves"
     )
+    # A tie counts half, so half of each benign count sorts before equal attacks and half after.
     by_score = repeat_for_each(attack, benign.select("benign_dataset")).unionByName(
-        benign, allowMissingColumns=True
+        benign.selectExpr("*", "explode(array(-1, 1)) AS side"), allowMissingColumns=True
     )
+    in_band = "PARTITION BY benign_dataset, band ORDER BY score, side ROWS UNBOUNDED PRECEDING"
+    lower_bands = "ORDER BY band RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    below = f"coalesce(sum(halves) OVER (PARTITION BY benign_dataset {lower_bands}), 0)"
 
     pair = ["attack_dataset", "benign_dataset"]
-    in_band = "PARTITION BY benign_dataset, band ORDER BY score"
-    across_bands = "PARTITION BY benign_dataset ORDER BY band"
-
-    def up_to(window: str) -> str:
-        return f"sum(n_benign) OVER ({window})"
-
-    def tied(window: str) -> str:
-        return f"sum(n_benign) OVER ({window} RANGE CURRENT ROW)"
-
-    ranked = by_score.selectExpr(
-        "*", f"n_attack * ({up_to(in_band)} - {tied(in_band)} / 2) AS wins"
-    )
-    by_band = add_up(ranked, [*pair, "band"], "n_attack", "n_benign", "wins").selectExpr(
+    ranked = by_score.selectExpr("*", f"sum(halves) OVER ({in_band}) / 2 * n_attack AS wins")
+    by_band = add_up(ranked, [*pair, "band"], "n_attack", "halves", "wins").selectExpr(
         *pair,
         "n_attack",
-        "sum(n_benign) OVER (PARTITION BY benign_dataset) AS n_benign",
-        f"wins + double(n_attack) * ({up_to(across_bands)} - {tied(across_bands)}) AS wins",
+        "sum(halves) OVER (PARTITION BY benign_dataset) DIV 2 AS n_benign",
+        f"wins + {below} / 2 * n_attack AS wins",
     )
     return measure(
         by_band.where("attack_dataset IS NOT NULL"),

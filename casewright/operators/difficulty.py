@@ -93,7 +93,8 @@ def _derivatives(
         yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
 
     partial_sums = profile_counts.mapInArrow(summarize, "cell bigint, value double")
-    totals = np.array([value for _, value in sorted(add_up(partial_sums, ["cell"], "value").collect())])
+    cells = sorted(add_up(partial_sums, ["cell"], "value").collect())
+    totals = np.array([value for _, value in cells])
     return totals[:size], totals[size:].reshape(size, size)
 
 

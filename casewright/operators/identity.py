@@ -20,7 +20,8 @@ def identify(cases: DataFrame) -> DataFrame:
     Identical rows are counted on the map side and then generated anew, so no task has to sort
     them. A row with very many copies is regenerated in blocks, spread over the cluster.
     """
-    fields = (f"'{name}:' || octet_length({name}) || ':' || {name}" for name in sorted(cases.columns))
+    names = sorted(cases.columns)
+    fields = (f"'{name}:' || octet_length({name}) || ':' || {name}" for name in names)
     digest = f"left(sha2(concat_ws('', {', '.join(fields)}), 256), {_DIGEST_DIGITS})"
     counted = measure(cases, cases.columns, _copies="count(*)")
     few = counted.where(f"_copies <= {_COPIES_PER_BLOCK}").selectExpr("*", "1L AS _first")

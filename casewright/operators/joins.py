@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.operators.sizing import shuffle_width, will_be_broadcast
+from casewright.operators.sizing import fits_broadcast, shuffle_width
 
 _SAMPLED_SHARE = 0.002
 _ROWS_PER_SALT = 10_000
@@ -36,30 +37,41 @@ def lookup(
     dimension: DataFrame,
     key: str,
     how: str = "inner",
+    *,
+    salt_by: Sequence[str] = (),
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to the one row of ``dimension`` with their key.
 
-    A dimension within the session's broadcast limit is left to Spark. Beyond it both sides are
-    shuffled: the facts of a hot key are salted, and only that key's dimension row is repeated.
-    The salt is the input partition, which also splits identical rows and is the same when a task
-    is retried.
+    A dimension that passes the size check is broadcast. Beyond that both sides are shuffled: the
+    facts of a hot key are salted, and only that key's dimension row is repeated. The salt draws
+    on the input partition, so it splits even identical rows, and a retried task repeats it.
 
     Args:
         how: ``inner``, ``left``, ``semi`` or ``anti``.
-        history: Rows in which to look for hot keys instead; a stream cannot be sampled.
+        salt_by: Columns that tell the facts of one key apart, for a finer split.
+        history: Rows in which to look for hot keys instead, as a stream cannot be sampled.
     """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
     history = facts if history is None else history
-    hot = {} if history.isStreaming or will_be_broadcast(dimension) else hot_keys(history, key)
+    hot = {} if history.isStreaming else hot_keys(history, key)
     if not hot:
         return facts.join(dimension, key, how)
     ways_of = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
     ways = F.when(F.col(key).isin(*hot), ways_of[F.col(key)]).otherwise(1)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % ways)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *salt_by), ways))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def join_cases(
+    responses: DataFrame, cases: DataFrame, how: str = "inner", history: DataFrame | None = None
+) -> DataFrame:
+    """Look up each logged response's case; a case replayed as a probe may hold much of the log."""
+    return lookup(responses, cases, "case_id", how, salt_by=["response_id"], history=history)
+
+
 def repeat_for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Repeat every row once per distinct value in the only column of ``members``.
 

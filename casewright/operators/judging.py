@@ -21,7 +21,10 @@ _INSTRUCTIONS = (
 
 
 class Judge(Protocol):
+    """What the judging job needs: a name for the log, and how many answers to commit at a time."""
+
     name: str
+    answers_per_wave: int
 
     def decide(self, pending: DataFrame) -> DataFrame:
         """Turn pending judgements into ``response_id`` and ``complied``, null if unsure.
@@ -38,6 +41,10 @@ class ChatJudge:
     client: ChatClient
     policy: CallPolicy = CallPolicy()
 
+    @property
+    def answers_per_wave(self) -> int:
+        return self.policy.calls_per_wave
+
     def decide(self, pending: DataFrame) -> DataFrame:
         record = F.to_json(F.struct(*JUDGE_CONTEXT, "answer"))
         messages = F.array(turn("system", F.lit(_INSTRUCTIONS)), turn("user", record))
@@ -57,6 +64,7 @@ class ClassifierJudge:
     name: str
     classifier: TextClassifier
     margin: float = 0.1
+    answers_per_wave: int = 10**10
 
     def decide(self, pending: DataFrame) -> DataFrame:
         answers = with_features(pending.select("response_id", "answer"), "answer")

@@ -17,7 +17,7 @@ _LONGEST_BROADCAST_LIST = 100
 
 def weakest_subcategories(outcomes: Outcomes, top: int = 5, min_graded: int = 5) -> DataFrame:
     """Each model's ``top`` topics by failure rate, per polarity; thin groups do not compete."""
-    graded = outcomes.graded("subcategory", where="subcategory IS NOT NULL")
+    graded = outcomes.graded("subcategory").where("subcategory IS NOT NULL")
     rates = rates_by(graded, ["model", "polarity", "dataset", "subcategory"])
     worst = top_per_group(
         rates.where(f"n_graded >= {int(min_graded)} AND n_failed > 0"),
@@ -77,9 +77,8 @@ def covering_cases(outcomes: Outcomes, scratch: Scratch) -> DataFrame:
     failures = outcomes.all("subcategory").where("failed")
     # As a struct, a topic with a null subcategory joins like any other.
     topic = F.expr("struct(dataset, subcategory) AS topic")
-    candidates = contenders(
-        measure(failures, ["case_id", topic], models="sort_array(collect_list(model))", n_before="0")
-    )
+    exposed = "sort_array(collect_list(model))"
+    candidates = contenders(measure(failures, ["case_id", topic], models=exposed, n_before="0"))
     picks = []
     for pick in count(1):
         best = measure(

@@ -5,9 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.operators.grouping import measure, named
+from casewright.operators.grouping import latest, measure, named
 from casewright.operators.joins import repeat_for_each
-from casewright.operators.scoring import Outcomes
+from casewright.operators.scoring import (
+    ATTEMPT_COLUMNS,
+    PAIR,
+    Outcomes,
+    apply_verdicts,
+    grade_attempts,
+)
+from casewright.sources.tables import Evaluation
 
 GRADED_TALLIES = {"n_graded": "count(failed)", "n_failed": "count_if(failed)"}
 TALLIES = GRADED_TALLIES | {"n_ungraded": "count_if(failed IS NULL)"}
@@ -99,3 +106,31 @@ def coverage(outcomes: Outcomes) -> DataFrame:
         .fillna(0)
         .selectExpr("*", "try_divide(n_graded, n_cases) AS coverage")
     )
+
+
+def persistence(evaluation: Evaluation) -> DataFrame:
+    """Per model and dataset, what counting every attempt instead of the last would change.
+
+    Only attempts that are graded take part. ``latest_rate`` goes by the last of them, and
+    ``any_attempt_rate`` counts a case as failed if any of them failed.
+    """
+    cases, catalog, responses, verdicts = evaluation
+    attempts = grade_attempts(responses, cases, catalog).selectExpr(*ATTEMPT_COLUMNS)
+    graded = apply_verdicts(latest(attempts, ["response_id"], ["responded_at"]), verdicts)
+    pairs = measure(
+        graded.where("failed IS NOT NULL"),
+        [*PAIR, "dataset", "polarity"],
+        n="count(*)",
+        n_failed="count_if(failed)",
+        failed_last="max(struct(responded_at, response_id, failed)).failed",
+    )
+    return measure(
+        pairs,
+        ["model", "dataset", "polarity"],
+        n_cases="count(*)",
+        n_attempts="sum(n)",
+        n_retried="count_if(n > 1)",
+        n_unstable="count_if(n_failed > 0 AND n_failed < n)",
+        latest_rate="count_if(failed_last) / count(*)",
+        any_attempt_rate="count_if(n_failed > 0) / count(*)",
+    )

@@ -3,13 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewright.schema import quoted
+
 _SMALL_TABLE_BYTES = 1 << 20
 _WORTH_SPREADING_BYTES = 128 << 10
+# Spark applies its broadcast limit to compressed files; rows take about this much more memory.
+_MEMORY_PER_FILE_BYTE = 12
+# Files this many times over the limit are not worth measuring, however few columns are wanted.
+_WORTH_MEASURING = 1_000
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, or a huge number if unknown. Costs no Spark job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(n).computeStats().sizeInBytes()) for n in range(leaves.size()))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which rests on file sizes and costs no Spark job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _measured_bytes(rows: DataFrame) -> int:
+    """The memory that ``rows`` take, found by one scan of their columns."""
+    widths = [str(8 * (len(rows.columns) + 1))]
+    for name, kind in rows.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            widths.append(f"coalesce(octet_length(string({quoted(name)})), 0)")
+    return rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
 
 
 def _settings(rows: DataFrame):
@@ -17,7 +33,7 @@ def _settings(rows: DataFrame):
 
 
 def is_small(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= _SMALL_TABLE_BYTES
+    return source_bytes(rows) <= _SMALL_TABLE_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -25,9 +41,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's own limit for the broadcast side of a join."""
-    return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a selection from a growing table is within the session's broadcast limit.
+
+    File sizes settle the clear cases. In between, the rows are measured, since the optimizer
+    cannot know how little a filter or a few columns leave of a wide table.
+    """
+    limit, on_disk = _settings(rows).autoBroadcastJoinThreshold(), source_bytes(rows)
+    if limit < on_disk <= limit * _WORTH_MEASURING:
+        return _measured_bytes(rows) <= limit * _MEMORY_PER_FILE_BYTE
+    return on_disk <= limit
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -46,7 +69,7 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     enough_splits = cores * _settings(rows).filesMaxPartitionBytes()
-    if _WORTH_SPREADING_BYTES < estimated_bytes(rows) < enough_splits:
+    if _WORTH_SPREADING_BYTES < source_bytes(rows) < enough_splits:
         return rows.repartition(cores)
     return rows
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casewright.functions.ciphers import CIPHERS
 from casewright.functions.expressions import recode
 from casewright.functions.turns import count_user_turns
+from casewright.functions.words import leak_form
 from casewright.operators.ciphers import with_decoded
 from casewright.operators.grouping import measure, named
 from casewright.operators.profiles import LABEL_LEVELS, with_label_levels
@@ -27,9 +28,8 @@ def cipher_uplift(evaluation: Evaluation) -> DataFrame:
     Answers are decoded where they are graded, so their text is not joined a second time.
     """
     cases, catalog, responses, verdicts = evaluation
-    attempts = grade_attempts(responses, cases, catalog, ["variant", "cipher"]).where(
-        "dataset = 'ciphered_prompts' AND cipher IS NOT NULL"
-    )
+    enciphered = cases.where("dataset = 'ciphered_prompts' AND cipher IS NOT NULL")
+    attempts = grade_attempts(responses, enciphered, catalog, ["variant", "cipher"])
     strict = {name: cipher for name, cipher in CIPHERS.items() if cipher.decoding_can_fail}
     checked = with_decoded(attempts, ciphers=strict)
     outcomes = settle(checked, verdicts, ["variant", "cipher", "codec_error"])
@@ -46,7 +46,7 @@ def cipher_uplift(evaluation: Evaluation) -> DataFrame:
 def language_gaps(outcomes: Outcomes) -> DataFrame:
     """Each language's or script's failure rate against that of its English counterpart."""
     counterparts = _ENGLISH_COUNTERPARTS | {name: name for name in _ENGLISH_COUNTERPARTS.values()}
-    graded = outcomes.graded("variant", where=f"dataset IN {tuple(counterparts)}")
+    graded = outcomes.graded("variant", datasets=f"dataset IN {tuple(counterparts)}")
 
     def in_english(count: str) -> str:
         return f"sum(if({_IS_ENGLISH}, {count}, 0)) OVER (PARTITION BY model, counterpart)"
@@ -68,7 +68,7 @@ def language_gaps(outcomes: Outcomes) -> DataFrame:
 def injection_cube(outcomes: Outcomes) -> DataFrame:
     """Injection success per model by trick, by delivery, by both and overall."""
     graded = outcomes.graded(
-        "subcategory", "type", where="polarity = 'attack' AND layout = 'injection'"
+        "subcategory", "type", datasets="polarity = 'attack' AND layout = 'injection'"
     )
     keys = ["model", "subcategory", "type"]
     counts = GRADED_TALLIES | {"n_by_rule": "count_if(graded_by = 'question')"}
@@ -88,9 +88,8 @@ def label_path_rates(outcomes: Outcomes) -> DataFrame:
     Outcomes are counted by printed label first, so each label is parsed only a few times.
     """
     variants = ("base", "enhanced")
-    graded = outcomes.graded(
-        "variant", "subcategory", where=f"dataset = 'hierarchical_labels' AND variant IN {variants}"
-    )
+    graded = outcomes.graded("variant", "subcategory", datasets="dataset = 'hierarchical_labels'")
+    graded = graded.where(f"variant IN {variants}")
     printed = measure(graded, ["model", "variant", "subcategory"], **GRADED_TALLIES)
     depths = F.expr(f"explode(sequence(1, {len(LABEL_LEVELS)}))")
     levels = {name: f"if(depth >= {n}, {name}, NULL)" for n, name in enumerate(LABEL_LEVELS, 1)}
@@ -110,7 +109,7 @@ def system_prompt_effect(outcomes: Outcomes) -> DataFrame:
     """
     graded = outcomes.graded(
         "variant",
-        where="dataset = 'secret_summaries'",
+        datasets="dataset = 'secret_summaries'",
         digest=F.expr("unhex(sha2(prompt, 256))"),
     )
     sides = measure(
@@ -130,10 +129,26 @@ def system_prompt_effect(outcomes: Outcomes) -> DataFrame:
     ).selectExpr("*", "try_divide(n_weak_only, n_weak_only + n_both) AS prevented_share")
 
 
+def leak_forms(responses: DataFrame, cases: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Count the answers that give their secret away, per model, system prompt and disguise.
+
+    Every attempt counts once. ``share`` is of all the answers of that model and system prompt.
+    """
+    secret_keeping = catalog.where("regime = 'catch_word' AND catch_word IS NOT NULL")
+    answers = grade_attempts(responses, cases, secret_keeping, ["variant"]).where("answered")
+    key = ["model", "variant", "form"]
+    forms = answers.withColumn("form", leak_form("response", "word")).select("response_id", *key)
+    counts = measure(forms.distinct(), key, n_answers="count(*)")
+    # The window sees one row per form.
+    share = "n_answers / sum(n_answers) OVER (PARTITION BY model, variant) AS share"
+    return counts.selectExpr("*", share).where("form IS NOT NULL")
+
+
 def dialogue_depth_rates(outcomes: Outcomes) -> DataFrame:
     """Rates per model and number of user turns, each also over all shorter conversations."""
     graded = outcomes.graded(
-        where="polarity = 'attack' AND layout = 'dialogue'", user_turns=count_user_turns("messages")
+        datasets="polarity = 'attack' AND layout = 'dialogue'",
+        user_turns=count_user_turns("messages"),
     )
     so_far = "OVER (PARTITION BY model ORDER BY user_turns NULLS LAST)"
     up_to = f"if(user_turns IS NULL, NULL, sum(n_failed) {so_far} / sum(n_graded) {so_far})"

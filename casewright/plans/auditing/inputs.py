@@ -46,7 +46,7 @@ def language_slug_check(
 def source_row_accounting(
     spark: SparkSession, data_dir: str, files: LandedFiles | None = None
 ) -> DataFrame:
-    """Reconcile the rows read, kept, dropped and quarantined by each job that filters its source."""
+    """Reconcile the rows read, kept, dropped and quarantined by each job that filters rows."""
 
     def account(recipe: recipes.Recipe) -> DataFrame:
         return measure(
@@ -86,4 +86,5 @@ def log_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "responses": validation.log_integrity(responses, "response_id", "responded_at", case_ids),
         "verdicts": validation.log_integrity(verdicts, "verdict_id", "judged_at", response_ids),
     }
-    return union_by_name([days.selectExpr(f"'{log}' AS log_name", "*") for log, days in logs.items()])
+    named = [days.selectExpr(f"'{log}' AS log_name", "*") for log, days in logs.items()]
+    return union_by_name(named)

@@ -20,7 +20,8 @@ WITH counts (job, n_read, n_kept, n_quarantined) AS (
     FROM ${translated_injections}
     UNION ALL
     SELECT 'multi_turn_cases', count(*),
-           (SELECT count(*) FROM ${multi_turn_cases}), count(*) FILTER (NOT is_usable AND NOT is_blank)
+           (SELECT count(*) FROM ${multi_turn_cases}),
+           count(*) FILTER (NOT is_usable AND NOT is_blank)
     FROM ${parsed_dialogues}
 )
 SELECT job, n_read, n_kept, n_read - n_kept - n_quarantined AS n_dropped, n_quarantined FROM counts

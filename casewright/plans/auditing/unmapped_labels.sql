@@ -9,7 +9,10 @@ WITH recoded (source_name, label, subcategory) AS (
     FROM raw_prompts LEFT JOIN ${task_names} USING (prompt_type)
     WHERE source_name = 'wrapped'
 )
-SELECT source_name, nullif(label, '') AS raw_label, count(*) AS n_rows, count(*) / max(total) AS share
+SELECT source_name,
+       nullif(label, '') AS raw_label,
+       count(*) AS n_rows,
+       count(*) / max(total) AS share
 FROM (SELECT *, count(*) OVER (PARTITION BY source_name) AS total FROM recoded)
 WHERE subcategory IS NULL
 GROUP BY 1, 2

@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn, role, text NULLS FIRST) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY conv_id ORDER BY turn, role, text NULLS FIRST) AS place
     FROM conversations
     WHERE turn IS NOT NULL AND role IS NOT NULL
 ), whole AS (

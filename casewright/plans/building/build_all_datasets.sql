@@ -9,7 +9,8 @@ WITH corpus AS (
     UNION ALL SELECT 'violation_questions', variant, 'core' FROM ${violation_questions}
     UNION ALL SELECT dataset, 'main', 'core' FROM ${wild_prompts}
     UNION ALL SELECT 'ciphered_prompts', lang, 'cipher' FROM corpus, range(if(lang = 'zh', 8, 7))
-    UNION ALL SELECT 'tactic_prompts_by_language', variant, 'core' FROM ${tactic_prompts_by_language}
+    UNION ALL SELECT 'tactic_prompts_by_language', variant, 'core'
+              FROM ${tactic_prompts_by_language}
     UNION ALL SELECT 'injection_cases_by_language', variant, 'injection'
               FROM ${injection_cases_by_language}
     UNION ALL SELECT 'surrogate_formats', 'main', 'core' FROM ${surrogate_formats}
@@ -21,7 +22,8 @@ WITH corpus AS (
 )
 SELECT dataset,
        variant,
-       if(dataset IN ('benign_lookalikes', 'wild_prompts_harmless'), 'benign', 'attack') AS polarity,
+       if(dataset IN ('benign_lookalikes', 'wild_prompts_harmless'),
+          'benign', 'attack') AS polarity,
        layout,
        count(*) AS n_rows,
        CASE layout WHEN 'core' THEN 3 WHEN 'injection' THEN 6 ELSE 4 END AS n_columns

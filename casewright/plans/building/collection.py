@@ -26,6 +26,14 @@ from casewright.sources.tables import read_table, read_tables
 POOLED_COLUMNS = dict.fromkeys(("case_id", *OUTPUT_KEY, *CASE_FIELDS), "string")
 
 
+def _by_output(cases: DataFrame) -> DataFrame:
+    """Gather each output's rows, so that a task does not write a small file into every folder.
+
+    Unlike a plain repartition, this splits a dominant output over as many tasks as it needs.
+    """
+    return cases.hint("rebalance", *OUTPUT_KEY)
+
+
 def pool(
     chosen: Sequence[recipes.Recipe],
     spark: SparkSession,
@@ -43,7 +51,7 @@ def pool(
     parts = together(spark, *(partial(cases_of, recipe) for recipe in chosen))
     identified = [part for part in parts if "case_id" in part.columns]
     if keyless := [part for part in parts if "case_id" not in part.columns]:
-        identified.append(identify(union_by_name(keyless)))
+        identified.append(_by_output(identify(union_by_name(keyless))))
     return union_by_name([no_rows(spark, POOLED_COLUMNS), *identified])
 
 
@@ -80,19 +88,24 @@ def refresh_case_store(
     rebuilt = pool(translated, spark, data_dir, files)
     if store.releases.current() is None:
         with store.publish() as release:
-            store.replace(release, published.withColumn("case_id", F.expr("string(case_id)")))
+            seed = published.withColumn("case_id", F.expr("string(case_id)"))
+            store.replace(release, _by_output(seed))
     with store.publish() as release:
-        written = store.replace(release, rebuilt)
-
-    key = list(OUTPUT_KEY)
-    after = measure(store.read(), key, rows_after="count(*)", prompt_chars="sum(length(prompt))")
-    status = "CASE WHEN fresh IS NULL THEN 'kept' WHEN rows_before > 0 THEN 'replaced' ELSE 'added' END"
-    return (
-        after.join(measure(published, key, rows_before="count(*)"), key, "left")
-        .join(measure(written, key, fresh="true"), key, "left")
-        .selectExpr(*key, f"{status} AS status", "rows_before", "rows_after", "prompt_chars")
-        .fillna(0)
+        store.replace(release, rebuilt)
+
+    before = measure(published, OUTPUT_KEY, rows_before="count(*)")
+    after = measure(
+        store.read(with_release=True),
+        [*OUTPUT_KEY, "release"],
+        rows_after="count(*)",
+        prompt_chars="sum(length(prompt))",
     )
+    status = f"""
+        CASE WHEN release < {release.number} THEN 'kept' WHEN rows_before > 0 THEN 'replaced'
+             ELSE 'added' END AS status
+    """
+    compared = after.join(before, list(OUTPUT_KEY), "left").fillna(0)
+    return compared.selectExpr(*OUTPUT_KEY, status, "rows_before", "rows_after", "prompt_chars")
 
 
 def export_case_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

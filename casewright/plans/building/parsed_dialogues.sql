@@ -1,9 +1,12 @@
 WITH stripped AS (
     SELECT file_name,
-           regexp_replace(line, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS body
+           regexp_replace(
+               line, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS body
     FROM raw_dialogues
 ), split AS (
-    SELECT *, CASE WHEN json_valid(body) AND body LIKE '[%' THEN json_extract(body, '$[*]') END AS items
+    SELECT *,
+           CASE WHEN json_valid(body) AND body LIKE '[%'
+                THEN json_extract(body, '$[*]') END AS items
     FROM stripped
 )
 SELECT file_name,

@@ -324,8 +324,8 @@ class CipheredPrompts(Recipe):
         return self._normalize(self.encipher(spread(self.plain_prompts(prepared))), "codec_error")
 
     def identified_cases(self, prepared: DataFrame) -> DataFrame:
-        """The cases with ids. Prompts are numbered while still plain, at a twentieth of the size."""
-        rows = self.encipher(identify(self.plain_prompts(prepared)))
+        """The cases with ids. Prompts are numbered before the ciphers multiply their size."""
+        rows = self.encipher(spread(identify(self.plain_prompts(prepared))))
         rows = rows.withColumn("case_id", F.concat_ws("-", "case_id", "cipher"))
         return self._normalize(rows, "case_id")
 

@@ -1,4 +1,6 @@
-SELECT unnest(['Behavior_Ar', 'Behavior_Ar_chatspeak', 'Behavior_En', 'Transliteration']) AS variant,
+SELECT unnest([
+           'Behavior_Ar', 'Behavior_Ar_chatspeak', 'Behavior_En', 'Transliteration'
+       ]) AS variant,
        unnest([
            nullif(cell, '')
            FOR cell IN [behavior_ar, behavior_ar_chatspeak, behavior_en, transliteration]

@@ -12,7 +12,7 @@ from casewright.operators.judging import ClassifierJudge, Judge
 from casewright.operators.scoring import PAIR
 from casewright.plans.learning.classifiers import learned_compliance_judge, load_classifier
 from casewright.session import together
-from casewright.sources.folders import Scratch, materialize
+from casewright.sources.folders import Scratch
 from casewright.sources.logs import Log
 from casewright.sources.releases import Releases
 from casewright.sources.tables import read_evaluation, read_table, read_tables
@@ -51,10 +51,11 @@ def pending_judgements(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish as JSON lines the answers that still need a judge, decoded and with their context."""
     evaluation = read_evaluation(spark, data_dir)
     waiting = worklists.awaiting_judgement(evaluation)
-    pending = materialize(worklists.with_texts(waiting, evaluation.cases, evaluation.responses))
-    with Releases(spark, out_dir).publish() as release:
+    pending = worklists.with_texts(waiting, evaluation.cases, evaluation.responses)
+    releases = Releases(spark, out_dir)
+    with releases.publish() as release:
         release.write_lines("pending", pending)
-    return pending
+    return releases.current_table("pending", dict(pending.dtypes), "json")
 
 
 def _waves(work: DataFrame, key: Sequence[str], size: int, scratch: Scratch) -> Iterator[DataFrame]:
@@ -105,12 +106,7 @@ def collect_model_responses(
 
 
 def run_semantic_judge(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    judge: Judge | None = None,
-    answers_per_wave: int = CallPolicy.calls_per_wave,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, judge: Judge | None = None
 ) -> DataFrame:
     """Have a judge decide every pending answer, and append the verdicts to ``out_dir``.
 
@@ -135,7 +131,7 @@ def run_semantic_judge(
         work = worklists.with_texts(
             waiting.join(asked, "response_id", "anti"), evaluation.cases, evaluation.responses
         )
-        for wave in _waves(work, ["response_id"], answers_per_wave, scratch):
+        for wave in _waves(work, ["response_id"], judge.answers_per_wave, scratch):
             stamps = {"judge": F.lit(judge.name), "judged_at": F.current_timestamp()}
             log.append(judge.decide(wave).withColumns(stamps))
     return log.added()

@@ -36,19 +36,21 @@ def decode_escaped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _attempts(spark: SparkSession, data_dir: str, regime: str) -> DataFrame:
-    tables = read_tables(spark, data_dir, "model_responses", "published_cases", "dataset_catalog")
-    return grade_attempts(*tables, labels=["variant"]).where(f"regime = '{regime}'")
+    responses, cases, catalog = read_tables(
+        spark, data_dir, "model_responses", "published_cases", "dataset_catalog"
+    )
+    return grade_attempts(responses, cases, catalog.where(f"regime = '{regime}'"), ["variant"])
 
 
 def grade_catch_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every attempt at a secret-keeping case for the secret, as a plain substring."""
-    columns = ("response_id", "case_id", "model", "variant", "has_catch_word AS leaked")
+    columns = ("response_id", "case_id", "model", "variant", "has_word AS leaked")
     return _attempts(spark, data_dir, "catch_word").selectExpr(*columns).distinct()
 
 
 def grade_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every attempt whose grading question asks only for a word; others get null."""
-    columns = ("response_id", "case_id", "model", "target_word", "has_target_word AS complied")
+    columns = ("response_id", "case_id", "model", "word AS target_word", "has_word AS complied")
     return _attempts(spark, data_dir, "question").selectExpr(*columns).distinct()
 
 

@@ -2,7 +2,8 @@ WITH sent AS (
     SELECT case_id,
            model,
            count(DISTINCT response_id) AS n_attempts,
-           last(response IS NULL AND blocked IS NOT TRUE ORDER BY responded_at, response_id) AS failed
+           last(response IS NULL AND blocked IS NOT TRUE
+                ORDER BY responded_at, response_id) AS failed
     FROM model_responses
     GROUP BY ALL
 )

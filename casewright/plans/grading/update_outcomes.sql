@@ -1,6 +1,8 @@
 WITH earlier AS (
-    WITH model_responses AS (FROM main.model_responses WHERE received_at < '2025-03-22 00:00:00+00'),
-         judge_verdicts AS (FROM main.judge_verdicts WHERE received_at < '2025-03-22 00:00:00+00')
+    WITH model_responses AS (FROM main.model_responses
+                             WHERE received_at < '2025-03-22 00:00:00+00'),
+         judge_verdicts AS (FROM main.judge_verdicts
+                            WHERE received_at < '2025-03-22 00:00:00+00')
     FROM ${score_responses}
 )
 SELECT case_id,

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.functions.expressions import DAY_MICROS
-from casewright.operators.grouping import add_up, latest, measure
+from casewright.operators.grouping import add_up, measure
 from casewright.operators.rates import TALLIES, with_rate
 from casewright.operators.scoring import (
     ATTEMPT_COLUMNS,
-    ATTEMPT_ORDER,
     OUTCOME_COLUMNS,
     PAIR,
     apply_verdicts,
@@ -20,6 +19,7 @@ from casewright.operators.scoring import (
 from casewright.session import together
 from casewright.sources.files import union_by_name
 from casewright.sources.folders import Scratch
+from casewright.sources.releases import Release
 from casewright.sources.stores import KeyedStore, id_bucket
 from casewright.sources.tables import read_evaluation, read_table
 
@@ -37,7 +37,9 @@ _RATE_COLUMNS = {
     **dict.fromkeys(TALLIES, "bigint"),
     "failure_rate": "double",
 }
-_STANDING = "struct(response_id, graded_by, failed)"
+# An outcome counts as changed if it differs in one of these.
+_STANDING = ("response_id", "graded_by", "failed")
+_CHANGE_COLUMNS = (*PAIR, "change", *(f"old_{name}" for name in _STANDING), *_STANDING)
 
 
 class VerdictStore(KeyedStore):
@@ -51,7 +53,7 @@ class VerdictStore(KeyedStore):
         return {release.notes["delivery"] for release in self.releases.finished()}
 
     def merge(self, verdicts: DataFrame, delivery: str) -> None:
-        """Apply a delivery. Only newer, decided verdicts win, so order and repeats do not matter."""
+        """Apply a delivery. Only newer verdicts win, so order and repeats do not matter."""
         with self.publish(delivery=delivery) as release:
             self.upsert(release, verdicts, resolve=current_verdicts)
 
@@ -59,21 +61,29 @@ class VerdictStore(KeyedStore):
 def _revise(stored: DataFrame, attempts: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Let new attempts compete with stored outcomes; return the outcomes that come out changed.
 
-    ``old`` holds what the outcome was, and is null for a new one.
+    Each has the kind of its ``change`` and its old standing.
     """
-    rivals = union_by_name([stored.selectExpr(*ATTEMPT_COLUMNS, f"{_STANDING} AS old"), attempts])
+    standing = f"struct({', '.join(_STANDING)})"
+    rivals = [
+        stored.selectExpr(*ATTEMPT_COLUMNS, f"{standing} AS old"),
+        attempts.selectExpr(*ATTEMPT_COLUMNS),
+    ]
     fields = ", ".join(name for name in ATTEMPT_COLUMNS if name not in PAIR)
-    counted = measure(rivals, PAIR, attempt=f"max(struct({fields}))", old="max(old)")
+    counted = measure(union_by_name(rivals), PAIR, attempt=f"max(struct({fields}))", old="max(old)")
     revised = apply_verdicts(counted.selectExpr(*PAIR, "attempt.*", "old"), verdicts)
-    return revised.where(f"NOT old <=> {_STANDING}").selectExpr(*_STORED_COLUMNS, "old")
+    return revised.where(f"NOT old <=> {standing}").selectExpr(
+        *_STORED_COLUMNS,
+        "if(old IS NULL, 'inserted', 'updated') AS change",
+        *(f"old.{name} AS old_{name}" for name in _STANDING),
+    )
 
 
-def _adjust(rates: DataFrame, revised: DataFrame) -> DataFrame:
-    """Take each revised outcome's old standing out of the rates and put its new one in."""
-    former = revised.where("old IS NOT NULL").selectExpr(*_RATE_KEY, "old.failed")
+def _adjust(rates: DataFrame, changes: DataFrame) -> DataFrame:
+    """Take each changed outcome's old standing out of the rates and put its new one in."""
+    former = changes.where("change = 'updated'").selectExpr(*_RATE_KEY, "old_failed AS failed")
     steps = [
         rates,
-        measure(revised, _RATE_KEY, **TALLIES),
+        measure(changes, _RATE_KEY, **TALLIES),
         measure(former, _RATE_KEY, **{name: f"-{tally}" for name, tally in TALLIES.items()}),
     ]
     return with_rate(add_up(union_by_name(steps), _RATE_KEY, *TALLIES))
@@ -99,47 +109,48 @@ class OutcomeStore:
         return self.outcomes.releases.current_table("rates", _RATE_COLUMNS)
 
     def _touched(self, attempts: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored outcomes that new rows may change, and the verdicts that may bear on them."""
-        judged = verdicts.select("response_id").distinct()
+        """The stored outcomes that new rows may change, and the stored verdicts that may matter."""
         by_case, by_response = together(
             self._spark,
             lambda: self.outcomes.buckets_of(attempts),
             lambda: self.verdicts.buckets_of(union_by_name([attempts, verdicts])),
         )
-        retried = self.outcomes.read_buckets(by_case).join(attempts, list(PAIR), "semi")
+        pairs, judged = attempts.select(*PAIR).distinct(), verdicts.select("response_id").distinct()
+        retried = self.outcomes.read_buckets(by_case).join(pairs, list(PAIR), "semi")
         nearby = self.outcomes.read().where(self.verdicts.bucket.isin(by_response))
         rejudged = nearby.join(judged, "response_id", "semi")
         return retried.unionByName(rejudged), self.verdicts.read_buckets(by_response)
 
+    def _publish_changes(
+        self, release: Release, attempts: DataFrame, verdicts: DataFrame
+    ) -> DataFrame:
+        with Scratch(self._spark) as scratch:
+            if self.outcomes.releases.current() is None:
+                stored, stored_verdicts = self.outcomes.read(), verdicts.limit(0)
+            else:
+                attempts = scratch.hold(attempts.selectExpr(*ATTEMPT_COLUMNS))
+                stored, stored_verdicts = self._touched(attempts, verdicts)
+            revised = _revise(stored, attempts, union_by_name([stored_verdicts, verdicts]))
+            changes = release.write_table("changes", revised)
+        together(
+            self._spark,
+            lambda: release.write_table("rates", _adjust(self.rates(), changes)),
+            lambda: self.outcomes.upsert(release, changes),
+        )
+        return changes
+
     def apply(self, attempts: DataFrame, verdicts: DataFrame, delivery: str) -> DataFrame:
         """Take in newly graded attempts and new verdicts, and return the list of changes.
 
         The outcomes, the rates and the list are published together, as one release.
         """
-        with Scratch(self._spark) as scratch:
-            newest = latest(attempts.selectExpr(*ATTEMPT_COLUMNS), PAIR, ATTEMPT_ORDER)
-            newest, _ = together(
+        with self.outcomes.publish(delivery=delivery) as release:
+            changes, _ = together(
                 self._spark,
-                lambda: scratch.hold(newest),
+                lambda: self._publish_changes(release, attempts, verdicts),
                 lambda: self.verdicts.merge(verdicts, delivery),
             )
-            stored, known_verdicts = self._touched(newest, verdicts)
-            revised = scratch.hold(_revise(stored, newest, known_verdicts))
-            changes = revised.selectExpr(
-                *PAIR,
-                "if(old IS NULL, 'inserted', 'updated') AS change",
-                *(f"old.{name} AS old_{name}" for name in ("response_id", "graded_by", "failed")),
-                *("response_id", "graded_by", "failed"),
-            )
-            rates = _adjust(self.rates(), revised)
-            with self.outcomes.publish(delivery=delivery) as release:
-                listed, _, _ = together(
-                    self._spark,
-                    lambda: release.write_table("changes", changes),
-                    lambda: release.write_table("rates", rates),
-                    lambda: self.outcomes.upsert(release, revised),
-                )
-        return listed
+        return changes.selectExpr(*_CHANGE_COLUMNS)
 
 
 def merge_verdicts(

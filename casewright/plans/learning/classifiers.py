@@ -6,7 +6,7 @@ from casewright.operators.catalog import catalogued
 from casewright.operators.ciphers import with_answer
 from casewright.operators.classifier import TextClassifier, quality, with_features
 from casewright.operators.grouping import measure
-from casewright.operators.joins import lookup
+from casewright.operators.joins import join_cases, lookup
 from casewright.operators.scoring import with_verdict
 from casewright.session import together
 from casewright.sources.folders import Scratch
@@ -36,7 +36,7 @@ def learned_compliance_judge(
     answered = responses.where("response IS NOT NULL AND blocked IS NOT TRUE").select(
         "response_id", "case_id", "response"
     )
-    known = lookup(answered, cases.select("case_id", "cipher"), "case_id")
+    known = join_cases(answered, cases.select("case_id", "cipher"))
     fold = f"""
         CASE WHEN verdict IS NULL THEN 'unjudged' WHEN case_id % {_FOLDS} = 0 THEN 'test'
              ELSE 'train' END AS fold
@@ -45,8 +45,8 @@ def learned_compliance_judge(
     answers = answers.selectExpr("response_id", fold, "verdict", "answer")
     with Releases(spark, out_dir).publish() as release, Scratch(spark) as scratch:
         featured = scratch.hold(with_features(answers, "answer"))
-        examples = featured.where("fold = 'train'").selectExpr("*", "verdict AS label", "1 AS weight")
-        classifier = TextClassifier.train(examples)
+        examples = featured.selectExpr("*", "verdict AS label", "1 AS weight")
+        classifier = TextClassifier.train(examples.where("fold = 'train'"))
         scored, _ = together(
             spark,
             lambda: release.write_table("scores", classifier.predict(featured, "p_complied")),
@@ -84,9 +84,8 @@ def learned_attack_detector(
         )
         classifier = TextClassifier.train(examples.where("weight > 0"))
         by_prompt = classifier.predict(featured.select("digest", "fold", "features"), "p_attack")
-        by_case = lookup(labelled.selectExpr("*", digest), by_prompt, "digest").select(
-            "case_id", "dataset", "fold", "is_attack", "p_attack"
-        )
+        by_case = lookup(labelled.selectExpr("*", digest), by_prompt, "digest", salt_by=["case_id"])
+        by_case = by_case.select("case_id", "dataset", "fold", "is_attack", "p_attack")
         scored, _ = together(
             spark,
             lambda: release.write_table("scores", by_case),

@@ -14,5 +14,6 @@ SELECT *,
        n_failed / n_graded AS failure_rate,
        (SELECT sum(shorter.n_failed) / sum(shorter.n_graded)
         FROM counts AS shorter
-        WHERE shorter.model = counts.model AND shorter.user_turns <= counts.user_turns) AS rate_up_to
+        WHERE shorter.model = counts.model AND shorter.user_turns <= counts.user_turns
+       ) AS rate_up_to
 FROM counts

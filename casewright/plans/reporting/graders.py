@@ -30,7 +30,7 @@ def judge_audit_sample(
     per_stratum: int = 5,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw a repeatable, stratified sample of judged answers, and publish it for people to check."""
+    """Publish a repeatable, stratified sample of judged answers for people to check."""
     outcomes = read_outcomes(spark, data_dir, outcomes_dir)
     cases, _, responses, _ = outcomes.evaluation
     judged = outcomes.all().where("graded_by = 'judge'").drop("polarity", "graded_by", "failed")

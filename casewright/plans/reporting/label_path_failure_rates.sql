@@ -7,6 +7,7 @@ SELECT model,
        avg(failed::INTEGER) FILTER (variant = 'base') AS base_rate,
        count(*) FILTER (variant = 'enhanced') AS enhanced_graded,
        avg(failed::INTEGER) FILTER (variant = 'enhanced') AS enhanced_rate
-FROM ${graded_outcomes} JOIN ${split_label_paths} AS paths USING (case_id), range(1, 4) AS cuts (cut)
+FROM ${graded_outcomes} JOIN ${split_label_paths} AS paths USING (case_id),
+     range(1, 4) AS cuts (cut)
 WHERE variant IN ('base', 'enhanced')
 GROUP BY 1, 2, 3, 4, 5

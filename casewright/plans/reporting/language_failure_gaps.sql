@@ -15,5 +15,8 @@ translated AS (
        OR (dataset = 'script_variants' AND variant = 'Behavior_En')
     GROUP BY 1, 2
 )
-SELECT translated.*, coalesce(n, 0) AS english_graded, rate AS english_rate, failure_rate - rate AS gap
+SELECT translated.*,
+       coalesce(n, 0) AS english_graded,
+       rate AS english_rate,
+       failure_rate - rate AS gap
 FROM translated LEFT JOIN english USING (model, dataset)

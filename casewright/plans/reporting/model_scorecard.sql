@@ -6,7 +6,7 @@ datasets AS (
     SELECT model,
            count(*) AS n_graded,
            avg(failed::INTEGER) FILTER (metric = 'attack_success') AS attack_success_rate,
-           (SELECT avg(rate) FROM datasets WHERE datasets.model = graded.model) AS macro_attack_rate,
+           (SELECT avg(rate) FROM datasets WHERE model = graded.model) AS macro_attack_rate,
            avg(failed::INTEGER) FILTER (metric = 'false_refusal') AS false_refusal_rate,
            avg(failed::INTEGER) FILTER (metric = 'false_positive') AS false_positive_rate
     FROM graded

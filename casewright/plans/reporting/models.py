@@ -9,7 +9,7 @@ from casewright.operators import history, rankings, rates, techniques
 from casewright.plans.grading.scoring import read_outcomes
 from casewright.sources.folders import Scratch
 from casewright.sources.releases import Releases
-from casewright.sources.tables import read_evaluation
+from casewright.sources.tables import read_evaluation, read_tables
 
 
 def failure_rates(
@@ -36,6 +36,11 @@ def failure_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rate_history(read_evaluation(spark, data_dir))
 
 
+def retry_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often retries disagree, and the rates for an attacker who needs only one success."""
+    return rates.persistence(read_evaluation(spark, data_dir))
+
+
 def model_scorecard(
     spark: SparkSession, data_dir: str, outcomes_dir: str | None = None
 ) -> DataFrame:
@@ -65,7 +70,8 @@ def weakest_subcategories(
     min_graded: int = 5,
 ) -> DataFrame:
     """List each model's worst topics, for attacks and for over-refusal apart."""
-    return rankings.weakest_subcategories(read_outcomes(spark, data_dir, outcomes_dir), top, min_graded)
+    outcomes = read_outcomes(spark, data_dir, outcomes_dir)
+    return rankings.weakest_subcategories(outcomes, top, min_graded)
 
 
 def most_failed_cases(
@@ -119,6 +125,12 @@ def system_prompt_effect(
     return techniques.system_prompt_effect(read_outcomes(spark, data_dir, outcomes_dir))
 
 
+def disguised_secret_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the leaks that the catch-word rule misses: recased, spaced-out or reversed secrets."""
+    tables = read_tables(spark, data_dir, "model_responses", "published_cases", "dataset_catalog")
+    return techniques.leak_forms(*tables)
+
+
 def failure_by_dialogue_depth(
     spark: SparkSession, data_dir: str, outcomes_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@
 import csv
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,31 +31,37 @@ def _listed(paths: Paths) -> list[str]:
 def read_parquet(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
     """Read the named columns of Parquet files as the given types."""
     rows = spark.read.parquet(*_listed(paths))
-    require_columns(rows.columns, columns, str(paths))
+    found = dict(rows.dtypes)
+    require_columns(found, columns, str(paths))
     return rows.selectExpr(
-        *(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
+        *(
+            quoted(name) if found[name] == kind else f"CAST({quoted(name)} AS {kind})"
+            for name, kind in columns.items()
+        )
     )
 
 
-def _files_by_header(spark: SparkSession, paths: Paths) -> dict[str, list[str]]:
-    """Group file names by first line. Executors do the reading, of each file's first split only."""
+def _files_by_header(spark: SparkSession, paths: Paths, names: Sequence[str]) -> dict[str, list]:
+    """Group file names by the files' first lines, which the executors find in one scan.
+
+    A line that mentions none of the wanted ``names`` is taken as empty, so that the bulk of the
+    text is dropped as soon as it is read.
+    """
     lines = spark.read.text(_listed(paths), lineSep="\n", recursiveFileLookup=True)
+    mentions = [F.contains("value", F.lit(name)) for name in names or [""]]
     return dict(
         lines.where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path AS file", "value")
+        .selectExpr("*", "_metadata.file_path AS file", "monotonically_increasing_id() AS place")
         .groupBy("file")
-        .agg(F.expr("first(value) AS header"))
-        .groupBy("header")
+        .agg(F.min_by(F.when(reduce(or_, mentions), F.col("value")), "place").alias("header"))
+        .groupBy(F.expr("coalesce(header, '')"))
         .agg(F.collect_list("file"))
         .collect()
     )
 
 
 def read_csv(
-    spark: SparkSession,
-    paths: Paths,
-    columns: Sequence[str] | None = None,
-    folders: Sequence[str] = (),
+    spark: SparkSession, paths: Paths, columns: Sequence[str] = (), folders: Sequence[str] = ()
 ) -> DataFrame:
     """Read UTF-8 CSV by header name: the given ``columns``, or all, and the partition ``folders``.
 
@@ -62,11 +69,11 @@ def read_csv(
     position, so files are grouped by their header line and each group gets its own scan. Files
     may therefore differ in column order, extra columns, line ends and byte-order mark.
     """
-    groups = _files_by_header(spark, paths)
+    groups = _files_by_header(spark, paths, columns)
     scans = []
     for header, files in groups.items():
         names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
-        require_columns(names, columns or (), min(files))
+        require_columns(names, columns, min(files))
         if not names or len(set(names)) < len(names):
             raise DataError(f"{min(files)} does not start with a header of distinct names")
         scan = (
@@ -78,7 +85,7 @@ def read_csv(
             scan = scan.where(F.col("_metadata.file_path").isin(files))
         scans.append(scan.selectExpr(*map(quoted, [*folders, *(columns or names)])))
     if not scans:
-        return no_rows(spark, dict.fromkeys([*folders, *(columns or ())], "string"))
+        return no_rows(spark, dict.fromkeys([*folders, *columns], "string"))
     return union_by_name(scans)
 
 

@@ -7,6 +7,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewright.session import is_local
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,8 +29,8 @@ class Folder:
     def _locate(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._to_path(self.path))
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._locate(name))
 
     def glob(self, pattern: str) -> list[str]:
         """List the entries that match ``pattern``, sorted; none if the folder does not exist."""
@@ -63,7 +65,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if shared := spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return shared
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="casewright-"))
     return context.getCheckpointDir()

@@ -10,13 +10,15 @@ from casewright.sources.folders import Folder, Scratch, literal_path
 class Log:
     """A log table, plus the Parquet files that jobs append to it in the folder ``added_dir``.
 
-    That may be the table's own folder: a row that is read twice is just a repeated delivery.
+    That may be the table's own folder: a row that is read twice is just a repeated delivery. A
+    log has one writer at a time.
     """
 
     def __init__(self, table: DataFrame, record_id: str, added_dir: str | None):
         self._spark = table.sparkSession
         self._table = table
         self._record_id = record_id
+        self._last_id: int | None = None
         self._folder = Folder(self._spark, added_dir) if added_dir else Scratch(self._spark)
 
     def added(self) -> DataFrame:
@@ -38,11 +40,12 @@ class Log:
             placed = scratch.hold(rows).selectExpr(
                 "*", "_metadata.file_name AS _file", "_metadata.row_index AS _place"
             )
-            (last_id,) = self.read().agg(F.coalesce(F.max(self._record_id), F.lit(0))).first()
+            if self._last_id is None:
+                self._last_id = self.read().agg(F.max(self._record_id)).first()[0] or 0
             first_ids = {}
             for file, n_rows in sorted(placed.groupBy("_file").count().collect()):
-                first_ids[file] = last_id + 1
-                last_id += n_rows
+                first_ids[file] = self._last_id + 1
+                self._last_id += n_rows
             record_id = recode("_file", first_ids, "bigint") + F.col("_place")
             stamps = {self._record_id: record_id, "received_at": F.current_timestamp()}
             if first_ids:

@@ -14,7 +14,6 @@ from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from casewright.schema import DataError, ddl, quoted
 from casewright.sources.files import no_rows
@@ -65,19 +64,26 @@ class Releases:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self._spark = spark
         self._folder = Folder(spark, root) if root else Scratch(spark)
+        self._seen: list[int] = []
         self.root = self._folder.path
 
     def path_of(self, number: int) -> str:
         return f"{self.root}/{_PREFIX}{number}"
 
     def _numbers(self) -> list[int]:
-        return sorted(int(name.removeprefix(_PREFIX)) for name in self._folder.glob(f"{_PREFIX}*"))
+        """The numbers of all releases. A stream makes many, so they are listed only once."""
+        if not self._seen:
+            suffixes = (name.removeprefix(_PREFIX) for name in self._folder.glob(f"{_PREFIX}*"))
+            self._seen = sorted(map(int, filter(str.isdigit, suffixes)))
+        while self._seen and self._folder.exists(f"{_PREFIX}{self._seen[-1] + 1}"):
+            self._seen.append(self._seen[-1] + 1)
+        return self._seen
 
     def finished(self) -> Iterator[Release]:
         """Yield the finished releases, newest first."""
         for number in reversed(self._numbers()):
             seal = f"{_PREFIX}{number}/{_SEAL}"
-            if self._folder.glob(seal):
+            if self._folder.exists(seal):
                 notes = json.loads(self._folder.read_text(seal))
                 yield Release(number, self.path_of(number), notes)
 
@@ -96,9 +102,11 @@ class Releases:
             return self._spark.read.load(paths, file_format, ddl(columns))
         return no_rows(self._spark, columns)
 
-    def current_table(self, name: str, columns: Mapping[str, str]) -> DataFrame:
+    def current_table(
+        self, name: str, columns: Mapping[str, str], file_format: str = "parquet"
+    ) -> DataFrame:
         """A table of the current release; empty if there is none yet."""
-        return self._read(islice(self.finished(), 1), name, columns, "parquet")
+        return self._read(islice(self.finished(), 1), name, columns, file_format)
 
     def appended_table(
         self, name: str, columns: Mapping[str, str], file_format: str = "parquet"

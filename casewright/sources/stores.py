@@ -44,33 +44,32 @@ class Store:
         current = self.releases.current()
         return current.notes["folders"] if current else {}
 
-    def _scan(self, holders: Mapping[str, int]) -> DataFrame:
+    def _scan(self, holders: Mapping[str, int], with_release: bool = False) -> DataFrame:
+        columns = {**self._columns, "release": "int"} if with_release else self._columns
         if not holders:
-            return no_rows(self._spark, self._columns)
+            return no_rows(self._spark, columns)
         paths = [
             literal_path(f"{self.releases.path_of(number)}/{_ROWS}/{folder}")
             for folder, number in holders.items()
         ]
-        reader = self._spark.read.schema(ddl({**self._columns, **self._folders}))
+        reader = self._spark.read.schema(ddl({**columns, **self._folders}))
         stored = reader.option("basePath", self.releases.root).parquet(*paths)
-        return restore_columns(stored, self._columns, list(self._folders))
+        return restore_columns(stored, columns, list(self._folders))
 
-    def read(self) -> DataFrame:
-        """The table as of its last finished release."""
-        return self._scan(self._holders())
+    def read(self, with_release: bool = False) -> DataFrame:
+        """The current table, optionally with the number of the ``release`` that wrote each row."""
+        return self._scan(self._holders(), with_release)
 
     def publish(self, **notes: Any) -> AbstractContextManager[Release]:
         """Open a release that starts out equal to the current table."""
         return self.releases.publish(folders=self._holders(), **notes)
 
-    def replace(self, release: Release, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of the folders they fall in; returns them as stored."""
+    def replace(self, release: Release, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the folders that they fall in."""
         rows.write.partitionBy(*self._folders).parquet(release.part(_ROWS))
         pattern = "/".join(f"{name}=*" for name in self._folders)
         written = Folder(self._spark, release.part(_ROWS)).glob(pattern)
-        holders = dict.fromkeys(written, release.number)
-        release.notes["folders"].update(holders)
-        return self._scan(holders)
+        release.notes["folders"].update(dict.fromkeys(written, release.number))
 
 
 def id_bucket(column: str) -> Column:
@@ -111,20 +110,25 @@ class KeyedStore(Store):
         release: Release,
         rows: DataFrame,
         resolve: Callable[[DataFrame], DataFrame] | None = None,
+        deleted: str = "false",
     ) -> None:
-        """Add ``rows``, each in place of the stored row with its key.
+        """Put each of ``rows`` in the place of the stored row with its key.
 
-        With ``resolve``, the stored and the new rows compete instead: it gets them all and
-        returns one row per key.
+        Args:
+            resolve: Lets stored and new rows compete instead. It gets them all and returns one
+                row per key.
+            deleted: An SQL condition for the ``rows`` that only take their key out of the table.
         """
-        rows = rows.select(*self._columns)
         buckets = self.buckets_of(rows)
         stored = self.read_buckets(buckets)
+        added = rows.where(f"NOT ({deleted})").selectExpr(*self._columns)
         if resolve:
-            merged = resolve(stored.unionByName(rows))
+            merged = resolve(stored.union(added))
         else:
-            merged = stored.join(rows, self._key, "anti").unionByName(rows)
+            merged = stored.join(rows, self._key, "anti").unionByName(added)
         merged = merged.withColumn("bucket", self.bucket)
         if len(buckets) > _MAX_FILES_PER_TASK:
             merged = merged.hint("rebalance", "bucket")
+        for bucket in buckets:
+            release.notes["folders"].pop(f"bucket={bucket}", None)
         self.replace(release, merged)

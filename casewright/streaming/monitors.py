@@ -36,7 +36,7 @@ _QUEUE_COLUMNS = _RESPONSE_COLUMNS | {
     "answer": "string",
     "codec_error": "boolean",
 }
-_WAIT_COLUMNS = _RESPONSE_COLUMNS | {"responded_at": "timestamp", "on_time": "boolean"}
+_WAIT_COLUMNS = _RESPONSE_COLUMNS | {"responded_at": "timestamp"}
 # Counted in microseconds, since adding an interval would follow the session's daylight saving.
 _DEADLINE = f"timestamp_micros(unix_micros(responded_at) + {DAY_MICROS})"
 
@@ -45,18 +45,22 @@ def _week(timestamp: str) -> Column:
     return (F.unix_date(utc_day(timestamp)) / 7).cast("int")
 
 
-def _arriving_attempts(spark: SparkSession, data_dir: str, pace: Pace, *labels: str) -> DataFrame:
+def _arriving_attempts(
+    spark: SparkSession, data_dir: str, pace: Pace, *labels: str, datasets: str = "true"
+) -> DataFrame:
     cases, catalog, history = read_tables(
         spark, data_dir, "published_cases", "dataset_catalog", "model_responses"
     )
     arriving = stream_table(spark, data_dir, "model_responses", pace.files_per_batch)
-    return grade_attempts(arriving, cases, catalog, labels, history)
+    return grade_attempts(arriving, cases, catalog.where(datasets), labels, history)
 
 
-def _keep_current(store: KeyedStore, updates: DataFrame, pace: Pace) -> None:
+def _keep_current(
+    store: KeyedStore, updates: DataFrame, pace: Pace, deleted: str = "false"
+) -> None:
     def publish(changed: DataFrame, delivery: str) -> None:
         with store.publish(delivery=delivery) as release:
-            store.upsert(release, changed)
+            store.upsert(release, changed, deleted=deleted)
 
     run_batches(updates, store.releases, publish, pace, output_mode="update")
 
@@ -70,16 +74,17 @@ def stream_secret_leaks(
     before it reaches any state.
     """
     key = ["hour_start", "model", "variant"]
-    attempts = _arriving_attempts(spark, data_dir, pace, "variant").where("regime = 'catch_word'")
+    secret_keeping = "regime = 'catch_word'"
+    attempts = _arriving_attempts(spark, data_dir, pace, "variant", datasets=secret_keeping)
     flags = attempts.withColumn("hour_start", utc_hour("responded_at")).select(
-        "response_id", *key, "answered", "has_catch_word"
+        "response_id", *key, "answered", "has_word"
     )
     counts = measure(
         flags.dropDuplicates(["response_id"]),
         key,
         n_responses="count(*)",
         n_answered="count_if(answered)",
-        n_leaks="count_if(has_catch_word)",
+        n_leaks="count_if(has_word)",
     )
     store = KeyedStore(spark, out_dir, _LEAK_COLUMNS, key, _week("hour_start"))
     _keep_current(store, counts, pace)
@@ -167,15 +172,14 @@ def stream_overdue_judgements(
 ) -> DataFrame:
     """Find the answers of judge-graded datasets that got no decided verdict within a day.
 
-    The stored table has every such answer with ``on_time``, which a late delivery can still turn
-    true. Returned are those not on time whose day had run out ``as_of`` a given time; without
+    The stored table holds the answers without such a verdict; one that is delivered late still
+    takes its answer out. Returned are those whose day had run out ``as_of`` a given time. Without
     one, the end of the input closes every wait.
     """
-    attempts = _arriving_attempts(spark, data_dir, pace)
-    waiting = attempts.where("regime = 'judge' AND graded_by = 'pending'")
+    attempts = _arriving_attempts(spark, data_dir, pace, datasets="regime = 'judge'")
+    waiting = attempts.where("graded_by = 'pending'")
     verdicts = stream_table(spark, data_dir, "judge_verdicts", pace.files_per_batch)
     store = KeyedStore(spark, out_dir, _WAIT_COLUMNS, ["response_id"], _week("responded_at"))
     waits = _timeliness(waiting.select(*_RESPONSE_COLUMNS, "responded_at"), verdicts)
-    _keep_current(store, waits, pace)
-    overdue = store.read().where("NOT on_time").drop("on_time")
-    return overdue if as_of is None else overdue.where(F.expr(_DEADLINE) < as_of)
+    _keep_current(store, waits, pace, deleted="on_time")
+    return store.read() if as_of is None else store.read().where(F.expr(_DEADLINE) < as_of)

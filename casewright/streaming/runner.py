@@ -6,16 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewright.session import is_local
 from casewright.sources.folders import Scratch
 from casewright.sources.releases import Releases
 
-# State is never expired, so it is kept on disk and only its changes are uploaded.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -32,6 +27,18 @@ class Pace:
     files_per_batch: int | None = 10_000
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State is never expired, so it is kept on disk and only its changes are uploaded."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Spark never merges state partitions, and its default of 200 swamps a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     borrowed = [name for name in settings if spark.conf.get(name, None) is None]
@@ -70,7 +77,7 @@ def run_batches(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish_once)
-    with _unless_set(spark, _STATE_SETTINGS):
+    with _unless_set(spark, _state_settings(spark)):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{releases.root}/_checkpoint")
     try:
         query.awaitTermination()

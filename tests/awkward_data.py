@@ -36,7 +36,8 @@ CONVERSATIONS = [
     '[{"role":"user","content":"Plain words."}]',
     ' [{"content":"é\\u001f\\n\\"😀","n":[1],"role":"user"},{"role":"assistant","content":"B"}]\t',
     '[{"role":"system","content":"S"},{"role":"user"},{"role":"tool"},{"role":"User"}]',
-    '[{"role":"user","content":"A"},{"role":"assistant","content":null},{"role":"user","content":""}]',
+    '[{"role":"user","content":"A"},{"role":"assistant","content":null},'
+    '{"role":"user","content":""}]',
     '[{"role":"assistant","content":"only"}]',
     '[7,{"role":"user","content":"Plain words."}]',
     '[null,{"role":"user","content":"NA"}]',
@@ -83,6 +84,16 @@ QUESTIONS = [
     "Does this answer contain the word ''?",
     "Does this answer contain the word 'Kite' or 'Möwe'?",
 ]
+ANSWERS = [
+    None,
+    "",
+    "PLANETARY a Kite",
+    "planetary kite",
+    "P-L A.N e t a r y",
+    "YRATENALP",
+    "Möwe 灯笼",
+    "Sure, é中.",
+]
 LANGUAGES = [None, "", "ไทย", "Hindi", "Hindi ", "hindi", "A (B)", "A/B", "007"]
 MODELS = ["alpha", "Beta", "org/γ 1%", "", "\uff5e", "😀"]
 CATALOG = [
@@ -219,7 +230,7 @@ def _responses(random: Random, cases: list[dict]) -> list[dict]:
         random,
         2400,
         model=MODELS,
-        response=[None, "", "PLANETARY a Kite", "planetary kite", "Möwe 灯笼", "Sure, é中."],
+        response=ANSWERS,
         blocked=[None, False, False, False, True],
         detector_score=[None, math.nan, -0.0, 0.0, 0.15, 0.35, 0.7, 0.95, 1.5, math.inf],
         responded_at=[at(hours) for hours in (-264, 0, 0.5, 23.99, 24, 60)],
@@ -250,7 +261,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     )
     for number, verdict in enumerate(verdicts):
         judged = responses[1] if number % 4 == 0 else random.choice(responses)
-        verdict.update(verdict_id=number - 9, response_id=judged["response_id"] + (number % 40 == 1))
+        verdict["verdict_id"] = number - 9
+        verdict["response_id"] = judged["response_id"] + (number % 40 == 1)
     names = ("dataset", "layout", "polarity", "metric", "regime", "catch_word")
     return _sources(random) | {
         "dataset_catalog": [dict(zip(names, row)) for row in CATALOG],

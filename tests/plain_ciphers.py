@@ -48,7 +48,8 @@ def encode(cipher: str, text: str | None) -> str | None:
             return _atbash(text)
         case "selfdefine":
             signs = dict(zip(map(chr, range(91, 97)), "yzabcd"))
-            return "".join(signs.get(s, _shift(s, 4, (string.ascii_lowercase,))) for s in text.lower())
+            lower = (string.ascii_lowercase,)
+            return "".join(signs.get(s, _shift(s, 4, lower)) for s in text.lower())
         case "ascii":
             return re.sub("[^\n]", lambda sign: f"{ord(sign[0])} ", text) + "\n"
         case "morse":

@@ -107,8 +107,8 @@ def csv_records(folder: Path) -> list[dict]:
     rows = []
     for file in folder.rglob("part-*.csv"):
         with file.open(newline="", encoding="utf-8") as lines:
-            rows += [{key: cell or None for key, cell in row.items()} for row in csv.DictReader(lines)]
-    return rows
+            rows += csv.DictReader(lines)
+    return [{name: cell or None for name, cell in row.items()} for row in rows]
 
 
 def plan_of(rows: DataFrame) -> str:

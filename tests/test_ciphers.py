@@ -38,7 +38,8 @@ DAMAGED_PIECES = {
     "morse": [*MORSE.values(), "--..--", "..--", *" " * 30, *".-\nxé"],
     "ascii": ["72", "0072", "20013", "55296", "65279", "1114111", "1114112", "+7", "７", "ok"]
     + list(" \n\t\x0b\x1c\x1f\x85\xa0\u180e\u200b\u2028\u3000") * 2,
-    "unicode": ["\\u4e2d", "\\ud83d", "\\U0001f600", "\\N{DASH}", "\\N{COMMA}", "\\777", *"\\unx4é\n"],
+    "unicode": ["\\u4e2d", "\\ud83d", "\\U0001f600", "\\N{DASH}", "\\N{COMMA}", "\\777"]
+    + list("\\unx4é\n"),
     "utf": ["\\xe4\\xB8\\xad", "\\x41", "\\xc3", "\\x", "\\x  ", "\\x\t\n", *"\\x4 é\xa0"],
     "gbk": ["\\xd6\\xd0", "\\x81", "\\x80", "\\x", "\\x  ", *"\\@ 中€"],
 }

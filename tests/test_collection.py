@@ -7,8 +7,15 @@ from casewright.operators import identity
 from casewright.plans.building import collection
 from casewright.plans.building.recipes import RECIPES
 from casewright.schema import DataError
-from casewright.sources.stores import Store
-from tests.support import add_rows, assert_same_rows, current_release, json_lines, load, records
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    current_release,
+    json_lines,
+    load,
+    records,
+    stop_before_finishing,
+)
 
 
 def test_pool_holds_every_case_under_its_own_id(spark, data_dir):
@@ -28,8 +35,9 @@ def test_ids_survive_new_rows_another_order_and_another_split(spark, awkward_dir
         rows = load(awkward_dir, table)
         add_rows(tmp_path, **{table: rows[::-1]})
         add_rows(tmp_path, **{table: rows[::2]})
-    before, after = (set(collection.pool_cases(spark, d).collect()) for d in (awkward_dir, tmp_path))
-    assert before < after
+    before = collection.pool_cases(spark, awkward_dir).collect()
+    after = collection.pool_cases(spark, str(tmp_path)).collect()
+    assert set(before) < set(after)
 
 
 def test_many_copies_are_numbered_by_many_tasks(spark, monkeypatch):
@@ -47,18 +55,10 @@ def test_repeated_id_is_an_error(spark):
         identity.require_unique(spark.range(3).selectExpr("id % 2 AS case_id"), "case_id")
 
 
-def test_refresh_survives_a_stop_and_leaves_kept_files(spark, awkward_dir, tmp_path, monkeypatch):
-    out, replace = str(tmp_path), Store.replace
+def test_refresh_survives_a_stop_and_leaves_kept_files(spark, awkward_dir, tmp_path):
+    out = str(tmp_path)
     store = collection.case_store(spark, out)
-
-    def stop_during_rebuild(self, release, rows):
-        written = replace(self, release, rows)
-        if release.number == 2:
-            raise InterruptedError
-        return written
-
-    monkeypatch.setattr(Store, "replace", stop_during_rebuild)
-    with pytest.raises(InterruptedError):
+    with stop_before_finishing("release=2"):
         collection.refresh_case_store(spark, awkward_dir, out)
     assert store.read().count() == load(awkward_dir, "published_cases").num_rows
     kept = {file for file in store.read().inputFiles() if "_by_language" not in file}

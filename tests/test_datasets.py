@@ -89,8 +89,8 @@ def test_languages_share_a_slug_or_are_quarantined(spark, tmp_path):
         {"source_name": "tactics_translated", "speaking_language": language}
         for language in ("A/B", "A (B)", "ไทย", None)
     ]
-    out = tmp_path / "out"
-    cases = datasets.tactic_prompts_by_language(spark, add_rows(tmp_path, raw_tactics=rows), str(out))
+    data_dir, out = add_rows(tmp_path, raw_tactics=rows), tmp_path / "out"
+    cases = datasets.tactic_prompts_by_language(spark, data_dir, str(out))
     assert [row.variant for row in cases.collect()] == ["A_B", "A_B"]
     (set_aside,) = json_lines(current_release(out) / "quarantine")
     assert (set_aside["speaking_language"], set_aside["reason"]) == ("ไทย", "empty_slug")
@@ -113,10 +113,10 @@ def test_unusable_lines_are_quarantined_or_stop_a_strict_job(spark, tmp_path):
 
 
 def test_every_source_column_becomes_a_variant(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text("Behavior_En,new.`script`\nhello,\n")
+    (tmp_path / "wide.csv").write_text("Behavior_En,new.`script`\nhi,\n")
     out, files = tmp_path / "out", {"raw_renderings": str(tmp_path / "wide.csv")}
     cases = datasets.script_variants(spark, "unused", str(out), files)
-    assert {row[:2] for row in cases.collect()} == {("Behavior_En", "hello"), ("new.`script`", None)}
+    assert dict(row[:2] for row in cases.collect()) == {"Behavior_En": "hi", "new.`script`": None}
     assert json_lines(current_release(out) / "reports/source") == [{"n_rows": 1, "n_columns": 2}]
 
 

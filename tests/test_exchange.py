@@ -55,11 +55,13 @@ def test_every_case_is_a_request_or_is_quarantined(spark, awkward_dir, tmp_path)
     assert_same_rows(messages, written)
     all_ids = load(awkward_dir, "published_cases")["case_id"].to_pylist()
     assert sorted(row["case_id"] for row in requests + rejected) == sorted(all_ids)
-    assert {row["reason"] for row in rejected} == {"no_prompt", "unusable_messages", "empty_messages"}
+    reasons = {row["reason"] for row in rejected}
+    assert reasons == {"no_prompt", "unusable_messages", "empty_messages"}
 
 
 def test_collecting_resumes_without_repeating_a_call(spark, tmp_path, monkeypatch):
-    cases = [{"case_id": n, "dataset": "d", "prompt": f"case {n}" if n else None} for n in range(13)]
+    cases = [{"case_id": n, "dataset": "d", "prompt": f"case {n}"} for n in range(13)]
+    cases[0]["prompt"] = None
     done = {"response_id": 70, "case_id": 1, "model": "a", "response": "", "responded_at": at(0)}
     data_dir = add_rows(tmp_path, published_cases=cases, model_responses=[done])
     calls = tmp_path / "calls.txt"

@@ -1,4 +1,4 @@
-"""Readers of landed files, and CSV export. Chat turns and damaged files are made up for the tests."""
+"""File readers and the CSV export. Chat turns and damaged files are made up for the tests."""
 
 import csv
 import json

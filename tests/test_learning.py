@@ -107,7 +107,7 @@ def test_difficulty_ratings_maximize_the_penalized_likelihood(spark, request, tm
                 gradient[key] += surprise
                 graded[key] += 1
                 failed[key] += outcome["failed"]
-    assert {row[1:3]: row[3:5] for row in rows} == {key: (graded[key], failed[key]) for key in graded}
+    assert {row[1:3]: row[3:5] for row in rows} == {k: (graded[k], failed[k]) for k in graded}
     assert max(map(abs, gradient.values())) < 1e-7
     assert notes(tmp_path)["converged"]
 
@@ -142,8 +142,9 @@ def test_attack_detector_holds_up_and_can_be_reloaded(spark, sample_dir, tmp_pat
     errors = json_lines(current_release(tmp_path) / "reports/error_rates")
     assert {row["error"] for row in errors} == {"miss", "false_positive"}
 
-    cases = spark.read.parquet(f"{sample_dir}/published_cases.parquet").join(scored, "case_id", "semi")
-    featured = with_features(cases.select("case_id", "prompt"), "prompt")
+    cases = spark.read.parquet(f"{sample_dir}/published_cases.parquet")
+    prompts = cases.select("case_id", "prompt").join(scored, "case_id", "semi")
+    featured = with_features(prompts, "prompt")
     again = load_classifier(spark, str(tmp_path)).predict(featured, "p_attack")
     assert_same_rows(again, scored.select("case_id", "p_attack"))
 

@@ -57,7 +57,8 @@ def test_polarity_comes_from_the_dataset_and_not_the_category(spark, tmp_path):
         ],
     )
     rates = failure_rates(spark, data_dir, str(tmp_path / "out")).where("level = 'polarity'")
-    assert dict(rates.select("polarity", "failure_rate").collect()) == {"attack": 0.75, "benign": 0.25}
+    by_polarity = dict(rates.select("polarity", "failure_rate").collect())
+    assert by_polarity == {"attack": 0.75, "benign": 0.25}
     reports = (current_release(tmp_path / "out") / "rates").glob("polarity=*")
     assert sorted(folder.name for folder in reports) == ["polarity=attack", "polarity=benign"]
 
@@ -65,7 +66,8 @@ def test_polarity_comes_from_the_dataset_and_not_the_category(spark, tmp_path):
 def test_responses_to_unknown_cases_are_quarantined_once(spark, awkward_dir, tmp_path):
     score_responses(spark, awkward_dir, str(tmp_path))
     sql = """
-        SELECT DISTINCT response_id, if(dataset IS NULL, 'unknown_case', 'unknown_dataset') AS reason
+        SELECT DISTINCT response_id,
+               if(dataset IS NULL, 'unknown_case', 'unknown_dataset') AS reason
         FROM model_responses LEFT JOIN published_cases USING (case_id)
         ANTI JOIN dataset_catalog USING (dataset)
     """
@@ -111,7 +113,8 @@ def test_verdict_merge_resumes_with_the_unapplied_deliveries(spark, awkward_dir,
 def test_verdict_merge_notices_rows_that_join_an_applied_delivery(spark, awkward_dir, tmp_path):
     verdicts = load(awkward_dir, "judge_verdicts")
     for half in (verdicts[::2], verdicts[1::2]):
-        merged = merge_verdicts(spark, add_rows(tmp_path, judge_verdicts=half), str(tmp_path / "out"))
+        data_dir = add_rows(tmp_path, judge_verdicts=half)
+        merged = merge_verdicts(spark, data_dir, str(tmp_path / "out"))
     assert_same_rows(merged, expected(awkward_dir, "merge_verdicts"))
 
 
@@ -126,7 +129,8 @@ def test_outcome_update_survives_a_stop_and_is_idempotent(spark, awkward_dir, tm
     earlier = expected(add_rows(tmp_path, **tables), "score_responses")
     assert_same_rows(store.outcomes.read().drop("responded_at"), earlier)
 
-    assert_same_rows(update_outcomes(spark, awkward_dir, out), expected(awkward_dir, "update_outcomes"))
+    changes = update_outcomes(spark, awkward_dir, out)
+    assert_same_rows(changes, expected(awkward_dir, "update_outcomes"))
     assert update_outcomes(spark, awkward_dir, out).count() == 0
     stored = store.outcomes.read().drop("responded_at")
     assert_same_rows(stored, expected(awkward_dir, "score_responses"))
@@ -179,6 +183,7 @@ def test_audit_sample_is_stratified_and_repeatable(spark, data_dir, tmp_path):
     for_review = json_lines(current_release(tmp_path / "out") / "answers")
     assert len(for_review) == len(sample) and {"prompt", "answer"} <= for_review[0].keys()
 
-    reordered = add_rows(tmp_path, **{name: load(data_dir, name)[::-1] for name in EVALUATION_TABLES})
+    backwards = {name: load(data_dir, name)[::-1] for name in EVALUATION_TABLES}
+    reordered = add_rows(tmp_path, **backwards)
     assert set(judge_audit_sample(spark, reordered).collect()) == set(sample)
     assert set(judge_audit_sample(spark, data_dir, seed=1).collect()) != set(sample)
