@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+_PARTS_PER_THREAD = 16
 _REPLY_SCHEMA = pa.schema(
     {
         "response": pa.string(),
@@ -74,14 +75,19 @@ def send(requests: DataFrame, client: ChatClient, policy: CallPolicy) -> DataFra
     so write it once and read that.
     """
 
-    def ask(model: str, messages: list[dict]) -> dict:
-        return asdict(_call(client, policy, model, messages)) | {"responded_at": datetime.now(UTC)}
+    def ask_each(part: pa.RecordBatch) -> pa.RecordBatch:
+        replies = [
+            vars(_call(client, policy, model, messages)) | {"responded_at": datetime.now(UTC)}
+            for model, messages in zip(part["model"].to_pylist(), part["messages"].to_pylist())
+        ]
+        return pa.RecordBatch.from_pylist(replies, _REPLY_SCHEMA)
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(policy.threads) as pool:
             for batch in batches:
-                replies = pool.map(ask, batch["model"].to_pylist(), batch["messages"].to_pylist())
-                added = pa.RecordBatch.from_pylist(list(replies), _REPLY_SCHEMA)
+                step = max(1, len(batch) // (policy.threads * _PARTS_PER_THREAD))
+                parts = (batch.slice(start, step) for start in range(0, len(batch), step))
+                added = pa.concat_batches(list(pool.map(ask_each, parts)))
                 kept = batch.drop_columns("messages")
                 names = kept.schema.names + added.schema.names
                 yield pa.record_batch(kept.columns + added.columns, names=names)

@@ -1,5 +1,6 @@
 """A baseline yes/no classifier of text: logistic regression on hashed words."""
 
+import string
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from casewright.operators.grouping import measure
 
-# Single characters of scripts that are written without spaces, words, and runs of other signs.
-_TOKEN = (
-    r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
-)
+# A token is one Thai or East Asian character, or a run up to ASCII white space or punctuation.
+# Those are listed one by one, which Java matches several times faster than Unicode classes.
+_SEPARATORS = "".join(rf"\x{ord(sign):02x}" for sign in string.whitespace + string.punctuation)
+_TOKEN = rf"[\x{{e00}}-\x{{e7f}}]|[\x{{2e80}}-\x{{ffff}}]|[^{_SEPARATORS}]+"
 _N_FEATURES = 1 << 16
 _REGULARIZATION = 0.3
-_ITERATIONS = 10
+# Each iteration is a pass over the data, and held-out quality stops rising after about five.
+_ITERATIONS = 6
 _SCORE_BINS = 1_000
 
 

@@ -20,7 +20,7 @@ from casewright.operators.grouping import measure
 from casewright.operators.identity import identify
 from casewright.operators.sizing import spread, with_costly_column
 from casewright.operators.validation import check_slugs
-from casewright.schema import LAYOUTS, OUTPUT_KEY
+from casewright.schema import LAYOUTS, OUTPUT_KEY, DataError
 from casewright.sources.collections import LandedFiles, Source
 
 Fields = dict[str, ColumnOrName]
@@ -102,7 +102,10 @@ class Recipe:
     def read(
         self, spark: SparkSession, data_dir: str, files: LandedFiles | None = None
     ) -> DataFrame:
-        """The prepared source rows."""
+        """The prepared source rows. ``files`` may also name collections of other recipes."""
+        known = {name for recipe in (self, *RECIPES) for name in recipe.source.names}
+        if unknown := sorted(set(files or ()) - known):
+            raise DataError(f"unknown collections {unknown}; choose from {sorted(known)}")
         return self.prepare(self.source.read(spark, data_dir, files))
 
     def cases(self, prepared: DataFrame) -> DataFrame:

@@ -37,7 +37,10 @@ def judge_audit_sample(
     with Releases(spark, out_dir).publish(seed=seed) as release, Scratch(spark) as scratch:
         drawn = judges.stratified_sample(scratch.hold(judged), per_stratum, seed)
         sample = release.write_table("sample", drawn)
-        release.write_lines("answers", with_texts(sample, cases, responses))
+        # The stored sample is known to be small, so these joins drop all other text at the scan.
+        its_cases = cases.join(sample, "case_id", "semi")
+        its_responses = responses.join(sample, "response_id", "semi")
+        release.write_lines("answers", with_texts(sample, its_cases, its_responses))
     return sample
 
 

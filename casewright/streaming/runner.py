@@ -32,6 +32,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if is_local(spark):
         # Spark never merges state partitions, and its default of 200 swamps a single machine.

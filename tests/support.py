@@ -42,7 +42,9 @@ def add_rows(data_dir: Path, **tables: Iterable[dict] | pa.Table) -> str:
             rows = pa.Table.from_pylist(list(rows), schema)
         folder = data_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(rows, folder / ".draft")
+        (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
     return str(data_dir)
 
 

@@ -12,7 +12,9 @@ ROWS_FOR_NO_INPUT = {"source_row_accounting": 7, "approx_dataset_profile": 1}
 
 @pytest.mark.parametrize("job", CHECKED)
 def test_job_matches_its_sql(spark, data_dir, job):
-    assert_same_rows(JOBS[job](spark, data_dir), duck_rows(data_dir, crosscheck.statement(job)))
+    expected = duck_rows(data_dir, crosscheck.statement(job))
+    assert expected.num_rows > 0
+    assert_same_rows(JOBS[job](spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if name != "collect_model_responses"])

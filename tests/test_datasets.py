@@ -74,6 +74,11 @@ def test_missing_column_stops_the_job_before_it_writes(spark, sample_dir, tmp_pa
     assert datasets.benign_lookalikes(spark, data_dir).count() > 0
 
 
+def test_misspelled_collection_is_refused(spark, sample_dir):
+    with pytest.raises(DataError, match="unknown collections .'tactic'."):
+        datasets.tactic_prompts(spark, sample_dir, files={"tactic": "anywhere"})
+
+
 def test_rerun_replaces_the_output_and_its_polarities(spark, tmp_path):
     out = tmp_path / "out"
     for source in ("wild_attack", "wild_regular"):

@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order and batching, and across stops."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -113,3 +115,23 @@ def test_answer_is_overdue_only_after_its_day_and_until_a_timely_verdict_arrives
     verdict = {"verdict_id": 1, "response_id": 5, "complied": False, "judged_at": at(27)}
     add_rows(tmp_path, judge_verdicts=[verdict | {"received_at": at(500)}])
     assert n_overdue(600) == 0
+
+
+def test_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    # A made-up conversation, which arrives twice.
+    rows = [{"file_name": "a.json", "line": '[{"role":"user","content":"Hi"}]'}]
+    job, out = JOBS["stream_multi_turn_cases"], tmp_path / "out"
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, str(tmp_path), str(out), Pace(every="100 milliseconds"))
+        try:
+            for n_releases in (1, 2):
+                add_rows(tmp_path, raw_dialogues=rows)
+                deadline = time.monotonic() + 120
+                while len(finished_releases(out)) < n_releases:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 2
