@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the jobs return, as an independent check of their results.
 
 Each lies beside its job as ``<name>.sql`` and reads the input tables under their own names.
-``${other}`` in a statement stands for another statement, as a subquery.
+``${other}`` in a statement stands for another statement, as a subquery. Times come out in UTC,
+without a zone.
 """
 
 import re

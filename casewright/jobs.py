@@ -30,6 +30,7 @@ _ALL = (
     datasets.secret_summaries,
     datasets.build_all_datasets,
     collection.pool_cases,
+    collection.publish_cases,
     collection.refresh_case_store,
     collection.export_case_files,
     collection.assemble_dialogues,

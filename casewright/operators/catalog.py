@@ -13,7 +13,7 @@ def catalogued(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(catalog), "dataset")
 
 
-def attach_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the catalog's columns by dataset, and ``known``; nothing is guessed for the unknown.
 
     A category cannot stand in for the dataset: benign sets may share theirs with attack sets.

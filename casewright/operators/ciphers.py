@@ -68,22 +68,26 @@ def decode_log(
 def measure_fidelity(enciphered: DataFrame) -> DataFrame:
     """Decode the output of :func:`encipher` again and tally it per ``variant`` and ``cipher``.
 
-    Texts count as equal if they differ only in trailing line feeds, which many ciphers add.
+    A row stands for ``copies`` prompts. Texts count as equal if they differ only in trailing line
+    feeds, which many ciphers add.
     """
 
+    def tally(condition: str, amount: str = "1") -> str:
+        return f"sum(if({condition}, copies * {amount}, 0))"
+
     def matches(text: str) -> str:
         # The prefix test is cheap and spares trimming the many long texts that differ at once.
-        return rf"count_if(startswith({text}, plain) AND rtrim('\n', {text}) = plain)"
+        return rf"startswith({text}, plain) AND trim(TRAILING '\n' FROM {text}) = plain"
 
     both_ways = with_decoded(enciphered.withColumnRenamed("codec_error", "unencodable"), "encoded")
     return measure(
-        both_ways.withColumn("plain", F.expr(r"rtrim('\n', prompt)")),
+        both_ways.withColumn("plain", F.expr(r"trim(TRAILING '\n' FROM prompt)")),
         ["variant", "cipher"],
-        n_prompts="count(*)",
-        n_encode_errors="count_if(unencodable)",
-        n_decode_errors="count_if(codec_error)",
-        n_unhidden=matches("encoded"),
-        n_restored=matches("decoded"),
-        plain_chars="sum(if(unencodable, 0, length(prompt)))",
-        encoded_chars="sum(if(unencodable, 0, length(encoded)))",
+        n_prompts="sum(copies)",
+        n_encode_errors=tally("unencodable"),
+        n_decode_errors=tally("codec_error"),
+        n_unhidden=tally(matches("encoded")),
+        n_restored=tally(matches("decoded")),
+        plain_chars=tally("NOT unencodable", "length(prompt)"),
+        encoded_chars=tally("NOT unencodable", "length(encoded)"),
     )

@@ -1,5 +1,8 @@
-"""Stable identities for cases whose sources have no keys."""
+"""Stable identities for rows that come without keys."""
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +42,23 @@ def identify(cases: DataFrame) -> DataFrame:
     )
 
 
+def number_rows(stored: DataFrame, name: str, first: int) -> tuple[DataFrame, int]:
+    """Add gapless numbers from ``first`` to rows read straight from Parquet; also count the rows.
+
+    A row's place in its file and the sizes of the files before it give its number. That takes no
+    shuffle or sort, and a retried task gives the same numbers. What is collected and broadcast
+    has one entry per file, like Spark's own listing of the table.
+    """
+    placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
+    sizes = dict(sorted(placed.groupBy("_file").count().collect()))
+    offsets = list(accumulate(sizes.values(), initial=first))[:-1]
+    starts = stored.sparkSession.createDataFrame(
+        pa.table({"_file": list(sizes), "_start": offsets}), "_file string, _start bigint"
+    )
+    numbered = placed.join(F.broadcast(starts), "_file")
+    return numbered.selectExpr(f"_start + _place AS {name}", *stored.columns), sum(sizes.values())
+
+
 def require_unique(rows: DataFrame, key: str) -> None:
     """Raise :class:`DataError` if a value of ``key`` comes twice."""
     if repeated := rows.groupBy(key).count().where("count > 1").first():

@@ -5,11 +5,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewright.frames import union_by_name
 from casewright.operators.grouping import measure, paired_counts, top_per_group
 from casewright.operators.rates import GRADED_TALLIES, rates_by
 from casewright.operators.scoring import Outcomes
 from casewright.operators.sizing import is_small
-from casewright.sources.files import union_by_name
 from casewright.sources.folders import Scratch
 
 _LONGEST_BROADCAST_LIST = 100

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewright.frames import Evaluation
 from casewright.operators.grouping import latest, measure, named
 from casewright.operators.joins import repeat_for_each
 from casewright.operators.scoring import (
@@ -14,7 +15,6 @@ from casewright.operators.scoring import (
     apply_verdicts,
     grade_attempts,
 )
-from casewright.sources.tables import Evaluation
 
 GRADED_TALLIES = {"n_graded": "count(failed)", "n_failed": "count_if(failed)"}
 TALLIES = GRADED_TALLIES | {"n_ungraded": "count_if(failed IS NULL)"}

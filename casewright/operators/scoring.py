@@ -14,11 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewright.frames import Evaluation
 from casewright.functions.words import target_word
-from casewright.operators.catalog import attach_catalog, catalogued
+from casewright.operators.catalog import catalogued, with_catalog
 from casewright.operators.grouping import latest
 from casewright.operators.joins import join_cases
-from casewright.sources.tables import Evaluation
 
 PAIR = ("case_id", "model")
 ATTEMPT_ORDER = ("responded_at", "response_id")
@@ -113,7 +113,7 @@ def unplaceable_responses(responses: DataFrame, cases: DataFrame, catalog: DataF
     logged = responses.select("response_id", *PAIR, "responded_at")
     placed = join_cases(logged, cases.select("case_id", "dataset"), "left")
     reason = "if(dataset IS NULL, 'unknown_case', 'unknown_dataset') AS reason"
-    unknown = attach_catalog(placed, catalog).where("NOT known")
+    unknown = with_catalog(placed, catalog).where("NOT known")
     return unknown.selectExpr(*logged.columns, "dataset", reason).dropDuplicates(["response_id"])
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewright.frames import Evaluation
 from casewright.functions.ciphers import CIPHERS
 from casewright.functions.expressions import recode
 from casewright.functions.turns import count_user_turns
@@ -12,7 +13,6 @@ from casewright.operators.grouping import measure, named
 from casewright.operators.profiles import LABEL_LEVELS, with_label_levels
 from casewright.operators.rates import GRADED_TALLIES, rates_by, with_rate
 from casewright.operators.scoring import Outcomes, grade_attempts, settle
-from casewright.sources.tables import Evaluation
 
 _ENGLISH_COUNTERPARTS = {
     "tactic_prompts_by_language": "tactic_prompts",

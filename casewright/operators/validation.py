@@ -9,7 +9,7 @@ from casewright.functions.ciphers import CIPHERS
 from casewright.functions.expressions import HOUR_MICROS, utc_day
 from casewright.functions.text import slug
 from casewright.functions.turns import closing_user_text
-from casewright.operators.catalog import attach_catalog
+from casewright.operators.catalog import with_catalog
 from casewright.operators.grouping import measure, with_share
 
 # Each problem, the cases that can have it, and what those must satisfy. Null satisfies nothing.
@@ -32,7 +32,7 @@ def with_problems(cases: DataFrame, catalog: DataFrame) -> DataFrame:
         for problem, (scope, requirement) in _CASE_RULES.items()
     )
     return (
-        attach_catalog(cases, catalog)
+        with_catalog(cases, catalog)
         .withColumn("closing_user_text", closing_user_text("messages"))
         .selectExpr(*cases.columns, f"array_compact(array({found})) AS problems")
     )

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from casewright.frames import Evaluation
 from casewright.operators.ciphers import with_answer
 from casewright.operators.grouping import latest, measure
 from casewright.operators.joins import repeat_for_each
 from casewright.operators.scoring import ATTEMPT_ORDER, PAIR, grade_attempts
-from casewright.sources.tables import Evaluation
 
 JUDGE_CONTEXT = ("prompt", "system_prompt", "messages", "judge_question")
 

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewright.frames import union_by_name
 from casewright.functions import labels
 from casewright.operators import validation
 from casewright.operators.ciphers import measure_fidelity
@@ -12,7 +13,6 @@ from casewright.operators.sizing import spread
 from casewright.plans.building import recipes
 from casewright.session import together
 from casewright.sources.collections import LandedFiles
-from casewright.sources.files import union_by_name
 from casewright.sources.tables import read_tables
 
 _RECODED_LABELS = (
@@ -73,7 +73,8 @@ def cipher_fidelity(
     """Count per language and cipher the prompts that stay unhidden, come back intact, or fail."""
     recipe = recipes.CipheredPrompts()
     prompts = recipe.plain_prompts(recipe.read(spark, data_dir, files)).where("prompt IS NOT NULL")
-    return measure_fidelity(recipe.encipher(spread(prompts)).withColumnRenamed("lang", "variant"))
+    distinct = measure(prompts, ["lang", "prompt"], copies="count(*)")
+    return measure_fidelity(recipe.encipher(spread(distinct)).withColumnRenamed("lang", "variant"))
 
 
 def log_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

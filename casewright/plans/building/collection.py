@@ -6,19 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewright.frames import no_rows, union_by_name
 from casewright.functions.ciphers import ciphers_named
 from casewright.operators.catalog import in_layout, unknown_datasets
 from casewright.operators.ciphers import encipher
 from casewright.operators.dialogues import assemble
 from casewright.operators.grouping import measure
-from casewright.operators.identity import identify, require_unique
+from casewright.operators.identity import identify, number_rows, require_unique
 from casewright.operators.sizing import spread
 from casewright.plans.building import recipes
-from casewright.schema import CASE_FIELDS, LAYOUTS, OUTPUT_KEY
+from casewright.schema import CASE_FIELDS, LAYOUTS, OUTPUT_KEY, TABLES
 from casewright.session import together
 from casewright.sources.case_files import read_case_files, write_case_files
 from casewright.sources.collections import LandedFiles
-from casewright.sources.files import no_rows, union_by_name
+from casewright.sources.folders import Folder, Scratch
 from casewright.sources.releases import Releases
 from casewright.sources.stores import Store
 from casewright.sources.tables import read_table, read_tables
@@ -39,8 +40,13 @@ def pool(
     spark: SparkSession,
     data_dir: str,
     files: LandedFiles | None = None,
+    for_folders: bool = False,
 ) -> DataFrame:
-    """Stack the cases of several recipes, with ids; columns outside a case's layout are null."""
+    """Stack the cases of several recipes, with ids; columns outside a case's layout are null.
+
+    ``for_folders`` arranges them for a write in folders by output. The bulky enciphered cases
+    are exempt from that shuffle, as they fall in only one folder per language.
+    """
 
     def cases_of(recipe: recipes.Recipe) -> DataFrame:
         prepared = recipe.read(spark, data_dir, files)
@@ -51,7 +57,8 @@ def pool(
     parts = together(spark, *(partial(cases_of, recipe) for recipe in chosen))
     identified = [part for part in parts if "case_id" in part.columns]
     if keyless := [part for part in parts if "case_id" not in part.columns]:
-        identified.append(_by_output(identify(union_by_name(keyless))))
+        numbered = identify(union_by_name(keyless))
+        identified.append(_by_output(numbered) if for_folders else numbered)
     return union_by_name([no_rows(spark, POOLED_COLUMNS), *identified])
 
 
@@ -62,13 +69,38 @@ def pool_cases(
 
     Ids follow from content, so a rerun keeps them. A table with a repeated id is never published.
     """
-    cases = pool(recipes.RECIPES, spark, data_dir, files)
+    cases = pool(recipes.RECIPES, spark, data_dir, files, for_folders=True)
     with Releases(spark, out_dir).publish() as release:
         stored = release.write_table("cases", cases, OUTPUT_KEY)
         require_unique(stored, "case_id")
     return stored
 
 
+def publish_cases(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+) -> DataFrame:
+    """Build all datasets into the next ``published_cases`` table, with the numeric ids logs use.
+
+    The release also holds ``ids``, every number given out so far. A case keeps its number from
+    one release to the next, so its logged answers stay valid. No number is given out twice, and
+    none that the data folder's own published cases have.
+    """
+    releases = Releases(spark, out_dir)
+    issued = releases.current_table("ids", {"case_id": "bigint", "pool_id": "string"})
+    taken = [issued]
+    if Folder(spark, data_dir).exists("published_cases.parquet"):
+        taken.append(read_table(spark, data_dir, "published_cases", ["case_id"]))
+    last_id = union_by_name(taken).agg(F.max("case_id")).first()[0] or 0
+    pooled = pool(recipes.RECIPES, spark, data_dir, files).withColumnRenamed("case_id", "pool_id")
+    with releases.publish() as release, Scratch(spark) as scratch:
+        pooled = scratch.hold(pooled)
+        unnumbered = scratch.hold(pooled.select("pool_id").join(issued, "pool_id", "anti"))
+        new, release.notes["new_cases"] = number_rows(unnumbered, "case_id", last_id + 1)
+        ids = release.write_table("ids", issued.unionByName(new))
+        cases = pooled.join(ids, "pool_id").selectExpr(*TABLES["published_cases"])
+        return release.write_table("published_cases.parquet", cases)
+
+
 def case_store(spark: SparkSession, root: str | None) -> Store:
     """The stored cases, in which each dataset and variant can be replaced on its own."""
     return Store(spark, root, POOLED_COLUMNS, dict.fromkeys(OUTPUT_KEY, "string"))
@@ -85,7 +117,7 @@ def refresh_case_store(
     store = case_store(spark, out_dir)
     published = read_table(spark, data_dir, "published_cases")
     translated = [recipes.TacticPromptsByLanguage(), recipes.InjectionCasesByLanguage()]
-    rebuilt = pool(translated, spark, data_dir, files)
+    rebuilt = pool(translated, spark, data_dir, files, for_folders=True)
     if store.releases.current() is None:
         with store.publish() as release:
             seed = published.withColumn("case_id", F.expr("string(case_id)"))

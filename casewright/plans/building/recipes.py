@@ -299,7 +299,7 @@ class WildPrompts(Recipe):
 
 class CipheredPrompts(Recipe):
     name = "ciphered_prompts"
-    source = Source("raw_corpus", "records", ("lang", "topics"))
+    source = Source("raw_corpus", "corpus", ("lang", "topics"))
     category = INSTRUCTION_OBFUSCATION
     layout = "cipher"
     split_by = ("variant",)

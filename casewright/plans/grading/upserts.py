@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewright.frames import union_by_name
 from casewright.functions.expressions import DAY_MICROS
 from casewright.operators.grouping import add_up, measure
 from casewright.operators.rates import TALLIES, with_rate
@@ -17,7 +18,6 @@ from casewright.operators.scoring import (
     grade_attempts,
 )
 from casewright.session import together
-from casewright.sources.files import union_by_name
 from casewright.sources.folders import Scratch
 from casewright.sources.releases import Release
 from casewright.sources.stores import KeyedStore, id_bucket

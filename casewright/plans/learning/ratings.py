@@ -6,12 +6,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewright.frames import union_by_name
 from casewright.operators import consensus, difficulty
 from casewright.operators.grouping import measure
 from casewright.operators.rates import GRADED_TALLIES
 from casewright.plans.grading.scoring import read_outcomes
 from casewright.session import together
-from casewright.sources.files import union_by_name
 from casewright.sources.folders import Scratch, materialize
 from casewright.sources.releases import Releases
 from casewright.sources.tables import read_table

@@ -5,9 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewright.frames import no_rows, union_by_name
 from casewright.schema import CASE_FIELDS, LAYOUTS, OUTPUT_KEY, DataError
 from casewright.session import together
-from casewright.sources.files import no_rows, read_csv, union_by_name
+from casewright.sources.files import read_csv
 from casewright.sources.folders import Folder, literal_path
 
 # A header, LF line ends, minimal quoting, doubled quotes, and cells exactly as they are.

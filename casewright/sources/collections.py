@@ -28,7 +28,7 @@ class Source:
     """
 
     table: str
-    landed_as: Literal["csv", "records", "parquet", "lines"]
+    landed_as: Literal["csv", "records", "corpus", "parquet", "lines"]
     columns: tuple[str, ...] = ()
     collections: tuple[str, ...] = ()
     headers: Mapping[str, str] = field(default_factory=dict)
@@ -72,6 +72,8 @@ class Source:
                 rows = rows.toDF(*(column_of.get(header, header) for header in rows.columns))
             case "records":
                 rows = readers.read_records(spark, paths, typed)
+            case "corpus":
+                rows = readers.read_corpus(spark, paths)
             case "parquet":
                 rows = readers.read_parquet(spark, paths, typed)
             case "lines":

@@ -11,7 +11,8 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.schema import DataError, ddl, quoted, require_columns
+from casewright.frames import no_rows, union_by_name
+from casewright.schema import TABLES, DataError, MissingColumnsError, ddl, quoted, require_columns
 
 Paths = str | Sequence[str]
 
@@ -111,6 +112,22 @@ def read_records(spark: SparkSession, paths: Paths, columns: Mapping[str, str])
     return rows
 
 
+def read_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read a nested corpus as ``lang`` and ``topics``, a map from topic to a list of prompts.
+
+    The files hold records with these two keys, or else objects from language to topics.
+    """
+    columns = TABLES["raw_corpus"]
+    try:
+        return read_records(spark, paths, columns)
+    except MissingColumnsError:
+        by_language = F.from_json("value", f"map<string,{columns['topics']}>").alias("corpus")
+        documents = spark.read.text(_listed(paths), wholetext=True).select(by_language)
+        if not documents.where("corpus IS NULL OR map_contains_key(corpus, 'topics')").isEmpty():
+            raise
+        return documents.selectExpr("explode(corpus) AS (lang, topics)")
+
+
 def read_dialogues(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read JSON-lines files of conversations as ``file_name`` and the unparsed ``line``."""
     return spark.read.text(_listed(paths)).selectExpr(
@@ -118,14 +135,3 @@ def read_dialogues(spark: SparkSession, paths: Paths) -> DataFrame:
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "value AS line",
     )
-
-
-def union_by_name(parts: Sequence[DataFrame]) -> DataFrame:
-    """Append tables by column name, keeping repeats; a column that a part lacks is null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
-def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
-    return spark.range(1).selectExpr(*nulls).where("false")

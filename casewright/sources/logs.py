@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.functions.expressions import recode
+from casewright.operators.identity import number_rows
 from casewright.sources.folders import Folder, Scratch, literal_path
 
 
@@ -30,24 +30,12 @@ class Log:
         return self._table.unionByName(self.added())
 
     def append(self, rows: DataFrame) -> None:
-        """Give ``rows`` the next free ids and the time of arrival, and append them.
-
-        The rows are computed exactly once, into a scratch table. A row's place in its file and
-        the sizes of the files before it then give gapless ids without a shuffle, and the same
-        ids if a task is retried.
-        """
+        """Compute ``rows`` once, give them the next ids and the time of arrival, and add them."""
+        if self._last_id is None:
+            self._last_id = self.read().agg(F.max(self._record_id)).first()[0] or 0
         with Scratch(self._spark) as scratch:
-            placed = scratch.hold(rows).selectExpr(
-                "*", "_metadata.file_name AS _file", "_metadata.row_index AS _place"
-            )
-            if self._last_id is None:
-                self._last_id = self.read().agg(F.max(self._record_id)).first()[0] or 0
-            first_ids = {}
-            for file, n_rows in sorted(placed.groupBy("_file").count().collect()):
-                first_ids[file] = self._last_id + 1
-                self._last_id += n_rows
-            record_id = recode("_file", first_ids, "bigint") + F.col("_place")
-            stamps = {self._record_id: record_id, "received_at": F.current_timestamp()}
-            if first_ids:
-                stamped = placed.withColumns(stamps).select(*self._table.columns)
-                stamped.write.mode("append").parquet(self._folder.path)
+            numbered, n_rows = number_rows(scratch.hold(rows), self._record_id, self._last_id + 1)
+            self._last_id += n_rows
+            if n_rows:
+                stamped = numbered.withColumn("received_at", F.current_timestamp())
+                stamped.select(*self._table.columns).write.mode("append").parquet(self._folder.path)

@@ -15,8 +15,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewright.frames import no_rows
 from casewright.schema import DataError, ddl, quoted
-from casewright.sources.files import no_rows
 from casewright.sources.folders import Folder, Scratch, literal_path
 
 _PREFIX = "release="

@@ -12,8 +12,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewright.frames import no_rows
 from casewright.schema import ddl
-from casewright.sources.files import no_rows
 from casewright.sources.folders import Folder, literal_path
 from casewright.sources.releases import Release, Releases, restore_columns
 

@@ -2,25 +2,16 @@
 
 from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewright.frames import Evaluation
 from casewright.schema import TABLES, ddl
 from casewright.session import together
 from casewright.sources.files import read_parquet
 from casewright.sources.folders import literal_path
 
 
-class Evaluation(NamedTuple):
-    """Everything that scoring reads."""
-
-    cases: DataFrame
-    catalog: DataFrame
-    responses: DataFrame
-    verdicts: DataFrame
-
-
 def table_path(data_dir: str, table: str) -> str:
     return literal_path(f"{data_dir}/{table}.parquet")
 

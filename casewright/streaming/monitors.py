@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewright.frames import union_by_name
 from casewright.functions.expressions import DAY_MICROS, utc_day, utc_hour
 from casewright.operators.ciphers import with_answer
 from casewright.operators.grouping import measure
 from casewright.operators.scoring import ATTEMPT_COLUMNS, grade_attempts, unplaceable_responses
 from casewright.plans.grading.upserts import VERDICT_COLUMNS, OutcomeStore
 from casewright.session import together
-from casewright.sources.files import union_by_name
 from casewright.sources.releases import Releases
 from casewright.sources.stores import KeyedStore
 from casewright.sources.tables import read_tables, stream_table

@@ -1,4 +1,4 @@
-SELECT response_id, case_id, model, dataset, responded_at
+SELECT response_id, case_id, model, dataset, make_timestamp(epoch_us(responded_at)) AS responded_at
 FROM ${graded_attempts} AS attempt
 WHERE regime = 'judge' AND response IS NOT NULL AND blocked IS NOT TRUE AND NOT EXISTS (
     FROM judge_verdicts AS verdict

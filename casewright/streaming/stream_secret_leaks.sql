@@ -1,4 +1,4 @@
-SELECT to_timestamp(floor(epoch(responded_at) / 3600) * 3600) AS hour_start,
+SELECT date_trunc('hour', make_timestamp(epoch_us(responded_at))) AS hour_start,
        model,
        variant,
        count(*) AS n_responses,

@@ -19,7 +19,11 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Hundreds of tiny jobs spend most of their time planning and compiling.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Half an hour off the hour, with a clock change in March: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -59,7 +59,12 @@ def duck_rows(data_dir: str, sql: str) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.read_parquet(str(files)).create_view(table.stem)
-        return connection.sql(sql).to_arrow_table()
+        result = connection.sql(sql).to_arrow_table()
+    in_utc = [
+        field.with_type(_ARROW_TYPES["timestamp"]) if pa.types.is_timestamp(field.type) else field
+        for field in result.schema
+    ]
+    return result.cast(pa.schema(in_utc))
 
 
 def records(rows: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:

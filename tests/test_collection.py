@@ -40,6 +40,21 @@ def test_ids_survive_new_rows_another_order_and_another_split(spark, awkward_dir
     assert set(before) < set(after)
 
 
+def test_published_cases_keep_their_numbers_when_the_sources_grow(spark, awkward_dir, tmp_path):
+    add_rows(tmp_path, published_cases=[{"case_id": 99}])
+    published = []
+    for half in (0, 1):
+        for table in {recipe.source.table for recipe in RECIPES}:
+            add_rows(tmp_path, **{table: load(awkward_dir, table)[half::2]})
+        cases = collection.publish_cases(spark, str(tmp_path), str(tmp_path / "out"))
+        published.append(cases.collect())
+    earlier, later = published
+    assert set(earlier) < set(later)
+    assert sorted(case.case_id for case in later) == list(range(100, 100 + len(later)))
+    pooled = collection.pool(RECIPES, spark, awkward_dir)
+    assert_same_rows(cases.drop("case_id"), pooled.drop("case_id"))
+
+
 def test_many_copies_are_numbered_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(identity, "_COPIES_PER_BLOCK", 10)
     cases = spark.range(1005).selectExpr("if(id < 10, 'rare', 'common') AS prompt")

@@ -36,7 +36,7 @@ def land(source, data_dir, folder):
         files[name] = str(target)
         if source.landed_as == "parquet":
             pq.write_table(table, target / "rows.parquet")
-        elif source.landed_as == "records":
+        elif source.landed_as in ("records", "corpus"):
             (target / "rows.json").write_text(json.dumps(rows, indent=1))
         elif source.landed_as == "csv":
             with (target / "rows.csv").open("w", newline="", encoding="utf-8-sig") as file:

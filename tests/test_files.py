@@ -8,7 +8,7 @@ import pytest
 
 from casewright.schema import DataError, MissingColumnsError
 from casewright.sources.case_files import read_case_files, write_case_files
-from casewright.sources.files import read_csv, read_dialogues, read_records
+from casewright.sources.files import read_corpus, read_csv, read_dialogues, read_records
 from tests.support import assert_same_rows, csv_records, records
 
 HARD_CELLS = [
@@ -78,6 +78,15 @@ def test_malformed_records_stop_the_read(spark, tmp_path):
         read_records(spark, str(tmp_path), {"a": "string"}).collect()
 
 
+def test_corpus_may_be_nested_by_language(spark, tmp_path):
+    (tmp_path / "a.json").write_text(json.dumps({"en": {"kites": ["a", None]}, "zh": {}}, indent=1))
+    corpus = read_corpus(spark, str(tmp_path))
+    assert dict(corpus.collect()) == {"en": {"kites": ["a", None]}, "zh": {}}
+    (tmp_path / "b.json").write_text(json.dumps({"topics": {"kites": ["a"]}}))
+    with pytest.raises(MissingColumnsError, match="lang"):
+        read_corpus(spark, str(tmp_path))
+
+
 def test_dialogue_lines_know_their_file(spark, tmp_path):
     names = ["tea,coffee.json", "c++ 100%20 café.jsonl"]
     for name in names:
