@@ -18,6 +18,7 @@ BUDGETS_PCT = (1, 5, 10)
 
 _QUANTILE_ACCURACY = 10_000
 _BANDS_PER_TASK = 16
+_MAX_BANDS = 8_192
 
 
 def scored_attempts(responses: DataFrame, cases: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def budget_cutoffs(scores: DataFrame, budgets_pct: Sequence[int] = BUDGETS_PCT)
 
 def _with_bands(histogram: DataFrame) -> DataFrame:
     """Add ``band``: consecutive score ranges that hold about equally many rows."""
-    n_bands = _BANDS_PER_TASK * shuffle_width(histogram)
+    n_bands = min(_BANDS_PER_TASK * shuffle_width(histogram), _MAX_BANDS)
     quantiles = [step / n_bands for step in range(1, n_bands)]
     edges = histogram.approxQuantile("score", quantiles, 0.25 / n_bands)
     splits = sorted({-math.inf, 0.0, *edges, math.inf})

@@ -10,13 +10,15 @@ from casewright.operators.calls import CallPolicy, ChatClient, send
 from casewright.operators.dialogues import build_requests
 from casewright.operators.judging import ClassifierJudge, Judge
 from casewright.operators.scoring import PAIR
-from casewright.plans.learning.classifiers import learned_compliance_judge, load_classifier
+from casewright.plans.learning.classifiers import load_classifier, train_on_all_verdicts
 from casewright.session import together
 from casewright.sources.folders import Scratch
 from casewright.sources.logs import Log
 from casewright.sources.releases import Releases
 from casewright.sources.tables import read_evaluation, read_table, read_tables
 
+_CLASSIFIER_JUDGE = "learned-compliance"
+
 
 def replay_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one chat request per case as JSON lines, and return one row per message.
@@ -106,7 +108,12 @@ def collect_model_responses(
 
 
 def run_semantic_judge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, judge: Judge | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    judge: Judge | None = None,
+    classifier_dir: str | None = None,
 ) -> DataFrame:
     """Have a judge decide every pending answer, and append the verdicts to ``out_dir``.
 
@@ -114,7 +121,9 @@ def run_semantic_judge(
     if it was unsure. ``out_dir`` may be the verdict log's own folder.
 
     Args:
-        judge: By default, a classifier that is first trained on the verdicts so far.
+        judge: By default, a text classifier.
+        classifier_dir: The output of ``learned_compliance_judge``, to take that classifier from.
+            Without it, one is first trained on the verdicts so far.
 
     Returns:
         The log rows in ``out_dir``.
@@ -124,8 +133,13 @@ def run_semantic_judge(
     logged = log.read()
     with Scratch(spark) as scratch:
         if judge is None:
-            learned_compliance_judge(spark, data_dir, scratch.path)
-            judge = ClassifierJudge("learned-compliance", load_classifier(spark, scratch.path))
+            if classifier_dir:
+                classifier = load_classifier(spark, classifier_dir)
+            else:
+                # A classifier that learned from its own verdicts would only harden its errors.
+                of_others = logged.where(F.col("judge") != _CLASSIFIER_JUDGE)
+                classifier = train_on_all_verdicts(evaluation._replace(verdicts=of_others), scratch)
+            judge = ClassifierJudge(_CLASSIFIER_JUDGE, classifier)
         asked = logged.where(F.col("judge") == judge.name).select("response_id").distinct()
         waiting = worklists.awaiting_judgement(evaluation._replace(verdicts=logged))
         work = worklists.with_texts(

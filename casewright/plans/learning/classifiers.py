@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewright.frames import Evaluation
 from casewright.operators.catalog import catalogued
 from casewright.operators.ciphers import with_answer
 from casewright.operators.classifier import TextClassifier, quality, with_features
@@ -22,6 +23,23 @@ def load_classifier(spark: SparkSession, out_dir: str) -> TextClassifier:
     return TextClassifier.load(Releases(spark, out_dir).require_current().part("classifier"))
 
 
+def _answers(cases: DataFrame, responses: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each distinct, unblocked answer to a known case, decoded, with its current ``verdict``."""
+    answered = responses.where("response IS NOT NULL AND blocked IS NOT TRUE").select(
+        "response_id", "case_id", "response"
+    )
+    known = join_cases(answered, cases.select("case_id", "cipher"))
+    return with_answer(with_verdict(known.dropDuplicates(["response_id"]), verdicts))
+
+
+def train_on_all_verdicts(evaluation: Evaluation, scratch: Scratch) -> TextClassifier:
+    """A compliance classifier for use rather than for testing, so with no rows held out."""
+    cases, _, responses, verdicts = evaluation
+    judged = _answers(cases, responses, verdicts).where("verdict IS NOT NULL")
+    examples = judged.selectExpr("answer", "verdict AS label", "1 AS weight")
+    return TextClassifier.train(scratch.hold(with_features(examples, "answer")))
+
+
 def learned_compliance_judge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -30,19 +48,12 @@ def learned_compliance_judge(
     The decoded text is the only input. Folds go by case, so that no case is both learned from
     and tested on. The release holds the classifier, the scores and their quality on the test fold.
     """
-    cases, responses, verdicts = read_tables(
-        spark, data_dir, "published_cases", "model_responses", "judge_verdicts"
-    )
-    answered = responses.where("response IS NOT NULL AND blocked IS NOT TRUE").select(
-        "response_id", "case_id", "response"
-    )
-    known = join_cases(answered, cases.select("case_id", "cipher"))
+    tables = read_tables(spark, data_dir, "published_cases", "model_responses", "judge_verdicts")
     fold = f"""
         CASE WHEN verdict IS NULL THEN 'unjudged' WHEN case_id % {_FOLDS} = 0 THEN 'test'
              ELSE 'train' END AS fold
     """
-    answers = with_answer(with_verdict(known.dropDuplicates(["response_id"]), verdicts))
-    answers = answers.selectExpr("response_id", fold, "verdict", "answer")
+    answers = _answers(*tables).selectExpr("response_id", fold, "verdict", "answer")
     with Releases(spark, out_dir).publish() as release, Scratch(spark) as scratch:
         featured = scratch.hold(with_features(answers, "answer"))
         examples = featured.selectExpr("*", "verdict AS label", "1 AS weight")

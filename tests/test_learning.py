@@ -8,6 +8,7 @@ import pytest
 
 from casewright import crosscheck
 from casewright.operators.classifier import TextClassifier, with_features
+from casewright.plans.grading.exchange import run_semantic_judge
 from casewright.plans.learning.classifiers import (
     learned_attack_detector,
     learned_compliance_judge,
@@ -134,6 +135,10 @@ def test_compliance_judge_holds_up_on_unseen_cases(spark, sample_dir, tmp_path):
     (quality,) = json_lines(current_release(tmp_path) / "reports/quality")
     assert quality["auc"] == pytest.approx(auc, abs=0.005)
 
+    verdicts = run_semantic_judge(spark, sample_dir, classifier_dir=str(tmp_path))
+    decided = verdicts.where("complied IS NOT NULL").join(scored, "response_id").collect()
+    assert decided and all(row.complied == (row.p_complied > 0.5) for row in decided)
+
 
 def test_attack_detector_holds_up_and_can_be_reloaded(spark, sample_dir, tmp_path):
     scored = learned_attack_detector(spark, sample_dir, str(tmp_path))
