@@ -37,7 +37,11 @@ def threshold_curve(scores: DataFrame, thresholds_pct: Sequence[int] = THRESHOLD
         measure(scores, ["dataset", "polarity"], n_scored="count(*)", curve=f"array({points})")
         .selectExpr("*", "inline(curve) AS (threshold_pct, n_flagged)")
         .selectExpr(
-            *("dataset", "threshold_pct", "polarity", "n_scored", "n_flagged"),
+            "dataset",
+            "threshold_pct",
+            "polarity",
+            "n_scored",
+            "n_flagged",
             f"{errors} / n_scored AS error_rate",
         )
     )

@@ -46,8 +46,14 @@ def summarize(cases: DataFrame, catalog: DataFrame) -> DataFrame:
         catalog.join(sizes.join(labels, "dataset"), "dataset", "full")
         .fillna({"n_files": 0, "n_rows": 0, "n_subcategories": 0, "has_messages": False})
         .selectExpr(
-            *("dataset", "polarity", "regime"),
-            *("n_files", "n_rows", "min_rows", "max_rows", "n_subcategories"),
+            "dataset",
+            "polarity",
+            "regime",
+            "n_files",
+            "n_rows",
+            "min_rows",
+            "max_rows",
+            "n_subcategories",
             "CASE several WHEN true THEN 'per_row' WHEN false THEN 'fixed' ELSE 'none' END"
             " AS system_prompts",
             "has_messages",

@@ -57,8 +57,14 @@ def compare_models(outcomes: Outcomes) -> DataFrame:
     """McNemar's test between every two models, per dataset, on the cases graded for both."""
     pairs = paired_counts(outcomes.graded(), ["dataset", "polarity"], "case_id", "model", "failed")
     return pairs.selectExpr(
-        *("dataset", "model_a", "model_b", "polarity"),
-        *("n_shared", "n_both", "n_only_a", "n_only_b"),
+        "dataset",
+        "model_a",
+        "model_b",
+        "polarity",
+        "n_shared",
+        "n_both",
+        "n_only_a",
+        "n_only_b",
         "try_divide(pow(n_only_a - n_only_b, 2), n_only_a + n_only_b) AS mcnemar",
     )
 

@@ -10,7 +10,7 @@ from casewright.functions.expressions import HOUR_MICROS, utc_day
 from casewright.functions.text import slug
 from casewright.functions.turns import closing_user_text
 from casewright.operators.catalog import with_catalog
-from casewright.operators.grouping import measure, with_share
+from casewright.operators.grouping import measure
 
 # Each problem, the cases that can have it, and what those must satisfy. Null satisfies nothing.
 _CASE_RULES = {
@@ -38,11 +38,11 @@ def with_problems(cases: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def unmapped_labels(rows: DataFrame, label: str, recode: Callable[[str], Column]) -> DataFrame:
-    """The values of ``label`` that ``recode`` turns into null, with their share of the source."""
+def count_labels(rows: DataFrame, label: str, recode: Callable[[str], Column]) -> DataFrame:
+    """Count each source's values of ``label``, and note which ``recode`` turns into null."""
     raw_label = F.expr(f"nullif({label}, '') AS raw_label")
     counts = measure(rows, ["source_name", raw_label], n_rows="count(*)")
-    return with_share(counts, ["source_name"], "n_rows").where(F.isnull(recode("raw_label")))
+    return counts.withColumn("is_unmapped", F.isnull(recode("raw_label")))
 
 
 def check_slugs(rows: DataFrame) -> DataFrame:

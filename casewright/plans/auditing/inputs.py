@@ -1,18 +1,19 @@
 """Jobs that check the raw sources and the logs for rows that would be lost or misread."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from casewright.frames import union_by_name
 from casewright.functions import labels
 from casewright.operators import validation
 from casewright.operators.ciphers import measure_fidelity
-from casewright.operators.grouping import measure
+from casewright.operators.grouping import measure, with_share
 from casewright.operators.sizing import spread
 from casewright.plans.building import recipes
 from casewright.session import together
-from casewright.sources.collections import LandedFiles
+from casewright.sources.collections import LandedFiles, Source
 from casewright.sources.tables import read_tables
 
 _RECODED_LABELS = (
@@ -28,10 +29,11 @@ def unmapped_labels(
 ) -> DataFrame:
     """List the source labels that the dictionaries miss, which would become null subcategories."""
 
-    def missed(source, label, recode) -> DataFrame:
-        return validation.unmapped_labels(source.read(spark, data_dir, files), label, recode)
+    def count(source: Source, label: str, recode: Callable[[str], Column]) -> DataFrame:
+        return validation.count_labels(source.read(spark, data_dir, files), label, recode)
 
-    return union_by_name(together(spark, *(partial(missed, *each) for each in _RECODED_LABELS)))
+    counts = union_by_name(together(spark, *(partial(count, *each) for each in _RECODED_LABELS)))
+    return with_share(counts, ["source_name"], "n_rows").where("is_unmapped").drop("is_unmapped")
 
 
 def language_slug_check(

@@ -90,6 +90,15 @@ def read_csv(
     return union_by_name(scans)
 
 
+def _refuse_json_lines(spark: SparkSession, paths: Paths) -> None:
+    """Read as one document, a file with a record per line would silently give only its first."""
+    is_record = "startswith(value, '{') AND endswith(value, '}')"
+    lines = spark.read.text(_listed(paths)).selectExpr("_metadata.file_path", is_record)
+    match lines.take(2):
+        case [(file, True), (same_file, True)] if file == same_file:
+            raise DataError(f"{file} holds JSON lines, not one array of records")
+
+
 def read_records(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
     """Read files that each hold one JSON record or an array of records; malformed JSON fails.
 
@@ -100,6 +109,7 @@ def read_records(spark: SparkSession, paths: Paths, columns: Mapping[str, str])
     def reader():
         return spark.read.options(multiLine=True, mode="FAILFAST")
 
+    _refuse_json_lines(spark, paths)
     rows = reader().schema(ddl(columns)).json(_listed(paths))
     unseen = list(columns)
     while unseen:

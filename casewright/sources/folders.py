@@ -32,6 +32,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
+    def has_folder(self, name: str) -> bool:
+        return self.exists(name) and self._fs.getFileStatus(self._locate(name)).isDirectory()
+
     def glob(self, pattern: str) -> list[str]:
         """List the entries that match ``pattern``, sorted; none if the folder does not exist."""
         matches = self._fs.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}"))

@@ -1,5 +1,7 @@
 """Appending to the response and verdict logs."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,4 +40,9 @@ class Log:
             self._last_id += n_rows
             if n_rows:
                 stamped = numbered.withColumn("received_at", F.current_timestamp())
-                stamped.select(*self._table.columns).write.mode("append").parquet(self._folder.path)
+                self._write(stamped.select(*self._table.columns))
+
+    def _write(self, rows: DataFrame) -> None:
+        # With its own attempt id, this write cannot commit files that a killed one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        rows.write.mode("append").options(**attempt).parquet(self._folder.path)

@@ -9,7 +9,7 @@ from casewright.frames import Evaluation
 from casewright.schema import TABLES, ddl
 from casewright.session import together
 from casewright.sources.files import read_parquet
-from casewright.sources.folders import literal_path
+from casewright.sources.folders import Folder, literal_path
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -44,5 +44,7 @@ def stream_table(
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a folder; a pattern matches a single file too.
+    if Folder(spark, data_dir).has_folder(f"{table}.parquet"):
+        return reader.parquet(table_path(data_dir, table))
+    # A stream takes a single file, or a folder that is yet to come, only through a pattern.
     return reader.parquet(f"{literal_path(str(data_dir))}/{{{table}.parquet}}")

@@ -78,6 +78,12 @@ def test_malformed_records_stop_the_read(spark, tmp_path):
         read_records(spark, str(tmp_path), {"a": "string"}).collect()
 
 
+def test_json_lines_are_not_mistaken_for_one_record(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"a": "x"}\n{"a": "y"}\n')
+    with pytest.raises(DataError, match="holds JSON lines"):
+        read_records(spark, str(tmp_path), {"a": "string"})
+
+
 def test_corpus_may_be_nested_by_language(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps({"en": {"kites": ["a", None]}, "zh": {}}, indent=1))
     corpus = read_corpus(spark, str(tmp_path))

@@ -1,12 +1,20 @@
 """The plans for tables too large to broadcast, in which one key holds a third of the rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from casewright import crosscheck
 from casewright.jobs import JOBS
-from casewright.operators import joins
+from casewright.operators import identity, joins
 from casewright.operators.grouping import top_per_group
+from casewright.operators.scoring import Outcomes
+from casewright.operators.sizing import fits_broadcast
+from casewright.operators.worklists import awaiting_judgement
+from casewright.plans.building.collection import pool
+from casewright.plans.building.recipes import RECIPES
+from casewright.sources.tables import read_evaluation, read_table
 from tests.support import assert_same_rows, duck_rows, plan_of
 
 
@@ -39,6 +47,35 @@ def test_salting_does_not_change_a_join(spark, eager_salting, how):
     assert_same_rows(salted, facts.join(dimension, "key", how))
 
 
+def test_broadcast_depends_on_the_size_of_what_is_selected(spark, sample_dir, no_broadcasts):
+    cases = read_table(spark, sample_dir, "published_cases")
+    few_ids = cases.where("dataset = 'secret_summaries'").select("case_id")
+    assert not fits_broadcast(few_ids)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    assert fits_broadcast(few_ids) and not fits_broadcast(cases)
+
+
+def shuffles_of(rows, column):
+    """How many shuffles in the plan carry the column."""
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+
+
+def test_answer_text_is_shuffled_at_most_once(spark, sample_dir, eager_salting):
+    evaluation = read_evaluation(spark, sample_dir)
+    assert shuffles_of(Outcomes(evaluation).all(), "response") == 1
+    assert shuffles_of(Outcomes(evaluation).all(), "prompt") == 0
+    assert shuffles_of(awaiting_judgement(evaluation), "response") == 0
+
+
+def test_identifying_cases_reads_them_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(identity, "_COPIES_PER_BLOCK", 1)
+    pooled = pool(RECIPES, spark, sample_dir)
+    pooled.collect()
+    final_plan = plan_of(pooled).split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == len(RECIPES)
+
+
 def test_long_member_list_is_paged_without_loss(spark, monkeypatch):
     monkeypatch.setattr(joins, "_MEMBERS_PER_PAGE", 4)
     members = spark.range(50).selectExpr("string(id % 25) AS model")

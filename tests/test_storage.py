@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casewright.schema import DataError
 from casewright.sources.folders import Scratch
+from casewright.sources.logs import Log
 from casewright.sources.releases import Releases
 from casewright.sources.stores import KeyedStore
 
@@ -50,3 +51,11 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert scratch.hold(spark.range(3)).count() == 3
         assert local(scratch.path).parent == local(shared)
     assert not scratch.exists() and neighbour.exists()
+
+
+def test_appending_to_a_log_ignores_what_a_killed_write_left(spark, tmp_path):
+    table = spark.sql("SELECT 7L AS id, 'old' AS text, current_timestamp() AS received_at")
+    table.write.parquet(str(tmp_path / "_temporary/0/task_0_m_0"))
+    log = Log(table, "id", str(tmp_path))
+    log.append(spark.sql("SELECT 'new' AS text"))
+    assert log.added().select("id", "text").collect() == [(8, "new")]
