@@ -1,6 +1,7 @@
 """Stored verdicts and outcomes that follow the logs without scoring them all again."""
 
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +49,14 @@ class VerdictStore(KeyedStore):
     def __init__(self, spark: SparkSession, root: str | None):
         super().__init__(spark, root, VERDICT_COLUMNS, ["response_id"], id_bucket("response_id"))
 
-    def deliveries(self) -> set[str]:
-        """The names of the deliveries that are applied."""
-        return {release.notes["delivery"] for release in self.releases.finished()}
+    def deliveries(self) -> list[str]:
+        """The deliveries that :func:`merge_verdicts` has recorded as applied."""
+        current = self.releases.current()
+        return current.notes.get("deliveries", []) if current else []
 
-    def merge(self, verdicts: DataFrame, delivery: str) -> None:
+    def merge(self, verdicts: DataFrame, **notes: Any) -> None:
         """Apply a delivery. Only newer verdicts win, so order and repeats do not matter."""
-        with self.publish(delivery=delivery) as release:
+        with self.publish(**notes) as release:
             self.upsert(release, verdicts, resolve=current_verdicts)
 
 
@@ -148,7 +150,7 @@ class OutcomeStore:
             changes, _ = together(
                 self._spark,
                 lambda: self._publish_changes(release, attempts, verdicts),
-                lambda: self.verdicts.merge(verdicts, delivery),
+                lambda: self.verdicts.merge(verdicts, delivery=delivery),
             )
         return changes.selectExpr(*_CHANGE_COLUMNS)
 
@@ -175,7 +177,8 @@ def merge_verdicts(
         name = f"{first}..{last}:{checksum}"
         if name not in applied:
             span = f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-            store.merge(verdicts.where(span), name)
+            applied.append(name)
+            store.merge(verdicts.where(span), deliveries=applied)
     return store.read()
 
 

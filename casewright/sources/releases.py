@@ -95,6 +95,20 @@ class Releases:
             return release
         raise DataError(f"{self.root} holds no finished release")
 
+    def obsolete(self) -> list[str]:
+        """The folders of earlier releases that the output no longer needs, for its owner to clear.
+
+        Still needed are the releases that hold ``folders`` of a store, and all finished ones of
+        an ``appended`` output.
+        """
+        current = self.current()
+        if current is None:
+            return []
+        needed = set(current.notes.get("folders", {}).values())
+        if current.notes.get("appended"):
+            needed = {release.number for release in self.finished()}
+        return [self.path_of(n) for n in self._numbers() if n < current.number and n not in needed]
+
     def _read(
         self, releases: Iterable[Release], name: str, columns: Mapping[str, str], file_format: str
     ) -> DataFrame:

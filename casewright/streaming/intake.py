@@ -31,7 +31,7 @@ def stream_multi_turn_cases(
     releases = Releases(spark, out_dir)
 
     def publish(prepared: DataFrame, delivery: str) -> None:
-        with releases.publish(delivery=delivery) as release:
+        with releases.publish(delivery=delivery, appended=True) as release:
             together(
                 spark,
                 lambda: release.write_table("cases", recipe.cases(prepared).select(*columns)),
@@ -60,7 +60,7 @@ def stream_language_outputs(
         so_far = releases.current_table("manifest", _ROUTE_COLUMNS)
         manifest = add_up(so_far.unionByName(counts), _ROUTE_KEY, *_ROUTE_COUNTS)
         cases = recipe.cases(prepared)
-        with releases.publish(delivery=delivery) as release:
+        with releases.publish(delivery=delivery, appended=True) as release:
             together(
                 spark,
                 lambda: write_case_files(cases, release.part("cases"), recipe.layout),

@@ -106,7 +106,7 @@ def stream_judge_queue(
         attempts = grade_attempts(unseen, cases, catalog, ["cipher", "judge_question"])
         queue = with_answer(attempts.where("graded_by = 'pending'")).select(*_QUEUE_COLUMNS)
         unknown = unplaceable_responses(unseen, cases, catalog)
-        with releases.publish(delivery=delivery) as release:
+        with releases.publish(delivery=delivery, appended=True) as release:
             together(
                 spark,
                 lambda: release.write_lines("queue", queue),

@@ -32,6 +32,15 @@ def test_only_a_finished_release_becomes_current(spark, tmp_path):
     assert [done.notes["label"] for done in releases.finished()] == ["rerun", "first"]
     assert releases.current_table("rows", {"id": "bigint"}).count() == 4
     assert releases.appended_table("rows", {"id": "bigint"}).count() == 5
+    assert [local(path).name for path in releases.obsolete()] == ["release=1", "release=2"]
+
+
+def test_appended_releases_never_become_obsolete(spark, tmp_path):
+    releases = Releases(spark, str(tmp_path))
+    for _ in range(2):
+        with releases.publish(appended=True):
+            pass
+    assert releases.obsolete() == []
 
 
 def test_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
@@ -43,6 +52,10 @@ def test_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert release.notes["folders"] == {"bucket=0": 1, "bucket=1": 1, "bucket=2": 2, "bucket=3": 2}
     assert sorted(store.read().collect()) == [(n, "old" if n < 25 else "new") for n in range(35)]
 
+    with store.publish() as release:
+        store.upsert(release, spark.range(29, 31).withColumn("value", F.lit("newer")))
+    assert store.releases.obsolete() == [store.releases.path_of(2)]
+
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = Scratch(spark)
