@@ -1,5 +1,6 @@
 """Running a stream so that each micro-batch is published exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from casewright.sources.folders import Scratch
 from casewright.sources.releases import Releases
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A query copies the session's settings as it starts, so queries take turns to change them.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,7 @@ def run_batches(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish_once)
-    with _unless_set(spark, _state_settings(spark)):
+    with _STARTING, _unless_set(spark, _state_settings(spark)):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{releases.root}/_checkpoint")
     try:
         query.awaitTermination()

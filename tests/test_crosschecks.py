@@ -1,22 +1,42 @@
 """Every job against its SQL statement, and every job on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from casewright import crosscheck
 from casewright.jobs import JOBS
 from tests.support import assert_same_rows, duck_rows
 
-CHECKED = [name for name in JOBS if name in crosscheck.names()]
 ROWS_FOR_NO_INPUT = {"source_row_accounting": 7, "approx_dataset_profile": 1}
 
 
-@pytest.mark.parametrize("job", CHECKED)
-def test_job_matches_its_sql(spark, data_dir, job):
-    expected = duck_rows(data_dir, crosscheck.statement(job))
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' jobs, run a few at a time, since one tiny job leaves most cores idle."""
+
+    def run(job, data_dir):
+        return JOBS[job](spark, data_dir).toArrow()
+
+    tests = [test.callspec for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (job, tables): pool.submit(run, job, request.getfixturevalue(tables))
+        for job, tables in ((test.params["job"], test.params["tables"]) for test in tests)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", [name for name in JOBS if name in crosscheck.names()])
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_job_matches_its_sql(results, request, job, tables):
+    expected = duck_rows(request.getfixturevalue(tables), crosscheck.statement(job))
+    actual = results[job, tables].result()
+    assert expected.num_rows > 0 and actual.column_names == expected.column_names
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if name != "collect_model_responses"])
-def test_job_accepts_empty_tables(spark, empty_dir, job):
-    assert len(JOBS[job](spark, empty_dir).collect()) == ROWS_FOR_NO_INPUT.get(job, 0)
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_job_accepts_empty_tables(results, job, tables):
+    assert results[job, tables].result().num_rows == ROWS_FOR_NO_INPUT.get(job, 0)
