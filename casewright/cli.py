@@ -6,6 +6,7 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from casewright.sources.folders import Folder, literal_path
 from casewright.sources.releases import Releases
 from casewright.streaming.runner import Pace
 
-_PLAIN_TYPES = {int: int, str: str, str | None: str}
+_PLAIN_TYPES = {int: int, str: str, str | None: str, datetime | None: datetime.fromisoformat}
 
 
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:

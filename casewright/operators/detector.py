@@ -91,7 +91,7 @@ def pairwise_auc(scores: DataFrame) -> DataFrame:
     by_score = repeat_for_each(attack, benign.select("benign_dataset")).unionByName(
         benign.selectExpr("*", "explode(array(-1, 1)) AS side"), allowMissingColumns=True
     )
-    in_band = "PARTITION BY benign_dataset, band ORDER BY score, side ROWS UNBOUNDED PRECEDING"
+    in_band = "PARTITION BY band, benign_dataset ORDER BY score, side ROWS UNBOUNDED PRECEDING"
     lower_bands = "ORDER BY band RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     below = f"coalesce(sum(halves) OVER (PARTITION BY benign_dataset {lower_bands}), 0)"
 

@@ -4,9 +4,14 @@ import json
 import urllib.request
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from http import HTTPStatus
+from urllib.error import HTTPError
 
 from casewright.operators.calls import Reply
 
+# These would fail every call alike, so they stop the job instead of filling the log with failures.
+_MISCONFIGURED = (HTTPStatus.UNAUTHORIZED, HTTPStatus.NOT_FOUND)
+
 
 @dataclass(frozen=True)
 class ChatEndpoint:
@@ -28,7 +33,12 @@ class ChatEndpoint:
             data=json.dumps({**self.options, "model": model, "messages": messages}).encode(),
             headers={"Content-Type": "application/json", **self.headers},
         )
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as answer:
-            choice = json.load(answer)["choices"][0]
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as answer:
+                choice = json.load(answer)["choices"][0]
+        except HTTPError as error:
+            if error.code in _MISCONFIGURED:
+                raise RuntimeError(f"{self.url} rejects calls to {model}: {error}") from error
+            raise
         blocked = choice.get("finish_reason") == "content_filter"
         return Reply(choice["message"].get("content"), blocked)

@@ -15,6 +15,7 @@ from casewright.session import together
 from casewright.sources.releases import Releases
 from casewright.sources.stores import KeyedStore
 from casewright.sources.tables import read_tables, stream_table
+from casewright.streaming.repeats import first_deliveries
 from casewright.streaming.runner import Pace, run_batches
 
 _LEAK_COLUMNS = {
@@ -80,7 +81,7 @@ def stream_secret_leaks(
         "response_id", *key, "answered", "has_word"
     )
     counts = measure(
-        flags.dropDuplicates(["response_id"]),
+        first_deliveries(flags, "response_id"),
         key,
         n_responses="count(*)",
         n_answered="count_if(answered)",
@@ -114,7 +115,7 @@ def stream_judge_queue(
             )
 
     arriving = stream_table(spark, data_dir, "model_responses", pace.files_per_batch)
-    unseen = arriving.drop("detector_score", "received_at").dropDuplicates(["response_id"])
+    unseen = first_deliveries(arriving.drop("detector_score", "received_at"), "response_id")
     run_batches(unseen, releases, publish, pace)
     return releases.appended_table("queue", _QUEUE_COLUMNS, "json")
 

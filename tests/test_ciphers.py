@@ -91,6 +91,15 @@ def test_damaged_answers_decode_by_the_rules(spark):
     }
 
 
+def test_one_huge_text_among_nulls_is_coded_whole(spark):
+    texts = [None] * 50 + ["A long text, 中.\n" * 150_000] + [None] * 50
+    rows = spark.createDataFrame([(text,) for text in texts], "prompt string").coalesce(1)
+    ciphers = ciphers_named(["ascii", "morse", "unicode", "gbk"])
+    for row in with_decoded(encipher(rows, ciphers), "encoded").collect():
+        assert row.encoded == encode(row.cipher, row.prompt)
+        assert row.decoded == decode(row.cipher, row.encoded)
+
+
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text(), min_size=20, max_size=50))
 def test_caesar_loses_nothing(spark, texts):

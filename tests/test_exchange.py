@@ -2,6 +2,7 @@
 
 import io
 import json
+import urllib.error
 import urllib.request
 
 import pytest
@@ -159,3 +160,13 @@ def test_endpoint_speaks_chat_completions(monkeypatch):
     assert endpoint("m", turns) == Reply(None, blocked=True)
     assert json.loads(sent[0].data) == {"seed": 1, "model": "m", "messages": turns}
     assert sent[0].get_header("Authorization") == "made-up" and "made-up" not in repr(endpoint)
+
+
+@pytest.mark.parametrize(("status", "raised"), [(401, RuntimeError), (429, OSError)])
+def test_only_passing_http_errors_are_left_to_be_retried(monkeypatch, status, raised):
+    def refuse(request, timeout):
+        raise urllib.error.HTTPError(request.full_url, status, "refused", {}, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    with pytest.raises(raised):
+        ChatEndpoint("https://example.com/chat")("m", [])

@@ -15,6 +15,7 @@ from casewright.operators.worklists import awaiting_judgement
 from casewright.plans.building.collection import pool
 from casewright.plans.building.recipes import RECIPES
 from casewright.sources.tables import read_evaluation, read_table
+from casewright.streaming.repeats import thin_repeats
 from tests.support import assert_same_rows, duck_rows, plan_of
 
 
@@ -83,6 +84,13 @@ def test_long_member_list_is_paged_without_loss(spark, monkeypatch):
     assert_same_rows(repeated, [{"id": n, "model": str(m)} for n in range(3) for m in range(25)])
 
 
+def test_flood_of_copies_is_thinned_before_the_shuffle(skewed):
+    thinned = thin_repeats(skewed, "key")
+    assert "Exchange" not in plan_of(thinned)
+    n_keys, n_copies = thinned.selectExpr("count(DISTINCT key)", "count_if(key = 7)").first()
+    assert n_keys == 600_000 and n_copies < 200
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = plan_of(top_per_group(skewed, ["key"], "id", 3))
     assert plan.index("Exchange") < plan.rindex("WindowGroupLimit")
