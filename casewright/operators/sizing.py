@@ -7,6 +7,7 @@ from casewright.schema import quoted
 
 _SMALL_TABLE_BYTES = 1 << 20
 _WORTH_SPREADING_BYTES = 128 << 10
+_UNKNOWN = 1 << 62
 # Spark applies its broadcast limit to compressed files; rows take about this much more memory.
 _MEMORY_PER_FILE_BYTE = 12
 # Files this many times over the limit are not worth measuring, however few columns are wanted.
@@ -59,19 +60,30 @@ def shuffle_width(rows: DataFrame) -> int:
     return max(cores, _settings(rows).numShufflePartitions())
 
 
+def _file_splits(rows: DataFrame) -> int:
+    """The number of tasks that will read the files behind ``rows``. Costs no Spark job."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    return sum(
+        scan.inputRDD().getNumPartitions()
+        for scan in scans
+        if scan.getClass().getSimpleName() == "FileSourceScanExec"
+    )
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work on an input too small to give each a full split.
+    """Share out costly per-row work that the input's own splits would leave to a few tasks.
 
-    Such an input may be a single row group, which one task would read alone. Large inputs and
-    streams are returned as they are, so this adds no shuffle at scale.
+    That is the case for a small input, which may be a single row group, and for large files that
+    cannot be split. Other inputs and streams are returned as they are, without a shuffle.
     """
-    if rows.isStreaming:
+    if rows.isStreaming or not _WORTH_SPREADING_BYTES < (size := source_bytes(rows)) < _UNKNOWN:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough_splits = cores * _settings(rows).filesMaxPartitionBytes()
-    if _WORTH_SPREADING_BYTES < source_bytes(rows) < enough_splits:
+    full_splits = size // _settings(rows).filesMaxPartitionBytes()
+    if full_splits < cores:
         return rows.repartition(cores)
-    return rows
+    return rows.repartition(full_splits) if 0 < 2 * _file_splits(rows) <= full_splits else rows
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,15 +1,15 @@
 """Small files and scratch folders on whichever file system Spark is configured for."""
 
 import re
-import tempfile
 import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewright.session import is_local
+from casewright.session import is_local, with_setting
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def literal_path(path: str) -> str:
@@ -70,14 +70,14 @@ def _shared_folder(spark: SparkSession) -> str:
         return shared
     if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="casewright-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 class Scratch(Folder):
     """A new, uniquely named folder under ``spark.checkpoint.dir``, which all executors share.
 
-    It is removed at the end of a ``with`` block, or else when the application ends.
+    A local session that names no such folder uses its warehouse. The new folder is removed at
+    the end of a ``with`` block, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession):
@@ -100,9 +100,14 @@ class Scratch(Folder):
         Unlike a cache, the table survives lost executors, cuts the lineage and has a known size.
         """
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*folders).parquet(path)
+        rows.write.partitionBy(*folders).parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(literal_path(path))
 
+    def hold_instead_of_shuffles(self, rows: DataFrame) -> DataFrame:
+        """Hold the small result of large shuffles, and give their disk space back at once."""
+        with with_setting(self._spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+            return self.hold(rows)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Hold ``rows`` in a scratch table that lasts as long as the application."""
