@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from casewright.llm.arrays import bounds_of, run_starts
 from casewright.operators.sizing import with_costly_column
 
-# Functions see about this much text at a time, which bounds their working memory.
-_CHUNK_BYTES = 1 << 19
+# Functions see about this many bytes of text at a time, which bounds their working memory.
+_CHUNK_SIZE = 1 << 19
 
 
 def text_or_empty(column: str | Column) -> Column:
@@ -24,11 +24,19 @@ def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text, joined by one space."""
+    return F.trim(F.regexp_replace(text, r"[ \t-\r]{2,}|[\t-\r]", " "))
+
+
+def chunks_of(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut rows of these sizes into slices of bounded size. A row is never cut, however large."""
+    starts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // _CHUNK_SIZE)).tolist()
+    return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into slices of bounded size. A text is never cut, however long it is."""
-    offsets = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    starts = np.flatnonzero(run_starts(offsets // _CHUNK_BYTES)).tolist()
-    return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
+    return chunks_of(pc.binary_length(texts).to_numpy())
 
 
 def map_texts(
