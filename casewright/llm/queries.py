@@ -1,23 +1,46 @@
 """The corpus operators applied, with production parameters, to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewright.llm import decontamination, language_id, simhash
+from casewright.llm import decontamination, language_id, pii, quality, simhash, tokenization
+from casewright.llm.columns import single_spaced
+from casewright.llm.html_extraction import extract_main_text
+from casewright.llm.piece_model import PieceModel, read_model
+from casewright.llm.pii_examples import starter_table
 from casewright.llm.substring_dedup import remove_repeats
+from casewright.llm.url_filter import ALLOW, BLOCK, judge_urls
 from casewright.sources.tables import table_path
 
+URL_RULES = (
+    {"host": "net", "path": "/", "verdict": BLOCK},
+    {"host": "example.net", "path": "/en/", "verdict": ALLOW},
+    {"host": "example.com", "path": "/de/", "verdict": BLOCK},
+    {"host": "org", "path": "/fr/", "verdict": ALLOW},
+)
+_DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """The given columns of a table, or all of them."""
     return spark.read.parquet(table_path(data_dir, table)).select(*columns or "*")
 
 
+def piece_model(path: str | None = None) -> PieceModel:
+    """The SentencePiece model in a file, by default the standard one in ``TOKENIZER_DIR``."""
+    if path is None and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("name a SentencePiece model file, or set TOKENIZER_DIR")
+    return read_model(path or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_PIECE_MODEL))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to 13-word repeats and a digest of the words that stay."""
     cleaned = remove_repeats(read(spark, data_dir, "documents", "doc_id", "text"), window=13)
-    kept_words = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    digest = F.sha2(single_spaced(F.col("kept_text")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
@@ -43,6 +66,63 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_language(docs.drop("lang"), model).drop("text")
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    texts = extract_main_text(read(spark, data_dir, "pages", "page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, all spans of personal data, and counts and a digest of the pattern spans."""
+
+    def listed(spans: Column) -> Column:
+        described = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(described, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("long")
+
+    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    by_pattern = F.filter("spans", lambda span: ~span["learned"])
+    return pii.find_personal_data(docs, pii.train_tagger(starter_table(spark))).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in pii.PATTERN_KINDS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def sentencepiece_encoding(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """The token ids of every document, and whether decoding them gives the text back."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text")
+    encoded = tokenization.encode(docs, piece_model(model_path)).drop("text")
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+
+def url_filtering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of ``URL_RULES`` on every page; a page that no rule fits is allowed."""
+    rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))
+    return judge_urls(read(spark, data_dir, "pages", "page_id", "url"), rules).drop("url")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its measures, what its host's frequent lines leave of it, and if it is kept."""
+    docs = read(spark, data_dir, "documents", "doc_id", "text", "source")
+    judged = quality.remove_frequent_lines(quality.measure_texts(docs))
+    failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
+    return judged.select(
+        "doc_id",
+        *quality.MEASURES,
+        failed.alias("base_failed"),
+        (~failed & ~F.col("depleted")).alias("kept"),
+        "n_removed_lines",
+        "kept_share",
+        F.sha2("clean_text", 256).alias("clean_sha256"),
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the least id among its near duplicates."""
     docs = read(spark, data_dir, "documents", "doc_id", "text")
