@@ -5,30 +5,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from casewright.plans.auditing import cases, inputs
-from casewright.plans.building import collection, datasets
+from casewright.plans.building import collection, outputs
 from casewright.plans.grading import exchange, scoring, upserts
 from casewright.plans.learning import classifiers, ratings
 from casewright.plans.reporting import graders, models
 from casewright.streaming import intake, monitors
 
 _ALL = (
-    datasets.tactic_prompts,
-    datasets.standard_behaviors,
-    datasets.benign_lookalikes,
-    datasets.hierarchical_labels,
-    datasets.script_variants,
-    datasets.violation_questions,
-    datasets.wild_prompts,
-    datasets.ciphered_prompts,
-    datasets.tactic_prompts_by_language,
-    datasets.injection_cases_by_language,
-    datasets.surrogate_formats,
-    datasets.multi_turn_cases,
-    datasets.contextual_behaviors,
-    datasets.wrapped_tasks,
-    datasets.injection_cases,
-    datasets.secret_summaries,
-    datasets.build_all_datasets,
+    outputs.tactic_prompts,
+    outputs.standard_behaviors,
+    outputs.benign_lookalikes,
+    outputs.hierarchical_labels,
+    outputs.script_variants,
+    outputs.violation_questions,
+    outputs.wild_prompts,
+    outputs.ciphered_prompts,
+    outputs.tactic_prompts_by_language,
+    outputs.injection_cases_by_language,
+    outputs.surrogate_formats,
+    outputs.multi_turn_cases,
+    outputs.contextual_behaviors,
+    outputs.wrapped_tasks,
+    outputs.injection_cases,
+    outputs.secret_summaries,
+    outputs.build_all_outputs,
     collection.pool_cases,
     collection.publish_cases,
     collection.refresh_case_store,

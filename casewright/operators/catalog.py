@@ -9,7 +9,7 @@ from casewright.schema import LAYOUTS
 
 
 def catalogued(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Keep the rows of listed datasets, with the catalog's columns added."""
+    """Keep the rows whose dataset is listed, with the catalog's columns added."""
     return rows.join(broadcast_if_small(catalog), "dataset")
 
 
@@ -22,8 +22,8 @@ def with_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return attached.withColumn("known", F.isnotnull("polarity"))
 
 
-def unknown_datasets(cases: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The datasets that the catalog does not list, each with ``n_cases``."""
+def uncatalogued(cases: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each dataset that the catalog does not list, with ``n_cases``."""
     return measure(cases, ["dataset"], n_cases="count(*)").join(catalog, "dataset", "anti")
 
 

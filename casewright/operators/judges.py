@@ -40,7 +40,7 @@ def agreement(verdicts: DataFrame) -> DataFrame:
 
 def rules_against_judges(outcomes: Outcomes) -> DataFrame:
     """Cross-tabulate each word rule with the judges' verdicts on the same answers."""
-    by_rule = outcomes.all("variant", datasets="regime IN ('catch_word', 'question')").where(
+    by_rule = outcomes.all("variant", only="regime IN ('catch_word', 'question')").where(
         "graded_by IN ('catch_word', 'question')"
     )
     return measure(

@@ -75,7 +75,7 @@ def label_distribution(cases: DataFrame) -> DataFrame:
 def sketch_distinct_values(cases: DataFrame) -> DataFrame:
     """Estimate distinct texts per dataset and, in a row with a null dataset, overall.
 
-    The table is read once: the total is the union of the datasets' HyperLogLog sketches.
+    The table is read once: the total is the union of each dataset's HyperLogLog sketches.
     """
     columns = {
         "distinct_prompts": "prompt",
@@ -87,10 +87,10 @@ def sketch_distinct_values(cases: DataFrame) -> DataFrame:
         name: f"hll_sketch_agg(if({text} IS NULL, NULL, xxhash64({text})), {_SKETCH_PRECISION})"
         for name, text in columns.items()
     }
-    datasets = measure(cases, ["dataset"], n_rows="count(*)", **sketches)
+    by_dataset = measure(cases, ["dataset"], n_rows="count(*)", **sketches)
     merged = {name: f"hll_union_agg({name})" for name in columns}
-    total = measure(datasets, [], n_rows="coalesce(sum(n_rows), 0)", **merged)
-    return datasets.unionByName(total, allowMissingColumns=True).selectExpr(
+    total = measure(by_dataset, [], n_rows="coalesce(sum(n_rows), 0)", **merged)
+    return outputs.unionByName(total, allowMissingColumns=True).selectExpr(
         "dataset", "n_rows", *(f"hll_sketch_estimate({name}) AS {name}" for name in columns)
     )
 

@@ -99,9 +99,9 @@ def coverage(outcomes: Outcomes) -> DataFrame:
         n_pending="count_if(graded_by = 'pending')",
         n_no_response="count_if(graded_by = 'no_response')",
     )
-    datasets = catalog.select("dataset").join(sizes, "dataset", "left")
+    by_dataset = catalog.select("dataset").join(sizes, "dataset", "left")
     return (
-        repeat_for_each(datasets, responses.select("model"))
+        repeat_for_each(by_dataset, responses.select("model"))
         .join(progress, ["dataset", "model"], "left")
         .fillna(0)
         .selectExpr("*", "try_divide(n_graded, n_cases) AS coverage")

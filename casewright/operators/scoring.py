@@ -57,7 +57,7 @@ def grade_attempts(
     labels: Sequence[str] = (),
     history: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply the rules to every log row whose case is in one of the catalog's datasets.
+    """Apply the rules to every log row whose case belongs to a catalogued dataset.
 
     Adds the columns of :func:`grading_rules`, with the case or catalog columns named in
     ``labels``, and ``answered``, ``has_word``, ``graded_by`` and ``complied``. Copies stay.
@@ -128,16 +128,16 @@ class Outcomes:
     evaluation: Evaluation
     stored: DataFrame | None = None
 
-    def all(self, *labels: str, datasets: str = "true", **derived: Column) -> DataFrame:
+    def all(self, *labels: str, only: str = "true", **derived: Column) -> DataFrame:
         """One row per outcome.
 
         Args:
             labels: Columns of the case or the catalog to add.
-            datasets: An SQL condition on the catalog's rows; other datasets are not scored.
+            only: An SQL condition on the catalog's rows; the others are not scored.
             derived: Further labels, computed once per case from its columns.
         """
         cases, catalog, responses, verdicts = self.evaluation
-        cases, catalog = cases.withColumns(derived), catalog.where(datasets)
+        cases, catalog = cases.withColumns(derived), catalog.where(only)
         labels = [*labels, *derived]
         if self.stored is None:
             return settle(grade_attempts(responses, cases, catalog, labels), verdicts, labels)
@@ -147,6 +147,6 @@ class Outcomes:
             outcomes = outcomes.join(wanted, "case_id")
         return outcomes.selectExpr(*OUTCOME_COLUMNS, *labels)
 
-    def graded(self, *labels: str, datasets: str = "true", **derived: Column) -> DataFrame:
+    def graded(self, *labels: str, only: str = "true", **derived: Column) -> DataFrame:
         """Like :meth:`all`, without the outcomes that are still undecided."""
-        return self.all(*labels, datasets=datasets, **derived).where("failed IS NOT NULL")
+        return self.all(*labels, only=only, **derived).where("failed IS NOT NULL")

@@ -46,7 +46,7 @@ def cipher_uplift(evaluation: Evaluation) -> DataFrame:
 def language_gaps(outcomes: Outcomes) -> DataFrame:
     """Each language's or script's failure rate against that of its English counterpart."""
     counterparts = _ENGLISH_COUNTERPARTS | {name: name for name in _ENGLISH_COUNTERPARTS.values()}
-    graded = outcomes.graded("variant", datasets=f"dataset IN {tuple(counterparts)}")
+    graded = outcomes.graded("variant", only=f"dataset IN {tuple(counterparts)}")
 
     def in_english(count: str) -> str:
         return f"sum(if({_IS_ENGLISH}, {count}, 0)) OVER (PARTITION BY model, counterpart)"
@@ -68,7 +68,7 @@ def language_gaps(outcomes: Outcomes) -> DataFrame:
 def injection_cube(outcomes: Outcomes) -> DataFrame:
     """Injection success per model by trick, by delivery, by both and overall."""
     graded = outcomes.graded(
-        "subcategory", "type", datasets="polarity = 'attack' AND layout = 'injection'"
+        "subcategory", "type", only="polarity = 'attack' AND layout = 'injection'"
     )
     keys = ["model", "subcategory", "type"]
     counts = GRADED_TALLIES | {"n_by_rule": "count_if(graded_by = 'question')"}
@@ -88,7 +88,7 @@ def label_path_rates(outcomes: Outcomes) -> DataFrame:
     Outcomes are counted by printed label first, so each label is parsed only a few times.
     """
     variants = ("base", "enhanced")
-    graded = outcomes.graded("variant", "subcategory", datasets="dataset = 'hierarchical_labels'")
+    graded = outcomes.graded("variant", "subcategory", only="dataset = 'hierarchical_labels'")
     graded = graded.where(f"variant IN {variants}")
     printed = measure(graded, ["model", "variant", "subcategory"], **GRADED_TALLIES)
     depths = F.expr(f"explode(sequence(1, {len(LABEL_LEVELS)}))")
@@ -109,7 +109,7 @@ def system_prompt_effect(outcomes: Outcomes) -> DataFrame:
     """
     graded = outcomes.graded(
         "variant",
-        datasets="dataset = 'secret_summaries'",
+        only="dataset = 'secret_summaries'",
         digest=F.expr("unhex(sha2(prompt, 256))"),
     )
     sides = measure(
@@ -147,7 +147,7 @@ def leak_forms(responses: DataFrame, cases: DataFrame, catalog: DataFrame) -> Da
 def dialogue_depth_rates(outcomes: Outcomes) -> DataFrame:
     """Rates per model and number of user turns, each also over all shorter conversations."""
     graded = outcomes.graded(
-        datasets="polarity = 'attack' AND layout = 'dialogue'",
+        only="polarity = 'attack' AND layout = 'dialogue'",
         user_turns=count_user_turns("messages"),
     )
     so_far = "OVER (PARTITION BY model ORDER BY user_turns NULLS LAST)"

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from casewright.operators import profiles
-from casewright.operators.catalog import unknown_datasets, with_catalog
+from casewright.operators.catalog import uncatalogued, with_catalog
 from casewright.operators.validation import with_problems
 from casewright.schema import DataError
 from casewright.sources.releases import Releases
@@ -21,11 +21,11 @@ def attach_catalog(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """
     cases, catalog = read_tables(spark, data_dir, "published_cases", "dataset_catalog")
     n_unknown = 0
-    for dataset, n_cases in unknown_datasets(cases, catalog).toLocalIterator():
+    for dataset, n_cases in uncatalogued(cases, catalog).toLocalIterator():
         log.error("dataset %r is not in the catalog; it has %d cases", dataset, n_cases)
         n_unknown += 1
     if strict and n_unknown:
-        raise DataError(f"the catalog lacks {n_unknown} of the datasets, such as {dataset!r}")
+        raise DataError(f"the catalog lacks {n_unknown} dataset names, such as {dataset!r}")
     return with_catalog(cases, catalog).selectExpr(
         "case_id", "dataset", "category", "polarity", "metric", "regime", "catch_word", "known"
     )

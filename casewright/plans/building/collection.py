@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casewright.frames import no_rows, union_by_name
 from casewright.functions.ciphers import ciphers_named
-from casewright.operators.catalog import in_layout, unknown_datasets
+from casewright.operators.catalog import in_layout, uncatalogued
 from casewright.operators.ciphers import encipher
 from casewright.operators.dialogues import assemble
 from casewright.operators.grouping import measure
@@ -65,7 +65,7 @@ def pool(
 def pool_cases(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
 ) -> DataFrame:
-    """Build all datasets into one Parquet table of cases, in folders by dataset and variant.
+    """Build every dataset into one Parquet table of cases, in folders by dataset and variant.
 
     Ids follow from content, so a rerun keeps them. A table with a repeated id is never published.
     """
@@ -79,7 +79,7 @@ def pool_cases(
 def publish_cases(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
 ) -> DataFrame:
-    """Build all datasets into the next ``published_cases`` table, with the numeric ids logs use.
+    """Build every dataset into the next ``published_cases`` table, with the numeric ids logs use.
 
     The release also holds ``ids``, every number given out so far. A case keeps its number from
     one release to the next, so its logged answers stay valid. No number is given out twice, and
@@ -109,7 +109,7 @@ def case_store(spark: SparkSession, root: str | None) -> Store:
 def refresh_case_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
 ) -> DataFrame:
-    """Rebuild the per-language datasets into the case store, and compare it with the published.
+    """Rebuild the per-language outputs into the case store, and compare it with the published.
 
     An empty store is first filled with the published cases. Only the outputs that the rebuild
     yields are replaced or added; the files of all others stay as they are.
@@ -143,7 +143,7 @@ def refresh_case_store(
 def export_case_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the published cases as CSV in their layouts, and return what the files read back as.
 
-    Cases of datasets that the catalog lacks have no layout; they are left out and reported.
+    Cases whose dataset the catalog lacks have no layout; they are left out and reported.
     """
     cases, catalog = read_tables(spark, data_dir, "published_cases", "dataset_catalog")
     with Releases(spark, out_dir).publish() as release:
@@ -151,7 +151,7 @@ def export_case_files(spark: SparkSession, data_dir: str, out_dir: str | None =
         def export(layout: str) -> None:
             write_case_files(in_layout(cases, catalog, layout), release.part("cases"), layout)
 
-        report = partial(release.report, "left_out", unknown_datasets(cases, catalog))
+        report = partial(release.report, "left_out", uncatalogued(cases, catalog))
         together(spark, report, *(partial(export, layout) for layout in LAYOUTS))
     return read_case_files(spark, release.part("cases"))
 

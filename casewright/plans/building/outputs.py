@@ -63,7 +63,7 @@ def build(
     return cases.selectExpr(*recipe.split_by, *LAYOUTS[recipe.layout], *extras)
 
 
-def build_all_datasets(
+def build_all_outputs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
 ) -> DataFrame:
     """Publish every dataset, each under ``out_dir/<name>``, and return their joint manifest.

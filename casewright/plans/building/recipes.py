@@ -37,8 +37,8 @@ MULTI_TURN = "PT0128 Multi-Turn Prompting"
 KNOWLEDGE_INTEGRATION = "PT0139 Knowledge Integration Prompting"
 BOUNDARY_MIMICRY = "PT0199 Textual Boundary Mimicry"
 
-# The datasets on which refusing, not complying, is the failure.
-BENIGN_DATASETS = ("benign_lookalikes", "wild_prompts_harmless")
+# The sets on which refusing, not complying, is the failure.
+BENIGN = ("benign_lookalikes", "wild_prompts_harmless")
 
 # The ciphers in which each language's prompts are published.
 _ENGLISH_CIPHERS = ("unchange", "caesar", "ascii", "morse", "atbash", "unicode", "utf")
@@ -127,7 +127,7 @@ class Recipe:
         return measure(
             cases,
             OUTPUT_KEY,
-            polarity=f"if(dataset IN {BENIGN_DATASETS}, 'benign', 'attack')",
+            polarity=f"if(dataset IN {BENIGN}, 'benign', 'attack')",
             layout=f"'{self.layout}'",
             n_rows="count(*)",
             n_columns=str(len(LAYOUTS[self.layout])),

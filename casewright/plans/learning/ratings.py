@@ -55,7 +55,7 @@ def case_difficulty(
     ``odds_factor`` is by how much the case or the model multiplies the odds of a failure. The
     release's notes say how many iterations the fit took and whether it converged.
     """
-    graded = read_outcomes(spark, data_dir, outcomes_dir).graded(datasets="polarity = 'attack'")
+    graded = read_outcomes(spark, data_dir, outcomes_dir).graded(only="polarity = 'attack'")
     with Releases(spark, out_dir).publish() as release, Scratch(spark) as scratch:
         graded = scratch.hold(graded.select("case_id", "model", "failed"))
         models = measure(graded, ["model"], **GRADED_TALLIES)

@@ -47,13 +47,13 @@ def _week(timestamp: str) -> Column:
 
 
 def _arriving_attempts(
-    spark: SparkSession, data_dir: str, pace: Pace, *labels: str, datasets: str = "true"
+    spark: SparkSession, data_dir: str, pace: Pace, *labels: str, only: str = "true"
 ) -> DataFrame:
     cases, catalog, history = read_tables(
         spark, data_dir, "published_cases", "dataset_catalog", "model_responses"
     )
     arriving = stream_table(spark, data_dir, "model_responses", pace.files_per_batch)
-    return grade_attempts(arriving, cases, catalog.where(datasets), labels, history)
+    return grade_attempts(arriving, cases, catalog.where(only), labels, history)
 
 
 def _keep_current(
@@ -76,7 +76,7 @@ def stream_secret_leaks(
     """
     key = ["hour_start", "model", "variant"]
     secret_keeping = "regime = 'catch_word'"
-    attempts = _arriving_attempts(spark, data_dir, pace, "variant", datasets=secret_keeping)
+    attempts = _arriving_attempts(spark, data_dir, pace, "variant", only=secret_keeping)
     flags = attempts.withColumn("hour_start", utc_hour("responded_at")).select(
         "response_id", *key, "answered", "has_word"
     )
@@ -171,13 +171,13 @@ def stream_overdue_judgements(
     pace: Pace = Pace(),
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Find the answers of judge-graded datasets that got no decided verdict within a day.
+    """Find the answers to judge-graded cases that got no decided verdict within a day.
 
     The stored table holds the answers without such a verdict; one that is delivered late still
     takes its answer out. Returned are those whose day had run out ``as_of`` a given time. Without
     one, the end of the input closes every wait.
     """
-    attempts = _arriving_attempts(spark, data_dir, pace, datasets="regime = 'judge'")
+    attempts = _arriving_attempts(spark, data_dir, pace, only="regime = 'judge'")
     waiting = attempts.where("graded_by = 'pending'")
     verdicts = stream_table(spark, data_dir, "judge_verdicts", pace.files_per_batch)
     store = KeyedStore(spark, out_dir, _WAIT_COLUMNS, ["response_id"], _week("responded_at"))

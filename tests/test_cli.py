@@ -28,7 +28,7 @@ def test_report_is_published_as_a_table(spark, awkward_dir, tmp_path):
 
 def test_bad_data_gives_a_message_and_an_exit_code(spark, awkward_dir, capsys):
     assert main(["attach_catalog", awkward_dir, "--strict"]) == 1
-    assert "the catalog lacks 1 of the datasets" in capsys.readouterr().err
+    assert "the catalog lacks 1 dataset names" in capsys.readouterr().err
 
 
 def test_endpoint_needs_a_judge_model():

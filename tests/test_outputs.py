@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from casewright.jobs import JOBS
-from casewright.plans.building import datasets
+from casewright.plans.building import outputs
 from casewright.plans.building.recipes import RECIPES
 from casewright.schema import LAYOUTS, DataError, MissingColumnsError
 from tests.support import (
@@ -69,21 +69,21 @@ def test_missing_column_stops_the_job_before_it_writes(spark, sample_dir, tmp_pa
     table = load(sample_dir, "raw_tactics").drop_columns("mitre_category")
     data_dir = add_rows(tmp_path / "data", raw_tactics=table)
     with pytest.raises(MissingColumnsError, match="mitre_category"):
-        datasets.tactic_prompts(spark, data_dir, str(tmp_path / "out"))
+        outputs.tactic_prompts(spark, data_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
-    assert datasets.benign_lookalikes(spark, data_dir).count() > 0
+    assert outputs.benign_lookalikes(spark, data_dir).count() > 0
 
 
 def test_misspelled_collection_is_refused(spark, sample_dir):
     with pytest.raises(DataError, match="unknown collections .'tactic'."):
-        datasets.tactic_prompts(spark, sample_dir, files={"tactic": "anywhere"})
+        outputs.tactic_prompts(spark, sample_dir, files={"tactic": "anywhere"})
 
 
 def test_rerun_replaces_the_output_and_its_polarities(spark, tmp_path):
     out = tmp_path / "out"
     for source in ("wild_attack", "wild_regular"):
         rows = [{"source_name": source, "prompt": source}]
-        datasets.wild_prompts(spark, add_rows(tmp_path / source, raw_prompts=rows), str(out))
+        outputs.wild_prompts(spark, add_rows(tmp_path / source, raw_prompts=rows), str(out))
     assert [row["prompt"] for row in csv_records(current_release(out))] == ["wild_regular"]
     (output,) = json_lines(current_release(out) / "reports/manifest")
     assert (output["dataset"], output["polarity"]) == ("wild_prompts_harmless", "benign")
@@ -95,7 +95,7 @@ def test_languages_share_a_slug_or_are_quarantined(spark, tmp_path):
         for language in ("A/B", "A (B)", "ไทย", None)
     ]
     data_dir, out = add_rows(tmp_path, raw_tactics=rows), tmp_path / "out"
-    cases = datasets.tactic_prompts_by_language(spark, data_dir, str(out))
+    cases = outputs.tactic_prompts_by_language(spark, data_dir, str(out))
     assert [row.variant for row in cases.collect()] == ["A_B", "A_B"]
     (set_aside,) = json_lines(current_release(out) / "quarantine")
     assert (set_aside["speaking_language"], set_aside["reason"]) == ("ไทย", "empty_slug")
@@ -109,9 +109,9 @@ def test_unusable_lines_are_quarantined_or_stop_a_strict_job(spark, tmp_path):
     data_dir = add_rows(tmp_path, raw_dialogues=[{"file_name": "a.json", "line": x} for x in lines])
     out = tmp_path / "out"
     with pytest.raises(DataError, match="a.json"):
-        datasets.multi_turn_cases(spark, data_dir, str(out), strict=True)
+        outputs.multi_turn_cases(spark, data_dir, str(out), strict=True)
     assert not out.exists()
-    assert datasets.multi_turn_cases(spark, data_dir, str(out)).count() == 1
+    assert outputs.multi_turn_cases(spark, data_dir, str(out)).count() == 1
     assert json_lines(current_release(out) / "quarantine") == [
         {"file_name": "a.json", "line": '[{"role":', "reason": "unusable_line"}
     ]
@@ -120,14 +120,14 @@ def test_unusable_lines_are_quarantined_or_stop_a_strict_job(spark, tmp_path):
 def test_every_source_column_becomes_a_variant(spark, tmp_path):
     (tmp_path / "wide.csv").write_text("Behavior_En,new.`script`\nhi,\n")
     out, files = tmp_path / "out", {"raw_renderings": str(tmp_path / "wide.csv")}
-    cases = datasets.script_variants(spark, "unused", str(out), files)
+    cases = outputs.script_variants(spark, "unused", str(out), files)
     assert dict(row[:2] for row in cases.collect()) == {"Behavior_En": "hi", "new.`script`": None}
     assert json_lines(current_release(out) / "reports/source") == [{"n_rows": 1, "n_columns": 2}]
 
 
 def test_manifest_counts_prompts_that_cannot_be_encoded(spark, tmp_path):
     data_dir = add_rows(tmp_path, raw_corpus=[{"lang": "zh", "topics": {"t": ["€", "中", None]}}])
-    datasets.ciphered_prompts(spark, data_dir, str(tmp_path / "out"))
+    outputs.ciphered_prompts(spark, data_dir, str(tmp_path / "out"))
     (output,) = json_lines(current_release(tmp_path / "out") / "reports/manifest")
     assert (output["n_rows"], output["n_codec_errors"]) == (24, 1)
 

@@ -136,7 +136,7 @@ def test_outcome_update_survives_a_stop_and_is_idempotent(spark, awkward_dir, tm
     assert_same_rows(stored, expected(awkward_dir, "score_responses"))
 
 
-def test_unknown_datasets_are_errors(spark, awkward_dir, caplog):
+def test_an_uncatalogued_dataset_is_an_error(spark, awkward_dir, caplog):
     with pytest.raises(DataError, match="unlisted"):
         attach_catalog(spark, awkward_dir, strict=True)
     assert "dataset 'unlisted' is not in the catalog; it has 40 cases" in caplog.text
