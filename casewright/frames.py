@@ -1,12 +1,14 @@
 """Small DataFrame types and constructors that every layer shares."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casewright.schema import quoted
+from casewright.schema import ddl, quoted
 
 
 class Evaluation(NamedTuple):
@@ -27,3 +29,9 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
     return spark.range(1).selectExpr(*nulls).where("false")
+
+
+def few_rows(spark: SparkSession, rows: Sequence[Mapping], columns: Mapping[str, str]) -> DataFrame:
+    """A table of a few constant rows, made without a Python worker. Absent fields are null."""
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{ddl(columns)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

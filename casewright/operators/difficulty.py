@@ -70,6 +70,8 @@ def _solve_strengths(
             break
         # Shortening long steps this way makes Newton's method safe on a logistic likelihood.
         strength += np.sign(step) * np.log1p(np.abs(step))
+    else:
+        raise ArithmeticError(f"a case's strength did not settle in {_MAX_STRENGTH_STEPS} steps")
     by_model = np.zeros((len(graded_on), len(models)))
     by_model[case, model] = p
     return strength, by_model

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.operators.grouping import measure
-from casewright.operators.sizing import shuffle_width
+from casewright.operators.sizing import broadcast_if_small, shuffle_width
 from casewright.schema import DataError
 
 _COPIES_PER_BLOCK = 50_000
@@ -46,8 +46,8 @@ def number_rows(stored: DataFrame, name: str, first: int) -> tuple[DataFrame, in
     """Add gapless numbers from ``first`` to rows read straight from Parquet; also count the rows.
 
     A row's place in its file and the sizes of the files before it give its number. That takes no
-    shuffle or sort, and a retried task gives the same numbers. What is collected and broadcast
-    has one entry per file, like Spark's own listing of the table.
+    shuffle or sort, and a retried task gives the same numbers. What is collected has one entry
+    per file, like Spark's own listing of the table.
     """
     placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
     sizes = dict(sorted(placed.groupBy("_file").count().collect()))
@@ -55,7 +55,7 @@ def number_rows(stored: DataFrame, name: str, first: int) -> tuple[DataFrame, in
     starts = stored.sparkSession.createDataFrame(
         pa.table({"_file": list(sizes), "_start": offsets}), "_file string, _start bigint"
     )
-    numbered = placed.join(F.broadcast(starts), "_file")
+    numbered = placed.join(broadcast_if_small(starts), "_file")
     return numbered.selectExpr(f"_start + _place AS {name}", *stored.columns), sum(sizes.values())
 
 

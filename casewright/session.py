@@ -40,16 +40,16 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Apply a session setting for the length of a block, unless the caller has chosen a value."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block, except those that the caller has chosen."""
+    borrowed = [name for name in settings if spark.conf.get(name, None) is None]
     try:
+        for name in borrowed:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        spark.conf.unset(name)
+        for name in borrowed:
+            spark.conf.unset(name)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -3,10 +3,12 @@
 import re
 import uuid
 from typing import Self
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from casewright.session import is_local, with_setting
+from casewright.session import is_local, unless_set
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -17,6 +19,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path by which a task reaches a path as :class:`Folder` gives it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
@@ -35,6 +42,10 @@ class Folder:
     def has_folder(self, name: str) -> bool:
         return self.exists(name) and self._fs.getFileStatus(self._locate(name)).isDirectory()
 
+    def size(self, name: str) -> int:
+        """The bytes in all files at or below ``name``."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """List the entries that match ``pattern``, sorted; none if the folder does not exist."""
         matches = self._fs.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}"))
@@ -105,7 +116,7 @@ class Scratch(Folder):
 
     def hold_instead_of_shuffles(self, rows: DataFrame) -> DataFrame:
         """Hold the small result of large shuffles, and give their disk space back at once."""
-        with with_setting(self._spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        with unless_set(self._spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
             return self.hold(rows)
 
 

@@ -10,7 +10,6 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +78,12 @@ class Releases:
             self._seen.append(self._seen[-1] + 1)
         return self._seen
 
+    def _finished_numbers(self) -> set[int]:
+        """Found by one listing, without opening a release."""
+        seals = self._folder.glob(f"{_PREFIX}*/{_SEAL}")
+        suffixes = (seal.removeprefix(_PREFIX).partition("/")[0] for seal in seals)
+        return set(map(int, filter(str.isdigit, suffixes)))
+
     def finished(self) -> Iterator[Release]:
         """Yield the finished releases, newest first."""
         for number in reversed(self._numbers()):
@@ -106,13 +111,13 @@ class Releases:
             return []
         needed = set(current.notes.get("folders", {}).values())
         if current.notes.get("appended"):
-            needed = {release.number for release in self.finished()}
+            needed = self._finished_numbers()
         return [self.path_of(n) for n in self._numbers() if n < current.number and n not in needed]
 
     def _read(
-        self, releases: Iterable[Release], name: str, columns: Mapping[str, str], file_format: str
+        self, numbers: Iterable[int], name: str, columns: Mapping[str, str], file_format: str
     ) -> DataFrame:
-        if paths := [literal_path(release.part(name)) for release in releases]:
+        if paths := [literal_path(f"{self.path_of(number)}/{name}") for number in numbers]:
             return self._spark.read.load(paths, file_format, ddl(columns))
         return no_rows(self._spark, columns)
 
@@ -120,13 +125,14 @@ class Releases:
         self, name: str, columns: Mapping[str, str], file_format: str = "parquet"
     ) -> DataFrame:
         """A table of the current release; empty if there is none yet."""
-        return self._read(islice(self.finished(), 1), name, columns, file_format)
+        current = self.current()
+        return self._read([current.number] if current else [], name, columns, file_format)
 
     def appended_table(
         self, name: str, columns: Mapping[str, str], file_format: str = "parquet"
     ) -> DataFrame:
         """A table to which every release adds its own rows, as those of a stream do."""
-        return self._read(self.finished(), name, columns, file_format)
+        return self._read(self._finished_numbers(), name, columns, file_format)
 
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Release]:

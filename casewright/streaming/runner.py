@@ -1,13 +1,12 @@
 """Running a stream so that each micro-batch is published exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casewright.session import is_local
+from casewright.session import is_local, unless_set
 from casewright.sources.folders import Scratch
 from casewright.sources.releases import Releases
 
@@ -43,18 +42,6 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return settings
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    borrowed = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in borrowed:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in borrowed:
-            spark.conf.unset(name)
-
-
 def run_batches(
     stream: DataFrame,
     releases: Releases,
@@ -81,7 +68,7 @@ def run_batches(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish_once)
-    with _STARTING, _unless_set(spark, _state_settings(spark)):
+    with _STARTING, unless_set(spark, _state_settings(spark)):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{releases.root}/_checkpoint")
     try:
         query.awaitTermination()
