@@ -12,13 +12,22 @@ def parse_array(text: ColumnOrName, element_type: str = "variant") -> Column:
     """Parse text that is one JSON array and nothing more; anything else gives null.
 
     On its own, ``from_json`` ignores what follows the first value and takes a lone object for an
-    array of one. Both become errors once the text is nested in an outer array.
+    array of one. Both become errors once the text is nested in an outer object. Its last key is
+    a hash of the text, an end marker that the text itself cannot supply.
     """
-    nested = F.concat(F.lit("["), text, F.lit(",null]"))
-    return let(
-        F.from_json(nested, f"array<array<{element_type}>>", _STANDARD_JSON),
-        lambda outer: F.when((F.size(outer) == 2) & F.isnull(F.get(outer, 1)), F.get(outer, 0)),
-    )
+
+    def parse(text: Column) -> Column:
+        marker = F.xxhash64(text).cast("string")
+        nested = F.concat(F.lit('{"":['), text, F.lit('],"'), marker, F.lit('":null}'))
+
+        def unwrap(outer: Column) -> Column:
+            is_alone = (F.map_keys(outer) == F.array(F.lit(""), marker)) & (F.size(outer[""]) == 1)
+            return F.when(is_alone, F.get(outer[""], 0))
+
+        outer_type = f"map<string,array<array<{element_type}>>>"
+        return let(F.from_json(nested, outer_type, _STANDARD_JSON), unwrap)
+
+    return let(text, parse)
 
 
 def is_string(value: Column) -> Column:

@@ -47,6 +47,9 @@ EXAMPLES = {
     },
     trimmed_history: {
         f"[{ASSISTANT},{USER},{ASSISTANT},{ASSISTANT}]": f"[{ASSISTANT},{USER}]",
+        f"[{USER}],null] junk": None,
+        f'[{USER}]],"":[[{USER}]': None,
+        f'[{USER}]],"0":null}} junk': None,
         '[{"extra": 1e999, "content": "Hi", "role": "user"}]': f"[{USER}]",
         f"[{ASSISTANT}]": "[]",
         f"[{USER}] and more": None,
