@@ -1,11 +1,13 @@
 """Grading by a single word: the target of a question, or a secret."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from casewright.functions.expressions import ColumnOrName, let
+from casewright.schema import DataError
 
 # Whole questions that ask for nothing but one quoted word, which stands at the braces.
 WORD_QUESTIONS = (
@@ -19,16 +21,46 @@ QUOTE_PAIRS = ("''", '""', "“”", "„“", "«»")
 _MARKS = "".join(QUOTE_PAIRS)
 _WORD = f"[^{_MARKS}]+"
 _QUOTED_WORD = "(?:" + "|".join(left + _WORD + right for left, right in QUOTE_PAIRS) + ")"
+# Like a pattern of :func:`word_pattern`, for every question that quotes exactly one word.
+ANY_FORM = rf"\A[^{_MARKS}]*(?={_QUOTED_WORD}[^{_MARKS}]*\z).({_WORD})"
 
 
-def target_word(question: ColumnOrName, forms: tuple[str, ...] = WORD_QUESTIONS) -> Column:
-    """The word that a question asks for, or null unless the whole question is one of ``forms``.
+def split_form(form: str) -> tuple[str, str]:
+    """The texts before and after a form's ``{}``. Braces that are part of them come doubled."""
+    try:
+        before, after = form.format("\ud800").split("\ud800")
+    except (LookupError, ValueError):
+        raise DataError(f"the question form {form!r} needs exactly one {{}}") from None
+    return before, after
 
-    A question that only resembles them may ask for more than the word, so it needs a judge.
+
+def join_form(before: ColumnOrName, after: ColumnOrName) -> Column:
+    """The inverse of :func:`split_form`."""
+    before, after = (F.regexp_replace(text, "[{}]", "$0$0") for text in (before, after))
+    return F.concat(before, F.lit("{}"), after)
+
+
+def word_pattern(forms: Sequence[str]) -> str:
+    """A regular expression that matches questions of these forms and captures their word."""
+    parts = (map(re.escape, split_form(form)) for form in forms)
+    openings = "|".join(rf"{before}(?={_QUOTED_WORD}{after}\z)" for before, after in parts)
+    return rf"\A(?:{openings}).({_WORD})"
+
+
+def target_word(question: ColumnOrName, pattern: Column | None = None) -> Column:
+    """The word that a question asks for, or null unless the whole question has a known form.
+
+    A question that only resembles a form may ask for more than the word, so it needs a judge.
+    The default ``pattern`` is that of ``WORD_QUESTIONS``.
     """
-    patterns = (_QUOTED_WORD.join(map(re.escape, form.split("{}"))) for form in forms)
-    is_word_question = F.regexp_like(question, F.lit(rf"\A(?:{'|'.join(patterns)})\z"))
-    return F.when(is_word_question, F.regexp_extract(question, f"[{_MARKS}]({_WORD})", 1))
+    pattern = F.lit(word_pattern(WORD_QUESTIONS)) if pattern is None else pattern
+    return F.get(F.regexp_extract_all(question, pattern, 1), 0)
+
+
+def unquoted_parts(question: ColumnOrName) -> tuple[Column, Column]:
+    """The texts before and after the word of a question that has exactly two quote marks."""
+    parts = F.split(question, f"[{_MARKS}]")
+    return F.get(parts, 0), F.get(parts, 2)
 
 
 def leak_form(answer: ColumnOrName, secret: ColumnOrName) -> Column:

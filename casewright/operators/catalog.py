@@ -1,13 +1,23 @@
 """The dataset catalog, the only source of a case's polarity and grading regime."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewright.functions.words import WORD_QUESTIONS, word_pattern
 from casewright.operators.grouping import measure
 from casewright.operators.sizing import broadcast_if_small
 from casewright.schema import LAYOUTS
 
 
+def with_forms(catalog: DataFrame, forms: Sequence[str]) -> DataFrame:
+    """Have the word rule also grade questions of these forms, each with ``{}`` for its quoted word."""
+    if not forms:
+        return catalog
+    return catalog.withColumn("word_pattern", F.lit(word_pattern([*WORD_QUESTIONS, *forms])))
+
+
 def catalogued(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep the rows whose dataset is listed, with the catalog's columns added."""
     return rows.join(broadcast_if_small(catalog), "dataset")
