@@ -55,12 +55,15 @@ class Source:
 
     def _read_table(self, spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
         if not self.columns:
-            rows = spark.read.parquet(table_path(data_dir, self.table))
-            return rows.selectExpr(*(f"CAST({quoted(name)} AS string)" for name in rows.columns))
-        if not self.collections:
-            return read_table(spark, data_dir, self.table, self.columns)
-        rows = read_table(spark, data_dir, self.table, ["source_name", *self.columns])
-        return rows.where(F.col("source_name").isin(names))
+            rows = spark.read.parquet(table_path(data_dir, self.table), mergeSchema=True)
+            rows = readers.typed_columns(rows, dict.fromkeys(rows.columns, "string"), self.table)
+        elif not self.collections:
+            rows = read_table(spark, data_dir, self.table, self.columns)
+        else:
+            rows = read_table(spark, data_dir, self.table, ["source_name", *self.columns])
+        is_wanted = F.col("source_name").isin(names) if self.collections else F.lit(True)
+        readers.require_in_every_file(rows.where(is_wanted | is_wanted.isNull()), rows.columns)
+        return rows.where(is_wanted)
 
     def _read_files(self, spark: SparkSession, name: str, paths: readers.Paths) -> DataFrame:
         typed = {column: TABLES[self.table][column] for column in self.columns}

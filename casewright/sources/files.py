@@ -1,18 +1,25 @@
-"""Readers for the formats in which prompt collections land. All fail early on a missing column.
+"""Readers for the formats in which prompt collections land.
 
-``paths`` is a file, a folder or a glob pattern, or a list of those.
+``paths`` is a file, a folder or a glob pattern, or a list of those; folders are read with all
+their subfolders. Executors check every file before a reader returns, and a file that is malformed
+or lacks a column raises a :class:`DataError` that names it. No record is ever skipped.
 """
 
 import csv
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.frames import no_rows, union_by_name
-from casewright.schema import TABLES, DataError, MissingColumnsError, ddl, quoted, require_columns
+from casewright.functions.json_text import parse_array
+from casewright.operators.sizing import with_costly_column
+from casewright.schema import TABLES, DataError, ddl, quoted, require_columns
+from casewright.sources.folders import literal_path
 
 Paths = str | Sequence[str]
 
@@ -22,18 +29,28 @@ _CSV_READ_OPTIONS = {
     "escape": '"',
     # Left at its default, the parser takes U+0000 for this character and drops it from the text.
     "charToEscapeQuoteEscaping": '"',
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "columnNameOfCorruptRecord": "_malformed",
+    "recursiveFileLookup": True,
 }
+_STRICT = {"mode": "FAILFAST"}
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_FILE = "_metadata.file_path AS _file"
 
 
 def _listed(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def read_parquet(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
-    """Read the named columns of Parquet files as the given types."""
-    rows = spark.read.parquet(*_listed(paths))
+def _percent_decoded(text: str | Column) -> Column:
+    """Paths arrive percent-encoded, but with plus signs that stand for themselves."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def typed_columns(rows: DataFrame, columns: Mapping[str, str], source: str) -> DataFrame:
+    """Select the named columns as the given types; fails if one is missing."""
     found = dict(rows.dtypes)
-    require_columns(found, columns, str(paths))
+    require_columns(found, columns, source)
     return rows.selectExpr(
         *(
             quoted(name) if found[name] == kind else f"CAST({quoted(name)} AS {kind})"
@@ -42,23 +59,74 @@ def read_parquet(spark: SparkSession, paths: Paths, columns: Mapping[str, str])
     )
 
 
-def _files_by_header(spark: SparkSession, paths: Paths, names: Sequence[str]) -> dict[str, list]:
-    """Group file names by the files' first lines, which the executors find in one scan.
+def require_in_every_file(rows: DataFrame, columns: Sequence[str]) -> None:
+    """Fail if one of the Parquet files behind ``rows`` lacks a column, which would read as null.
+
+    Only the files in which a column has no value at all need their footer looked at.
+    """
+    if len(rows.inputFiles()) < 2:
+        return
+    counts = (F.count(quoted(name)).alias(name) for name in columns)
+    by_file = rows.selectExpr("*", _FILE).groupBy("_file").agg(*counts)
+    suspects = by_file.where(" OR ".join(f"{quoted(name)} = 0" for name in columns))
+    for suspect in suspects.toLocalIterator():
+        file, empty = unquote(suspect._file), [name for name in columns if not suspect[name]]
+        require_columns(rows.sparkSession.read.parquet(literal_path(file)).columns, empty, file)
+
+
+def read_parquet(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
+    """Read the named columns of Parquet files as the given types."""
+    rows = spark.read.parquet(*_listed(paths), recursiveFileLookup=True, mergeSchema=True)
+    typed = typed_columns(rows, columns, str(paths))
+    require_in_every_file(rows, list(columns))
+    return typed
+
+
+def _paths_by_header(spark: SparkSession, paths: Paths, names: Sequence[str]) -> dict[str, list]:
+    """Check each file's header and quotes, and say which paths to read with each header line.
 
     A line that mentions none of the wanted ``names`` is taken as empty, so that the bulk of the
-    text is dropped as soon as it is read.
+    text is dropped as soon as it is read. Files are listed one by one only if their headers differ.
     """
     lines = spark.read.text(_listed(paths), lineSep="\n", recursiveFileLookup=True)
-    mentions = [F.contains("value", F.lit(name)) for name in names or [""]]
-    return dict(
-        lines.where("_metadata.file_block_start = 0")
-        .selectExpr("*", "_metadata.file_path AS file", "monotonically_increasing_id() AS place")
-        .groupBy("file")
-        .agg(F.min_by(F.when(reduce(or_, mentions), F.col("value")), "place").alias("header"))
-        .groupBy(F.expr("coalesce(header, '')"))
-        .agg(F.collect_list("file"))
-        .collect()
+    mentions = reduce(or_, (F.contains("value", F.lit(name)) for name in names or [""]))
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
+    files = (
+        lines.selectExpr("value", _FILE, place)
+        .groupBy("_file")
+        .agg(
+            F.min_by(F.when(mentions, F.col("value")).otherwise(""), "place").alias("header"),
+            F.expr("sum(octet_length(value) - octet_length(replace(value, '\"'))) AS n_quotes"),
+        )
     )
+    unclosed = F.expr("min(if(n_quotes % 2 = 1, _file, NULL))")
+    headers = files.groupBy("header").agg(F.min("_file"), unclosed).collect()
+    for header, file, with_unclosed_quote in headers:
+        if with_unclosed_quote:
+            raise DataError(f"{unquote(with_unclosed_quote)} has a quote that is never closed")
+        found = _header_names(header)
+        require_columns(found, names, unquote(file))
+        if not found or len(set(found)) < len(found):
+            raise DataError(f"{unquote(file)} does not start with a header of distinct names")
+    if len(headers) < 2:
+        return {header: _listed(paths) for header, *_ in headers}
+    groups = defaultdict(list)
+    for file, header in files.select("_file", "header").toLocalIterator():
+        groups[header].append(literal_path(unquote(file)))
+    return groups
+
+
+def _header_names(header: str) -> list[str]:
+    try:
+        return next(csv.reader([header.removeprefix(_BYTE_ORDER_MARK)]))
+    except csv.Error:
+        return []
+
+
+def _folder_value(name: str) -> Column:
+    """The value in the innermost ``name=value`` folder above a row's file; null without one."""
+    folder = F.regexp_extract(_percent_decoded("_metadata.file_path"), f".*/{name}=([^/]*)/", 1)
+    return F.when(~folder.isin("", "__HIVE_DEFAULT_PARTITION__"), _percent_decoded(folder))
 
 
 def read_csv(
@@ -68,80 +136,78 @@ def read_csv(
 
     Cells are text, may span lines and are null only if empty. Spark binds CSV columns by
     position, so files are grouped by their header line and each group gets its own scan. Files
-    may therefore differ in column order, extra columns, line ends and byte-order mark.
+    may therefore differ in column order, extra columns, line ends and byte-order mark. A stray
+    quote, or a record with more or fewer cells than the header, makes a file malformed.
     """
-    groups = _files_by_header(spark, paths, columns)
     scans = []
-    for header, files in groups.items():
-        names = next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))
-        require_columns(names, columns, min(files))
-        if not names or len(set(names)) < len(names):
-            raise DataError(f"{min(files)} does not start with a header of distinct names")
+    for header, group in _paths_by_header(spark, paths, columns).items():
+        names = _header_names(header)
         scan = (
-            spark.read.schema(ddl(dict.fromkeys([*names, *folders], "string")))
+            spark.read.schema(ddl(dict.fromkeys([*names, "_malformed"], "string")))
             .options(**_CSV_READ_OPTIONS, lineSep="\r\n" if header.endswith("\r") else "\n")
-            .csv(_listed(paths))
+            .csv(group)
         )
-        if len(groups) > 1:
-            scan = scan.where(F.col("_metadata.file_path").isin(files))
-        scans.append(scan.selectExpr(*map(quoted, [*folders, *(columns or names)])))
+        # The parser counts a record's cells only if all columns are asked for.
+        if bad := scan.selectExpr("*", _FILE).where("_malformed IS NOT NULL").first():
+            found = f"a record without exactly {len(names)} cells: {bad._malformed!r:.200}"
+            raise DataError(f"{unquote(bad._file)} has {found}")
+        values = (_folder_value(name).alias(name) for name in folders)
+        scans.append(scan.select(*values, *map(quoted, columns or names)))
     if not scans:
         return no_rows(spark, dict.fromkeys([*folders, *columns], "string"))
     return union_by_name(scans)
 
 
-def _refuse_json_lines(spark: SparkSession, paths: Paths) -> None:
-    """Read as one document, a file with a record per line would silently give only its first."""
-    is_record = "startswith(value, '{') AND endswith(value, '}')"
-    lines = spark.read.text(_listed(paths)).selectExpr("_metadata.file_path", is_record)
-    match lines.take(2):
-        case [(file, True), (same_file, True)] if file == same_file:
-            raise DataError(f"{file} holds JSON lines, not one array of records")
+def _has_key(name: str) -> Column:
+    return F.exists("records", lambda record: F.array_contains(F.json_object_keys(record), name))
 
 
-def read_records(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
-    """Read files that each hold one JSON record or an array of records; malformed JSON fails.
+def _json_records(
+    spark: SparkSession, paths: Paths, columns: Sequence[str], is_exempt: Column
+) -> DataFrame:
+    """The text of each ``record``, and whether its file is ``exempt`` from having the columns."""
+    files = spark.read.text(_listed(paths), wholetext=True, recursiveFileLookup=True)
+    content = F.ltrim("value", F.lit(f"{_BYTE_ORDER_MARK} \t\r\n"))
+    as_array = F.when(content.startswith("{"), F.concat(F.lit("["), content, F.lit("]")))
+    parsed = parse_array(as_array.otherwise(content), "string")
+    files = with_costly_column(files.selectExpr("value", _FILE), "records", parsed)
+    files = with_costly_column(files, "exempt", is_exempt)
+
+    are_objects = F.forall("records", lambda record: record.startswith("{")).eqNullSafe(True)
+    present = F.array_compact(F.array(*(F.when(_has_key(name), name) for name in columns)))
+    is_complete = F.col("exempt") | (F.size("records") == 0) | (F.size(present) == len(columns))
+    faulty = files.where(~(are_objects & is_complete)).select("_file", are_objects, present)
+    for file, is_well_formed, found in faulty.take(1):
+        if not is_well_formed:
+            raise DataError(f"{unquote(file)} holds JSON lines or is not one array of records")
+        require_columns(found, columns, unquote(file))
+    return files.selectExpr("exempt", "explode(records) AS record")
 
-    A declared field that no record has would read as null. One value per column rules that out,
-    and is usually found in the first file; only otherwise are all files searched for the key.
-    """
 
-    def reader():
-        return spark.read.options(multiLine=True, mode="FAILFAST")
+def read_records(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
+    """Read files that each hold one JSON record or one array of records, and nothing after it.
 
-    _refuse_json_lines(spark, paths)
-    rows = reader().schema(ddl(columns)).json(_listed(paths))
-    unseen = list(columns)
-    while unseen:
-        filled = [f"{quoted(name)} IS NOT NULL" for name in unseen]
-        witness = rows.where(" OR ".join(filled)).selectExpr(*filled).first()
-        if witness is None:
-            require_columns(reader().json(_listed(paths)).columns, unseen, str(paths))
-            break
-        unseen = [name for name, seen in zip(unseen, witness) if not seen]
-    return rows
+    A record may leave a field out, but a file in which all records do lacks that column. One task
+    parses a whole file, so land a large collection as many files.
+    """
+    records = _json_records(spark, paths, list(columns), F.lit(False))
+    return records.select(F.inline(F.array(F.from_json("record", ddl(columns), _STRICT))))
 
 
 def read_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read a nested corpus as ``lang`` and ``topics``, a map from topic to a list of prompts.
 
-    The files hold records with these two keys, or else objects from language to topics.
+    Each file holds records with these two keys, or else objects from language to topics.
     """
     columns = TABLES["raw_corpus"]
-    try:
-        return read_records(spark, paths, columns)
-    except MissingColumnsError:
-        by_language = F.from_json("value", f"map<string,{columns['topics']}>").alias("corpus")
-        documents = spark.read.text(_listed(paths), wholetext=True).select(by_language)
-        if not documents.where("corpus IS NULL OR map_contains_key(corpus, 'topics')").isEmpty():
-            raise
-        return documents.selectExpr("explode(corpus) AS (lang, topics)")
+    records = _json_records(spark, paths, list(columns), ~_has_key("lang") & ~_has_key("topics"))
+    by_language = F.from_json("record", f"map<string,{columns['topics']}>", _STRICT)
+    entries = F.map_entries(by_language).cast(f"array<struct<{ddl(columns)}>>")
+    single = F.array(F.from_json("record", ddl(columns), _STRICT))
+    return records.select(F.inline(F.when(F.col("exempt"), entries).otherwise(single)))
 
 
 def read_dialogues(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read JSON-lines files of conversations as ``file_name`` and the unparsed ``line``."""
-    return spark.read.text(_listed(paths)).selectExpr(
-        # File names arrive percent-encoded, but with plus signs that stand for themselves.
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "value AS line",
-    )
+    lines = spark.read.text(_listed(paths), recursiveFileLookup=True)
+    return lines.select(_percent_decoded("_metadata.file_name"), "value").toDF("file_name", "line")

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from casewright.frames import Evaluation
+from casewright.operators.catalog import with_forms
 from casewright.schema import TABLES, ddl
 from casewright.session import together
-from casewright.sources.files import read_parquet
+from casewright.sources.files import typed_columns
 from casewright.sources.folders import Folder, literal_path
 
 
@@ -22,7 +23,8 @@ def read_table(
     """Read the given columns of a table, or all declared ones; fails if one is missing."""
     declared = TABLES[table]
     needed = {name: declared[name] for name in columns or declared}
-    return read_parquet(spark, table_path(data_dir, table), needed)
+    path = table_path(data_dir, table)
+    return typed_columns(spark.read.parquet(path), needed, path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -30,9 +32,11 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return together(spark, *(partial(read_table, spark, data_dir, table) for table in tables))
 
 
-def read_evaluation(spark: SparkSession, data_dir: str) -> Evaluation:
+def read_evaluation(spark: SparkSession, data_dir: str, forms: Sequence[str] = ()) -> Evaluation:
+    """The four tables of an evaluation, to be graded with further word-question ``forms``."""
     names = ("published_cases", "dataset_catalog", "model_responses", "judge_verdicts")
-    return Evaluation(*read_tables(spark, data_dir, *names))
+    cases, catalog, responses, verdicts = read_tables(spark, data_dir, *names)
+    return Evaluation(cases, with_forms(catalog, forms), responses, verdicts)
 
 
 def stream_table(

@@ -4,11 +4,19 @@ import csv
 import json
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from casewright.schema import DataError, MissingColumnsError
 from casewright.sources.case_files import read_case_files, write_case_files
-from casewright.sources.files import read_corpus, read_csv, read_dialogues, read_records
+from casewright.sources.files import (
+    read_corpus,
+    read_csv,
+    read_dialogues,
+    read_parquet,
+    read_records,
+)
 from tests.support import assert_same_rows, csv_records, records
 
 HARD_CELLS = [
@@ -74,7 +82,7 @@ def test_records_tell_a_null_column_from_a_missing_one(spark, tmp_path):
 
 def test_malformed_records_stop_the_read(spark, tmp_path):
     (tmp_path / "a.json").write_text('[{"a": "x"}, {"a": ')
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+    with pytest.raises(DataError, match="a.json"):
         read_records(spark, str(tmp_path), {"a": "string"}).collect()
 
 
@@ -99,3 +107,58 @@ def test_dialogue_lines_know_their_file(spark, tmp_path):
         (tmp_path / name).write_text('[{"role":"user"}]\n')
     expected = [{"file_name": name, "line": '[{"role":"user"}]'} for name in names]
     assert_same_rows(read_dialogues(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        '{"a": "x"}\n' * 5,
+        '{\n"a": "x"\n}\n\n' * 5,
+        '[{"a": "x"}]\n[{"a": "y"}]',
+        '[{"a": "x"}] junk',
+        '[{"a": "x"}, null]',
+        '[{"other": "x"}]',
+    ],
+)
+def test_a_bad_json_file_is_named_even_if_it_comes_last(spark, tmp_path, content):
+    (tmp_path / "a.json").write_text(json.dumps([{"a": "x"}] * 100, indent=1))
+    (tmp_path / "z.json").write_text(content)
+    with pytest.raises(DataError, match="z.json"):
+        read_records(spark, str(tmp_path), {"a": "string"})
+
+
+@pytest.mark.parametrize(
+    "rows", ['"open,1\nx,2\ny,3\n', '"open,1\n"x,2\ny,3\n', "x,1,surplus\n", "x,1\nshort\n"]
+)
+def test_a_bad_csv_file_is_named_even_if_it_comes_last(spark, tmp_path, rows):
+    (tmp_path / "a.csv").write_text("a,b\n" + "1,2\n" * 100)
+    (tmp_path / "z.csv").write_text("a,b\n" + rows)
+    with pytest.raises(Exception, match="z.csv"):
+        read_csv(spark, str(tmp_path), ["a"])
+
+
+def test_a_parquet_file_without_a_column_is_named(spark, tmp_path):
+    pq.write_table(pa.table({"a": ["x"] * 100}), tmp_path / "a.parquet")
+    pq.write_table(pa.table({"a": pa.nulls(1, pa.string())}), tmp_path / "null [1] %.parquet")
+    assert read_parquet(spark, str(tmp_path), {"a": "string"}).count() == 101
+    pq.write_table(pa.table({"other": ["x"]}), tmp_path / "z.parquet")
+    with pytest.raises(MissingColumnsError, match="z.parquet lacks the columns a"):
+        read_parquet(spark, str(tmp_path), {"a": "string"})
+
+
+def test_files_in_subfolders_are_read(spark, tmp_path):
+    contents = {"csv": "a\nx\n", "json": '\ufeff {"a": "x"}'}
+    for kind, content in contents.items():
+        (tmp_path / kind / "more").mkdir(parents=True)
+        for name in ("a", "more/b"):
+            (tmp_path / kind / f"{name}.{kind}").write_text(content, encoding="utf-8")
+    (tmp_path / "json/none.json").write_text("[]")
+    assert records(read_csv(spark, f"{tmp_path}/csv", ["a"])) == [{"a": "x"}] * 2
+    assert records(read_records(spark, f"{tmp_path}/json", {"a": "string"})) == [{"a": "x"}] * 2
+
+
+def test_corpus_files_of_both_shapes_can_lie_side_by_side(spark, tmp_path):
+    (tmp_path / "a.json").write_text(json.dumps([{"lang": "en", "topics": {"kites": ["a"]}}]))
+    (tmp_path / "z.json").write_text(json.dumps({"zh": {"tea": ["b", "c"]}}))
+    corpus = dict(read_corpus(spark, str(tmp_path)).collect())
+    assert corpus == {"en": {"kites": ["a"]}, "zh": {"tea": ["b", "c"]}}
