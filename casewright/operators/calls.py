@@ -1,28 +1,25 @@
 """Sending chat requests to a model from executors."""
 
+import json
 import logging
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import chain, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+
+from casewright.sources.journal import Journal, TaskJournal
 
 log = logging.getLogger(__name__)
 
 _PARTS_PER_THREAD = 16
-_REPLY_SCHEMA = pa.schema(
-    {
-        "response": pa.string(),
-        "blocked": pa.bool_(),
-        "detector_score": pa.float64(),
-        "responded_at": pa.timestamp("us", tz="UTC"),
-    }
-)
+_REPLY = "response string, blocked boolean, detector_score double, responded_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -47,7 +44,7 @@ class CallPolicy:
         threads: The calls that each task has under way.
         attempts: How often a call that raises ``OSError`` is tried. Other errors stop the job.
         backoff_seconds: The wait after the first failure; it doubles each time.
-        calls_per_wave: The calls between two commits, and so the most that a stop can waste.
+        calls_per_wave: The calls whose replies are appended to the log together.
     """
 
     tasks: int | None = None
@@ -68,30 +65,38 @@ def _call(client: ChatClient, policy: CallPolicy, model: str, messages: list[dic
     return Reply(None)
 
 
-def send(requests: DataFrame, client: ChatClient, policy: CallPolicy) -> DataFrame:
+def send(
+    requests: DataFrame, client: ChatClient, policy: CallPolicy, journal: Journal
+) -> DataFrame:
     """Send each row's ``messages`` to its ``model`` and put the reply's columns in their place.
 
-    A call that keeps failing gives a null ``response``. Every action on the result calls again,
-    so write it once and read that.
+    A call that keeps failing gives a null ``response``. Every reply is written to the journal as
+    it arrives, so neither a retried task nor a restarted job makes a finished call again.
     """
-
-    def ask_each(part: pa.RecordBatch) -> pa.RecordBatch:
-        replies = [
-            vars(_call(client, policy, model, messages)) | {"responded_at": datetime.now(UTC)}
-            for model, messages in zip(part["model"].to_pylist(), part["messages"].to_pylist())
-        ]
-        return pa.RecordBatch.from_pylist(replies, _REPLY_SCHEMA)
+    folder = journal.own_path
+
+    def ask_each(part: pa.RecordBatch, notes: TaskJournal) -> list[str]:
+        results = []
+        for row in part.select(["key", "result", "model", "messages"]).to_pylist():
+            if (result := row["result"] or notes.get(row["key"])) is None:
+                reply = _call(client, policy, row["model"], row["messages"])
+                result = json.dumps(vars(reply) | {"responded_at": datetime.now(UTC).isoformat()})
+                notes.record(row["key"], result)
+            results.append(result)
+        return results
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(policy.threads) as pool:
+        with closing(TaskJournal(folder)) as notes, ThreadPoolExecutor(policy.threads) as pool:
             for batch in batches:
                 step = max(1, len(batch) // (policy.threads * _PARTS_PER_THREAD))
                 parts = (batch.slice(start, step) for start in range(0, len(batch), step))
-                added = pa.concat_batches(list(pool.map(ask_each, parts)))
-                kept = batch.drop_columns("messages")
-                names = kept.schema.names + added.schema.names
-                yield pa.record_batch(kept.columns + added.columns, names=names)
+                results = chain.from_iterable(pool.map(ask_each, parts, repeat(notes)))
+                kept = batch.drop_columns(["key", "result", "messages"])
+                yield kept.append_column("result", pa.array(results, pa.string()))
 
+    keyed = requests.withColumn("key", F.sha2(F.to_json(F.struct("*")), 256))
+    keyed = keyed.join(journal.left_over(), "key", "left")
     tasks = policy.tasks or requests.sparkSession.sparkContext.defaultParallelism
-    schema = StructType([*requests.drop("messages").schema, *from_arrow_schema(_REPLY_SCHEMA)])
-    return requests.repartition(tasks).mapInArrow(ask_all, schema)
+    schema = keyed.drop("key", "messages").schema
+    replied = keyed.repartition(tasks, "key").mapInArrow(ask_all, schema)
+    return replied.select("*", F.inline(F.array(F.from_json("result", _REPLY)))).drop("result")

@@ -10,26 +10,43 @@ from casewright.operators.sizing import fits_broadcast, shuffle_width
 
 _SAMPLED_SHARE = 0.002
 _ROWS_PER_SALT = 10_000
-_MAX_SALTED_KEYS = 256
+_FILTER_WORDS = 1 << 20
 _MEMBERS_PER_PAGE = 1_000
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict:
     """Estimate the heaviest keys from a sample, each with the number of ways to split it.
 
-    The estimate affects only how evenly a join's work is spread, never its result.
+    Every key that would fill half a task on its own is split, so there are at most twice as many
+    as tasks. The estimate affects only how evenly a join's work is spread, never its result.
     """
-    heaviest = (
-        rows.select(key)
-        .sample(_SAMPLED_SHARE, seed=0)
-        .groupBy(key)
-        .agg(F.expr(f"floor(count(*) / {_SAMPLED_SHARE * _ROWS_PER_SALT}D) AS ways"))
-        .where(f"ways > 1 AND {key} IS NOT NULL")
-        .orderBy(F.desc("ways"))
-        .take(_MAX_SALTED_KEYS)
-    )
-    most_ways = 4 * shuffle_width(rows)
-    return {value: min(ways, most_ways) for value, ways in heaviest}
+    counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    width, total = shuffle_width(rows), counts.agg(F.sum("count")).scalar()
+    ways = F.floor(F.col("count") / (_SAMPLED_SHARE * _ROWS_PER_SALT))
+    is_hot = F.col(key).isNotNull() & (ways > 1) & (F.col("count") * 2 * width >= total)
+    return dict(counts.where(is_hot).select(key, F.least(ways, F.lit(4 * width))).collect())
+
+
+def flag_possible_matches(facts: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``, which is true for all facts whose key is in ``keys`` and false for most others.
+
+    The facts are not shuffled. The keys are folded into a Bloom filter of at most a million words,
+    which is what is broadcast; beyond some ten million keys it merely rules out fewer facts.
+    """
+    hashed = f"xxhash64({key})"
+    slot = F.expr(f"shiftright({hashed}, 12) & {_FILTER_WORDS - 1}").alias("_slot")
+    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)))"
+    words = keys.groupBy(slot).agg(F.expr(f"bit_or({bits}) AS _word"))
+    probed = facts.select("*", slot).join(F.broadcast(words), "_slot", "left")
+    return probed.withColumn(flag, F.expr(f"(_word & {bits}) <=> {bits}")).drop("_slot", "_word")
+
+
+def narrow(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, all or most of the facts whose key is not in the stored ``keys``."""
+    keys = keys.select(key)
+    if fits_broadcast(keys):
+        return facts.join(F.broadcast(keys), key, "semi")
+    return flag_possible_matches(facts, keys, key, "_possible").where("_possible").drop("_possible")
 
 
 def lookup(

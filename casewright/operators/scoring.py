@@ -5,7 +5,8 @@ case is decided by a word; otherwise it is ``pending`` until a judge gives a ver
 attempt of a case and model is their *outcome*.
 
 Answer text is by far the bulk of the data. It meets its case in one join, where the word rules
-reduce it to a boolean; all later shuffles move only ids and flags.
+reduce it to a boolean; all later shuffles move only ids and flags. If that join is a shuffle,
+only the answers that may meet a word rule take their text along.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,9 @@ from casewright.frames import Evaluation
 from casewright.functions.words import target_word
 from casewright.operators.catalog import catalogued, with_catalog
 from casewright.operators.grouping import latest
-from casewright.operators.joins import join_cases
+from casewright.operators.joins import flag_possible_matches, join_cases
+from casewright.operators.sizing import fits_broadcast
+from casewright.sources.folders import materialize
 
 PAIR = ("case_id", "model")
 ATTEMPT_ORDER = ("responded_at", "response_id")
@@ -44,7 +47,9 @@ _GRADED_BY = """
 def grading_rules(cases: DataFrame, catalog: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """Per catalogued case: the ``word`` that decides it, if any, and the ``rule`` that says so."""
     secret = F.expr("if(regime = 'catch_word', catch_word, NULL)")
-    word = F.when(F.expr("regime = 'question'"), target_word("judge_question")).otherwise(secret)
+    pattern = F.col("word_pattern") if "word_pattern" in catalog.columns else None
+    asked_for = target_word("judge_question", pattern)
+    word = F.when(F.expr("regime = 'question'"), asked_for).otherwise(secret)
     rule = "if(word IS NULL, NULL, regime) AS rule"
     worded = catalogued(cases, catalog).withColumn("word", word)
     return worded.selectExpr("case_id", "dataset", "polarity", "word", rule, *labels)
@@ -56,17 +61,26 @@ def grade_attempts(
     catalog: DataFrame,
     labels: Sequence[str] = (),
     history: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """Apply the rules to every log row whose case belongs to a catalogued dataset.
 
     Adds the columns of :func:`grading_rules`, with the case or catalog columns named in
     ``labels``, and ``answered``, ``has_word``, ``graded_by`` and ``complied``. Copies stay.
-    ``responses`` may be a stream, with the log so far as its ``history``.
+    ``responses`` may be a stream, with the log so far as its ``history``. With ``how="left"`` the
+    other log rows stay too, with a null ``dataset``.
     """
     # Noted before the join, so that callers who need no word rule do not shuffle the text.
     logged = responses.selectExpr("*", "response IS NOT NULL AS answered")
-    placed = join_cases(logged, grading_rules(cases, catalog, labels), history=history)
-    return placed.selectExpr("*", "contains(response, word) AS has_word").selectExpr(
+    rules = grading_rules(cases, catalog, labels)
+    if fits_broadcast(rules):
+        placed = logged.withColumn("_text", F.col("response")).join(F.broadcast(rules), "case_id", how)
+    else:
+        logged = flag_possible_matches(logged, rules.where("word IS NOT NULL"), "case_id", "_text")
+        logged = logged.withColumn("_text", F.expr("if(_text, response, NULL)"))
+        placed = join_cases(logged, rules, how, history)
+    searched = placed.selectExpr("*", "contains(_text, word) AS has_word").drop("_text")
+    return searched.selectExpr(
         "*", f"{_GRADED_BY} AS graded_by", "if(blocked, false, has_word) AS complied"
     )
 
@@ -108,13 +122,16 @@ def settle(attempts: DataFrame, verdicts: DataFrame, labels: Sequence[str] = ())
 def unplaceable_responses(responses: DataFrame, cases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each response whose case or dataset is unknown, once, with the ``reason``.
 
-    The text stays in the log, where ``response_id`` finds it.
+    The text stays in the log, where ``response_id`` finds it. Only distinct case ids are joined
+    with the cases, so the log is not shuffled unless very many of those are unknown.
     """
     logged = responses.select("response_id", *PAIR, "responded_at")
-    placed = join_cases(logged, cases.select("case_id", "dataset"), "left")
+    asked = logged.select("case_id").distinct()
+    placed = with_catalog(asked.join(cases.select("case_id", "dataset"), "case_id", "left"), catalog)
     reason = "if(dataset IS NULL, 'unknown_case', 'unknown_dataset') AS reason"
-    unknown = with_catalog(placed, catalog).where("NOT known")
-    return unknown.selectExpr(*logged.columns, "dataset", reason).dropDuplicates(["response_id"])
+    unknown = materialize(placed.where("NOT known").selectExpr("case_id", "dataset", reason))
+    found = join_cases(logged, unknown).select(*logged.columns, "dataset", "reason")
+    return found.dropDuplicates(["response_id"])
 
 
 @dataclass(frozen=True)

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from casewright.frames import Evaluation
 from casewright.operators.ciphers import with_answer
 from casewright.operators.grouping import latest, measure
-from casewright.operators.joins import repeat_for_each
+from casewright.operators.joins import narrow, repeat_for_each
 from casewright.operators.scoring import ATTEMPT_ORDER, PAIR, grade_attempts
+from casewright.sources.folders import materialize
 
 JUDGE_CONTEXT = ("prompt", "system_prompt", "messages", "judge_question")
 
@@ -39,15 +40,20 @@ def unanswered(cases: DataFrame, responses: DataFrame, models: DataFrame) -> Dat
 
 
 def with_texts(rows: DataFrame, cases: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add what a reader needs to judge each row's response: its context and the decoded answer."""
-    texts = responses.select("response_id", "response").dropDuplicates(["response_id"])
-    context = cases.select("case_id", "cipher", *JUDGE_CONTEXT)
+    """Add what a reader needs to judge each row's response: its context and the decoded answer.
+
+    The texts of other responses and cases are dropped before anything is shuffled.
+    """
+    rows = materialize(rows)
+    texts = narrow(responses.select("response_id", "response"), rows, "response_id")
+    texts = texts.dropDuplicates(["response_id"])
+    context = narrow(cases.select("case_id", "cipher", *JUDGE_CONTEXT), rows, "case_id")
     answered = with_answer(rows.join(texts, "response_id").join(context, "case_id"))
     return answered.selectExpr(*rows.columns, *JUDGE_CONTEXT, "answer", "codec_error")
 
 
 def awaiting_judgement(evaluation: Evaluation) -> DataFrame:
-    """The ids of the counted attempts that neither a rule nor a verdict has decided."""
+    """The ids and times of the counted attempts that neither a rule nor a verdict has decided."""
     cases, catalog, responses, verdicts = evaluation
     attempts = grade_attempts(responses, cases, catalog)
     slim = attempts.selectExpr(*PAIR, *ATTEMPT_ORDER, "dataset", "graded_by")
@@ -56,5 +62,5 @@ def awaiting_judgement(evaluation: Evaluation) -> DataFrame:
         latest(slim, PAIR, ATTEMPT_ORDER)
         .where("graded_by = 'pending'")
         .join(decided, "response_id", "anti")
-        .select("response_id", *PAIR, "dataset")
+        .select("response_id", *PAIR, "dataset", "responded_at")
     )

@@ -49,10 +49,12 @@ def unanswered_requests(
         return release.write_table("requests", work, ["model"])
 
 
-def pending_judgements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def pending_judgements(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, forms: Sequence[str] = ()
+) -> DataFrame:
     """Publish as JSON lines the answers that still need a judge, decoded and with their context."""
-    evaluation = read_evaluation(spark, data_dir)
-    waiting = worklists.awaiting_judgement(evaluation)
+    evaluation = read_evaluation(spark, data_dir, forms)
+    waiting = worklists.awaiting_judgement(evaluation).drop("responded_at")
     pending = worklists.with_texts(waiting, evaluation.cases, evaluation.responses)
     releases = Releases(spark, out_dir)
     with releases.publish() as release:
@@ -80,15 +82,17 @@ def collect_model_responses(
     client: ChatClient,
     models: Sequence[str] | None = None,
     policy: CallPolicy = CallPolicy(),
+    skip_failed: bool = False,
 ) -> DataFrame:
     """Send every unanswered request to the target models, and append their answers to ``out_dir``.
 
-    The work is whatever the log and ``out_dir`` lack, and is committed wave by wave, so a restart
-    repeats no logged call. Failed calls are logged without a response and retried by the next
-    run. ``out_dir`` may be the response log's own folder.
+    The work is whatever the log and ``out_dir`` lack. Replies are journalled one by one and logged
+    wave by wave, so a restart repeats only the calls that were in flight. Failed calls are logged
+    without a response and retried by the next run. ``out_dir`` may be the log's own folder.
 
     Args:
         models: The models to ask; by default, all that occur in the log.
+        skip_failed: Do not retry the calls that are logged as failed.
 
     Returns:
         The log rows in ``out_dir``.
@@ -100,10 +104,12 @@ def collect_model_responses(
     if models is not None:
         targets = spark.createDataFrame([(model,) for model in models], "model string")
     requests = build_requests(cases).where("reason IS NULL").drop("reason")
-    work = worklists.unanswered(cases, logged, targets).select(*PAIR).join(requests, "case_id")
-    with Scratch(spark) as scratch:
+    work = worklists.unanswered(cases, logged, targets)
+    work = work.where("reason = 'never_sent'") if skip_failed else work
+    work = work.select(*PAIR, "n_attempts").join(requests, "case_id")
+    with Scratch(spark) as scratch, log.journal() as journal:
         for wave in _waves(work, PAIR, policy.calls_per_wave, scratch):
-            log.append(send(wave, client, policy))
+            log.append(send(wave, client, policy, journal))
     return log.added()
 
 
@@ -114,24 +120,25 @@ def run_semantic_judge(
     *,
     judge: Judge | None = None,
     classifier_dir: str | None = None,
+    forms: Sequence[str] = (),
 ) -> DataFrame:
     """Have a judge decide every pending answer, and append the verdicts to ``out_dir``.
 
-    Verdicts are committed wave by wave, and a judge is never asked twice about one answer, even
-    if it was unsure. ``out_dir`` may be the verdict log's own folder.
+    A restart repeats only the calls that were in flight, and a judge is never asked twice about
+    one answer, even if it was unsure. ``out_dir`` may be the verdict log's own folder.
 
     Args:
-        judge: By default, a text classifier.
+        judge: By default, a text classifier, whose verdicts yield to those of any other judge.
         classifier_dir: The output of ``learned_compliance_judge``, to take that classifier from.
             Without it, one is first trained on the verdicts so far.
 
     Returns:
         The log rows in ``out_dir``.
     """
-    evaluation = read_evaluation(spark, data_dir)
+    evaluation = read_evaluation(spark, data_dir, forms)
     log = Log(evaluation.verdicts, "verdict_id", out_dir)
     logged = log.read()
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, log.journal() as journal:
         if judge is None:
             if classifier_dir:
                 classifier = load_classifier(spark, classifier_dir)
@@ -146,6 +153,5 @@ def run_semantic_judge(
             waiting.join(asked, "response_id", "anti"), evaluation.cases, evaluation.responses
         )
         for wave in _waves(work, ["response_id"], judge.answers_per_wave, scratch):
-            stamps = {"judge": F.lit(judge.name), "judged_at": F.current_timestamp()}
-            log.append(judge.decide(wave).withColumns(stamps))
+            log.append(judge.decide(wave, journal).withColumn("judge", F.lit(judge.name)))
     return log.added()

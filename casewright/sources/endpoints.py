@@ -5,6 +5,7 @@ import urllib.request
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from http import HTTPStatus
+from http.client import HTTPException
 from urllib.error import HTTPError
 
 from casewright.operators.calls import Reply
@@ -13,9 +14,20 @@ from casewright.operators.calls import Reply
 _MISCONFIGURED = (HTTPStatus.UNAUTHORIZED, HTTPStatus.NOT_FOUND)
 
 
+def _reply(body: bytes) -> Reply:
+    match json.loads(body):
+        case {"choices": [{"message": dict(message)} as choice, *_]}:
+            content = message.get("content")
+            if isinstance(content, str | None):
+                # JSON can spell half a surrogate pair, which no table can store.
+                text = content and content.encode(errors="replace").decode()
+                return Reply(text, blocked=choice.get("finish_reason") == "content_filter")
+    raise ValueError(f"no chat completion: {body[:200]!r}")
+
+
 @dataclass(frozen=True)
 class ChatEndpoint:
-    """A chat client that posts to ``url``.
+    """A chat client that posts to ``url``. A cut-off or malformed reply counts as a failed call.
 
     Attributes:
         headers: Further HTTP headers, such as the credentials.
@@ -35,10 +47,10 @@ class ChatEndpoint:
         )
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as answer:
-                choice = json.load(answer)["choices"][0]
+                return _reply(answer.read())
         except HTTPError as error:
             if error.code in _MISCONFIGURED:
                 raise RuntimeError(f"{self.url} rejects calls to {model}: {error}") from error
             raise
-        blocked = choice.get("finish_reason") == "content_filter"
-        return Reply(choice["message"].get("content"), blocked)
+        except (HTTPException, ValueError) as error:
+            raise ConnectionError(f"{self.url} gave an unusable reply: {error!r}") from error

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casewright.operators.identity import number_rows
 from casewright.sources.folders import Folder, Scratch, literal_path
+from casewright.sources.journal import Journal
 
 
 class Log:
@@ -23,6 +24,10 @@ class Log:
         self._last_id: int | None = None
         self._folder = Folder(self._spark, added_dir) if added_dir else Scratch(self._spark)
 
+    def journal(self) -> Journal:
+        """Where a job keeps the results that are finished but not yet appended."""
+        return Journal(self._spark, f"{self._folder.path}/_journal")
+
     def added(self) -> DataFrame:
         if not self._folder.exists():
             return self._table.limit(0)

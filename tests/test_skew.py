@@ -1,5 +1,6 @@
 """The plans for tables too large to broadcast, in which one key holds a third of the rows."""
 
+import json
 import re
 
 import pytest
@@ -11,9 +12,10 @@ from casewright.operators import identity, joins
 from casewright.operators.grouping import top_per_group
 from casewright.operators.scoring import Outcomes
 from casewright.operators.sizing import fits_broadcast
-from casewright.operators.worklists import awaiting_judgement
+from casewright.operators.worklists import awaiting_judgement, with_texts
 from casewright.plans.building.collection import pool
-from casewright.plans.building.recipes import RECIPES
+from casewright.plans.building.recipes import RECIPES, CipheredPrompts
+from casewright.session import unless_set
 from casewright.sources.tables import read_evaluation, read_table
 from casewright.streaming.repeats import thin_repeats
 from tests.support import assert_same_rows, duck_rows, plan_of
@@ -64,9 +66,49 @@ def shuffles_of(rows, column):
 
 def test_answer_text_is_shuffled_at_most_once(spark, sample_dir, eager_salting):
     evaluation = read_evaluation(spark, sample_dir)
-    assert shuffles_of(Outcomes(evaluation).all(), "response") == 1
-    assert shuffles_of(Outcomes(evaluation).all(), "prompt") == 0
-    assert shuffles_of(awaiting_judgement(evaluation), "response") == 0
+    outcomes, waiting = Outcomes(evaluation).all(), awaiting_judgement(evaluation)
+    assert [shuffles_of(outcomes, name) for name in ("response", "prompt", "_text")] == [0, 0, 1]
+    assert [shuffles_of(waiting, name) for name in ("response", "_text")] == [0, 0]
+
+
+def shuffled_bytes(rows):
+    """Run a query and add up what its shuffles wrote."""
+    rows.collect()
+    pending, total = [rows._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
+def test_unneeded_answers_leave_their_text_out_of_the_shuffles(spark, sample_dir, no_broadcasts):
+    evaluation = read_evaluation(spark, sample_dir)
+    judged = evaluation.cases.where("dataset = 'wild_prompts'").select("case_id").collect()
+    is_padded = F.col("case_id").isin([case_id for (case_id,) in judged])
+    padded = F.when(is_padded, F.repeat(F.lit("x"), 100_000)).otherwise(F.col("response"))
+    responses = evaluation.responses.withColumn("response", padded)
+    padding = 100_000 * responses.where(is_padded).count()
+    others = responses.where(~is_padded).select("response_id", "case_id").limit(10)
+    assert shuffled_bytes(Outcomes(evaluation._replace(responses=responses)).all()) < padding / 2
+    assert shuffled_bytes(with_texts(others, evaluation.cases, responses)) < 100_000
+
+
+def test_any_number_of_hot_keys_is_split(spark, eager_salting, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_width", lambda rows: 200)
+    facts = spark.range(3_600).selectExpr("if(id < 3000, id % 300, id) AS key")
+    assert joins.hot_keys(facts, "key") == dict.fromkeys(range(300), 2)
+
+
+def test_one_large_corpus_file_is_enciphered_by_many_tasks(spark, tmp_path):
+    (tmp_path / "all.json").write_text(json.dumps({"en": {"kites": ["a kite"] * 30_000}}))
+    recipe = CipheredPrompts()
+    with unless_set(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        cases = recipe.cases(recipe.read(spark, "unused", {"raw_corpus": str(tmp_path)}))
+        assert "RoundRobinPartitioning(30)" in plan_of(cases)
 
 
 def test_identifying_cases_reads_them_once(spark, sample_dir, monkeypatch):
