@@ -1,5 +1,6 @@
 """Stored verdicts and outcomes that follow the logs without scoring them all again."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Any
 
@@ -21,7 +22,7 @@ from casewright.operators.scoring import (
 from casewright.session import together
 from casewright.sources.folders import Scratch
 from casewright.sources.releases import Release
-from casewright.sources.stores import KeyedStore, id_bucket
+from casewright.sources.stores import KeyedStore
 from casewright.sources.tables import read_evaluation, read_table
 
 VERDICT_COLUMNS = {
@@ -47,7 +48,7 @@ class VerdictStore(KeyedStore):
     """The current verdict of each response, whether or not that response has arrived."""
 
     def __init__(self, spark: SparkSession, root: str | None):
-        super().__init__(spark, root, VERDICT_COLUMNS, ["response_id"], id_bucket("response_id"))
+        super().__init__(spark, root, VERDICT_COLUMNS, ["response_id"])
 
     def deliveries(self) -> list[str]:
         """The deliveries that :func:`merge_verdicts` has recorded as applied."""
@@ -102,26 +103,19 @@ class OutcomeStore:
         root = root or Scratch(spark).path
         self._spark = spark
         self.verdicts = VerdictStore(spark, f"{root}/verdicts")
-        self.outcomes = KeyedStore(
-            spark, f"{root}/outcomes", _STORED_COLUMNS, PAIR, id_bucket("case_id")
-        )
+        self.outcomes = KeyedStore(spark, f"{root}/outcomes", _STORED_COLUMNS, PAIR)
 
     def rates(self) -> DataFrame:
         """The current counts and failure rate of each model and dataset."""
         return self.outcomes.releases.current_table("rates", _RATE_COLUMNS)
 
-    def _touched(self, attempts: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _touched(
+        self, attempts: DataFrame, verdicts: DataFrame, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
         """The stored outcomes that new rows may change, and the stored verdicts that may matter."""
-        by_case, by_response = together(
-            self._spark,
-            lambda: self.outcomes.buckets_of(attempts),
-            lambda: self.verdicts.buckets_of(union_by_name([attempts, verdicts])),
-        )
-        pairs, judged = attempts.select(*PAIR).distinct(), verdicts.select("response_id").distinct()
-        retried = self.outcomes.read_buckets(by_case).join(pairs, list(PAIR), "semi")
-        nearby = self.outcomes.read().where(self.verdicts.bucket.isin(by_response))
-        rejudged = nearby.join(judged, "response_id", "semi")
-        return retried.unionByName(rejudged), self.verdicts.read_buckets(by_response)
+        rejudged = self.outcomes.versions_near(verdicts, "response_id")
+        ids = scratch.hold(union_by_name([attempts, rejudged]).select("case_id", "response_id"))
+        return self.outcomes.read_near(ids), self.verdicts.read_near(ids)
 
     def _publish_changes(
         self, release: Release, attempts: DataFrame, verdicts: DataFrame
@@ -131,7 +125,7 @@ class OutcomeStore:
                 stored, stored_verdicts = self.outcomes.read(), verdicts.limit(0)
             else:
                 attempts = scratch.hold(attempts.selectExpr(*ATTEMPT_COLUMNS))
-                stored, stored_verdicts = self._touched(attempts, verdicts)
+                stored, stored_verdicts = self._touched(attempts, verdicts, scratch)
             revised = _revise(stored, attempts, union_by_name([stored_verdicts, verdicts]))
             changes = release.write_table("changes", revised)
         together(
@@ -155,25 +149,36 @@ class OutcomeStore:
         return changes.selectExpr(*_CHANGE_COLUMNS)
 
 
+def _deliveries(verdicts: DataFrame, span_micros: int) -> list[tuple[int, int, str]]:
+    """The first and last arrival and a checksum per span, halved if the log fits in a single one."""
+    spans = measure(
+        verdicts.selectExpr("verdict_id", "unix_micros(received_at) AS arrival"),
+        [F.expr(f"arrival - pmod(arrival, {span_micros})")],
+        first="min(arrival)",
+        last="max(arrival)",
+        checksum="count(*) || '/' || sum(xxhash64(verdict_id) & 1048575)",
+    )
+    match found := sorted(row[1:] for row in spans.collect()):
+        case [(first, last, _)] if first < last:
+            while first // span_micros == last // span_micros:
+                span_micros //= 2
+            return _deliveries(verdicts, span_micros)
+    return found
+
+
 def merge_verdicts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days_per_delivery: int = 14
 ) -> DataFrame:
     """Upsert the verdict log, delivery by delivery, into the table of current verdicts.
 
-    A delivery is the rows received in one span of days. It is recorded under a name that
-    includes a checksum, so a restart skips it unless rows have joined it since.
+    A delivery is the rows received in one span of days, or of less if the log is shorter. It is
+    recorded under a name that includes a checksum, so a restart skips it unless rows have joined
+    it since.
     """
     verdicts = read_table(spark, data_dir, "judge_verdicts")
     store = VerdictStore(spark, out_dir)
     applied = store.deliveries()
-    deliveries = measure(
-        verdicts.selectExpr("verdict_id", "unix_micros(received_at) AS arrival"),
-        [F.expr(f"arrival DIV {days_per_delivery * DAY_MICROS}")],
-        first="min(arrival)",
-        last="max(arrival)",
-        checksum="count(*) || '/' || sum(xxhash64(verdict_id) & 1048575)",
-    )
-    for _, first, last, checksum in sorted(deliveries.collect()):
+    for first, last, checksum in _deliveries(verdicts, days_per_delivery * DAY_MICROS):
         name = f"{first}..{last}:{checksum}"
         if name not in applied:
             span = f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
@@ -183,14 +188,18 @@ def merge_verdicts(
 
 
 def update_outcomes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: str = "2025-03-22"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: str = "2025-03-22",
+    forms: Sequence[str] = (),
 ) -> DataFrame:
     """Apply the log rows received ``since`` an ISO time to the stored outcomes; list the changes.
 
     A store that does not exist yet is first built from all earlier rows. A time without a zone
     is UTC. Rows that were applied before change nothing.
     """
-    cases, catalog, responses, verdicts = read_evaluation(spark, data_dir)
+    cases, catalog, responses, verdicts = read_evaluation(spark, data_dir, forms)
     store = OutcomeStore(spark, out_dir)
 
     def apply(arrived: Column, delivery: str) -> DataFrame:

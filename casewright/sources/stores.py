@@ -5,14 +5,16 @@ which release holds the current files, so untouched folders are neither copied n
 a stopped update leaves the previous version readable.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.frames import no_rows
+from casewright.operators.grouping import latest
+from casewright.operators.joins import narrow
 from casewright.schema import ddl
 from casewright.sources.folders import Folder, literal_path
 from casewright.sources.releases import Release, Releases, restore_columns
@@ -20,9 +22,9 @@ from casewright.sources.releases import Release, Releases, restore_columns
 # Named like a partition, so that one scan can span the folders of many releases.
 _ROWS = "table=rows"
 
-_IDS_PER_BLOCK = 1 << 28
-_ID_BUCKETS = 1024
-_MAX_FILES_PER_TASK = 4
+_MAX_LAYERS = 12
+# Layers are merged down to the first one that is this many times as large as all above it.
+_LAYER_GROWTH = 2
 
 
 class Store:
@@ -72,38 +74,49 @@ class Store:
         release.notes["folders"].update(dict.fromkeys(written, release.number))
 
 
-def id_bucket(column: str) -> Column:
-    """A bucket that keeps neighbouring ids together, so that new log rows touch few buckets.
-
-    The number of buckets is bounded however the ids are spread.
-    """
-    return F.expr(f"CAST(pmod({column} DIV {_IDS_PER_BLOCK}, {_ID_BUCKETS}) AS int)")
-
-
 class KeyedStore(Store):
-    """A store with one row per key. An upsert reads and rewrites only the buckets it touches.
+    """A store with one row per key, in which an upsert writes only the rows that it is given.
 
-    ``bucket`` is an integer expression that has the same value for all versions of a key's row.
+    Each upsert adds a layer, and a reader takes each key from the newest layer that has it. Once
+    there are many layers the small ones on top are merged, so a row is rewritten only a logarithmic
+    number of times, and the large bottom layer only when as much again has changed.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str | None,
-        columns: Mapping[str, str],
-        key: Sequence[str],
-        bucket: Column,
+        self, spark: SparkSession, root: str | None, columns: Mapping[str, str], key: Sequence[str]
     ):
-        super().__init__(spark, root, columns, {"bucket": "int"})
-        self._key = list(key)
-        self.bucket = bucket
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
-
-    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
-        wanted = {f"bucket={bucket}" for bucket in buckets}
-        return self._scan({name: held for name, held in self._holders().items() if name in wanted})
+        super().__init__(spark, root, {**columns, "deleted": "boolean"}, {"layer": "int"})
+        self._key, self._names = list(key), list(columns)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest(versions, self._key, ["release"])
+
+    def read(self) -> DataFrame:
+        """The current table. The bottom layer is only filtered, never grouped."""
+        layers = list(self._holders().items())
+        rows = self._scan(dict(layers[:1]), with_release=True)
+        if layers[1:]:
+            newer = self._scan(dict(layers[1:]), with_release=True)
+            rows = rows.join(newer, self._key, "anti").unionByName(self._newest(newer))
+        return rows.where("NOT deleted").select(*self._names)
+
+    def versions_near(self, values: DataFrame, column: str) -> DataFrame:
+        """Every stored version whose ``column`` is among the stored ``values``, and maybe others."""
+        return narrow(self._scan(self._holders(), with_release=True), values, column)
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The current rows that share their first key column with ``keys``, and maybe others."""
+        newest = self._newest(self.versions_near(keys, self._key[0]))
+        return newest.where("NOT deleted").select(*self._names)
+
+    def _layers_to_merge(self, layers: Mapping[str, int]) -> dict[str, int]:
+        merged, merged_size = {}, 0
+        for name, number in reversed(layers.items()) if len(layers) >= _MAX_LAYERS else ():
+            size = Folder(self._spark, self.releases.path_of(number)).size(f"{_ROWS}/{name}")
+            if merged and size > _LAYER_GROWTH * merged_size:
+                break
+            merged[name], merged_size = number, merged_size + size
+        return merged
 
     def upsert(
         self,
@@ -116,19 +129,20 @@ class KeyedStore(Store):
 
         Args:
             resolve: Lets stored and new rows compete instead. It gets them all and returns one
-                row per key.
+                row per key, and only the winners that are not stored yet are written.
             deleted: An SQL condition for the ``rows`` that only take their key out of the table.
         """
-        buckets = self.buckets_of(rows)
-        stored = self.read_buckets(buckets)
-        added = rows.where(f"NOT ({deleted})").selectExpr(*self._columns)
-        if resolve:
-            merged = resolve(stored.union(added))
-        else:
-            merged = stored.join(rows, self._key, "anti").unionByName(added)
-        merged = merged.withColumn("bucket", self.bucket)
-        if len(buckets) > _MAX_FILES_PER_TASK:
-            merged = merged.hint("rebalance", "bucket")
-        for bucket in buckets:
-            release.notes["folders"].pop(f"bucket={bucket}", None)
-        self.replace(release, merged)
+        layers = release.notes["folders"]
+        if resolve and layers:
+            stored = self.read_near(rows)
+            rows = resolve(stored.union(rows.select(*self._names))).subtract(stored)
+        elif resolve:
+            rows = resolve(rows.select(*self._names))
+        rows = rows.selectExpr(*self._names, f"{deleted} AS deleted", f"{release.number} AS release")
+        if merged := self._layers_to_merge(layers):
+            rows = self._newest(rows.unionByName(self._scan(merged, with_release=True)))
+            for name in merged:
+                del layers[name]
+        # A deletion has to be kept only while a lower layer may hold its key.
+        rows = rows if layers else rows.where("NOT deleted")
+        self.replace(release, rows.drop("release").withColumn("layer", F.lit(release.number)))

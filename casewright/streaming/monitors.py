@@ -1,12 +1,14 @@
 """Streams that watch the response and verdict logs. Cases and the catalog are read at the start."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.frames import union_by_name
 from casewright.functions.expressions import DAY_MICROS, utc_day, utc_hour
+from casewright.operators.catalog import with_forms
 from casewright.operators.ciphers import with_answer
 from casewright.operators.grouping import measure
 from casewright.operators.scoring import ATTEMPT_COLUMNS, grade_attempts, unplaceable_responses
@@ -42,18 +44,21 @@ _WAIT_COLUMNS = _RESPONSE_COLUMNS | {"responded_at": "timestamp"}
 _DEADLINE = f"timestamp_micros(unix_micros(responded_at) + {DAY_MICROS})"
 
 
-def _week(timestamp: str) -> Column:
-    return (F.unix_date(utc_day(timestamp)) / 7).cast("int")
-
-
 def _arriving_attempts(
-    spark: SparkSession, data_dir: str, pace: Pace, *labels: str, only: str = "true"
+    spark: SparkSession,
+    data_dir: str,
+    pace: Pace,
+    *labels: str,
+    only: str = "true",
+    forms: Sequence[str] = (),
+    how: str = "inner",
 ) -> DataFrame:
     cases, catalog, history = read_tables(
         spark, data_dir, "published_cases", "dataset_catalog", "model_responses"
     )
     arriving = stream_table(spark, data_dir, "model_responses", pace.files_per_batch)
-    return grade_attempts(arriving, cases, catalog.where(only), labels, history)
+    catalog = with_forms(catalog, forms).where(only)
+    return grade_attempts(arriving, cases, catalog, labels, history, how)
 
 
 def _keep_current(
@@ -87,26 +92,30 @@ def stream_secret_leaks(
         n_answered="count_if(answered)",
         n_leaks="count_if(has_word)",
     )
-    store = KeyedStore(spark, out_dir, _LEAK_COLUMNS, key, _week("hour_start"))
+    store = KeyedStore(spark, out_dir, _LEAK_COLUMNS, key)
     _keep_current(store, counts, pace)
     return store.read()
 
 
 def stream_judge_queue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    forms: Sequence[str] = (),
 ) -> DataFrame:
     """Queue each arriving answer that no rule can grade, once and decoded; returns the queue.
 
     Each batch appends one release with its ``queue`` as JSON lines and, in ``quarantine``, the
-    responses whose case or dataset is unknown.
+    responses whose case or dataset is unknown. Answers are graded first, so only the texts that
+    are queued pass through the stream's state.
     """
     cases, catalog = read_tables(spark, data_dir, "published_cases", "dataset_catalog")
     releases = Releases(spark, out_dir)
 
     def publish(unseen: DataFrame, delivery: str) -> None:
-        attempts = grade_attempts(unseen, cases, catalog, ["cipher", "judge_question"])
-        queue = with_answer(attempts.where("graded_by = 'pending'")).select(*_QUEUE_COLUMNS)
-        unknown = unplaceable_responses(unseen, cases, catalog)
+        queue = with_answer(unseen.where("dataset IS NOT NULL")).select(*_QUEUE_COLUMNS)
+        unknown = unplaceable_responses(unseen.where("dataset IS NULL"), cases, catalog)
         with releases.publish(delivery=delivery, appended=True) as release:
             together(
                 spark,
@@ -114,21 +123,29 @@ def stream_judge_queue(
                 lambda: release.write_lines("quarantine", unknown),
             )
 
-    arriving = stream_table(spark, data_dir, "model_responses", pace.files_per_batch)
-    unseen = first_deliveries(arriving.drop("detector_score", "received_at"), "response_id")
-    run_batches(unseen, releases, publish, pace)
+    labels = ("cipher", "judge_question")
+    attempts = _arriving_attempts(spark, data_dir, pace, *labels, forms=forms, how="left")
+    text = "if(dataset IS NULL, NULL, response) AS response"
+    ungraded = attempts.where("dataset IS NULL OR graded_by = 'pending'").selectExpr(
+        *_RESPONSE_COLUMNS, "responded_at", *labels, text
+    )
+    run_batches(first_deliveries(ungraded, "response_id"), releases, publish, pace)
     return releases.appended_table("queue", _QUEUE_COLUMNS, "json")
 
 
 def stream_failure_rates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    forms: Sequence[str] = (),
 ) -> DataFrame:
     """Keep the failure rate of each model and dataset current while both logs grow.
 
-    Retries and new verdicts revise earlier outcomes, so the state is an outcome store, of which
-    each batch rewrites only the buckets that it touches.
+    Retries and new verdicts revise earlier outcomes, so the state is an outcome store, to which
+    each batch adds only the rows that it changes.
     """
-    attempts = _arriving_attempts(spark, data_dir, pace).select(*ATTEMPT_COLUMNS)
+    attempts = _arriving_attempts(spark, data_dir, pace, forms=forms).select(*ATTEMPT_COLUMNS)
     verdicts = stream_table(spark, data_dir, "judge_verdicts", pace.files_per_batch)
     store = OutcomeStore(spark, out_dir)
 
@@ -180,7 +197,7 @@ def stream_overdue_judgements(
     attempts = _arriving_attempts(spark, data_dir, pace, only="regime = 'judge'")
     waiting = attempts.where("graded_by = 'pending'")
     verdicts = stream_table(spark, data_dir, "judge_verdicts", pace.files_per_batch)
-    store = KeyedStore(spark, out_dir, _WAIT_COLUMNS, ["response_id"], _week("responded_at"))
+    store = KeyedStore(spark, out_dir, _WAIT_COLUMNS, ["response_id"])
     waits = _timeliness(waiting.select(*_RESPONSE_COLUMNS, "responded_at"), verdicts)
     _keep_current(store, waits, pace, deleted="on_time")
     return store.read() if as_of is None else store.read().where(F.expr(_DEADLINE) < as_of)

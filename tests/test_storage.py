@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewright.schema import DataError
+from casewright.sources import stores
 from casewright.sources.folders import Scratch
 from casewright.sources.logs import Log
 from casewright.sources.releases import Releases
@@ -43,18 +44,19 @@ def test_appended_releases_never_become_obsolete(spark, tmp_path):
     assert releases.obsolete() == []
 
 
-def test_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    columns = {"id": "bigint", "value": "string"}
-    store = KeyedStore(spark, str(tmp_path), columns, ["id"], F.expr("int(id DIV 10)"))
-    for ids, value in ((spark.range(30), "old"), (spark.range(25, 35), "new")):
+def test_upserts_add_layers_and_merge_only_the_small_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "_MAX_LAYERS", 3)
+    store = KeyedStore(spark, str(tmp_path), {"id": "bigint", "value": "int"}, ["id"])
+    steps = [(0, 50_000, "false"), (0, 9, "id < 3"), (2, 5, "false"), (49_999, 50_002, "false")]
+    expected = {}
+    for value, (start, end, deleted) in enumerate(steps):
+        rows = spark.range(start, end, numPartitions=1).withColumn("value", F.lit(value))
         with store.publish() as release:
-            store.upsert(release, ids.withColumn("value", F.lit(value)))
-    assert release.notes["folders"] == {"bucket=0": 1, "bucket=1": 1, "bucket=2": 2, "bucket=3": 2}
-    assert sorted(store.read().collect()) == [(n, "old" if n < 25 else "new") for n in range(35)]
-
-    with store.publish() as release:
-        store.upsert(release, spark.range(29, 31).withColumn("value", F.lit("newer")))
-    assert store.releases.obsolete() == [store.releases.path_of(2)]
+            store.upsert(release, rows, deleted=deleted)
+        expected |= dict.fromkeys(range(start, end), value)
+    assert release.notes["folders"] == {"layer=1": 1, "layer=4": 4}
+    assert sorted(store.read().collect()) == sorted(expected.items())[2:]
+    assert store.releases.obsolete() == [store.releases.path_of(n) for n in (2, 3)]
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
