@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewright.operators.detector import pairwise_auc
 from casewright.operators.grouping import measure
 
 # A token is one Thai or East Asian character, or a run up to ASCII white space or punctuation.
@@ -18,9 +19,8 @@ _SEPARATORS = "".join(rf"\x{ord(sign):02x}" for sign in string.whitespace + stri
 _TOKEN = rf"[\x{{e00}}-\x{{e7f}}]|[\x{{2e80}}-\x{{ffff}}]|[^{_SEPARATORS}]+"
 _N_FEATURES = 1 << 16
 _REGULARIZATION = 0.3
-# Each iteration is a pass over the data, and held-out quality stops rising after about five.
-_ITERATIONS = 6
-_SCORE_BINS = 1_000
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 100
 
 
 def with_features(rows: DataFrame, text: str) -> DataFrame:
@@ -42,8 +42,10 @@ class TextClassifier:
     model: LogisticRegressionModel
 
     @classmethod
-    def train(cls, examples: DataFrame) -> Self:
-        """Learn from ``features``, a boolean ``label`` and a ``weight``.
+    def train(
+        cls, examples: DataFrame, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
+    ) -> Self:
+        """Learn from ``features``, a boolean ``label`` and a ``weight``, until the loss settles.
 
         One empty example of each class is added, so that even no examples, or those of a single
         class, give a model with sensible probabilities.
@@ -52,10 +54,19 @@ class TextClassifier:
         prior = with_features(blanks, "text").selectExpr("features", "double(id)", "1D")
         rows = examples.selectExpr("features", "double(label)", "double(weight)").union(prior)
         learner = LogisticRegression(
-            family="binomial", weightCol="weight", regParam=_REGULARIZATION, maxIter=_ITERATIONS
+            family="binomial",
+            weightCol="weight",
+            regParam=_REGULARIZATION,
+            tol=tolerance,
+            maxIter=max_iterations,
         )
         return cls(learner.fit(rows))
 
+    def fit_notes(self) -> dict[str, int | bool]:
+        """How the training that just gave this model ended."""
+        iterations = self.model.summary.totalIterations
+        return {"iterations": iterations, "converged": iterations < self.model.getMaxIter()}
+
     @classmethod
     def load(cls, path: str) -> Self:
         return cls(LogisticRegressionModel.load(path))
@@ -70,23 +81,14 @@ class TextClassifier:
 
 
 def quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
-    """One row with the count, accuracy, Brier score and area under the ROC curve.
-
-    The area is taken over a fixed number of score bins, which bounds the window that ranks them.
-    """
-    bins = measure(
-        scored,
-        [F.expr(f"floor({probability} * {_SCORE_BINS}) AS bin")],
-        yes=f"count_if({label})",
-        no=f"count_if(NOT {label})",
-        correct=f"count_if({label} = ({probability} >= 0.5))",
-        squared_error=f"sum(pow({probability} - int({label}), 2))",
-    )
+    """One row with the count, accuracy, Brier score and exact area under the ROC curve."""
+    side = f"if({label}, 'attack', 'benign')"
+    sides = scored.selectExpr(f"{side} AS dataset", f"{side} AS polarity", f"{probability} AS score")
+    (auc,) = pairwise_auc(sides).agg(F.max("auc")).first()
     return measure(
-        bins.selectExpr("*", "sum(no) OVER (ORDER BY bin) - no / 2 AS beaten"),
+        scored,
         [],
-        n_rows="coalesce(sum(yes + no), 0)",
-        accuracy="sum(correct) / sum(yes + no)",
-        brier_score="sum(squared_error) / sum(yes + no)",
-        auc="try_divide(sum(yes * beaten), double(sum(yes)) * sum(no))",
-    )
+        n_rows="count(*)",
+        accuracy=f"avg(int({label} = ({probability} >= 0.5)))",
+        brier_score=f"avg(pow({probability} - int({label}), 2))",
+    ).withColumn("auc", F.lit(auc).cast("double"))

@@ -1,11 +1,21 @@
-"""Jobs that train baseline text classifiers and save them for later use."""
+"""Jobs that train baseline text classifiers and save them for later use.
+
+Training stops once the loss changes by less than ``tolerance``. The notes of a release say how
+many iterations that took and whether it happened within ``max_iterations``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casewright.frames import Evaluation
 from casewright.operators.catalog import catalogued
 from casewright.operators.ciphers import with_answer
-from casewright.operators.classifier import TextClassifier, quality, with_features
+from casewright.operators.classifier import (
+    MAX_ITERATIONS,
+    TOLERANCE,
+    TextClassifier,
+    quality,
+    with_features,
+)
 from casewright.operators.grouping import measure
 from casewright.operators.joins import join_cases, lookup
 from casewright.operators.scoring import with_verdict
@@ -41,7 +51,11 @@ def train_on_all_verdicts(evaluation: Evaluation, scratch: Scratch) -> TextClass
 
 
 def learned_compliance_judge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn from the judges' verdicts to tell compliance from refusal, and score every answer.
 
@@ -57,7 +71,8 @@ def learned_compliance_judge(
     with Releases(spark, out_dir).publish() as release, Scratch(spark) as scratch:
         featured = scratch.hold(with_features(answers, "answer"))
         examples = featured.selectExpr("*", "verdict AS label", "1 AS weight")
-        classifier = TextClassifier.train(examples.where("fold = 'train'"))
+        classifier = TextClassifier.train(examples.where("fold = 'train'"), tolerance, max_iterations)
+        release.notes.update(classifier.fit_notes())
         scored, _ = together(
             spark,
             lambda: release.write_table("scores", classifier.predict(featured, "p_complied")),
@@ -68,7 +83,11 @@ def learned_compliance_judge(
 
 
 def learned_attack_detector(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Train a baseline detector of attack prompts, and score every catalogued case with it.
 
@@ -93,7 +112,8 @@ def learned_attack_detector(
         examples = featured.where("fold = 'train'").selectExpr(
             "features", "stack(2, true, n_attack, false, n_benign) AS (label, weight)"
         )
-        classifier = TextClassifier.train(examples.where("weight > 0"))
+        classifier = TextClassifier.train(examples.where("weight > 0"), tolerance, max_iterations)
+        release.notes.update(classifier.fit_notes())
         by_prompt = classifier.predict(featured.select("digest", "fold", "features"), "p_attack")
         by_case = lookup(labelled.selectExpr("*", digest), by_prompt, "digest", salt_by=["case_id"])
         by_case = by_case.select("case_id", "dataset", "fold", "is_attack", "p_attack")

@@ -133,7 +133,8 @@ def test_compliance_judge_holds_up_on_unseen_cases(spark, sample_dir, tmp_path):
     auc = exact_auc(rows[rows.fold == "test"], "verdict", "p_complied")
     assert rows.p_complied.between(0, 1).all() and auc > 0.8
     (quality,) = json_lines(current_release(tmp_path) / "reports/quality")
-    assert quality["auc"] == pytest.approx(auc, abs=0.005)
+    assert quality["auc"] == pytest.approx(auc, abs=1e-12)
+    assert notes(tmp_path)["converged"] and notes(tmp_path)["iterations"] > 1
 
     verdicts = run_semantic_judge(spark, sample_dir, classifier_dir=str(tmp_path))
     decided = verdicts.where("complied IS NOT NULL").join(scored, "response_id").collect()
