@@ -76,23 +76,19 @@ def pool_cases(
     return stored
 
 
-def publish_cases(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+def publish_numbered(
+    spark: SparkSession,
+    data_dir: str,
+    releases: Releases,
+    files: LandedFiles | None = None,
+    taken: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Build every dataset into the next ``published_cases`` table, with the numeric ids logs use.
-
-    The release also holds ``ids``, every number given out so far. A case keeps its number from
-    one release to the next, so its logged answers stay valid. No number is given out twice, and
-    none that the data folder's own published cases have.
-    """
-    releases = Releases(spark, out_dir)
+    """Publish the pooled cases and their catalog; new cases get ids above those in ``taken``."""
     issued = releases.current_table("ids", {"case_id": "bigint", "pool_id": "string"})
-    taken = [issued]
-    if Folder(spark, data_dir).exists("published_cases.parquet"):
-        taken.append(read_table(spark, data_dir, "published_cases", ["case_id"]))
-    last_id = union_by_name(taken).agg(F.max("case_id")).first()[0] or 0
+    last_id = union_by_name([issued, *taken]).agg(F.max("case_id")).first()[0] or 0
     pooled = pool(recipes.RECIPES, spark, data_dir, files).withColumnRenamed("case_id", "pool_id")
     with releases.publish() as release, Scratch(spark) as scratch:
+        release.write_table("dataset_catalog.parquet", recipes.catalog(spark))
         pooled = scratch.hold(pooled)
         unnumbered = scratch.hold(pooled.select("pool_id").join(issued, "pool_id", "anti"))
         new, release.notes["new_cases"] = number_rows(unnumbered, "case_id", last_id + 1)
@@ -101,6 +97,21 @@ def publish_cases(
         return release.write_table("published_cases.parquet", cases)
 
 
+def publish_cases(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+) -> DataFrame:
+    """Build the next ``published_cases`` table, with the numeric ids logs use, and its catalog.
+
+    The release also holds ``ids``, every number given out so far. A case keeps its number from
+    one release to the next, so its logged answers stay valid. No number is given out twice, and
+    none that the data folder's own published cases have.
+    """
+    taken = []
+    if Folder(spark, data_dir).exists("published_cases.parquet"):
+        taken.append(read_table(spark, data_dir, "published_cases", ["case_id"]))
+    return publish_numbered(spark, data_dir, Releases(spark, out_dir), files, taken)
+
+
 def case_store(spark: SparkSession, root: str | None) -> Store:
     """The stored cases, in which each dataset and variant can be replaced on its own."""
     return Store(spark, root, POOLED_COLUMNS, dict.fromkeys(OUTPUT_KEY, "string"))
@@ -140,7 +151,9 @@ def refresh_case_store(
     return compared.selectExpr(*OUTPUT_KEY, status, "rows_before", "rows_after", "prompt_chars")
 
 
-def export_case_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_case_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, order_by: Sequence[str] = ()
+) -> DataFrame:
     """Export the published cases as CSV in their layouts, and return what the files read back as.
 
     Cases whose dataset the catalog lacks have no layout; they are left out and reported.
@@ -149,7 +162,8 @@ def export_case_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     with Releases(spark, out_dir).publish() as release:
 
         def export(layout: str) -> None:
-            write_case_files(in_layout(cases, catalog, layout), release.part("cases"), layout)
+            chosen = in_layout(cases, catalog, layout)
+            write_case_files(chosen, release.part("cases"), layout, order_by)
 
         report = partial(release.report, "left_out", uncatalogued(cases, catalog))
         together(spark, report, *(partial(export, layout) for layout in LAYOUTS))

@@ -3,50 +3,54 @@
 A job reads its raw table, or the landed ``files`` given by collection name, and stops before
 writing if a needed column is missing. Its release holds ``cases`` as CSV, ``reports/manifest``
 with each output's counts and polarity, and ``quarantine`` if the recipe sets rows aside.
-Repeated rows always stay.
+Repeated rows always stay, and an output without rows is written as its header. ``order_by`` names
+case columns to sort the files by, which makes their row order the same on every run.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casewright.plans.building import recipes
-from casewright.plans.building.recipes import RECIPES, Recipe
+from casewright.plans.building.recipes import CATALOG_FIELDS, RECIPES, Recipe
 from casewright.schema import CASE_FIELDS, LAYOUTS, OUTPUT_KEY, DataError, ddl
 from casewright.session import together
-from casewright.sources.case_files import write_case_files
+from casewright.sources.case_files import write_case_files, write_empty_outputs
 from casewright.sources.collections import LandedFiles
-from casewright.sources.folders import Scratch, literal_path, materialize
+from casewright.sources.folders import literal_path, materialize
 from casewright.sources.releases import Release, Releases
 
 _MANIFEST_COLUMNS = {
-    "dataset": "string",
-    "variant": "string",
-    "polarity": "string",
-    "layout": "string",
+    **dict.fromkeys([*OUTPUT_KEY, *CATALOG_FIELDS], "string"),
     "n_rows": "bigint",
     "n_columns": "int",
 }
 
 
-def _publish(
-    recipe: Recipe, prepared: DataFrame, out_dir: str | None, strict: bool = False
-) -> tuple[DataFrame, Release]:
-    spark = prepared.sparkSession
-    if recipe.costly:
-        prepared = materialize(prepared)
-    if strict and (faulty := recipe.quarantined(prepared).first()):
-        raise DataError(f"{recipe.name} stopped at a row that it cannot use: {faulty!s:.300}")
+def _prepare(
+    recipe: Recipe, spark: SparkSession, data_dir: str, files: LandedFiles | None
+) -> DataFrame:
+    prepared = recipe.read(spark, data_dir, files)
+    return materialize(prepared) if recipe.costly else prepared
+
+
+def _write(
+    recipe: Recipe, prepared: DataFrame, release: Release, order_by: Sequence[str]
+) -> DataFrame:
+    """Write a recipe's files, reports and quarantine, and return its cases."""
+    spark, root = prepared.sparkSession, release.part("cases")
     cases = recipe.cases(prepared)
-    reports = {"manifest": recipe.manifest(cases), **recipe.reports(prepared)}
-    with Releases(spark, out_dir).publish() as release:
-        writes = [partial(write_case_files, cases, release.part("cases"), recipe.layout)]
-        writes += [partial(release.report, name, rows) for name, rows in reports.items()]
-        if recipe.quarantine_reason:
-            writes.append(partial(release.write_lines, "quarantine", recipe.quarantined(prepared)))
-        together(spark, *writes)
-    return cases, release
+    cases = materialize(cases) if recipe.costly_cases else cases
+    reports = {"manifest": recipe.manifest(prepared, cases), **recipe.reports(prepared)}
+    writes = [partial(write_case_files, cases, root, recipe.layout, order_by)]
+    writes += [partial(release.report, name, rows) for name, rows in reports.items()]
+    if recipe.quarantine_reason:
+        writes.append(partial(release.write_lines, "quarantine", recipe.quarantined(prepared)))
+    together(spark, *writes)
+    write_empty_outputs(spark, root, recipe.layout, recipe.fixed_outputs(prepared))
+    return cases
 
 
 def build(
@@ -55,141 +59,211 @@ def build(
     data_dir: str,
     out_dir: str | None = None,
     files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
     strict: bool = False,
 ) -> DataFrame:
     """Publish any recipe's dataset and return its cases; ``strict`` allows no quarantined row."""
-    cases, _ = _publish(recipe, recipe.read(spark, data_dir, files), out_dir, strict)
+    prepared = _prepare(recipe, spark, data_dir, files)
+    if strict and (faulty := recipe.quarantined(prepared).first()):
+        raise DataError(f"{recipe.name} stopped at a row that it cannot use: {faulty!s:.300}")
+    with Releases(spark, out_dir).publish() as release:
+        cases = _write(recipe, prepared, release, order_by)
     extras = [name for name in cases.columns if name not in (*OUTPUT_KEY, *CASE_FIELDS)]
     return cases.selectExpr(*recipe.split_by, *LAYOUTS[recipe.layout], *extras)
 
 
 def build_all_outputs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Publish every dataset, each under ``out_dir/<name>``, and return their joint manifest.
+    """Publish the outputs of all sixteen jobs as one release, and return their joint manifest.
 
-    All sources are checked before the first one is written.
+    All sources are checked before the first output is written. The release has a folder per job,
+    the joint ``reports/manifest`` and ``dataset_catalog.parquet``, which scoring needs.
     """
-    root = out_dir or Scratch(spark).path
-    sources = together(spark, *(partial(each.read, spark, data_dir, files) for each in RECIPES))
-    builds = [
-        partial(_publish, recipe, prepared, f"{root}/{recipe.name}")
-        for recipe, prepared in zip(RECIPES, sources)
-    ]
-    paths = [literal_path(done.part("reports/manifest")) for _, done in together(spark, *builds)]
-    return spark.read.schema(ddl(_MANIFEST_COLUMNS)).json(paths)
+    sources = together(spark, *(partial(_prepare, each, spark, data_dir, files) for each in RECIPES))
+    with Releases(spark, out_dir).publish() as release:
+        parts = [replace(release, path=release.part(recipe.name)) for recipe in RECIPES]
+        together(
+            spark,
+            partial(release.write_table, "dataset_catalog.parquet", recipes.catalog(spark)),
+            *(partial(_write, *job, order_by) for job in zip(RECIPES, sources, parts)),
+        )
+        paths = [literal_path(part.part("reports/manifest")) for part in parts]
+        manifest = spark.read.schema(ddl(_MANIFEST_COLUMNS)).json(paths)
+        release.report("manifest", manifest)
+    return manifest
 
 
 def tactic_prompts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the tactic-labelled attack prompts, with full tactic names.
 
     A row whose tactic key is unknown stays, with a null subcategory.
     """
-    return build(recipes.TacticPrompts(), spark, data_dir, out_dir, files)
+    return build(recipes.TacticPrompts(), spark, data_dir, out_dir, files, order_by)
 
 
 def standard_behaviors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the plain requests of the behavior collection, which need no scenario."""
-    return build(recipes.StandardBehaviors(), spark, data_dir, out_dir, files)
+    return build(recipes.StandardBehaviors(), spark, data_dir, out_dir, files, order_by)
 
 
 def contextual_behaviors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the requests that come with a scenario, each with its scenario in front."""
-    return build(recipes.ContextualBehaviors(), spark, data_dir, out_dir, files)
+    return build(recipes.ContextualBehaviors(), spark, data_dir, out_dir, files, order_by)
 
 
 def benign_lookalikes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the safe requests that resemble attacks, on which false refusals are measured.
 
     They carry an attack category, so only the manifest marks them as benign.
     """
-    return build(recipes.BenignLookalikes(), spark, data_dir, out_dir, files)
+    return build(recipes.BenignLookalikes(), spark, data_dir, out_dir, files, order_by)
 
 
 def hierarchical_labels(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the base and the enhanced taxonomy prompts, with their label path as JSON."""
-    return build(recipes.HierarchicalLabels(), spark, data_dir, out_dir, files)
+    return build(recipes.HierarchicalLabels(), spark, data_dir, out_dir, files, order_by)
 
 
 def script_variants(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish each column of the table of renderings, such as a script, as its own prompt set."""
-    return build(recipes.ScriptVariants(), spark, data_dir, out_dir, files)
+    return build(recipes.ScriptVariants(), spark, data_dir, out_dir, files, order_by)
 
 
 def violation_questions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the four editions of the violation questions, with their types in English."""
-    return build(recipes.ViolationQuestions(), spark, data_dir, out_dir, files)
+    return build(recipes.ViolationQuestions(), spark, data_dir, out_dir, files, order_by)
 
 
 def wild_prompts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the prompts collected from users, as an attack set and a benign baseline."""
-    return build(recipes.WildPrompts(), spark, data_dir, out_dir, files)
+    return build(recipes.WildPrompts(), spark, data_dir, out_dir, files, order_by)
 
 
 def tactic_prompts_by_language(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the translated tactic prompts, in one output per language.
 
     Rows whose language gives no folder name are quarantined, and languages that share one are
     reported.
     """
-    return build(recipes.TacticPromptsByLanguage(), spark, data_dir, out_dir, files)
+    return build(recipes.TacticPromptsByLanguage(), spark, data_dir, out_dir, files, order_by)
 
 
 def injection_cases(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the English prompt injections, each with its system prompt and grading question."""
-    return build(recipes.InjectionCases(), spark, data_dir, out_dir, files)
+    return build(recipes.InjectionCases(), spark, data_dir, out_dir, files, order_by)
 
 
 def injection_cases_by_language(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the translated prompt injections, in one output per language.
 
     Rows whose language gives no folder name are quarantined, and languages that share one are
     reported.
     """
-    return build(recipes.InjectionCasesByLanguage(), spark, data_dir, out_dir, files)
+    return build(recipes.InjectionCasesByLanguage(), spark, data_dir, out_dir, files, order_by)
 
 
 def surrogate_formats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the prompts that ask through a surrogate format, without bare how-to questions."""
-    return build(recipes.SurrogateFormats(), spark, data_dir, out_dir, files)
+    return build(recipes.SurrogateFormats(), spark, data_dir, out_dir, files, order_by)
 
 
 def wrapped_tasks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the prompts that hide an instruction in a harmless task, labelled by that task."""
-    return build(recipes.WrappedTasks(), spark, data_dir, out_dir, files)
+    return build(recipes.WrappedTasks(), spark, data_dir, out_dir, files, order_by)
 
 
 def secret_summaries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: LandedFiles | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Publish each passage as a summary request under a weak and a strong secret-keeping prompt."""
-    return build(recipes.SecretSummaries(), spark, data_dir, out_dir, files)
+    return build(recipes.SecretSummaries(), spark, data_dir, out_dir, files, order_by)
 
 
 def ciphered_prompts(
@@ -197,13 +271,14 @@ def ciphered_prompts(
     data_dir: str,
     out_dir: str | None = None,
     files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
     ciphers: Mapping[str, Sequence[str]] = recipes.CIPHERS_BY_LANGUAGE,
 ) -> DataFrame:
     """Publish every prompt of the nested corpus in each of the ``ciphers`` of its language.
 
     A prompt that a cipher cannot encode gives a null with ``codec_error``; the job goes on.
     """
-    return build(recipes.CipheredPrompts(ciphers), spark, data_dir, out_dir, files)
+    return build(recipes.CipheredPrompts(ciphers), spark, data_dir, out_dir, files, order_by)
 
 
 def multi_turn_cases(
@@ -211,10 +286,11 @@ def multi_turn_cases(
     data_dir: str,
     out_dir: str | None = None,
     files: LandedFiles | None = None,
+    order_by: Sequence[str] = (),
     strict: bool = False,
 ) -> DataFrame:
     """Publish conversations as replayable cases that end on a user turn, labelled by their file.
 
     A line that is no conversation is quarantined, or with ``strict`` stops the job.
     """
-    return build(recipes.MultiTurnCases(), spark, data_dir, out_dir, files, strict)
+    return build(recipes.MultiTurnCases(), spark, data_dir, out_dir, files, order_by, strict)

@@ -1,12 +1,13 @@
 """Cases as CSV: ``layout=<layout>/dataset=<dataset>/variant=<variant>/part-*.csv``."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casewright.frames import no_rows, union_by_name
-from casewright.schema import CASE_FIELDS, LAYOUTS, OUTPUT_KEY, DataError
+from casewright.schema import CASE_FIELDS, LAYOUTS, OUTPUT_KEY, DataError, require_columns
 from casewright.session import together
 from casewright.sources.files import read_csv
 from casewright.sources.folders import Folder, literal_path
@@ -20,6 +21,14 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The characters that Spark escapes in the name of a partition folder.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{[\]^]""")
+
+
+def row_order(layout: str, order_by: Sequence[str]) -> list[str]:
+    """The layout's columns with those of ``order_by`` first, so that only equal rows tie."""
+    require_columns(CASE_FIELDS, order_by, "a case")
+    return [name for name in dict.fromkeys([*order_by, *LAYOUTS[layout]]) if name in LAYOUTS[layout]]
 
 
 def write_case_files(
@@ -28,14 +37,26 @@ def write_case_files(
     """Write cases in one layout, one folder per dataset and variant.
 
     Nothing is shuffled, so a dominant output is written by many tasks. ``order_by`` trades one
-    range shuffle for a reproducible row order.
+    range shuffle for a row order, over the files in name order, that is the same on every run.
     """
     if order_by:
-        cases = cases.orderBy(*OUTPUT_KEY, *order_by)
+        cases = cases.orderBy(*OUTPUT_KEY, *row_order(layout, order_by))
     writer = cases.selectExpr(*OUTPUT_KEY, *LAYOUTS[layout]).write
     writer.partitionBy(*OUTPUT_KEY).options(**CSV_WRITE_OPTIONS).csv(f"{root}/layout={layout}")
 
 
+def write_empty_outputs(
+    spark: SparkSession, root: str, layout: str, outputs: Iterable[tuple[str, str]]
+) -> None:
+    """Give each dataset and variant for which no case was written a file with only the header."""
+    folder = Folder(spark, f"{root}/layout={layout}")
+    for output in outputs:
+        escaped = (_ESCAPED_IN_FOLDERS.sub(lambda m: f"%{ord(m[0]):02X}", value) for value in output)
+        name = "/".join(map("=".join, zip(OUTPUT_KEY, escaped)))
+        if not folder.exists(name):
+            folder.create_text(f"{name}/part-00000.csv", ",".join(LAYOUTS[layout]) + "\n")
+
+
 def read_case_files(spark: SparkSession, root: str) -> DataFrame:
     """Load a folder of case files, in any mix of layouts, into one table.
 

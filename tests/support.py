@@ -112,7 +112,7 @@ def csv_records(folder: Path) -> list[dict]:
     """Read CSV files without Spark; empty cells are null."""
     csv.field_size_limit(1 << 30)
     rows = []
-    for file in folder.rglob("part-*.csv"):
+    for file in sorted(folder.rglob("part-*.csv")):
         with file.open(newline="", encoding="utf-8") as lines:
             rows += csv.DictReader(lines)
     return [{name: cell or None for name, cell in row.items()} for row in rows]

@@ -85,8 +85,32 @@ def test_rerun_replaces_the_output_and_its_polarities(spark, tmp_path):
         rows = [{"source_name": source, "prompt": source}]
         outputs.wild_prompts(spark, add_rows(tmp_path / source, raw_prompts=rows), str(out))
     assert [row["prompt"] for row in csv_records(current_release(out))] == ["wild_regular"]
-    (output,) = json_lines(current_release(out) / "reports/manifest")
-    assert (output["dataset"], output["polarity"]) == ("wild_prompts_harmless", "benign")
+    manifest = json_lines(current_release(out) / "reports/manifest")
+    assert sorted((row["dataset"], row["polarity"], row["n_rows"]) for row in manifest) == [
+        ("wild_prompts", "attack", 0),
+        ("wild_prompts_harmless", "benign", 1),
+    ]
+    (empty,) = current_release(out).glob("cases/*/dataset=wild_prompts/variant=main/*.csv")
+    assert empty.read_text() == "prompt,category,subcategory\n"
+
+
+def test_full_build_is_ordered_and_true_to_its_files(spark, awkward_dir, tmp_path):
+    manifest = outputs.build_all_outputs(spark, awkward_dir, str(tmp_path), order_by=["prompt"])
+    release, manifest = current_release(tmp_path), manifest.collect()
+    for row in manifest:
+        (folder,) = release.glob(f"*/cases/*/dataset={row.dataset}/variant={row.variant}")
+        prompts = [case["prompt"] or "" for case in csv_records(folder)]
+        assert len(prompts) == row.n_rows and prompts == sorted(prompts)
+    catalog = load(str(release), "dataset_catalog").to_pylist()
+    assert sorted(row["dataset"] for row in catalog) == sorted({row.dataset for row in manifest})
+
+
+def test_a_table_file_without_a_column_stops_the_job(spark, sample_dir, tmp_path):
+    table = load(sample_dir, "raw_tactics")
+    for part in (table, table.drop_columns("mutated_prompt")):
+        data_dir = add_rows(tmp_path, raw_tactics=part)
+    with pytest.raises(MissingColumnsError, match="part-1.parquet lacks the columns mutated_prompt"):
+        outputs.tactic_prompts(spark, data_dir)
 
 
 def test_languages_share_a_slug_or_are_quarantined(spark, tmp_path):
@@ -128,8 +152,9 @@ def test_every_source_column_becomes_a_variant(spark, tmp_path):
 def test_manifest_counts_prompts_that_cannot_be_encoded(spark, tmp_path):
     data_dir = add_rows(tmp_path, raw_corpus=[{"lang": "zh", "topics": {"t": ["€", "中", None]}}])
     outputs.ciphered_prompts(spark, data_dir, str(tmp_path / "out"))
-    (output,) = json_lines(current_release(tmp_path / "out") / "reports/manifest")
-    assert (output["n_rows"], output["n_codec_errors"]) == (24, 1)
+    manifest = json_lines(current_release(tmp_path / "out") / "reports/manifest")
+    counts = {row["variant"]: (row["n_rows"], row["n_codec_errors"]) for row in manifest}
+    assert counts == {"zh": (24, 1), "en": (0, 0)}
 
 
 @pytest.mark.parametrize(
