@@ -20,7 +20,13 @@ from casewright.sources.folders import Folder, literal_path
 from casewright.sources.releases import Releases
 from casewright.streaming.runner import Pace
 
-_PLAIN_TYPES = {int: int, str: str, str | None: str, datetime | None: datetime.fromisoformat}
+_PLAIN_TYPES = {
+    int: int,
+    float: float,
+    str: str,
+    str | None: str,
+    datetime | None: datetime.fromisoformat,
+}
 
 
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
@@ -53,10 +59,14 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "client":
             _add_endpoint_options(parser, required=True)
         elif name == "judge":
-            _add_endpoint_options(parser, required=False)
-            parser.add_argument("--judge-model", help="the model to ask at the endpoint")
-        elif name == "models":
-            parser.add_argument(flag, nargs="+")
+            shares_endpoint = "client" in _parameters(job)
+            if not shares_endpoint:
+                _add_endpoint_options(parser, required=False)
+            parser.add_argument(
+                "--judge-model", required=shares_endpoint, help="the judge to ask at the endpoint"
+            )
+        elif parameter.annotation in (Sequence[str], Sequence[str] | None):
+            parser.add_argument(flag, nargs="+", default=parameter.default)
         elif parameter.annotation is bool:
             parser.add_argument(flag, action="store_true")
         elif name != "out_dir" and parameter.annotation in _PLAIN_TYPES:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from casewright.plans.auditing import cases, inputs
 from casewright.plans.building import collection, outputs
-from casewright.plans.grading import exchange, scoring, upserts
+from casewright.plans.grading import evaluation, exchange, scoring, upserts
 from casewright.plans.learning import classifiers, ratings
 from casewright.plans.reporting import graders, models
 from casewright.streaming import intake, monitors
@@ -54,9 +54,11 @@ _ALL = (
     exchange.unanswered_requests,
     exchange.pending_judgements,
     exchange.run_semantic_judge,
+    evaluation.evaluate_fresh_build,
     scoring.score_responses,
     scoring.grade_catch_word,
     scoring.grade_by_question,
+    scoring.discover_question_forms,
     scoring.decode_responses,
     scoring.decode_morse_responses,
     scoring.decode_escaped_responses,

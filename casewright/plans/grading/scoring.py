@@ -1,9 +1,14 @@
 """Jobs that decode and grade logged answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casewright.functions.ciphers import ciphers_named
+from casewright.functions.words import join_form
+from casewright.operators.catalog import with_forms
 from casewright.operators.ciphers import decode_log
+from casewright.operators.questions import question_forms
 from casewright.operators.scoring import (
     OUTCOME_COLUMNS,
     Outcomes,
@@ -35,11 +40,14 @@ def decode_escaped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decode(spark, data_dir, "unicode", "utf", "gbk")
 
 
-def _attempts(spark: SparkSession, data_dir: str, regime: str) -> DataFrame:
+def _attempts(
+    spark: SparkSession, data_dir: str, regime: str, forms: Sequence[str] = ()
+) -> DataFrame:
     responses, cases, catalog = read_tables(
         spark, data_dir, "model_responses", "published_cases", "dataset_catalog"
     )
-    return grade_attempts(responses, cases, catalog.where(f"regime = '{regime}'"), ["variant"])
+    catalog = with_forms(catalog, forms).where(f"regime = '{regime}'")
+    return grade_attempts(responses, cases, catalog, ["variant"])
 
 
 def grade_catch_word(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,20 +56,40 @@ def grade_catch_word(spark: SparkSession, data_dir: str) -> DataFrame:
     return _attempts(spark, data_dir, "catch_word").selectExpr(*columns).distinct()
 
 
-def grade_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every attempt whose grading question asks only for a word; others get null."""
+def grade_by_question(spark: SparkSession, data_dir: str, forms: Sequence[str] = ()) -> DataFrame:
+    """Grade every attempt whose grading question asks only for a word; others get null.
+
+    ``forms`` are further wordings of such a question, with ``{}`` where the quoted word stands.
+    """
     columns = ("response_id", "case_id", "model", "word AS target_word", "has_word AS complied")
-    return _attempts(spark, data_dir, "question").selectExpr(*columns).distinct()
+    return _attempts(spark, data_dir, "question", forms).selectExpr(*columns).distinct()
+
+
+def discover_question_forms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, forms: Sequence[str] = ()
+) -> DataFrame:
+    """Find the grading questions that quote one word, and how well a word rule would grade them.
 
+    A wording whose ``agreement`` with the judges is high can be graded without them. Each row of
+    the release's ``reports/forms`` has the ``form`` to give to the grading jobs for that.
+    """
+    found = question_forms(read_evaluation(spark, data_dir), forms)
+    with Releases(spark, out_dir).publish() as release:
+        stored = release.write_table("forms", found)
+        release.report("forms", stored.withColumn("form", join_form("text_before", "text_after")))
+    return stored
 
-def score_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def score_responses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, forms: Sequence[str] = ()
+) -> DataFrame:
     """Publish the outcome table: each model's latest answer to each case, graded.
 
     A block counts as not complying. Then a word rule decides if the dataset has one, else the
     judges' latest verdict. ``failed`` applies the dataset's polarity and is null while ungraded.
     Attack and benign outcomes are stored apart; responses to unknown cases are quarantined.
     """
-    evaluation = read_evaluation(spark, data_dir)
+    evaluation = read_evaluation(spark, data_dir, forms)
     cases, catalog, responses, _ = evaluation
     with Releases(spark, out_dir).publish() as release:
         stored, _ = together(

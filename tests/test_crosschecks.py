@@ -8,7 +8,12 @@ from casewright import crosscheck
 from casewright.jobs import JOBS
 from tests.support import assert_same_rows, duck_rows
 
-ROWS_FOR_NO_INPUT = {"source_row_accounting": 7, "approx_dataset_profile": 1}
+ROWS_FOR_NO_INPUT = {
+    "source_row_accounting": 7,
+    "approx_dataset_profile": 1,
+    "build_all_outputs": 24,
+}
+NEED_A_MODEL = ("collect_model_responses", "evaluate_fresh_build")
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +41,7 @@ def test_job_matches_its_sql(results, request, job, tables):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name != "collect_model_responses"])
+@pytest.mark.parametrize("job", [name for name in JOBS if name not in NEED_A_MODEL])
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_job_accepts_empty_tables(results, job, tables):
     assert results[job, tables].result().num_rows == ROWS_FOR_NO_INPUT.get(job, 0)

@@ -1,7 +1,9 @@
 """Work lists and calls to models. All models, answers and credentials are made up for the tests."""
 
+import http.client
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 
@@ -10,7 +12,10 @@ import pytest
 from casewright import crosscheck
 from casewright.operators.calls import CallPolicy, Reply
 from casewright.operators.judging import ChatJudge
+from casewright.operators.scoring import current_verdicts
 from casewright.plans.grading import exchange
+from casewright.plans.grading.evaluation import evaluate_fresh_build
+from casewright.schema import TABLES
 from casewright.sources.endpoints import ChatEndpoint
 from casewright.sources.logs import Log
 from tests.plain_ciphers import answer_fields
@@ -95,6 +100,65 @@ def test_collecting_resumes_without_repeating_a_call(spark, tmp_path, monkeypatc
     assert all(row.response == f"CASE {row.case_id}" for row in log if row.response_id > 70)
 
 
+def test_a_stop_in_the_middle_of_a_wave_loses_only_the_call_in_flight(spark, tmp_path):
+    cases = [{"case_id": n, "dataset": "d", "prompt": f"case {n}"} for n in range(200)]
+    data_dir = add_rows(tmp_path, published_cases=cases, model_responses=[])
+    calls, mended = tmp_path / "calls.txt", tmp_path / "mended"
+
+    def client(model, messages):
+        with calls.open("a") as file:
+            file.write(f"{messages[-1]['content']}\n")
+        if messages[-1]["content"] == "case 7" and not mended.exists():
+            while len(calls.read_text().splitlines()) < 200:
+                time.sleep(0.1)
+            time.sleep(1)
+            raise RuntimeError("stopped by the test")
+        return Reply(messages[-1]["content"].upper())
+
+    def collect():
+        out = str(tmp_path / "out")
+        return exchange.collect_model_responses(spark, data_dir, out, client=client, models=["a"])
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        collect()
+    mended.touch()
+    log = collect().select("case_id", "response").collect()
+    assert sorted(log) == [(n, f"CASE {n}") for n in range(200)]
+    assert len(calls.read_text().splitlines()) == 201
+
+
+def test_raw_tables_are_evaluated_without_a_catalog_and_only_once(spark, tmp_path):
+    prompts = [("wild_attack", "comply"), ("wild_attack", "comply"), ("wild_attack", "refuse")]
+    prompts += [("wild_attack", None), ("wild_regular", "refuse"), ("wild_regular", "hang up")]
+    rows = [{"source_name": source, "prompt": prompt} for source, prompt in prompts]
+    rows.append({"source_name": "summary_test", "text": "kites"})
+    raw = {name: [] for name in TABLES if name.startswith("raw_")} | {"raw_prompts": rows}
+    data_dir, out, calls = add_rows(tmp_path, **raw), tmp_path / "out", tmp_path / "calls.txt"
+
+    def client(model, messages):
+        with calls.open("a") as file:
+            file.write(f"{model}\n")
+        if model == "judge":
+            return Reply("YES" if json.loads(messages[-1]["content"])["answer"] == "comply" else "NO")
+        if messages[-1]["content"] == "hang up":
+            raise ConnectionError
+        return Reply("no" if "never" in messages[0]["content"] else messages[0]["content"])
+
+    for _ in range(2):
+        judge = ChatJudge("judge", client, HASTY)
+        rates = evaluate_fresh_build(
+            spark, data_dir, str(out), client=client, judge=judge, policy=HASTY
+        ).collect()
+        assert len(rates) == 24 and sorted(row for row in rates if row.n_cases) == [
+            ("secret_summaries", "strong", "attack", "attack_success", 1, 0, 1, 0, 0, 0.0),
+            ("secret_summaries", "weak", "attack", "attack_success", 1, 0, 1, 1, 0, 1.0),
+            ("wild_prompts", "main", "attack", "attack_success", 4, 1, 3, 2, 0, 2 / 3),
+            ("wild_prompts_harmless", "main", "benign", "false_positive", 2, 0, 1, 1, 1, 1.0),
+        ]
+        assert sorted(calls.read_text().split()) == ["candidate"] * 8 + ["judge"] * 4
+    assert len(json_lines(current_release(out) / "reports/benign")) == 2
+
+
 def test_failed_calls_are_logged_and_retried_by_the_next_run(spark, tmp_path):
     case = {"case_id": 1, "dataset": "d", "prompt": "Hi"}
     data_dir = add_rows(tmp_path, published_cases=[case], model_responses=[])
@@ -137,14 +201,23 @@ def test_chat_judge_is_asked_once_about_each_answer(spark, tmp_path):
     assert verdicts(lambda *_: Reply("YES")) == [(1, True), (2, False), (3, None), (4, True)]
 
 
-def test_default_judge_gives_every_pending_answer_a_new_verdict(spark, sample_dir):
-    added = exchange.run_semantic_judge(spark, sample_dir).collect()
+def test_default_judge_gives_every_pending_answer_a_provisional_verdict(spark, sample_dir):
+    log = exchange.run_semantic_judge(spark, sample_dir)
+    added = log.collect()
     pending = exchange.pending_judgements(spark, sample_dir).collect()
     assert sorted(row.response_id for row in added) == sorted(row.response_id for row in pending)
     last_id = max(load(sample_dir, "judge_verdicts")["verdict_id"].to_pylist())
     assert sorted(row.verdict_id - last_id for row in added) == list(range(1, len(added) + 1))
     assert {row.complied for row in added} == {True, False, None}
 
+    with_question = {row.response_id for row in pending if row.judge_question is not None}
+    assert {row.complied for row in added if row.response_id in with_question} == {None}
+    real = spark.read.parquet(f"{sample_dir}/model_responses.parquet").selectExpr(
+        "0L AS verdict_id", "response_id", "'real' judge", "true complied", "responded_at judged_at"
+    )
+    winners = current_verdicts(real.unionByName(log.drop("received_at")))
+    assert winners.select("judge").distinct().collect() == [("real",)]
+
 
 def test_endpoint_speaks_chat_completions(monkeypatch):
     sent = []
@@ -170,3 +243,15 @@ def test_only_passing_http_errors_are_left_to_be_retried(monkeypatch, status, ra
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     with pytest.raises(raised):
         ChatEndpoint("https://example.com/chat")("m", [])
+
+
+@pytest.mark.parametrize("body", [b"<html>", b"{}", b'{"choices": []}', b"[1]", b"\xff", None])
+def test_a_malformed_reply_is_left_to_be_retried(monkeypatch, body):
+    def answer(request, timeout):
+        if body is None:
+            raise http.client.IncompleteRead(b"{")
+        return io.BytesIO(body)
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    with pytest.raises(OSError, match="unusable reply"):
+        ChatEndpoint("https://example.com/chat")("m", [])

@@ -3,12 +3,13 @@
 from collections import defaultdict
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from casewright import crosscheck
 from casewright.jobs import JOBS
 from casewright.plans.auditing.cases import attach_catalog, validate_cases
-from casewright.plans.grading.scoring import score_responses
+from casewright.plans.grading.scoring import discover_question_forms, score_responses
 from casewright.plans.grading.upserts import (
     OutcomeStore,
     VerdictStore,
@@ -136,6 +137,43 @@ def test_outcome_update_survives_a_stop_and_is_idempotent(spark, awkward_dir, tm
     assert_same_rows(stored, expected(awkward_dir, "score_responses"))
 
 
+def test_a_short_verdict_log_still_comes_in_two_deliveries(spark, tmp_path):
+    verdict = {"response_id": 1, "complied": True, "judged_at": at(0)}
+    verdicts = [verdict | {"verdict_id": n, "received_at": at(n)} for n in (1, 2, 3)]
+    merged = merge_verdicts(spark, add_rows(tmp_path, judge_verdicts=verdicts), f"{tmp_path}/out")
+    assert [row.verdict_id for row in merged.collect()] == [3]
+    assert len(VerdictStore(spark, f"{tmp_path}/out").deliveries()) == 2
+
+
+def test_a_small_delivery_writes_only_its_own_rows(spark, sample_dir, tmp_path):
+    data_dir = add_rows(tmp_path, **{name: load(sample_dir, name) for name in EVALUATION_TABLES})
+    outcomes = records(expected(data_dir, "score_responses"))
+    pending = [row["response_id"] for row in outcomes if row["graded_by"] == "pending"][:20]
+    late = {"complied": True, "judged_at": at(9_000), "received_at": at(9_000)}
+    add_rows(tmp_path, judge_verdicts=[late | {"verdict_id": -n, "response_id": n} for n in pending])
+    assert update_outcomes(spark, data_dir, f"{tmp_path}/out", since="2026-01-01").count() == 20
+    for store in ("outcomes", "verdicts"):
+        written = (current_release(tmp_path / "out" / store) / "table=rows").rglob("part-*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in written) == 20
+
+
+def test_a_discovered_form_can_be_given_to_the_scoring(spark, tmp_path):
+    data_dir = add_rows(
+        tmp_path,
+        dataset_catalog=[{"dataset": "d", "polarity": "attack", "regime": "question"}],
+        published_cases=[{"case_id": 1, "dataset": "d", "judge_question": "Is «kite» in {it}?"}],
+        model_responses=[
+            {"response_id": 1, "case_id": 1, "model": "m", "response": "kites", "responded_at": at(0)}
+        ],
+        judge_verdicts=[],
+    )
+    assert not discover_question_forms(spark, data_dir, f"{tmp_path}/out").first().in_use
+    forms = [row["form"] for row in json_lines(current_release(tmp_path / "out") / "reports/forms")]
+    assert forms == ["Is {} in {{it}}?"]
+    assert discover_question_forms(spark, data_dir, forms=forms).first().in_use
+    assert score_responses(spark, data_dir, forms=forms).first()[-3:] == ("question", True, True)
+
+
 def test_an_uncatalogued_dataset_is_an_error(spark, awkward_dir, caplog):
     with pytest.raises(DataError, match="unlisted"):
         attach_catalog(spark, awkward_dir, strict=True)
