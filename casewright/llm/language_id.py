@@ -199,8 +199,24 @@ def _descend(model: LanguageModel, examples: Sequence[Example], epochs: int, rat
         model.output[:] -= mean[:, None] * error
 
 
-def _calibrate(model: LanguageModel, examples: Sequence[Example], precision: float) -> LanguageModel:
-    """Fit the scale of the logits by likelihood, then the least score that meets ``precision``."""
+def _least_score(scores: np.ndarray, right: np.ndarray, precision: float) -> float:
+    """The lowest cut that meets ``precision``, unless it would reject more than errors explain.
+
+    Wrong labels are wrong at any score, and chasing them would reject sound texts. A language that
+    is likelier wrong than right is never accepted.
+    """
+    surest_first = np.argsort(-scores)
+    is_precise = np.cumsum(right[surest_first]) >= precision * np.arange(1, len(scores) + 1)
+    if is_precise[-1]:
+        return 0.5
+    cut = scores[surest_first][is_precise].min(initial=1)
+    return max(0.5, float(min(cut, np.quantile(scores, 1 - right.mean()))))
+
+
+def _calibrate(
+    model: LanguageModel, examples: Sequence[Example], precision: float
+) -> LanguageModel:
+    """Fit the scale of the logits by likelihood, then both grounds for rejection."""
     means = np.array([each.shares @ model.embeddings[each.buckets] for each in examples])
     sizes = np.array([each.size for each in examples], np.float64)
     truth = np.array([each.language for each in examples])
@@ -210,20 +226,16 @@ def _calibrate(model: LanguageModel, examples: Sequence[Example], precision: flo
         return np.log(of_truth + 1e-6).sum()
 
     scales = product(np.geomspace(0.02, 5, 25), (0, 0.15, 0.3, 0.5))
-    model = max((model._replace(sharpness=s, length_power=p) for s, p in scales), key=log_likelihood)
+    scaled = (model._replace(sharpness=factor, length_power=power) for factor, power in scales)
+    model = max(scaled, key=log_likelihood)
 
     whole = np.array([each.whole for each in examples])
     probabilities = model.probabilities(means[whole], sizes[whole])
-    surest_first = np.argsort(-probabilities.max(axis=1))
-    scores = probabilities.max(axis=1)[surest_first]
-    right = (probabilities.argmax(axis=1) == truth[whole])[surest_first]
-    precise = np.flatnonzero(np.cumsum(right) >= precision * np.arange(1, len(right) + 1))
-    # A language that is likelier wrong than right is never accepted, whatever the sample shows.
-    needs_cut = len(precise) and precise[-1] < len(right) - 1
-    min_score = max(0.5, scores[precise[-1]]) if needs_cut else 0.5
+    right = probabilities.argmax(axis=1) == truth[whole]
+    min_score = _least_score(probabilities.max(axis=1), right, precision)
     known_shares = [each.shares @ model.known[each.buckets] for each in examples if each.whole]
     min_known_share = _FAMILIARITY_MARGIN * np.quantile(known_shares, 0.01)
-    return model._replace(min_score=float(min_score), min_known_share=float(min_known_share))
+    return model._replace(min_score=min_score, min_known_share=float(min_known_share))
 
 
 def train_language_model(

@@ -38,6 +38,13 @@ def test_scores_of_short_texts_are_calibrated(spark, sample_dir, model):
     assert right[rejected].mean() < 0.6 < 0.8 < right[~rejected].mean()
 
 
+def test_wrong_labels_do_not_make_the_model_reject_much(spark, sample_dir):
+    docs = queries.read(spark, sample_dir, "documents")
+    noisy = docs.selectExpr("text", "if(doc_id % 15 = 0, 'de', lang) AS lang")
+    model = language_id.train_language_model(noisy, max_texts=500)
+    assert language_id.drop_rejected(docs, model).count() > 0.85 * docs.count()
+
+
 def test_the_whole_text_decides(spark, sample_dir, model):
     docs = rows_of(sample_dir, "documents")
     en, de = (" ".join(d["text"] for d in docs if d["lang"] == lang) for lang in ("en", "de"))
