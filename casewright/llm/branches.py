@@ -13,6 +13,8 @@ _MAX_LINK_SHARE = 0.6
 _LEAST_IMPORTANCE = 0.01
 _LEAST_DECLARED_SHARE = 0.2
 _MOST_LOOSE_SHARE = 0.1
+_PARAGRAPHS = (dom.PROSE, dom.STYLED_PROSE)
+_BOXES = (dom.CONTAINER, dom.SECTION, dom.FURNITURE)
 
 
 class SiteNode(NamedTuple):
@@ -36,7 +38,14 @@ class SiteNode(NamedTuple):
 
 
 class Branch:
-    """A node with the totals of everything below it."""
+    """A node with the totals of everything below it.
+
+    Attributes:
+        importance: Its presentation and its children's importance, blended.
+        peak: The highest importance in the branch.
+        mass: Its characters outside links, weighted by their importance.
+        core: The greatest mass that one element of the branch holds in its own paragraphs.
+    """
 
     def __init__(self, position: int, node: SiteNode, children: list["Branch"], min_pages: int):
         self.position, self.role, self.children = position, node.role, children
@@ -53,6 +62,8 @@ class Branch:
         self.peak = max([self.importance, *own, *(child.peak for child in children)])
         self.own_mass = (node.chars - node.link_chars) * max(self.content, _LEAST_IMPORTANCE)
         self.mass = self.own_mass + sum(child.mass for child in children)
+        paragraphs = sum(child.mass for child in children if child.role in _PARAGRAPHS)
+        self.core = max([self.own_mass + paragraphs, *(child.core for child in children)])
 
     def is_link_list(self) -> bool:
         is_paragraph = self.role in (dom.PROSE, dom.HEADLINE) and not self.children
@@ -75,21 +86,32 @@ def _grow(nodes: Sequence[SiteNode], min_pages: int) -> list[Branch]:
     return branches[::-1]
 
 
+def _clear_winner(rivals: list[Branch]) -> Branch | None:
+    ranked = sorted(rivals, key=lambda rival: -rival.mass)
+    is_clear = ranked and all(ranked[0].mass >= 2 * rival.mass for rival in ranked[1:])
+    return ranked[0] if is_clear else None
+
+
 def _dominant_child(branch: Branch) -> Branch | None:
-    """The child that holds so much of the important text that its siblings are not content."""
+    """The child beside which the others are not content.
+
+    It is declared as the article, or has the headline and the longest run of paragraphs, or else
+    holds most of the important text.
+    """
     declared = [child for child in branch.children if child.roles & {dom.ARTICLE, dom.MAIN}]
     if sum(child.mass for child in declared) < _LEAST_DECLARED_SHARE * branch.mass:
         declared = [child for child in declared if child.roles & {dom.HEADLINE, dom.MAIN}]
-    ranked = sorted(declared or branch.children, key=lambda child: -child.mass)
-    if not ranked or any(ranked[0].mass < 2 * rival.mass for rival in ranked[1:2]):
-        return None
     if declared:
-        return ranked[0]
-    peers = (child for child in ranked[1:] if child.role in (dom.PROSE, dom.SECTION))
-    loose_mass = branch.own_mass + sum(child.mass for child in peers)
-    is_body = ranked[0].role in (dom.CONTAINER, dom.SECTION, dom.FURNITURE) and ranked[0].blocks >= 2
-    holds_most = ranked[0].mass > branch.mass / 2 and loose_mass < _MOST_LOOSE_SHARE * branch.mass
-    return ranked[0] if is_body and holds_most else None
+        return _clear_winner(declared)
+    titled = [c for c in branch.children if dom.HEADLINE in c.roles and c.core == branch.core]
+    best = _clear_winner(titled or branch.children)
+    if best is None or best.role not in _BOXES or best.blocks < 2:
+        return None
+    is_sectioned = any(child.role == dom.SECTION for child in branch.children)
+    peers = (dom.PROSE, *_BOXES) if is_sectioned and not titled else (dom.PROSE, dom.SECTION)
+    loose = branch.own_mass + sum(c.mass for c in branch.children if c.role in peers and c != best)
+    is_dominant = titled or best.mass > branch.mass / 2
+    return best if is_dominant and loose < _MOST_LOOSE_SHARE * branch.mass else None
 
 
 def kept_nodes(nodes: Sequence[SiteNode], threshold: float, min_pages: int) -> list[bool]:

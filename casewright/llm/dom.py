@@ -12,7 +12,8 @@ from html.parser import HTMLParser
 
 import xxhash
 
-# What the markup says an element is. PROSE is a paragraph, list or table without a class.
+# What the markup says an element is. PROSE is a paragraph, heading or list without a class, and a
+# SECTION is declared as one or repeats the class of an earlier sibling.
 CONTAINER, PROSE, STYLED_PROSE, HEADLINE, SECTION, ARTICLE, MAIN, FURNITURE = range(8)
 
 _PROSE_TAGS = frozenset(
@@ -43,9 +44,14 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe""".split()
 )
+# Headings with which such a part of the page may open instead.
+_FURNITURE_HEADING = re.compile(
+    r"(?i)[\W\d]*(?:(?:readers?'? )?comments?|replies|leave a (?:reply|comment)|kommentare"
+    r"|commentaires|comentarios|related (?:articles|posts|stories)|advertisement)[\W\d]*"
+)
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_NUMBER = re.compile("[0-9]+")
+_SERIAL_NUMBER = re.compile("(?<=[-_])[0-9]+$|[0-9]{3,}")
 # Eight digits are already beyond Unicode, and thousands of them would make the decoder fail.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -103,8 +109,10 @@ class Page(HTMLParser):
     def parse_html_declaration(self, i: int) -> int:
         return self.parse_bogus_comment(i)
 
-    def _is_furniture(self, attributes: dict[str, str | None]) -> bool:
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+    def _is_furniture(self, tag: str, attributes: dict[str, str | None]) -> bool:
+        # The id of a heading or paragraph is an anchor, often made of its own words.
+        keys = ("class", "role") if tag in _ENDED_BY_ANY_BLOCK else ("class", "role", "id")
+        names = " ".join(attributes.get(key) or "" for key in keys)
         words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
         if self._open_tags["article"] or words & {"entry", "post", "article"}:
             words.discard("header")
@@ -117,20 +125,21 @@ class Page(HTMLParser):
             return MAIN
         if tag == "header" and self._open_tags["article"]:
             return SECTION
-        if tag in _FURNITURE_TAGS or attributes and self._is_furniture(attributes):
+        if tag in _FURNITURE_TAGS or attributes and self._is_furniture(tag, attributes):
             return FURNITURE
         if tag in _PROSE_TAGS:
             return STYLED_PROSE if attributes.get("class") else PROSE
         return {"article": ARTICLE, "section": SECTION}.get(tag, CONTAINER)
 
     def _push_block(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent, label = self._open[-1], tag
+        parent, label, role = self._open[-1], tag, self._role(tag, attributes)
         if names := attributes.get("class") or tag not in _PROSE_TAGS and attributes.get("id"):
-            label += "." + _NUMBER.sub("", names.strip().partition(" ")[0])
+            label += "." + _SERIAL_NUMBER.sub("", names.strip().partition(" ")[0])
         if tag not in _PROSE_TAGS:
-            parent.children[label] = parent.children.get(label, 0) + 1
-            label += f"#{parent.children[label]}"
-        self._push(_OpenElement(tag, name_of(label, parent.id), self._role(tag, attributes)))
+            ordinal = parent.children[label] = parent.children.get(label, 0) + 1
+            label += f"#{ordinal}"
+            role = SECTION if role == CONTAINER and names and ordinal > 1 else role
+        self._push(_OpenElement(tag, name_of(label, parent.id), role))
 
     def _push(self, element: _OpenElement) -> None:
         self._open.append(element)
@@ -158,6 +167,10 @@ class Page(HTMLParser):
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
+            box = self._open[-2:][0]
+            opens_box = box.id not in self._positions and box.role in (CONTAINER, SECTION)
+            if opens_box and _FURNITURE_HEADING.fullmatch(text):
+                box.role = FURNITURE
             position = self._position_of_open_element()
             self.nodes[position].link_chars += min(self._link_chars, len(text))
             self.blocks.append((position, text))
@@ -188,7 +201,8 @@ class Page(HTMLParser):
         style = (attributes.get("style") or "").replace(" ", "").lower()
         if "hidden" in attributes or "display:none" in style or "visibility:hidden" in style:
             return True
-        return tag not in _BLOCK_TAGS and "class" in attributes and self._is_furniture(attributes)
+        is_styled_inline = tag not in _BLOCK_TAGS and "class" in attributes
+        return is_styled_inline and self._is_furniture(tag, attributes)
 
     def _handle_void(self, tag: str) -> None:
         """One line break is a space; a rule, or a second break, ends the block."""

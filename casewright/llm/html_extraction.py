@@ -64,7 +64,8 @@ def _describe(page: Page) -> tuple:
 def _parse(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
     """A page without a host is a site of its own."""
     rows = zip(htmls.to_pylist(), hosts.to_pylist())
-    return struct_array(_PARSED, *zip(*(_describe(Page(host or html, html)) for html, host in rows)))
+    pages = (Page(host or html, html) for html, host in rows)
+    return struct_array(_PARSED, *zip(*map(_describe, pages)))
 
 
 def _style_tree(parsed: DataFrame) -> DataFrame:
@@ -131,8 +132,8 @@ def extract_main_text(
 
     Character references are decoded, and white space within a block becomes one space. Every row
     is kept with its other columns, and ``output_column`` is replaced if it exists. Null or empty
-    HTML gives the empty text. A page whose URL is null or has no host is judged on its own. Repeated
-    rows count as further pages, but a site made only of copies keeps its text.
+    HTML gives the empty text. A page whose URL is null or has no host is judged on its own.
+    Repeated rows count as further pages, but a site made only of copies keeps its text.
 
     Args:
         threshold: The importance, from 0 to 1, below which a branch is noise.

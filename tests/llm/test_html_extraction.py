@@ -12,7 +12,7 @@ from tests.llm.support import prose, rows_of, table
 
 PAGES = "page_id long, url string, html string"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in "abcd")
-# Made-up page layouts. Only the style tree can tell the furniture of the last four from content.
+# Made-up page layouts. Only the style tree can tell the furniture of the unnamed ones apart.
 LAYOUTS = {
     "semantic": f"""<header><h1>The Site</h1><nav><ul>{LINKS}</ul></nav></header>
         <div class="cookieNotice">{{other}}</div><main><article><header>{{title}}</header>{{body}}
@@ -28,7 +28,10 @@ LAYOUTS = {
     "table": f"""<table><tr><td>Our fine site<tr><td><ul>{LINKS}</ul><td>{{title}}{{body}}
         <td>{{fixed}}</table>""",
     "apart": """<div class="a"><h1>The Site</h1></div><div class="b">{title}</div>
-        <div class="c">{body}</div><div class="d"><p>{other}</p></div><div class="e">{fixed}</div>""",
+        <div class="c">{body}</div><div class="d"><p>{other}</p></div>
+        <div class="e">{fixed}</div>""",
+    "thread": """<div class="k1">{fixed}</div><div class="k2">{title}{body}
+        <div class="k3"><h3>2 Comments</h3><p>{other}</p></div></div><div>{thread}</div>""",
 }
 
 
@@ -40,6 +43,7 @@ def page(layout, n):
         other=prose(n + 500, 8),
         long=prose(n + 600, 400),
         fixed=f"<p>{prose(0, 300)}</p><p>{prose(999, 300)}</p>",
+        thread="".join(f'<div class="k4"><p>{prose(-99 * n - k, 30)}</div>' for k in range(9)),
         number=n,
     )
     return markup, "\n\n".join(blocks)
