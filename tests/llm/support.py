@@ -33,7 +33,3 @@ def prose(seed: int, n_words: int, vocabulary: int = 50_000) -> str:
     draw = random.Random(seed)
     letters = str.maketrans("0123456789", "abcdefghij")
     return " ".join(f"w{draw.randrange(vocabulary)}" for _ in range(n_words)).translate(letters)
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -6,7 +6,8 @@ import pytest
 
 from casewright.llm import decontamination, queries
 from casewright.llm.arrays import Words
-from tests.llm.support import ODD_TEXTS, plan_of, prose, rows_of, table
+from tests.llm.support import ODD_TEXTS, prose, rows_of, table
+from tests.support import plan_of
 
 ITEMS = "item_id long, text string"
 

@@ -6,11 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from casewright import crosscheck
 from casewright.llm import queries
 from casewright.llm.arrays import Words
 from casewright.llm.recompression import anchors
 from casewright.llm.substring_dedup import remove_repeats
 from tests.llm.support import ODD_TEXTS, prose, rows_of, table, words_of
+from tests.support import assert_same_rows, duck_rows
 
 
 def brute_force(docs, window):
@@ -25,7 +27,7 @@ def brute_force(docs, window):
         for _, words in windows(text) if doc_id is not None else ():
             earliest[words] = min(doc_id, earliest.get(words, doc_id))
     for doc_id, text in docs:
-        hits = [at for at, words in windows(text) if doc_id is not None and earliest[words] < doc_id]
+        hits = [at for at, key in windows(text) if doc_id is not None and earliest[key] < doc_id]
         covered = {at + offset for at in hits for offset in range(window)}
         kept = [word for at, word in enumerate(words_of(text)) if at not in covered]
         yield doc_id, len(words_of(text)), len(covered), " ".join(kept)
@@ -60,7 +62,9 @@ def test_sample_documents_match_brute_force(spark, sample_dir):
         (doc_id, n_words, n_removed, hashlib.sha256(kept.encode()).hexdigest())
         for doc_id, n_words, n_removed, kept in brute_force(docs, 13)
     }
-    assert set(map(tuple, queries.substring_dedup(spark, sample_dir).collect())) == expected
+    found = queries.substring_dedup(spark, sample_dir).toArrow()
+    assert {tuple(row.values()) for row in found.to_pylist()} == expected
+    assert_same_rows(found, duck_rows(sample_dir, crosscheck.statement("substring_dedup")))
 
 
 @pytest.mark.parametrize("window", [2, 13])

@@ -2,9 +2,11 @@ import random
 import re
 from collections import Counter
 
+from casewright import crosscheck
 from casewright.llm import queries
 from casewright.llm.url_filter import judge_urls
-from tests.llm.support import plan_of, rows_of, table
+from tests.llm.support import rows_of, table
+from tests.support import assert_same_rows, duck_rows, plan_of
 
 PAGES, RULES = "page_id long, url string", "host string, path string, verdict string"
 
@@ -29,6 +31,7 @@ def test_sample_pages_match_brute_force(spark, sample_dir):
     assert set(map(tuple, judged.collect())) == {
         (page["page_id"], *brute_force(page["url"], rules)) for page in pages
     }
+    assert_same_rows(judged, duck_rows(sample_dir, crosscheck.statement("url_filtering")))
     assert not re.search("Python|Pandas|Arrow", plan_of(judged))
 
 
