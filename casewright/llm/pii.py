@@ -80,7 +80,7 @@ def pattern_spans(text: str) -> list[Span]:
     spans = list(_emails(text))
     checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     for kind, pattern, is_valid in checked:
-        spans += [Span(kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0])]
+        spans += [Span(kind, *hit.span()) for hit in pattern.finditer(text) if is_valid(hit[0])]
     return sorted(spans, key=lambda span: span.start)
 
 
@@ -120,8 +120,9 @@ def _word_labels(words: ShapedWords, spans: Sequence[list], kinds: Sequence[str]
     labels = np.zeros(len(words.owner), np.intp)
     text_bounds = np.searchsorted(words.owner, np.arange(len(spans) + 1))
     for low, high, of_text in zip(text_bounds, text_bounds[1:], spans):
+        starts, ends = words.starts[low:high], words.ends[low:high]
         for kind, start, end in of_text:
-            covered = np.flatnonzero((words.ends[low:high] > start) & (words.starts[low:high] < end))
+            covered = np.flatnonzero((ends > start) & (starts < end))
             labels[low + covered] = 2 * kinds.index(kind) + 2
             labels[low + covered[:1]] -= 1
     # A span that a line break or another span interrupts begins anew.

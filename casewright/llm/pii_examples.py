@@ -73,6 +73,7 @@ LOOKALIKES = (
     "{WORD} {WORD}-{WORD} #.#",
     "{WORD}! {WORD}! {WORD}",
     "{word} | {word} | {Word}",
+    "{word}{marks} {Word}{marks} {Word}{marks} {Letter}{marks} {Word}{marks}",
     "{Word} #",
     "## {Word} {Word}",
     "{Word} {Street}",
@@ -115,6 +116,7 @@ def _fill(pattern: str, draw: random.Random) -> str:
     makers = {
         "word": lambda: drawn(string.ascii_lowercase, 1, draw.choice((5, 9, 9, 20))),
         "letter": lambda: drawn(string.ascii_lowercase, 1, 1),
+        "marks": lambda: drawn("!#$%&*+.?@^~", 1, 4),
         "hex": lambda: drawn("0123456789abcdef", 24, 64),
         "code": lambda: drawn(string.ascii_letters + string.digits * 2, 16, 48),
     }

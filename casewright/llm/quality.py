@@ -70,8 +70,8 @@ def _normalised(line: Column) -> Column:
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """One row per line with a word: its ``doc``, ``host``, ``number``, ``size`` and ``line`` hash."""
-    numbered = texts.select("doc", "host", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    """Per line with a word, its ``doc``, ``host``, ``number``, ``size`` and ``line`` hash."""
+    numbered = texts.select("*", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     return numbered.where(F.col("raw").rlike(r"[^ \t-\r]")).select(
         "doc",
         "host",
@@ -82,7 +82,7 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
 
 
 def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
-    """Distinct counts are made in two steps, the first by document, so no hot line is one task's."""
+    """Spark shuffles a distinct count by document first, so a hot line or host is spread out."""
     counted = lines.groupBy("host", "line").agg(F.count_distinct("doc").alias("n_documents"))
     hosts = lines.groupBy("host").agg(F.count_distinct("doc").alias("host_size"))
     often = counted.where(F.col("n_documents") > max_documents).join(hosts, "host")

@@ -39,7 +39,7 @@ class Level(NamedTuple):
 
 
 def compress_runs(level: Level) -> Level:
-    """Name each run of one symbol. The outer runs of an interior may go on outside, and drop out."""
+    """Name each run of one symbol. An interior's outer runs may go on outside, and drop out."""
     opens = run_starts(level.names)
     starts, merged_into = np.flatnonzero(opens), np.cumsum(opens) - 1
     repeats = np.diff(starts, append=len(opens))

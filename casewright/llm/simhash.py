@@ -7,6 +7,7 @@ sample and deals the points out to shards of bounded size; tasks grow the rest.
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from casewright.sources.folders import Scratch
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
+_BATCHES_ROUTED_TOGETHER = 100
 _SAMPLED_PER_SHARD = 64
 _MAX_SAMPLED_SHARE = 0.25
 
@@ -96,10 +98,10 @@ def _search(
     longs = partial(pa.array, type=pa.list_(pa.int64()))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        columns = (batch["fingerprint"].to_numpy().view(np.uint64) for batch in batches if batch)
+        while parts := list(islice(columns, _BATCHES_ROUTED_TOGETHER)):
             for tree, top in enumerate(tops.value):
-                routed = vantage_tree.route(top, batch["fingerprint"].to_numpy().view(np.uint64))
-                shards, residents, guests = zip(*routed)
+                shards, residents, guests = zip(*vantage_tree.route(top, np.concatenate(parts)))
                 yield pa.record_batch(
                     {
                         "tree": [tree] * len(shards),

@@ -52,6 +52,7 @@ class Decoder:
             return text.replace(SPACE_MARK, " ").encode()
 
         self._kinds = np.array([piece.kind for piece in model.pieces])
+        self._unknown = np.argmax(self._kinds == UNKNOWN)
         later = [surface(piece) for piece in model.pieces]
         prefix = b" " * (model.add_dummy_prefix or model.remove_extra_spaces)
         is_normal = (self._kinds == NORMAL).tolist()
@@ -61,7 +62,7 @@ class Decoder:
     def __call__(self, token_ids: pa.ListArray) -> list[str]:
         lengths = pc.list_value_length(token_ids).fill_null(0).to_numpy()
         ids = token_ids.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, np.argmax(self._kinds == UNKNOWN))
+        ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, self._unknown)
         visible = np.flatnonzero(self._kinds[ids] != CONTROL)
         owner = np.repeat(np.arange(len(lengths)), lengths)
         ids[visible[run_starts(owner[visible])]] += len(self._kinds)

@@ -240,7 +240,7 @@ class Transducer:
         self._weights = np.array([1.0 if self._grammar else -piece.score for piece in model.pieces])
         self._weights[self._unknown] = self._weights[list(ids.values())].max() + _UNKNOWN_PENALTY
         of_bytes = sorted((p.text, n) for n, p in enumerate(model.pieces) if p.kind == BYTE)
-        self._byte_ids = np.array([n for _, n in of_bytes], np.int32) if model.byte_fallback else None
+        self._byte_ids = np.int32([n for _, n in of_bytes]) if model.byte_fallback else None
         spans_words = any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in ids)
         self.segment = re.compile("(?s).+" if spans_words else " *[^ ]+| +")
 

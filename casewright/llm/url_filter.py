@@ -46,8 +46,9 @@ def _fields(first: Column, *others: Column) -> Column:
 
 def _canonical_rules(rules: DataFrame) -> DataFrame:
     path = F.when(text_or_empty("path") != "", text_or_empty("path")).otherwise("/")
+    host = _lower_ascii(text_or_empty("host"))
     return (
-        rules.select(_lower_ascii(text_or_empty("host")).alias("host"), path.alias("path"), "verdict")
+        rules.select(host.alias("host"), path.alias("path"), "verdict")
         .where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
         .groupBy("host", "path")
         .agg(F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW).alias("label"))

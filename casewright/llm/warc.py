@@ -15,7 +15,6 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from casewright.frames import no_rows
 from casewright.llm.columns import text_or_empty
-from casewright.sources.folders import Folder, literal_path, materialize
+from casewright.sources.folders import Folder, arrow_location, literal_path, materialize
 
 _GZIP_START, _PLAIN_START, _BLANK_LINE = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 _GZIP_WINDOW = 31
@@ -47,11 +46,6 @@ class Segment(NamedTuple):
     digest: bytes
 
 
-def locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and path for a path as Hadoop prints it."""
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
-
-
 def record_bytes(record_id: str, url: str, date: str, payload: bytes) -> bytes:
     """A resource record as a gzip member of its own. Equal arguments give equal bytes."""
     fields = {
@@ -87,7 +81,7 @@ def write_archives(
     location = target.path
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (files, root), task = locate(location), TaskContext.get()
+        (files, root), task = arrow_location(location), TaskContext.get()
         rows = (row for batch in batches for row in zip(batch["url"], batch["payload"]))
         for number, first in enumerate(rows):
             name, index, offset = f"part-{task.partitionId():05}-{number:04}.warc.gz", [], 0
@@ -95,8 +89,8 @@ def write_archives(
             files.create_dir(root)
             with files.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
                 for url, payload in chain([first], rows):
-                    url = url.as_py()
-                    record = record_bytes(f"{date}/{name}/{offset}/{url}", url, date, payload.as_py())
+                    url, payload = url.as_py(), payload.as_py()
+                    record = record_bytes(f"{date}/{name}/{offset}/{url}", url, date, payload)
                     index.append((name, offset, len(record), url))
                     offset += stream.write(record)
                     if offset >= file_bytes:
@@ -144,8 +138,8 @@ def _plain_record(stream: BinaryIO, start: int, size: int) -> tuple[int, bytes]
     if not (header.startswith(_PLAIN_START) and length.isdigit() and len(length) < 19):
         return None
     end = start + len(header) + int(length) + 2 * len(_BLANK_LINE)
-    is_closed = end <= size and b"".join(_blocks(stream, end - len(_BLANK_LINE), end)) == _BLANK_LINE
-    return (end, header) if is_closed else None
+    closing = _blocks(stream, end - len(_BLANK_LINE), end)
+    return (end, header) if end <= size and b"".join(closing) == _BLANK_LINE else None
 
 
 def _find(stream: BinaryIO, marker: bytes, start: int, size: int) -> int:
@@ -188,11 +182,11 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``Segment`` of the WARC files below a folder, with its ``file``; none if it is absent."""
+    """Every ``Segment`` of the WARC files below a folder, if it exists, with its ``file``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in (row for batch in batches for row in batch.to_pylist()):
-            files, path = locate(listed["path"])
+            files, path = arrow_location(listed["path"])
             with files.open_input_file(path) as source:
                 stream = io.BufferedReader(source, _BUFFER_BYTES)
                 found = segments(stream, source.size(), path.endswith(".gz"))

@@ -67,7 +67,8 @@ def test_each_kind_of_damage_is_located_and_only_its_branches_are_followed(spark
     for name, records in damaged.items():
         (replica / name).write_bytes(b"".join(records))
 
-    trees = [fixity.build_tree(warc.scan_archives(spark, str(f)), SHAPE) for f in (trusted, replica)]
+    scans = (warc.scan_archives(spark, str(folder)) for folder in (trusted, replica))
+    trees = [fixity.build_tree(scan, SHAPE) for scan in scans]
     expected = [("sub/rot.warc.gz", 70, "unreadable"), ("edited.warc", 2, "altered")]
     expected += [("cut.warc", 3, "unreadable"), ("cut.warc", 4, "missing")]
     expected += [("lost.warc.gz", 0, "missing"), ("new.warc", 0, "unexpected")]

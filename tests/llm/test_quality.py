@@ -23,7 +23,8 @@ def test_sample_documents_match_brute_force(spark, sample_dir):
         return doc["source"], " ".join(words_of(re.sub("[0-9]+", "0", line.lower())))
 
     docs = rows_of(sample_dir, "documents")
-    counts = Counter(k for d in docs for k in {key(d, line) for line in d["text"].split("\n")} if k[1])
+    by_doc = ({key(doc, line) for line in doc["text"].split("\n") if line.strip()} for doc in docs)
+    counts = Counter(line for lines in by_doc for line in lines)
     found = {row.doc_id: row for row in queries.quality_rules(spark, sample_dir).collect()}
     assert len(found) == len(docs) and sum(row.n_removed_lines for row in found.values()) > 0
     for doc in docs:
@@ -64,4 +65,5 @@ def test_a_line_must_also_pass_the_share_of_its_host(spark):
 
 
 def test_no_documents(spark):
-    assert quality.remove_frequent_lines(quality.measure_texts(table(spark, [], HOSTED))).count() == 0
+    measured = quality.measure_texts(table(spark, [], HOSTED))
+    assert quality.remove_frequent_lines(measured).collect() == []

@@ -21,7 +21,8 @@ class Pair:
     def __init__(self, content):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.model = piece_model.parse_model(content)
-        self.encoder, self.decoder = tokenization.Encoder(self.model), tokenization.Decoder(self.model)
+        self.encoder = tokenization.Encoder(self.model)
+        self.decoder = tokenization.Decoder(self.model)
 
     def assert_agree(self, texts):
         ids = self.encoder(texts)
@@ -55,8 +56,11 @@ def unigram_file(kind_of_last=piece_model.NORMAL):
     return b"".join([*pieces, piece(b"zz", -1, kind_of_last), normaliser.serialized_model_proto()])
 
 
+any_text = st.text(max_size=40) | st.text(" aeinrst\n-.▁é中", max_size=60)
+
+
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(max_size=40) | st.text(" aeinrst\n-.▁é中", max_size=60), min_size=1, max_size=5))
+@given(st.lists(any_text, min_size=1, max_size=5))
 def test_any_text_is_encoded_as_by_the_library(bpe, texts):
     bpe.assert_agree(texts)
 
@@ -92,7 +96,8 @@ def test_round_trip_of_odd_rows(spark, bpe):
     texts = [None, *AWKWARD, prose(1, 100_000)] * 2
     docs = table(spark, [(None, text) for text in texts]).selectExpr("*", "1 AS token_ids")
     encoded = tokenization.encode(docs, bpe.model)
-    found = tokenization.decode(encoded, bpe.model, output_column="back").drop("token_ids").collect()
+    decoded = tokenization.decode(encoded, bpe.model, output_column="back")
+    found = decoded.drop("token_ids").collect()
     assert len(found) == len(texts)
     for row in found:
         assert row.back == (row.text or "").replace("▁", " ")
