@@ -1,21 +1,20 @@
 """Dropping repeated deliveries from a stream."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per numeric ``key`` within each Arrow batch, without a shuffle."""
+    """Keep one row per numeric ``key`` within each Arrow batch. Only the keys leave the JVM."""
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    def is_first(keys: pa.Array) -> pa.Array:
+        marks = np.zeros(len(keys), bool)
+        marks[np.unique(keys.to_numpy(), return_index=True)[1]] = True
+        return pa.array(marks)
 
-    return rows.mapInArrow(thin, rows.schema)
+    return rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(key))
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
