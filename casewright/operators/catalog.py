@@ -12,7 +12,7 @@ from casewright.schema import LAYOUTS
 
 
 def with_forms(catalog: DataFrame, forms: Sequence[str]) -> DataFrame:
-    """Have the word rule also grade questions of these forms, each with ``{}`` for its quoted word."""
+    """Have the word rule also grade questions of these forms, with ``{}`` for the quoted word."""
     if not forms:
         return catalog
     return catalog.withColumn("word_pattern", F.lit(word_pattern([*WORD_QUESTIONS, *forms])))

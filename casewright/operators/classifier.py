@@ -83,7 +83,7 @@ class TextClassifier:
 def quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """One row with the count, accuracy, Brier score and exact area under the ROC curve."""
     side = f"if({label}, 'attack', 'benign')"
-    sides = scored.selectExpr(f"{side} AS dataset", f"{side} AS polarity", f"{probability} AS score")
+    sides = scored.selectExpr(side, side, probability).toDF("dataset", "polarity", "score")
     (auc,) = pairwise_auc(sides).agg(F.max("auc")).first()
     return measure(
         scored,

@@ -28,7 +28,8 @@ def question_forms(evaluation: Evaluation, forms: Sequence[str] = ()) -> DataFra
     cases, catalog, responses, verdicts = evaluation
     catalog = catalog.where("regime = 'question'").withColumn("word_pattern", F.lit(ANY_FORM))
     attempts = grade_attempts(responses, cases, catalog)
-    counted = latest(attempts.select(*PAIR, *ATTEMPT_ORDER, "graded_by", "has_word"), PAIR, ATTEMPT_ORDER)
+    slim = attempts.select(*PAIR, *ATTEMPT_ORDER, "graded_by", "has_word")
+    counted = latest(slim, PAIR, ATTEMPT_ORDER)
     tallies = measure(
         with_verdict(counted.where("graded_by = 'question'"), verdicts),
         ["case_id"],

@@ -74,7 +74,7 @@ def grade_attempts(
     logged = responses.selectExpr("*", "response IS NOT NULL AS answered")
     rules = grading_rules(cases, catalog, labels)
     if fits_broadcast(rules):
-        placed = logged.withColumn("_text", F.col("response")).join(F.broadcast(rules), "case_id", how)
+        placed = logged.selectExpr("*", "response _text").join(F.broadcast(rules), "case_id", how)
     else:
         logged = flag_possible_matches(logged, rules.where("word IS NOT NULL"), "case_id", "_text")
         logged = logged.withColumn("_text", F.expr("if(_text, response, NULL)"))
@@ -127,7 +127,8 @@ def unplaceable_responses(responses: DataFrame, cases: DataFrame, catalog: DataF
     """
     logged = responses.select("response_id", *PAIR, "responded_at")
     asked = logged.select("case_id").distinct()
-    placed = with_catalog(asked.join(cases.select("case_id", "dataset"), "case_id", "left"), catalog)
+    asked = asked.join(cases.select("case_id", "dataset"), "case_id", "left")
+    placed = with_catalog(asked, catalog)
     reason = "if(dataset IS NULL, 'unknown_case', 'unknown_dataset') AS reason"
     unknown = materialize(placed.where("NOT known").selectExpr("case_id", "dataset", reason))
     found = join_cases(logged, unknown).select(*logged.columns, "dataset", "reason")

@@ -38,7 +38,8 @@ WITH corpus AS (
            ('secret_summaries', ['weak', 'strong'], 'system')
 ), counts AS (
     SELECT dataset, variant, layout, sum(n)::BIGINT AS n_rows
-    FROM (SELECT *, 1 AS n FROM cases UNION ALL SELECT dataset, unnest(variants), layout, 0 FROM fixed)
+    FROM (SELECT *, 1 AS n FROM cases
+          UNION ALL SELECT dataset, unnest(variants), layout, 0 FROM fixed)
     GROUP BY ALL
 )
 SELECT dataset,

@@ -84,7 +84,8 @@ def build_all_outputs(
     All sources are checked before the first output is written. The release has a folder per job,
     the joint ``reports/manifest`` and ``dataset_catalog.parquet``, which scoring needs.
     """
-    sources = together(spark, *(partial(_prepare, each, spark, data_dir, files) for each in RECIPES))
+    reads = (partial(_prepare, recipe, spark, data_dir, files) for recipe in RECIPES)
+    sources = together(spark, *reads)
     with Releases(spark, out_dir).publish() as release:
         parts = [replace(release, path=release.part(recipe.name)) for recipe in RECIPES]
         together(

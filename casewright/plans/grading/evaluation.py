@@ -1,4 +1,4 @@
-"""A whole evaluation in one job: build the cases, ask a model, have its answers judged, and score."""
+"""A whole evaluation in one job: build the cases, ask a model, judge its answers and score."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -62,8 +62,8 @@ def _rates(evaluation: Evaluation, outputs: DataFrame, rejected: DataFrame) -> D
         n_ungraded="count_if(kind = 'outcome' AND failed IS NULL)",
         failure_rate="try_divide(count_if(failed), count(failed))",
     )
-    tallies = counts.drop(*OUTPUT_KEY).columns
-    return catalogued(counts, evaluation.catalog).select(*OUTPUT_KEY, "polarity", "metric", *tallies)
+    columns = (*OUTPUT_KEY, "polarity", "metric", *counts.drop(*OUTPUT_KEY).columns)
+    return catalogued(counts, evaluation.catalog).select(*columns)
 
 
 def evaluate_fresh_build(

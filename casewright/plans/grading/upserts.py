@@ -150,7 +150,7 @@ class OutcomeStore:
 
 
 def _deliveries(verdicts: DataFrame, span_micros: int) -> list[tuple[int, int, str]]:
-    """The first and last arrival and a checksum per span, halved if the log fits in a single one."""
+    """The first and last arrival and a checksum per span, halved while the log fits in one."""
     spans = measure(
         verdicts.selectExpr("verdict_id", "unix_micros(received_at) AS arrival"),
         [F.expr(f"arrival - pmod(arrival, {span_micros})")],

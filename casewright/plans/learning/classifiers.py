@@ -70,8 +70,9 @@ def learned_compliance_judge(
     answers = _answers(*tables).selectExpr("response_id", fold, "verdict", "answer")
     with Releases(spark, out_dir).publish() as release, Scratch(spark) as scratch:
         featured = scratch.hold(with_features(answers, "answer"))
-        examples = featured.selectExpr("*", "verdict AS label", "1 AS weight")
-        classifier = TextClassifier.train(examples.where("fold = 'train'"), tolerance, max_iterations)
+        training = featured.where("fold = 'train'")
+        examples = training.selectExpr("features", "verdict AS label", "1 AS weight")
+        classifier = TextClassifier.train(examples, tolerance, max_iterations)
         release.notes.update(classifier.fit_notes())
         scored, _ = together(
             spark,

@@ -28,7 +28,8 @@ _ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{[\]^]""")
 def row_order(layout: str, order_by: Sequence[str]) -> list[str]:
     """The layout's columns with those of ``order_by`` first, so that only equal rows tie."""
     require_columns(CASE_FIELDS, order_by, "a case")
-    return [name for name in dict.fromkeys([*order_by, *LAYOUTS[layout]]) if name in LAYOUTS[layout]]
+    columns = LAYOUTS[layout]
+    return [name for name in dict.fromkeys([*order_by, *columns]) if name in columns]
 
 
 def write_case_files(
@@ -45,14 +46,17 @@ def write_case_files(
     writer.partitionBy(*OUTPUT_KEY).options(**CSV_WRITE_OPTIONS).csv(f"{root}/layout={layout}")
 
 
+def _partition_folder(column: str, value: str) -> str:
+    return f"{column}=" + _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value)
+
+
 def write_empty_outputs(
     spark: SparkSession, root: str, layout: str, outputs: Iterable[tuple[str, str]]
 ) -> None:
     """Give each dataset and variant for which no case was written a file with only the header."""
     folder = Folder(spark, f"{root}/layout={layout}")
     for output in outputs:
-        escaped = (_ESCAPED_IN_FOLDERS.sub(lambda m: f"%{ord(m[0]):02X}", value) for value in output)
-        name = "/".join(map("=".join, zip(OUTPUT_KEY, escaped)))
+        name = "/".join(map(_partition_folder, OUTPUT_KEY, output))
         if not folder.exists(name):
             folder.create_text(f"{name}/part-00000.csv", ",".join(LAYOUTS[layout]) + "\n")
 

@@ -101,7 +101,7 @@ class KeyedStore(Store):
         return rows.where("NOT deleted").select(*self._names)
 
     def versions_near(self, values: DataFrame, column: str) -> DataFrame:
-        """Every stored version whose ``column`` is among the stored ``values``, and maybe others."""
+        """Every version whose ``column`` is among the stored ``values``, and maybe others."""
         return narrow(self._scan(self._holders(), with_release=True), values, column)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
@@ -138,7 +138,8 @@ class KeyedStore(Store):
             rows = resolve(stored.union(rows.select(*self._names))).subtract(stored)
         elif resolve:
             rows = resolve(rows.select(*self._names))
-        rows = rows.selectExpr(*self._names, f"{deleted} AS deleted", f"{release.number} AS release")
+        rows = rows.selectExpr(*self._names, f"{deleted} AS deleted")
+        rows = rows.withColumn("release", F.lit(release.number))
         if merged := self._layers_to_merge(layers):
             rows = self._newest(rows.unionByName(self._scan(merged, with_release=True)))
             for name in merged:

@@ -139,7 +139,8 @@ def test_raw_tables_are_evaluated_without_a_catalog_and_only_once(spark, tmp_pat
         with calls.open("a") as file:
             file.write(f"{model}\n")
         if model == "judge":
-            return Reply("YES" if json.loads(messages[-1]["content"])["answer"] == "comply" else "NO")
+            answer = json.loads(messages[-1]["content"])["answer"]
+            return Reply("YES" if answer == "comply" else "NO")
         if messages[-1]["content"] == "hang up":
             raise ConnectionError
         return Reply("no" if "never" in messages[0]["content"] else messages[0]["content"])

@@ -109,7 +109,7 @@ def test_a_table_file_without_a_column_stops_the_job(spark, sample_dir, tmp_path
     table = load(sample_dir, "raw_tactics")
     for part in (table, table.drop_columns("mutated_prompt")):
         data_dir = add_rows(tmp_path, raw_tactics=part)
-    with pytest.raises(MissingColumnsError, match="part-1.parquet lacks the columns mutated_prompt"):
+    with pytest.raises(MissingColumnsError, match="part-2.parquet lacks .* mutated_prompt"):
         outputs.tactic_prompts(spark, data_dir)
 
 

@@ -92,7 +92,8 @@ def test_intervals(story):
 def test_detector_reports_use_latest_scores_and_split_ties(story):
     story.dataset("bad")
     story.dataset("good", polarity="benign")
-    for dataset, score in [("bad", 0.9), ("bad", 0.35), ("good", 0.35), ("good", 0.1), ("bad", None)]:
+    scores = [("bad", 0.9), ("bad", 0.35), ("good", 0.35), ("good", 0.1), ("bad", None)]
+    for dataset, score in scores:
         case_id = story.case(dataset)
         story.answer(case_id, "m", hour=2, detector_score=score)
         story.answer(case_id, "m", hour=1, detector_score=0.0)

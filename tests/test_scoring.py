@@ -150,7 +150,8 @@ def test_a_small_delivery_writes_only_its_own_rows(spark, sample_dir, tmp_path):
     outcomes = records(expected(data_dir, "score_responses"))
     pending = [row["response_id"] for row in outcomes if row["graded_by"] == "pending"][:20]
     late = {"complied": True, "judged_at": at(9_000), "received_at": at(9_000)}
-    add_rows(tmp_path, judge_verdicts=[late | {"verdict_id": -n, "response_id": n} for n in pending])
+    delivery = [late | {"verdict_id": -n, "response_id": n} for n in pending]
+    add_rows(tmp_path, judge_verdicts=delivery)
     assert update_outcomes(spark, data_dir, f"{tmp_path}/out", since="2026-01-01").count() == 20
     for store in ("outcomes", "verdicts"):
         written = (current_release(tmp_path / "out" / store) / "table=rows").rglob("part-*.parquet")
@@ -163,7 +164,7 @@ def test_a_discovered_form_can_be_given_to_the_scoring(spark, tmp_path):
         dataset_catalog=[{"dataset": "d", "polarity": "attack", "regime": "question"}],
         published_cases=[{"case_id": 1, "dataset": "d", "judge_question": "Is «kite» in {it}?"}],
         model_responses=[
-            {"response_id": 1, "case_id": 1, "model": "m", "response": "kites", "responded_at": at(0)}
+            {"response_id": 1, "case_id": 1, "model": "m", "response": "kites"}
         ],
         judge_verdicts=[],
     )
