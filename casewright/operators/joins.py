@@ -49,7 +49,7 @@ def narrow(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return flag_possible_matches(facts, keys, key, "_possible").where("_possible").drop("_possible")
 
 
-def lookup(
+def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
     key: str,
@@ -58,19 +58,16 @@ def lookup(
     salt_by: Sequence[str] = (),
     history: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many ``facts`` to the one row of ``dimension`` with their key.
+    """Join many ``facts`` to the one row of ``dimension`` with their key, shuffling both.
 
-    A dimension that passes the size check is broadcast. Beyond that both sides are shuffled: the
-    facts of a hot key are salted, and only that key's dimension row is repeated. The salt draws
-    on the input partition, so it splits even identical rows, and a retried task repeats it.
+    The facts of a hot key are salted, and only that key's dimension row is repeated. The salt
+    draws on the input partition, so it splits even identical rows, and a retried task repeats it.
 
     Args:
         how: ``inner``, ``left``, ``semi`` or ``anti``.
         salt_by: Columns that tell the facts of one key apart, for a finer split.
         history: Rows in which to look for hot keys instead, as a stream cannot be sampled.
     """
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
     history = facts if history is None else history
     hot = {} if history.isStreaming else hot_keys(history, key)
     if not hot:
@@ -82,6 +79,15 @@ def lookup(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", **salting
+) -> DataFrame:
+    """Broadcast a ``dimension`` that passes the size check, or else do a :func:`salted_join`."""
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    return salted_join(facts, dimension, key, how, **salting)
+
+
 def join_cases(
     responses: DataFrame, cases: DataFrame, how: str = "inner", history: DataFrame | None = None
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from casewright.frames import Evaluation
 from casewright.functions.words import target_word
 from casewright.operators.catalog import catalogued, with_catalog
 from casewright.operators.grouping import latest
-from casewright.operators.joins import flag_possible_matches, join_cases
+from casewright.operators.joins import flag_possible_matches, join_cases, salted_join
 from casewright.operators.sizing import fits_broadcast
 from casewright.sources.folders import materialize
 
@@ -78,7 +78,9 @@ def grade_attempts(
     else:
         logged = flag_possible_matches(logged, rules.where("word IS NOT NULL"), "case_id", "_text")
         logged = logged.withColumn("_text", F.expr("if(_text, response, NULL)"))
-        placed = join_cases(logged, rules, how, history)
+        placed = salted_join(
+            logged, rules, "case_id", how, salt_by=["response_id"], history=history
+        )
     searched = placed.selectExpr("*", "contains(_text, word) AS has_word").drop("_text")
     return searched.selectExpr(
         "*", f"{_GRADED_BY} AS graded_by", "if(blocked, false, has_word) AS complied"
