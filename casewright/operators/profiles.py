@@ -90,7 +90,7 @@ def sketch_distinct_values(cases: DataFrame) -> DataFrame:
     by_dataset = measure(cases, ["dataset"], n_rows="count(*)", **sketches)
     merged = {name: f"hll_union_agg({name})" for name in columns}
     total = measure(by_dataset, [], n_rows="coalesce(sum(n_rows), 0)", **merged)
-    return outputs.unionByName(total, allowMissingColumns=True).selectExpr(
+    return by_dataset.unionByName(total, allowMissingColumns=True).selectExpr(
         "dataset", "n_rows", *(f"hll_sketch_estimate({name}) AS {name}" for name in columns)
     )
 
