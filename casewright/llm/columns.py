@@ -1,5 +1,6 @@
 """Running batch functions on text columns, and adding their results to a table."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -7,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -18,6 +20,21 @@ from casewright.operators.sizing import with_costly_column
 _CHUNK_SIZE = 1 << 19
 
 
+class _WithCode:
+    """Pickles as the value it holds, together with the code of that value's classes."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size, also to executors that lack this package."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def text_or_empty(column: str | Column) -> Column:
     """A text column with null read as the empty text and invalid UTF-8 replaced."""
     column = F.col(column) if isinstance(column, str) else column

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.arrays import Words, bounds_of, run_starts, utf8
-from casewright.llm.columns import map_texts, spare_name, text_or_empty
+from casewright.llm.columns import map_texts, share, spare_name, text_or_empty
 from casewright.operators.sizing import spread, with_costly_column
 from casewright.sources.folders import materialize
 
@@ -145,7 +145,7 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def _search_column(docs: DataFrame, index: ContainmentIndex, text_column: str) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = share(docs.sparkSession, index)
     return map_texts(lambda texts: shared.value.search(texts), _MATCHES, text_column)
 
 

@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.arrays import bounds_of, map_characters
-from casewright.llm.columns import map_texts, spare_name, struct_array, text_or_empty, with_fields
+from casewright.llm.columns import (
+    map_texts,
+    share,
+    spare_name,
+    struct_array,
+    text_or_empty,
+    with_fields,
+)
 from casewright.operators.sizing import spread
 
 UNDETERMINED = "und"
@@ -278,7 +285,7 @@ def train_language_model(
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
-    predictor = docs.sparkSession.sparkContext.broadcast(_Predictor(model))
+    predictor = share(docs.sparkSession, _Predictor(model))
     return map_texts(lambda texts: predictor.value(texts), _PREDICTION, text_column)
 
 

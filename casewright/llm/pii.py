@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm import crf
-from casewright.llm.columns import map_texts, text_or_empty
+from casewright.llm.columns import map_texts, share, text_or_empty
 from casewright.llm.word_shapes import N_FEATURES, ShapedWords
 from casewright.operators.sizing import spread, with_costly_column
 
@@ -172,7 +172,7 @@ def find_personal_data(
     Every row is kept and judged on its own; a column named ``output_column`` is replaced. A null
     or empty text has no spans. Pattern spans always stay, and win over a tagged span they overlap.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = share(docs.sparkSession, tagger)
 
     def spans_of(texts: pa.Array) -> pa.Array:
         return pa.array([spans for _, spans in shared.value.find(texts)], _SPANS)
@@ -185,7 +185,7 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger, text_column: str = "te
 
     Overlapping spans become one mark, that of the first. A null text stays null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = share(docs.sparkSession, tagger)
 
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array([_redacted(*found) for found in shared.value.find(texts)], pa.string())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from casewright.llm import vantage_tree
 from casewright.llm.arrays import utf8
-from casewright.llm.columns import map_texts, row_identity, spare_name
+from casewright.llm.columns import map_texts, row_identity, share, spare_name
 from casewright.llm.components import connected_components
 from casewright.operators.joins import lookup
 from casewright.operators.sizing import spread
@@ -88,13 +88,12 @@ def _search(
     condense: Callable[[Pairs, np.ndarray], Pairs],
 ) -> DataFrame:
     """Find the close pairs ``a``, ``b`` among distinct fingerprints, condensed shard by shard."""
-    context = points.sparkSession.sparkContext
-    n_points = points.count()
-    n_shards = max(context.defaultParallelism, n_points // shard_size)
-    share = min(_MAX_SAMPLED_SHARE, _SAMPLED_PER_SHARD * n_shards / max(n_points, 1))
-    sample = points.sample(share, seed=0).toArrow()["fingerprint"].to_numpy().view(np.uint64)
+    spark, n_points = points.sparkSession, points.count()
+    n_shards = max(spark.sparkContext.defaultParallelism, n_points // shard_size)
+    fraction = min(_MAX_SAMPLED_SHARE, _SAMPLED_PER_SHARD * n_shards / max(n_points, 1))
+    sample = points.sample(fraction, seed=0).toArrow()["fingerprint"].to_numpy().view(np.uint64)
     metrics = [vantage_tree.metrics_of(tree, max_distance) for tree in range(2)]
-    tops = context.broadcast([vantage_tree.plan_shards(sample, each, n_shards) for each in metrics])
+    tops = share(spark, [vantage_tree.plan_shards(sample, each, n_shards) for each in metrics])
     longs = partial(pa.array, type=pa.list_(pa.int64()))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

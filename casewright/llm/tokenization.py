@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.arrays import bounds_of, run_starts
-from casewright.llm.columns import chunks_of, map_texts, struct_array, with_fields
+from casewright.llm.columns import chunks_of, map_texts, share, struct_array, with_fields
 from casewright.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, Piece, PieceModel
 from casewright.llm.transducer import IN_WORD, START, Transducer
 from casewright.operators.sizing import spread
@@ -77,7 +77,7 @@ def encode(docs: DataFrame, model: PieceModel, text_column: str = "text") -> Dat
     lossless if the model normalises it or it holds ``▁``. Every row is kept and encoded on its
     own, columns of the two names are replaced, and a null text is empty and has no ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((Encoder(model), Decoder(model)))
+    shared = share(docs.sparkSession, (Encoder(model), Decoder(model)))
 
     def apply(column: pa.Array) -> pa.Array:
         (encoder, decoder), texts = shared.value, column.to_pylist()
@@ -95,7 +95,7 @@ def decode(
     A null list gives null. Control ids give nothing, ids that are null or not in the model give
     its mark for unknown text, and byte ids that form no character give U+FFFD.
     """
-    decoder = rows.sparkSession.sparkContext.broadcast(Decoder(model))
+    decoder = share(rows.sparkSession, Decoder(model))
 
     def apply(token_ids: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(token_ids).fill_null(0).to_numpy()

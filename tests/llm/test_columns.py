@@ -1,0 +1,15 @@
+import subprocess
+import sys
+
+from casewright.llm.columns import share
+from casewright.llm.vantage_tree import Metric
+
+
+def test_a_shared_model_loads_where_the_package_is_not_installed(spark, tmp_path):
+    shared = share(spark, Metric(mask=0b110, reach=1))
+    program = f"""if True:
+        import pickle, sys
+        sys.modules["casewright"] = None
+        print(pickle.load(open({shared._path!r}, "rb")).distances(0, 7))
+    """
+    assert subprocess.check_output([sys.executable, "-c", program], cwd=tmp_path) == b"2\n"
