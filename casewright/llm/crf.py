@@ -10,6 +10,7 @@ import numpy as np
 
 from casewright.llm.arrays import bounds_of
 
+_SEQUENCES_PER_DECODING = 4_096
 _SEQUENCES_PER_UPDATE = 32
 _RATE = 0.3
 _WEIGHT_DECAY = 1e-3
@@ -39,8 +40,7 @@ def _steps(bounds: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     return tokens, list(map(slice, edges[:-1].tolist(), edges[1:].tolist()))
 
 
-def viterbi(emissions: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The labels on the best path through each sequence, given scores by token and label."""
+def _decode(emissions: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     tokens, steps = _steps(bounds)
     best, moves = np.ascontiguousarray(emissions.take(tokens, axis=0).T), transitions[:-1]
     arrival = transitions[-1][:, None]
@@ -54,6 +54,16 @@ def viterbi(emissions: np.ndarray, bounds: np.ndarray, transitions: np.ndarray)
     return labels
 
 
+def viterbi(emissions: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The labels on the best path through each sequence, given scores by token and label."""
+    labels = np.empty(len(emissions), np.intp)
+    for at in range(0, len(bounds) - 1, _SEQUENCES_PER_DECODING):
+        edges = bounds[at : at + _SEQUENCES_PER_DECODING + 1]
+        batch = slice(edges[0], edges[-1])
+        labels[batch] = _decode(emissions[batch], edges - edges[0], transitions)
+    return labels
+
+
 def expectations(
     emissions: np.ndarray, bounds: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

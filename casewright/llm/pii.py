@@ -84,23 +84,33 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
+def _labelled_ranges(labels: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The first and the last word of each span."""
+    firsts = np.flatnonzero(labels % 2)
+    breaks = np.append(np.flatnonzero((labels == 0) | (labels % 2 == 1)), len(labels))
+    return zip(firsts.tolist(), (breaks[np.searchsorted(breaks, firsts, "right")] - 1).tolist())
+
+
 class Tagger(NamedTuple):
-    """A fitted model. Label 0 is outside; ``2k + 1`` begins kind ``k`` and ``2k + 2`` goes on."""
+    """A fitted model. Label 0 is outside; ``2k + 1`` begins kind ``k`` and ``2k + 2`` goes on.
+
+    A chain cannot count, so it may take a long run of like words for one endless span. A span of
+    more than ``max_words``, twice the longest that it learned from, is not believed.
+    """
 
     kinds: tuple[str, ...]
     model: crf.Crf
+    max_words: int
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans on each text's best path, without the quotes and punctuation around them."""
         words, found = ShapedWords(texts), [[] for _ in texts]
         labels = crf.viterbi(words.scores(self.model.weights), words.bounds, self.model.transitions)
-        firsts = np.flatnonzero(labels % 2)
-        breaks = np.append(np.flatnonzero((labels == 0) | (labels % 2 == 1)), len(labels))
-        for first, last in zip(firsts, breaks[np.searchsorted(breaks, firsts, "right")] - 1):
+        for first, last in _labelled_ranges(labels):
             owner, start, end = words.owner[first], int(words.starts[first]), int(words.ends[last])
             start = end - len(texts[owner][start:end].lstrip(_OPENING_MARKS))
             end = start + len(texts[owner][start:end].rstrip(_CLOSING_MARKS))
-            if start < end:
+            if start < end and last - first < self.max_words:
                 found[owner].append(Span(self.kinds[labels[first] // 2], start, end, True))
         return found
 
@@ -152,7 +162,8 @@ def train_tagger(
     allowed = (label == 0) | (label % 2 == 1) | (previous == label) | (previous == label - 1)
     labels = _word_labels(words, spans, kinds)
     model = crf.fit(words.features(), labels, words.bounds, N_FEATURES, allowed, epochs)
-    return Tagger(kinds, model)
+    longest = max((last - first + 1 for first, last in _labelled_ranges(labels)), default=0)
+    return Tagger(kinds, model, 2 * longest)
 
 
 def _redacted(text: str, spans: Sequence[Span]) -> str:

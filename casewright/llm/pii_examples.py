@@ -67,13 +67,10 @@ PATTERNS = {
 LOOKALIKES = (
     "{Word} {Word}",
     "{Word} {Word} {Word}",
-    *(" ".join([word] * 12) for word in ("{Word}", "{Word},", "{WORD}", "{Letter}")),
     "{Word}: {Word} {Word}",
     "{word}. {Word}. {Word}",
     "{WORD} {WORD}-{WORD} #.#",
-    "{WORD}! {WORD}! {WORD}",
     "{word} | {word} | {Word}",
-    "{word}{marks} {Word}{marks} {Word}{marks} {Letter}{marks} {Word}{marks}",
     "{Word} #",
     "## {Word} {Word}",
     "{Word} {Street}",
@@ -131,6 +128,14 @@ def _fill(pattern: str, draw: random.Random) -> str:
     return re.sub(r"\{(\w+)\}|#", replace, pattern)
 
 
+def _noise(draw: random.Random) -> str:
+    """The pattern of a headline, list or shout: many words in one style, stray cues among them."""
+    cases = draw.sample((str.lower, str.capitalize, str.upper), draw.randint(1, 2))
+    ending = draw.choice(("", "", ",", ".", "!", "{marks}", "{marks}"))
+    slots = draw.choices(("word", "letter", "street"), (20, 2, 1), k=draw.randint(3, 24))
+    return " ".join(f"{{{draw.choice(cases)(slot)}}}{ending}" for slot in slots)
+
+
 def labelled_lines(n_lines: int, seed: int = 0) -> Iterator[dict]:
     """Lines of filler words with personal data and look-alikes; each has ``text`` and ``spans``."""
     draw = random.Random(seed)
@@ -145,7 +150,8 @@ def labelled_lines(n_lines: int, seed: int = 0) -> Iterator[dict]:
                 spans.append({"kind": kind, "start": start, "end": start + len(span)})
                 text += before + span + after
             else:
-                text += _fill(draw.choice(LOOKALIKES), draw)
+                is_noise = draw.random() < 0.25
+                text += _fill(_noise(draw) if is_noise else draw.choice(LOOKALIKES), draw)
             ending = draw.choice(("", "", "", ",", "!", ". {Word}"))
             text += _fill(ending + " {word}" * draw.choice((0, 1, 2, 2, 3, 3, 4, 4)), draw) + " "
         yield {"text": text.rstrip(), "spans": spans}

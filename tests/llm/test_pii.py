@@ -53,7 +53,8 @@ def test_pattern_spans_match_the_plain_patterns(text):
     assert [span[:3] for span in pii.pattern_spans(text)] == plain_spans(text)
 
 
-def test_viterbi_and_expectations_match_enumeration():
+def test_viterbi_and_expectations_match_enumeration(monkeypatch):
+    monkeypatch.setattr(crf, "_SEQUENCES_PER_DECODING", 3)
     random, bounds = np.random.default_rng(0), np.array([0, 2, 7, 8, 12])
     emissions, transitions = random.normal(size=(12, 3)), random.normal(size=(4, 3))
     transitions[0, 2] = transitions[-1, 2] = -np.inf
@@ -101,7 +102,8 @@ def test_redaction_and_odd_rows(spark, tagger):
         "The General Public License, version 3.": "The General Public License, version 3.",
         prose(1, 20_000) + " 078-05-1120": prose(1, 20_000) + " <ID_NUMBER>",
     }
-    texts |= {text: text for text in [*ODD_TEXTS, "1" * 50_000 + ".1.1.1", "a" * 200_000 + "@"]}
+    runs = ["1" * 50_000 + ".1.1.1", "a" * 200_000 + "@", "Buy " * 500, "BUY NOW! " * 500]
+    texts |= {text: text for text in [*ODD_TEXTS, *runs]}
     docs = table(spark, [(None, text) for text in texts] * 2).selectExpr("*", "text AS spans")
     redacted = pii.redact_personal_data(docs, tagger).collect()
     assert len(redacted) == 2 * len(texts)
