@@ -15,27 +15,30 @@ from casewright.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOW
 from casewright.llm.transducer import IN_WORD, START, Transducer
 from casewright.operators.sizing import spread
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 128 << 20
+_BYTES_PER_ENTRY = 150
 _ENCODING = pa.struct({"token_ids": pa.list_(pa.int32()), "lossless": pa.bool_()})
 
 
 class Encoder:
-    """Encodes texts word by word, and remembers the best paths of a bounded number of words."""
+    """Encodes texts word by word, and remembers the best paths of words in bounded memory."""
 
     def __init__(self, model: PieceModel):
         self._transducer = Transducer(model)
         self._paths: dict[str, bytes] = {}
+        self._size = 0
 
     def __call__(self, texts: Sequence[str]) -> pa.ListArray:
         transducer, normaliser = self._transducer, self._transducer.normaliser
-        if len(self._paths) > _REMEMBERED_WORDS:
-            self._paths.clear()
+        if self._size > _REMEMBERED_BYTES:
+            self._paths, self._size = {}, 0
         words = [transducer.segment.findall(normaliser.rewrite_characters(text)) for text in texts]
         firsts = [normaliser.rewrite_spaces(each.pop(0), START) if each else "" for each in words]
         new = set(chain.from_iterable(words)).difference(self._paths)
         others = [normaliser.rewrite_spaces(word, IN_WORD) for word in new]
         paths = transducer.best_paths(firsts + others)
         self._paths.update(zip(new, paths[len(firsts) :]))
+        self._size += _BYTES_PER_ENTRY * len(new) + sum(map(len, chain(new, paths)))
         ids = [first + b"".join(map(self._paths.get, rest)) for first, rest in zip(paths, words)]
         values = np.frombuffer(b"".join(ids), np.int32)
         return pa.ListArray.from_arrays(bounds_of(map(len, ids)) // values.itemsize, values)
