@@ -14,7 +14,7 @@ _LEAST_IMPORTANCE = 0.01
 _LEAST_DECLARED_SHARE = 0.2
 _MOST_LOOSE_SHARE = 0.1
 _PARAGRAPHS = (dom.PROSE, dom.STYLED_PROSE)
-_BOXES = (dom.CONTAINER, dom.SECTION, dom.FURNITURE)
+_BOXES = (dom.CONTAINER, dom.TABLE, dom.SECTION, dom.FURNITURE)
 
 
 class SiteNode(NamedTuple):
@@ -98,12 +98,12 @@ def _dominant_child(branch: Branch) -> Branch | None:
     It is declared as the article, or has the headline and the longest run of paragraphs, or else
     holds most of the important text.
     """
+    titled = [c for c in branch.children if dom.HEADLINE in c.roles and c.core == branch.core]
     declared = [child for child in branch.children if child.roles & {dom.ARTICLE, dom.MAIN}]
-    if sum(child.mass for child in declared) < _LEAST_DECLARED_SHARE * branch.mass:
-        declared = [child for child in declared if child.roles & {dom.HEADLINE, dom.MAIN}]
-    if declared:
+    if certain := [child for child in declared if child.roles & {dom.HEADLINE, dom.MAIN}]:
+        return _clear_winner(certain)
+    if not titled and sum(child.mass for child in declared) > _LEAST_DECLARED_SHARE * branch.mass:
         return _clear_winner(declared)
-    titled = [c for c in branch.children if dom.HEADLINE in c.roles and c.core == branch.core]
     best = _clear_winner(titled or branch.children)
     if best is None or best.role not in _BOXES or best.blocks < 2:
         return None
@@ -119,13 +119,14 @@ def kept_nodes(nodes: Sequence[SiteNode], threshold: float, min_pages: int) -> l
 
     The main branch is the deepest one that still holds the bulk of the text, weighted by
     importance. Within it, a branch goes if nothing in it reaches ``threshold`` or if it is mostly
-    links; plain paragraphs, lists and headings share the fate of their parent. A headline ahead of
-    the main branch is added if the branch has none.
+    links; plain paragraphs, lists and headings share the fate of their parent, and the cells of a
+    data table that of the table. If the main branch has no headline, the nearest one is added.
     """
     branches, kept = _grow(nodes, min_pages), [False] * len(nodes)
-    main, passed = branches[0], []
+    main, passed = branches[0], set()
     while main.role != dom.ARTICLE and (child := _dominant_child(main)):
-        main, passed = child, passed + main.children
+        passed.update(main.children)
+        main = child
     is_declared = bool(main.roles & {dom.ARTICLE, dom.MAIN})
     if main.peak < threshold and not is_declared:
         return kept
@@ -136,14 +137,20 @@ def kept_nodes(nodes: Sequence[SiteNode], threshold: float, min_pages: int) -> l
         is_noise = branch.peak < threshold and branch.role not in (dom.PROSE, dom.HEADLINE)
         return not is_noise and not branch.is_link_list()
 
-    pending = [main] * stays(main)
+    pending = [(main, False)] * stays(main)
     while pending:
-        branch = pending.pop()
+        branch, in_table = pending.pop()
         kept[branch.position] = True
-        pending += filter(stays, branch.children)
+        in_table |= branch.role == dom.TABLE and (is_declared or branch.mass <= main.mass / 2)
+        pending += [(child, in_table) for child in branch.children if in_table or stays(child)]
+
+    def is_title(heading: Branch) -> bool:
+        if heading.position < main.position:
+            return heading.is_proven or heading in passed
+        return main.position > 0 and nodes[nodes[heading.position].parent].parent == main.position
+
     if dom.HEADLINE not in main.roles and any(kept):
-        ahead = (branch for branch in branches[: main.position] if branch.role == dom.HEADLINE)
-        titles = [b for b in ahead if b.content >= threshold and (b.is_proven or b in passed)]
-        for title in titles[-1:]:
+        headings = (b for b in branches if b.role == dom.HEADLINE and b.content >= threshold)
+        for title in list(filter(is_title, headings))[-1:]:
             kept[title.position] = True
     return kept

@@ -14,7 +14,7 @@ import xxhash
 
 # What the markup says an element is. PROSE is a paragraph, heading or list without a class, and a
 # SECTION is declared as one or repeats the class of an earlier sibling.
-CONTAINER, PROSE, STYLED_PROSE, HEADLINE, SECTION, ARTICLE, MAIN, FURNITURE = range(8)
+CONTAINER, PROSE, STYLED_PROSE, HEADLINE, TABLE, SECTION, ARTICLE, MAIN, FURNITURE = range(9)
 
 _PROSE_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption caption summary".split()
@@ -114,7 +114,7 @@ class Page(HTMLParser):
         keys = ("class", "role") if tag in _ENDED_BY_ANY_BLOCK else ("class", "role", "id")
         names = " ".join(attributes.get(key) or "" for key in keys)
         words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
-        if self._open_tags["article"] or words & {"entry", "post", "article"}:
+        if self._open_tags["article"] or words & {"entry", "post", "article", "content"}:
             words.discard("header")
         return not words.isdisjoint(_FURNITURE_WORDS) and not self._open_tags["pre"]
 
@@ -129,7 +129,7 @@ class Page(HTMLParser):
             return FURNITURE
         if tag in _PROSE_TAGS:
             return STYLED_PROSE if attributes.get("class") else PROSE
-        return {"article": ARTICLE, "section": SECTION}.get(tag, CONTAINER)
+        return {"article": ARTICLE, "section": SECTION, "table": TABLE}.get(tag, CONTAINER)
 
     def _push_block(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent, label, role = self._open[-1], tag, self._role(tag, attributes)

@@ -33,6 +33,9 @@ LAYOUTS = {
     "thread": """<div class="k1">{fixed}</div><div class="k2">{title}{body}
         <div class="k3"><h3>2 Comments</h3><p>{other}</p></div></div><div>{thread}</div>""",
 }
+RICH_ARTICLE = """<div class="q"><header><h1>{}</h1></header><p>{}</p><h2>{}</h2>
+    <table><tr><th>{}<tr><td>{}</table><p><a href="/">{}</a></p><blockquote>{}</blockquote></div>
+    <div><article><p>{teaser}</p></article></div>"""
 
 
 def page(layout, n):
@@ -57,6 +60,11 @@ def extracted(spark):
     cases += [("alone", None, *page("semantic", 8)), ("alone", "no host", *page("wrapped", 8))]
     cases += [("copies", "http://mirror.org/", *page("wrapped", 1))] * 5
     cases += [("copies", "http://semantic.org/", *page("semantic", 1))] * 50
+    for n in range(4):
+        blocks = [prose(n, 3), prose(n + 9, 50), "Summary", "Size", str(n), "a link", "Thanks."]
+        markup = RICH_ARTICLE.format(*blocks, teaser=prose(n + 20, 10))
+        for host in ("rich.org", f"rich{n}.org"):
+            cases.append(("rich", f"http://{host}/", markup, "\n\n".join(blocks)))
     odd = {
         None: "",
         "": "",
@@ -75,7 +83,7 @@ def extracted(spark):
     return found
 
 
-@pytest.mark.parametrize("name", [*LAYOUTS, "alone", "copies", "odd"])
+@pytest.mark.parametrize("name", [*LAYOUTS, "alone", "copies", "rich", "odd"])
 def test_the_main_text_is_all_that_stays(extracted, name):
     rows = [row for row in extracted if row.name == name]
     assert rows and [row.text[:400] for row in rows if row.text != row.expected] == []
