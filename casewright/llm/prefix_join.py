@@ -23,10 +23,10 @@ _MAX_RANGES = 50_000
 _MAX_BOUNDARY_BYTES = 200
 
 
-def _boundaries(points: DataFrame) -> list[str]:
-    """Sorted keys in hex, from a bounded sample, that cut the points into ranges of like size."""
-    n_ranges = min(_RANGES_PER_TASK * shuffle_width(points), _MAX_RANGES)
-    sample = points.orderBy(F.xxhash64("key")).limit(n_ranges * _SAMPLED_PER_RANGE)
+def _boundaries(events: DataFrame) -> list[str]:
+    """Sorted keys in hex, from a bounded sample, that cut the events into ranges of like size."""
+    n_ranges = min(_RANGES_PER_TASK * shuffle_width(events), _MAX_RANGES)
+    sample = events.orderBy(F.xxhash64("key")).limit(n_ranges * _SAMPLED_PER_RANGE)
     keys = sample.select(F.hex(F.substring("key", 1, _MAX_BOUNDARY_BYTES))).collect()
     return sorted({key for (key,) in keys})[::_SAMPLED_PER_RANGE] or [""]
 
@@ -50,10 +50,11 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     Prefixes are distinct and have a string ``label`` from a small set. Stacks are ordered by
     length. Both tables are read twice, so they should be stored.
     """
+    # However many prefixes there are, their distinct lengths are bounded by the longest one.
     slot = F.struct(F.length("key").alias("length"), "label")
     slots = [row[0].asDict() for row in sorted(prefixes.select(slot).distinct().collect())]
     listed = F.from_json(F.lit(json.dumps(slots)), "array<struct<length: int, label: string>>")
-    boundaries = _boundaries(points)
+    boundaries = _boundaries(points.select("key").union(prefixes.select("key")))
 
     # An interval is repeated in each range that it overlaps, so no sweep depends on another.
     intervals = prefixes.select(
