@@ -21,7 +21,7 @@ from casewright.operators.catalog import catalogued, with_catalog
 from casewright.operators.grouping import latest
 from casewright.operators.joins import flag_possible_matches, join_cases, salted_join
 from casewright.operators.sizing import fits_broadcast
-from casewright.sources.folders import materialize
+from casewright.sources.folders import Scratch
 
 PAIR = ("case_id", "model")
 ATTEMPT_ORDER = ("responded_at", "response_id")
@@ -121,7 +121,9 @@ def settle(attempts: DataFrame, verdicts: DataFrame, labels: Sequence[str] = ())
     return apply_verdicts(counted, verdicts).selectExpr(*OUTCOME_COLUMNS, *labels)
 
 
-def unplaceable_responses(responses: DataFrame, cases: DataFrame, catalog: DataFrame) -> DataFrame:
+def unplaceable_responses(
+    responses: DataFrame, cases: DataFrame, catalog: DataFrame, scratch: Scratch
+) -> DataFrame:
     """Each response whose case or dataset is unknown, once, with the ``reason``.
 
     The text stays in the log, where ``response_id`` finds it. Only distinct case ids are joined
@@ -132,7 +134,7 @@ def unplaceable_responses(responses: DataFrame, cases: DataFrame, catalog: DataF
     asked = asked.join(cases.select("case_id", "dataset"), "case_id", "left")
     placed = with_catalog(asked, catalog)
     reason = "if(dataset IS NULL, 'unknown_case', 'unknown_dataset') AS reason"
-    unknown = materialize(placed.where("NOT known").selectExpr("case_id", "dataset", reason))
+    unknown = scratch.hold(placed.where("NOT known").selectExpr("case_id", "dataset", reason))
     found = join_cases(logged, unknown).select(*logged.columns, "dataset", "reason")
     return found.dropDuplicates(["response_id"])
 

@@ -16,6 +16,7 @@ from casewright.operators.scoring import (
     unplaceable_responses,
 )
 from casewright.session import together
+from casewright.sources.folders import Scratch
 from casewright.sources.releases import Releases, restore_columns
 from casewright.sources.tables import read_evaluation, read_tables
 
@@ -91,12 +92,12 @@ def score_responses(
     """
     evaluation = read_evaluation(spark, data_dir, forms)
     cases, catalog, responses, _ = evaluation
-    with Releases(spark, out_dir).publish() as release:
+    with Releases(spark, out_dir).publish() as release, Scratch(spark) as scratch:
         stored, _ = together(
             spark,
             lambda: release.write_table("outcomes", Outcomes(evaluation).all(), ["polarity"]),
             lambda: release.write_lines(
-                "quarantine", unplaceable_responses(responses, cases, catalog)
+                "quarantine", unplaceable_responses(responses, cases, catalog, scratch)
             ),
         )
     return stored

@@ -14,6 +14,7 @@ from casewright.operators.grouping import measure
 from casewright.operators.scoring import ATTEMPT_COLUMNS, grade_attempts, unplaceable_responses
 from casewright.plans.grading.upserts import VERDICT_COLUMNS, OutcomeStore
 from casewright.session import together
+from casewright.sources.folders import Scratch
 from casewright.sources.releases import Releases
 from casewright.sources.stores import KeyedStore
 from casewright.sources.tables import read_tables, stream_table
@@ -115,8 +116,9 @@ def stream_judge_queue(
 
     def publish(unseen: DataFrame, delivery: str) -> None:
         queue = with_answer(unseen.where("dataset IS NOT NULL")).select(*_QUEUE_COLUMNS)
-        unknown = unplaceable_responses(unseen.where("dataset IS NULL"), cases, catalog)
-        with releases.publish(delivery=delivery, appended=True) as release:
+        unplaced = unseen.where("dataset IS NULL")
+        with releases.publish(delivery=delivery, appended=True) as release, Scratch(spark) as held:
+            unknown = unplaceable_responses(unplaced, cases, catalog, held)
             together(
                 spark,
                 lambda: release.write_lines("queue", queue),
