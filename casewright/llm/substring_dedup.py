@@ -10,7 +10,7 @@ Neither exchange forms pairs. A batch settles its own repeats before it sends an
 passage that a third of the corpus shares travels once per batch, not once per document.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -20,7 +20,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewright.llm.arrays import Words, bounds_of, has_twin, merge_ranges, mix, run_starts, utf8
+from casewright.llm.arrays import (
+    Words,
+    bounds_of,
+    combine,
+    has_twin,
+    merge_ranges,
+    run_starts,
+    utf8,
+)
 from casewright.llm.columns import chunks, map_texts, struct_array, text_or_empty, with_fields
 from casewright.llm.recompression import anchors
 from casewright.operators.sizing import shuffle_width, spread
@@ -40,6 +48,8 @@ _OCCURRENCE = np.dtype(
         ("repeated", "?"),
     ]
 )
+_TEXT_KEY = ("doc", "checksum")
+_PACKED = "bucket long, packed binary"
 _RESULT = pa.struct(
     {
         "n_words": pa.int64(),
@@ -51,21 +61,24 @@ _RESULT = pa.struct(
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
-def _pack(rows: np.ndarray) -> bytes:
-    """Lay records out byte plane by byte plane, which the shuffle compresses far better."""
-    return rows.view(np.uint8).reshape(len(rows), -1).T.tobytes()
+def _pack(rows: np.ndarray, buckets: np.ndarray) -> pa.Table:
+    """One row per bucket. Records are laid out by byte plane, which compresses far better."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    used, sizes = np.unique(buckets, return_counts=True)
+    as_bytes = rows.view(np.uint8).reshape(-1, _OCCURRENCE.itemsize)
+    packed = [as_bytes.take(order[a:b], axis=0).T.tobytes() for a, b in pairwise(bounds_of(sizes))]
+    return pa.table({"bucket": pa.array(used, pa.int64()), "packed": pa.array(packed, pa.binary())})
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(_OCCURRENCE.itemsize, -1)
-    return np.ascontiguousarray(planes.T).ravel()
+def _unpack(bucket: pa.Table) -> np.ndarray:
+    parts = (np.frombuffer(packed, np.uint8) for packed in bucket["packed"].to_pylist())
+    records = [planes.reshape(_OCCURRENCE.itemsize, -1).T.ravel() for planes in parts]
+    return np.concatenate(records).view(_OCCURRENCE)
 
 
-def _marked_windows(marks: Sequence[dict] | None, checksum: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ranges of window starts that an exchange marked in the text with this checksum."""
-    packed = b"".join(mark["windows"] for mark in marks or () if mark["checksum"] == checksum)
-    ranges = np.frombuffer(packed, "<i4").reshape(-1, 2).astype(np.int64)
-    return merge_ranges(ranges[:, 0], ranges.sum(axis=1))
+def _ranges(marks: bytes | None) -> np.ndarray:
+    """The first and the end of each range of windows that an exchange marked in a text."""
+    return np.frombuffer(marks or b"", "<i4").reshape(-1, 2)
 
 
 def _occurrences(texts: pa.RecordBatch, owner: np.ndarray, **fields) -> np.ndarray:
@@ -88,10 +101,9 @@ def _anchor_occurrences(texts: pa.RecordBatch, window: int) -> np.ndarray:
 
 def _window_occurrences(texts: pa.RecordBatch, window: int) -> np.ndarray:
     digests, firsts = [], []
-    rows = zip(utf8(texts["text"]), texts["marks"].to_pylist(), texts["checksum"].to_pylist())
-    for text, marks, checksum in rows:
-        words = text.split()
-        marked = [at for ends in zip(*_marked_windows(marks, checksum)) for at in range(*ends)]
+    for text, marks in zip(utf8(texts["text"]), texts["marks"].to_pylist()):
+        words = text.split() if marks else []
+        marked = [at for first, end in _ranges(marks).tolist() for at in range(first, end)]
         digests += [xxhash.xxh3_128_digest(b" ".join(words[at : at + window])) for at in marked]
         firsts.append(np.array(marked, np.int32))
     owner = np.repeat(np.arange(len(firsts)), [len(marked) for marked in firsts])
@@ -112,50 +124,48 @@ def _mark_repeats(rows: np.ndarray, mark_earliest: bool) -> np.ndarray:
     return tied[later]
 
 
+def _gather(bucket: pa.Table) -> pa.Table:
+    """Merge the marked windows of each text into ranges."""
+    rows = _unpack(bucket)
+    rows = rows.take(np.lexsort((rows["checksum"], rows["doc"])))
+    opens = run_starts(rows["doc"], rows["checksum"])
+    firsts = (np.cumsum(opens) - 1) << 32 | rows["first"]
+    firsts, ends = merge_ranges(firsts, firsts + rows["count"])
+    ranges = np.stack([firsts, ends], axis=1).astype("<i4")
+    marks = [ranges[a:b].tobytes() for a, b in pairwise(bounds_of(np.bincount(firsts >> 32)))]
+    return pa.table({name: rows[name][opens] for name in _TEXT_KEY} | {"marks": marks})
+
+
 def _exchange(
     texts: DataFrame,
     occurrences_of: Callable[[pa.RecordBatch], np.ndarray],
     n_buckets: int,
     mark_earliest: bool,
 ) -> DataFrame:
-    """Bring equal keys together, and return the ``marks`` of each ``doc`` that has repeats."""
+    """Bring equal keys together, and return the ``marks`` of each text that has repeats."""
+
+    def bucket_of_text(rows: np.ndarray) -> np.ndarray:
+        return combine(*(rows[name].astype(np.uint64) for name in _TEXT_KEY)) % n_buckets
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, (batch.drop_null() for batch in batches)):
+        for batch in filter(len, (batch.filter(batch["doc"].is_valid()) for batch in batches)):
             rows = np.concatenate([occurrences_of(batch[part]) for part in chunks(batch["text"])])
             settled = _mark_repeats(rows, mark_earliest)
             buckets = rows["key"] % n_buckets
-            buckets[settled] = mix(rows["doc"][settled].view(np.uint64)) % n_buckets
+            buckets[settled] = bucket_of_text(rows.take(settled))
             rows["key"][settled] = rows["key_tail"][settled] = 0
-            order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-            used, sizes = np.unique(buckets, return_counts=True)
-            packed = [_pack(rows.take(order[a:b])) for a, b in pairwise(bounds_of(sizes))]
-            yield pa.record_batch(
-                {"bucket": pa.array(used, pa.int64()), "packed": pa.array(packed, pa.binary())}
-            )
+            yield from _pack(rows, buckets).to_batches()
 
     def compare(bucket: pa.Table) -> pa.Table:
-        rows = np.concatenate([*map(_unpack, bucket["packed"].to_pylist())]).view(_OCCURRENCE)
+        rows = _unpack(bucket)
         _mark_repeats(rows, mark_earliest)
         rows = rows.compress(rows["repeated"])
-        rows = rows.take(np.lexsort((rows["checksum"], rows["doc"])))
-        starts = np.flatnonzero(run_starts(rows["doc"], rows["checksum"]))
-        ranges = np.stack([rows["first"], rows["count"]], axis=1)
-        offsets = (np.append(starts, len(rows)) * ranges.itemsize * 2).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ranges.tobytes())]
-        windows = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-        return pa.table(
-            {"doc": rows["doc"][starts], "checksum": rows["checksum"][starts], "windows": windows}
-        )
-
-    return (
-        texts.mapInArrow(send, "bucket long, packed binary")
-        .groupBy("bucket")
-        .applyInArrow(compare, "doc long, checksum int, windows binary")
-        .repartition("doc")
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("checksum", "windows")).alias("marks"))
-    )
+        rows["key"] = rows["key_tail"] = 0
+        return _pack(rows, bucket_of_text(rows))
+
+    by_key = texts.mapInArrow(send, _PACKED).groupBy("bucket")
+    by_text = by_key.applyInArrow(compare, _PACKED).groupBy("bucket")
+    return by_text.applyInArrow(_gather, "doc long, checksum int, marks binary")
 
 
 def _cut_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
@@ -166,10 +176,10 @@ def _cut_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     return b"".join(text[start:end] for start, end in kept)
 
 
-def _remove(texts: pa.Array, marks: pa.Array, checksums: pa.Array, window: int) -> pa.Array:
+def _remove(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:
     results = []
-    for text, marked, checksum in zip(utf8(texts), marks.to_pylist(), checksums.to_pylist()):
-        starts, ends = _marked_windows(marked, checksum)
+    for text, marked in zip(utf8(texts), marks.to_pylist()):
+        starts, ends = _ranges(marked).T
         starts, ends = merge_ranges(starts, ends + window - 1)
         kept = _cut_words(text, starts, ends) if len(starts) else text
         removed = list(zip(starts.tolist(), ends.tolist()))
@@ -188,7 +198,7 @@ def remove_repeats(
     Returns one row per input row: the integer id, ``n_words``, ``n_removed``, ``removed`` (ranges
     of word positions, end exclusive) and ``kept_text``. Other columns are ignored. A null text is
     empty, and a text shorter than a window is kept whole. Rows with the same id, repeated or not,
-    never remove from each other. A row with a null id neither loses words nor makes others lose any.
+    never remove from each other. A row with a null id neither loses words nor removes any.
     """
     if window < 2:
         raise ValueError("a window has at least two words")
@@ -205,12 +215,11 @@ def remove_repeats(
 
     # Both joins keep every text, so they share one shuffle of the corpus, and neither sorts it.
     def with_marks(marks: DataFrame) -> DataFrame:
-        marked = texts.join(marks.hint("shuffle_hash"), "doc", "left")
-        return marked.withColumn("checksum", checksum)
+        keyed = texts.withColumn("checksum", checksum)
+        return keyed.join(marks.hint("shuffle_hash"), list(_TEXT_KEY), "left")
 
     by_window = partial(_window_occurrences, window=window)
     repeated = _exchange(with_marks(shared), by_window, n_buckets, False)
-    remove = partial(_remove, window=window)
-    result = map_texts(remove, _RESULT, "text", F.col("marks"), F.col("checksum"))
+    result = map_texts(partial(_remove, window=window), _RESULT, "text", F.col("marks"))
     cleaned = with_fields(with_marks(repeated), result)
     return cleaned.select(F.col("doc").alias(id_column), *_RESULT.names)
