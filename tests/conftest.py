@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from casewright.operators import joins
 from casewright.schema import TABLES
 from tests.awkward_data import awkward_tables
 from tests.support import add_rows
@@ -42,6 +43,13 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def eager_salting(no_broadcasts: None, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat even the heavy keys of a small table as hot."""
+    monkeypatch.setattr(joins, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "_ROWS_PER_SALT", 4)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -21,13 +21,6 @@ from casewright.streaming.repeats import thin_repeats
 from tests.support import assert_same_rows, duck_rows, plan_of
 
 
-@pytest.fixture
-def eager_salting(no_broadcasts, monkeypatch):
-    """Treat even the heavy keys of a small table as hot."""
-    monkeypatch.setattr(joins, "_SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr(joins, "_ROWS_PER_SALT", 4)
-
-
 @pytest.fixture
 def skewed(spark):
     return spark.range(0, 900_000, 1, 32).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
