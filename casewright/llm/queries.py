@@ -3,10 +3,10 @@
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewright.frames import few_rows
 from casewright.llm import decontamination, language_id, pii, quality, simhash, tokenization
 from casewright.llm.columns import single_spaced
 from casewright.llm.html_extraction import extract_main_text
@@ -103,7 +103,7 @@ def sentencepiece_encoding(
 
 def url_filtering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of ``URL_RULES`` on every page; a page that no rule fits is allowed."""
-    rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))
+    rules = few_rows(spark, URL_RULES, dict.fromkeys(URL_RULES[0], "string"))
     return judge_urls(read(spark, data_dir, "pages", "page_id", "url"), rules).drop("url")
 
 
