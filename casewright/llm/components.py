@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewright.operators.joins import salted_join
 from casewright.sources.folders import Scratch
 
 
@@ -10,22 +11,19 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    """A minimum and a join, unlike a window, can both be split when one node has most links."""
-    least = links.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("least"))
-    return links.join(least, "node")
+def _contract(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step. The links of a hub are salted in both."""
+    around = _both_ways(edges)
 
+    def with_least_neighbour(links: DataFrame) -> DataFrame:
+        least = links.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("least"))
+        return salted_join(links, least, "node", salt_by=["neighbour"], history=around)
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach each node's larger neighbours to the least node around it."""
-    links = _with_least_neighbour(_both_ways(edges)).where("neighbour > node")
-    return links.selectExpr("neighbour AS high", "least AS low")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its smaller neighbours to the least of them."""
-    links = _with_least_neighbour(edges.selectExpr("high AS node", "low AS neighbour"))
-    return links.selectExpr("if(neighbour = least, node, neighbour) AS high", "least AS low")
+    # Attach each node's larger neighbours to the least node around it.
+    larger = with_least_neighbour(around).where("neighbour > node")
+    # Then attach each node and its smaller neighbours to the least of those.
+    smaller = with_least_neighbour(larger.selectExpr("neighbour AS node", "least AS neighbour"))
+    return smaller.selectExpr("if(neighbour = least, node, neighbour) AS high", "least AS low")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -43,5 +41,5 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = scratch.hold(edges.distinct())
     while not _are_stars(edges):
-        edges = scratch.hold(_small_star(_large_star(edges)).distinct())
+        edges = scratch.hold(_contract(edges).distinct())
     return edges.selectExpr("high AS node", "low AS root")

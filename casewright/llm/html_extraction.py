@@ -20,7 +20,7 @@ from casewright.llm.branches import SiteNode, kept_nodes
 from casewright.llm.columns import map_texts, spare_name, struct_array
 from casewright.llm.dom import Page, name_of
 from casewright.llm.url_filter import host_of
-from casewright.operators.joins import lookup
+from casewright.operators.joins import lookup, salted_join
 from casewright.operators.sizing import spread
 from casewright.sources.folders import Scratch
 
@@ -117,7 +117,8 @@ def _pruned_layouts(
         return pa.array(pruned, pa.list_(pa.bool_()))
 
     kept = F.arrow_udf(prune, "array<boolean>")("nodes", "threshold")
-    return layouts.join(sites, "site").select("layout", kept.alias("kept"))
+    layouts = salted_join(layouts, sites, "site", salt_by=["layout"], history=tree)
+    return layouts.select("layout", kept.alias("kept"))
 
 
 def extract_main_text(

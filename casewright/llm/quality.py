@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casewright.llm.arrays import Words, combine, has_twin, utf8
 from casewright.llm.columns import map_texts, single_spaced, spare_name, struct_array, text_or_empty
-from casewright.operators.joins import lookup
+from casewright.operators.joins import lookup, salted_join
 from casewright.operators.sizing import spread
 from casewright.sources.folders import Scratch
 
@@ -85,7 +85,8 @@ def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> D
     """Spark shuffles a distinct count by document first, so a hot line or host is spread out."""
     counted = lines.groupBy("host", "line").agg(F.count_distinct("doc").alias("n_documents"))
     hosts = lines.groupBy("host").agg(F.count_distinct("doc").alias("host_size"))
-    often = counted.where(F.col("n_documents") > max_documents).join(hosts, "host")
+    often = counted.where(F.col("n_documents") > max_documents)
+    often = salted_join(often, hosts, "host", salt_by=["line"], history=lines)
     return often.where(F.col("n_documents") > max_share * F.col("host_size")).select("line")
 
 

@@ -19,7 +19,7 @@ from casewright.llm import vantage_tree
 from casewright.llm.arrays import utf8
 from casewright.llm.columns import map_texts, row_identity, share, spare_name
 from casewright.llm.components import connected_components
-from casewright.operators.joins import lookup
+from casewright.operators.joins import salted_join
 from casewright.operators.sizing import spread
 from casewright.sources.folders import Scratch
 
@@ -171,8 +171,8 @@ def near_duplicate_groups(
     signed = scratch.hold(signed)
     points = _components(signed, max_distance, shard_size, scratch)
     names = points.groupBy("root").agg(F.min("member").alias("component_id"))
-    named = scratch.hold(points.join(names, "root").select("fingerprint", "component_id"))
-    grouped = lookup(signed, named, "fingerprint", salt_by=["member"])
+    named = salted_join(points.drop("member"), names, "root", salt_by=["fingerprint"])
+    grouped = salted_join(signed, named, "fingerprint", salt_by=["member"])
     return grouped.select(F.col("member").alias(id_column), "fingerprint", "component_id")
 
 

@@ -43,7 +43,7 @@ def test_measures_of_odd_texts(spark):
     assert Counter(map(tuple, found)) == Counter(map(plain_measures, texts))
 
 
-def test_lines_are_counted_per_host_and_distinct_document(spark, no_broadcasts):
+def test_lines_are_counted_per_host_and_distinct_document(spark, eager_salting):
     docs = [(n, f"{prose(n, 30)}\n\nPage  {n} of the SITE\r", "big") for n in range(4)]
     docs += [(None, "page 99 of the site\npage 1 of the site", "big"), (5, None, "big")]
     docs += [(6, "page 1 of the site", "small")] * 5 + [(7, "page 1 of the site\n" * 9, "small")]

@@ -69,7 +69,7 @@ def test_shards_split_a_dense_cluster_and_prune_most_visits(tree):
     assert sum(len(guests) for *_, guests in shards) < 8 * len(points)
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+def test_components_of_a_long_chain_and_a_hub(spark, eager_salting):
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(100, 400)), (7, 7), (None, 1)]
     with Scratch(spark) as scratch:
@@ -83,7 +83,7 @@ def test_sample_documents_match_brute_force(spark, sample_dir):
     assert Counter(map(tuple, found)) == Counter(plain_groups(docs))
 
 
-def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
+def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, eager_salting):
     long = prose(1, 140_000)
     docs = list(enumerate([*ODD_TEXTS, "A b", "a\tB", "É b", "é b", "a b c d", long, long + " x"]))
     docs += [docs[3], docs[3], (None, "a b"), (None, "alone"), (None, "ALONE"), (3, "other text")]

@@ -35,7 +35,7 @@ def test_sample_pages_match_brute_force(spark, sample_dir):
     assert not re.search("Python|Pandas|Arrow", plan_of(judged))
 
 
-def test_deeply_nested_rules_and_odd_urls_match_brute_force(spark, no_broadcasts):
+def test_deeply_nested_rules_and_odd_urls_match_brute_force(spark, eager_salting):
     draw = random.Random(0)
 
     def host():
