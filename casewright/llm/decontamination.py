@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.arrays import Words, bounds_of, run_starts, utf8
-from casewright.llm.columns import map_texts, share, spare_name, text_or_empty
+from casewright.llm.batches import map_texts, share
+from casewright.llm.columns import spare_name, text_or_empty
 from casewright.operators.sizing import spread, with_costly_column
 from casewright.sources.folders import materialize
 

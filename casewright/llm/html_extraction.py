@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewright.llm.batches import map_texts, struct_array
 from casewright.llm.branches import SiteNode, kept_nodes
-from casewright.llm.columns import map_texts, spare_name, struct_array
+from casewright.llm.columns import spare_name
 from casewright.llm.dom import Page, name_of
 from casewright.llm.url_filter import host_of
 from casewright.operators.joins import lookup, salted_join

@@ -17,14 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.arrays import bounds_of, map_characters
-from casewright.llm.columns import (
-    map_texts,
-    share,
-    spare_name,
-    struct_array,
-    text_or_empty,
-    with_fields,
-)
+from casewright.llm.batches import map_texts, share, struct_array
+from casewright.llm.columns import spare_name, text_or_empty, with_fields
 from casewright.operators.sizing import spread
 
 UNDETERMINED = "und"

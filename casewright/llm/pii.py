@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm import crf
-from casewright.llm.columns import map_texts, share, text_or_empty
+from casewright.llm.batches import map_texts, share
+from casewright.llm.columns import text_or_empty
 from casewright.llm.word_shapes import N_FEATURES, ShapedWords
 from casewright.operators.sizing import spread, with_costly_column
 

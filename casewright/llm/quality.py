@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.arrays import Words, combine, has_twin, utf8
-from casewright.llm.columns import map_texts, single_spaced, spare_name, struct_array, text_or_empty
+from casewright.llm.batches import map_texts, struct_array
+from casewright.llm.columns import single_spaced, spare_name, text_or_empty
 from casewright.operators.joins import lookup, salted_join
 from casewright.operators.sizing import spread
 from casewright.sources.folders import Scratch

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from casewright.llm import vantage_tree
 from casewright.llm.arrays import utf8
-from casewright.llm.columns import map_texts, row_identity, share, spare_name
+from casewright.llm.batches import map_texts, share
+from casewright.llm.columns import row_identity, spare_name
 from casewright.llm.components import connected_components
 from casewright.operators.joins import salted_join
 from casewright.operators.sizing import spread

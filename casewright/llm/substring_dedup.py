@@ -29,7 +29,8 @@ from casewright.llm.arrays import (
     run_starts,
     utf8,
 )
-from casewright.llm.columns import chunks, map_texts, struct_array, text_or_empty, with_fields
+from casewright.llm.batches import chunks, map_texts, struct_array
+from casewright.llm.columns import text_or_empty, with_fields
 from casewright.llm.recompression import anchors
 from casewright.operators.sizing import shuffle_width, spread
 from casewright.sources.folders import Scratch

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.llm.arrays import bounds_of, run_starts
-from casewright.llm.columns import chunks_of, map_texts, share, struct_array, with_fields
+from casewright.llm.batches import chunks_of, map_texts, share, struct_array
+from casewright.llm.columns import with_fields
 from casewright.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, Piece, PieceModel
 from casewright.llm.transducer import IN_WORD, START, Transducer
 from casewright.operators.sizing import spread

@@ -1,7 +1,7 @@
 import subprocess
 import sys
 
-from casewright.llm.columns import share
+from casewright.llm.batches import share
 from casewright.llm.vantage_tree import Metric
 
 
