@@ -13,6 +13,8 @@ _MAX_LINK_SHARE = 0.6
 _LEAST_IMPORTANCE = 0.01
 _LEAST_DECLARED_SHARE = 0.2
 _MOST_LOOSE_SHARE = 0.1
+_ONE_RUN_SHARE = 0.75
+_NEARLY_ALL = 0.98
 _PARAGRAPHS = (dom.PROSE, dom.STYLED_PROSE)
 _BOXES = (dom.CONTAINER, dom.TABLE, dom.SECTION, dom.FURNITURE)
 
@@ -28,6 +30,7 @@ class SiteNode(NamedTuple):
 
     parent: int
     role: int
+    prose_until: int
     pages: int
     styles: int
     presentation: float
@@ -44,11 +47,14 @@ class Branch:
         importance: Its presentation and its children's importance, blended.
         peak: The highest importance in the branch.
         mass: Its characters outside links, weighted by their importance.
-        core: The greatest mass that one element of the branch holds in its own paragraphs.
+        prose: The mass of its own paragraphs.
+        core: The greatest mass that one element of the branch holds in its own text and paragraphs.
+        form: How deep that element lies, and whether it has paragraphs.
     """
 
     def __init__(self, position: int, node: SiteNode, children: list["Branch"], min_pages: int):
-        self.position, self.role, self.children = position, node.role, children
+        self.position, self.parent, self.prose_until = position, node.parent, node.prose_until
+        self.role, self.children = node.role, children
         self.is_proven = node.pages >= min_pages
         self.content = node.content if self.is_proven else 1.0
         self.chars = node.chars + sum(child.chars for child in children)
@@ -62,8 +68,28 @@ class Branch:
         self.peak = max([self.importance, *own, *(child.peak for child in children)])
         self.own_mass = (node.chars - node.link_chars) * max(self.content, _LEAST_IMPORTANCE)
         self.mass = self.own_mass + sum(child.mass for child in children)
-        paragraphs = sum(child.mass for child in children if child.role in _PARAGRAPHS)
-        self.core = max([self.own_mass + paragraphs, *(child.core for child in children)])
+        self.prose = sum(child.mass for child in children if child.role in _PARAGRAPHS)
+        self.core = max([self.own_mass + self.prose, *(child.core for child in children)])
+        densest = next((child for child in children if child.core == self.core), None)
+        is_nested = densest is not None and densest.role in _BOXES
+        self.form = (densest.form[0] + 1, densest.form[1]) if is_nested else (0, self.prose > 0)
+
+    def continues(self, other: "Branch") -> bool:
+        """Whether this is one run of text, held at the same depth and in the same way."""
+        is_one_run = self.core > _ONE_RUN_SHARE * self.mass and not self.is_link_list()
+        return is_one_run and self.form == other.form
+
+    def fringes(self) -> set["Branch"]:
+        """If this is a flow of paragraphs, the boxes of another kind before and after the flow."""
+        if self.prose + sum(child.prose for child in self.children) < self.core:
+            return set()
+        flow = [c.position for c in self.children if c.prose or c.role not in _BOXES]
+        return {
+            child
+            for child in self.children
+            if not child.roles & {dom.HEADLINE, dom.TABLE}
+            and not min(flow, default=0) <= child.position <= max([self.prose_until - 1, *flow])
+        }
 
     def is_link_list(self) -> bool:
         is_paragraph = self.role in (dom.PROSE, dom.HEADLINE) and not self.children
@@ -79,7 +105,9 @@ def _grow(nodes: Sequence[SiteNode], min_pages: int) -> list[Branch]:
         branch = Branch(position, node, children[position][::-1], min_pages)
         is_titled = dom.HEADLINE in branch.roles and branch.blocks > 1
         holds_most = branch.chars - branch.link_chars > page_chars / 2
-        wraps_page = dom.MAIN in branch.roles or is_titled and holds_most
+        n_boxes = sum(child.role in _BOXES for child in branch.children)
+        holds_all = branch.chars > _NEARLY_ALL * page_chars and n_boxes > 0 and branch.blocks > 2
+        wraps_page = dom.MAIN in branch.roles or is_titled and holds_most or holds_all
         if position and (node.role != dom.FURNITURE or wraps_page):
             children[node.parent].append(branch)
         branches.append(branch)
@@ -96,7 +124,7 @@ def _dominant_child(branch: Branch) -> Branch | None:
     """The child beside which the others are not content.
 
     It is declared as the article, or has the headline and the longest run of paragraphs, or else
-    holds most of the important text.
+    holds most of the important text, and no section beside it continues it.
     """
     titled = [c for c in branch.children if dom.HEADLINE in c.roles and c.core == branch.core]
     declared = [child for child in branch.children if child.roles & {dom.ARTICLE, dom.MAIN}]
@@ -107,50 +135,62 @@ def _dominant_child(branch: Branch) -> Branch | None:
     best = _clear_winner(titled or branch.children)
     if best is None or best.role not in _BOXES or best.blocks < 2:
         return None
-    is_sectioned = any(child.role == dom.SECTION for child in branch.children)
-    peers = (dom.PROSE, *_BOXES) if is_sectioned and not titled else (dom.PROSE, dom.SECTION)
-    loose = branch.own_mass + sum(c.mass for c in branch.children if c.role in peers and c != best)
+    others = [child for child in branch.children if child != best]
+    if any(dom.SECTION in (best.role, other.role) and other.continues(best) for other in others):
+        return None
+    loose = branch.own_mass + sum(other.mass for other in others if other.role == dom.PROSE)
     is_dominant = titled or best.mass > branch.mass / 2
     return best if is_dominant and loose < _MOST_LOOSE_SHARE * branch.mass else None
 
 
+def _front_matter(branches: list[Branch], path: list[Branch], threshold: float) -> list[Branch]:
+    """The headline and the leading paragraphs that stand outside the branch at the path's end."""
+    main, passed = path[-1], {child for branch in path[:-1] for child in branch.children}
+    if dom.HEADLINE in main.roles:
+        return []
+
+    def is_title(heading: Branch) -> bool:
+        if heading.position < main.position:
+            return heading.is_proven or heading in passed
+        return len(path) > 1 and branches[heading.parent].parent == main.position
+
+    def is_lead(sibling: Branch) -> bool:
+        is_text = sibling.role in _PARAGRAPHS and not sibling.children and not sibling.link_chars
+        return is_text and sibling.position < main.position and sibling.content >= threshold
+
+    headings = (b for b in branches if b.role == dom.HEADLINE and b.content >= threshold)
+    siblings = path[-2].children if len(path) > 2 and main.role in _BOXES else []
+    return [*list(filter(is_title, headings))[-1:], *filter(is_lead, siblings)]
+
+
 def kept_nodes(nodes: Sequence[SiteNode], threshold: float, min_pages: int) -> list[bool]:
     """Whether each node's own text is part of the page's main text.
 
     The main branch is the deepest one that still holds the bulk of the text, weighted by
-    importance. Within it, a branch goes if nothing in it reaches ``threshold`` or if it is mostly
-    links; plain paragraphs, lists and headings share the fate of their parent, and the cells of a
-    data table that of the table. If the main branch has no headline, the nearest one is added.
+    importance. Within it, a branch goes if nothing in it reaches ``threshold``, if it is mostly
+    links, or if it only borders on the text. Plain paragraphs, lists and headings share the fate
+    of their parent, and the cells of a data table that of the table.
     """
     branches, kept = _grow(nodes, min_pages), [False] * len(nodes)
-    main, passed = branches[0], set()
-    while main.role != dom.ARTICLE and (child := _dominant_child(main)):
-        passed.update(main.children)
-        main = child
+    path = branches[:1]
+    while path[-1].role != dom.ARTICLE and (child := _dominant_child(path[-1])):
+        path.append(child)
+    main = path[-1]
     is_declared = bool(main.roles & {dom.ARTICLE, dom.MAIN})
-    if main.peak < threshold and not is_declared:
-        return kept
+    fringes = set() if is_declared else main.fringes()
 
     def stays(branch: Branch) -> bool:
         if branch.mass > main.mass / 2 and branch.role != dom.PROSE:
             return is_declared or not branch.is_link_list() or bool(branch.children)
         is_noise = branch.peak < threshold and branch.role not in (dom.PROSE, dom.HEADLINE)
-        return not is_noise and not branch.is_link_list()
+        return not (is_noise or branch.is_link_list() or branch in fringes)
 
-    pending = [(main, False)] * stays(main)
+    if not stays(main) or main.peak < threshold and not is_declared:
+        return kept
+    pending = [(branch, False) for branch in (main, *_front_matter(branches, path, threshold))]
     while pending:
         branch, in_table = pending.pop()
         kept[branch.position] = True
         in_table |= branch.role == dom.TABLE and (is_declared or branch.mass <= main.mass / 2)
         pending += [(child, in_table) for child in branch.children if in_table or stays(child)]
-
-    def is_title(heading: Branch) -> bool:
-        if heading.position < main.position:
-            return heading.is_proven or heading in passed
-        return main.position > 0 and nodes[nodes[heading.position].parent].parent == main.position
-
-    if dom.HEADLINE not in main.roles and any(kept):
-        headings = (b for b in branches if b.role == dom.HEADLINE and b.content >= threshold)
-        for title in list(filter(is_title, headings))[-1:]:
-            kept[title.position] = True
     return kept

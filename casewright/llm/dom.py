@@ -39,10 +39,11 @@ _IMPLIED_ENDS = {
 _ENDED_BY_ANY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
 # Words in a class, id or role that name a page's furniture rather than its content.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social
-    sponsor sponsored subscribe""".split()
+    """ad adbox ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookiebar cookies copyright foot
+    footer gdpr header login mainmenu masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo recommended related replies reply share sidebar signup social sponsor
+    sponsored subnav subscribe toolbar topbar topnav trending""".split()
 )
 # Headings with which such a part of the page may open instead.
 _FURNITURE_HEADING = re.compile(
@@ -51,20 +52,27 @@ _FURNITURE_HEADING = re.compile(
 )
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_SERIAL_NUMBER = re.compile("(?<=[-_])[0-9]+$|[0-9]{3,}")
+_SERIAL_NUMBER = re.compile("[0-9]{3,}")
 # Eight digits are already beyond Unicode, and thousands of them would make the decoder fail.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
 class Node:
-    """``style`` lists the ids of the children, and ``link_chars`` counts the text inside links."""
+    """An element, or sibling paragraphs of one style.
+
+    Attributes:
+        style: The ids of its children.
+        link_chars: How much of its own text lies inside links.
+        prose_until: The children at positions below this begin before its last paragraph.
+    """
 
     id: int
     parent: int
     role: int
     style: list[int] = field(default_factory=list)
     link_chars: int = 0
+    prose_until: int = 0
 
 
 @dataclass(slots=True)
@@ -172,7 +180,10 @@ class Page(HTMLParser):
             if opens_box and _FURNITURE_HEADING.fullmatch(text):
                 box.role = FURNITURE
             position = self._position_of_open_element()
-            self.nodes[position].link_chars += min(self._link_chars, len(text))
+            node = self.nodes[position]
+            node.link_chars += min(self._link_chars, len(text))
+            if node.role in (PROSE, STYLED_PROSE):
+                self.nodes[node.parent].prose_until = len(self.nodes)
             self.blocks.append((position, text))
         self._parts, self._link_chars, self._after_break = [], 0, False
 

@@ -33,7 +33,9 @@ _LONG, _INT = pa.int64(), pa.int32()
 _PARSED = pa.struct(
     {
         "layout": _LONG,
-        "nodes": pa.list_(pa.struct({"id": _LONG, "parent": _INT, "role": _INT})),
+        "nodes": pa.list_(
+            pa.struct({"id": _LONG, "parent": _INT, "role": _INT, "prose_until": _INT})
+        ),
         "uses": pa.list_(
             pa.struct(
                 {"id": _LONG, "style": _LONG, "chars": _INT, "link_chars": _INT, "blocks": _INT}
@@ -54,7 +56,7 @@ def _describe(page: Page) -> tuple:
             is_worded = is_short and any(map(str.isalpha, phrase))
             phrase = _NUMBER.sub("0", phrase) if is_worded else phrase
             phrases[page.nodes[node].id, name_of(phrase), len(phrase) + 1] = None
-    nodes = [(node.id, node.parent, node.role) for node in page.nodes]
+    nodes = [(node.id, node.parent, node.role, node.prose_until) for node in page.nodes]
     uses = [
         (node.id, name_of(repr(node.style)), own_chars, node.link_chars, own_blocks)
         for node, own_chars, own_blocks in zip(page.nodes, chars, blocks)

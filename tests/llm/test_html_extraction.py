@@ -30,6 +30,8 @@ LAYOUTS = {
     "apart": """<div class="a"><h1>The Site</h1></div><div class="b">{title}</div>
         <div class="c">{body}</div><div class="d"><p>{other}</p></div>
         <div class="e">{fixed}</div>""",
+    "flat": "<div>{other}</div>{title}{body}<div><div><p>{other}</p></div></div>",
+    "sections": "<main><section>{title}</section><section>{body}</section></main>{other}",
     "thread": """<div class="k1">{fixed}</div><div class="k2">{title}{body}
         <div class="k3"><h3>2 Comments</h3><p>{other}</p></div></div><div>{thread}</div>""",
 }
@@ -73,6 +75,13 @@ def extracted(spark):
         "<p>a<br>b<br> <br>c<![x]><p hidden>no<p>d <span class=ad>buy</span>e<a href=": (
             "a b\n\nc\n\nd e"
         ),
+        f"<div><h2>Title</h2><p class=lead>Lead</p><div><p>{prose(2, 50)}<p>End</div></div>": (
+            f"Title\n\nLead\n\n{prose(2, 50)}\n\nEnd"
+        ),
+        "<form><div><a href=/>Home</a></div><div><p>One<p>Two</div></form>": "One\n\nTwo",
+        f"<section><p>{prose(3, 99)}<p>b</section><section><p>c</section><div>not this</div>": (
+            f"{prose(3, 99)}\n\nb\n\nc"
+        ),
         "<div>" * 3_000 + "deep": "deep",
         f"<p>{prose(1, 5)}" * 20_000: "\n\n".join([prose(1, 5)] * 20_000),
     }
