@@ -49,6 +49,7 @@ _OCCURRENCE = np.dtype(
         ("repeated", "?"),
     ]
 )
+# The checksum keeps apart different texts that have the same id.
 _TEXT_KEY = ("doc", "checksum")
 _PACKED = "bucket long, packed binary"
 _RESULT = pa.struct(
@@ -84,7 +85,7 @@ def _ranges(marks: bytes | None) -> np.ndarray:
 
 def _occurrences(texts: pa.RecordBatch, owner: np.ndarray, **fields) -> np.ndarray:
     rows = np.zeros(len(owner), _OCCURRENCE)
-    for name in ("doc", "checksum"):
+    for name in _TEXT_KEY:
         rows[name] = texts[name].to_numpy()[owner]
     for name, values in fields.items():
         rows[name] = values
@@ -151,6 +152,7 @@ def _exchange(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, (batch.filter(batch["doc"].is_valid()) for batch in batches)):
             rows = np.concatenate([occurrences_of(batch[part]) for part in chunks(batch["text"])])
+            # A settled record needs no key any more, and only passes through on its way back.
             settled = _mark_repeats(rows, mark_earliest)
             buckets = rows["key"] % n_buckets
             buckets[settled] = bucket_of_text(rows.take(settled))
@@ -164,7 +166,8 @@ def _exchange(
         rows["key"] = rows["key_tail"] = 0
         return _pack(rows, bucket_of_text(rows))
 
-    by_key = texts.mapInArrow(send, _PACKED).groupBy("bucket")
+    # Where a record goes depends on its batch, so a retried task must form the same batches.
+    by_key = texts.sortWithinPartitions(*_TEXT_KEY).mapInArrow(send, _PACKED).groupBy("bucket")
     by_text = by_key.applyInArrow(compare, _PACKED).groupBy("bucket")
     return by_text.applyInArrow(_gather, "doc long, checksum int, marks binary")
 
@@ -214,7 +217,7 @@ def remove_repeats(
     shared = _exchange(spread(texts).withColumn("checksum", checksum), by_anchor, n_buckets, True)
     shared = Scratch(docs.sparkSession).hold_instead_of_shuffles(shared)
 
-    # Both joins keep every text, so they share one shuffle of the corpus, and neither sorts it.
+    # Both joins keep every text, so they share one shuffle of the corpus.
     def with_marks(marks: DataFrame) -> DataFrame:
         keyed = texts.withColumn("checksum", checksum)
         return keyed.join(marks.hint("shuffle_hash"), list(_TEXT_KEY), "left")
