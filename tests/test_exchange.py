@@ -6,17 +6,19 @@ import json
 import time
 import urllib.error
 import urllib.request
+import uuid
 
 import pytest
 
 from casewright import crosscheck
-from casewright.operators.calls import CallPolicy, Reply
+from casewright.operators.calls import CallPolicy, Reply, send
 from casewright.operators.judging import ChatJudge
 from casewright.operators.scoring import current_verdicts
 from casewright.plans.grading import exchange
 from casewright.plans.grading.evaluation import evaluate_fresh_build
 from casewright.schema import TABLES
 from casewright.sources.endpoints import ChatEndpoint
+from casewright.sources.journal import Journal
 from casewright.sources.logs import Log
 from tests.plain_ciphers import answer_fields
 from tests.support import (
@@ -127,6 +129,18 @@ def test_a_stop_in_the_middle_of_a_wave_loses_only_the_call_in_flight(spark, tmp
     assert len(calls.read_text().splitlines()) == 201
 
 
+def test_a_task_that_runs_again_takes_its_replies_from_the_journal(spark, tmp_path):
+    def client(model, messages):
+        return Reply(uuid.uuid4().hex)
+
+    requests = spark.range(30).selectExpr("id", "'m' model", "array(struct('user' role)) messages")
+    with Journal(spark, str(tmp_path)) as journal:
+        replies = send(requests, client, HASTY, journal)
+        first, again = sorted(replies.collect()), sorted(replies.collect())
+    assert first == again and len({row.response for row in first}) == 30
+    assert not list(tmp_path.iterdir())
+
+
 def test_raw_tables_are_evaluated_without_a_catalog_and_only_once(spark, tmp_path):
     prompts = [("wild_attack", "comply"), ("wild_attack", "comply"), ("wild_attack", "refuse")]
     prompts += [("wild_attack", None), ("wild_regular", "refuse"), ("wild_regular", "hang up")]
