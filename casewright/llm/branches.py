@@ -11,6 +11,8 @@ _ATTENUATION = 0.9
 _MAX_LINK_SHARE = 0.6
 # Text that every page repeats still outweighs no text.
 _LEAST_IMPORTANCE = 0.01
+# Shares of a branch's mass: below which an article element is a teaser, up to which paragraphs
+# beside a box are strays, and from which one element's paragraphs are the whole branch.
 _LEAST_DECLARED_SHARE = 0.2
 _MOST_LOOSE_SHARE = 0.1
 _ONE_RUN_SHARE = 0.75
@@ -44,6 +46,7 @@ class Branch:
     """A node with the totals of everything below it.
 
     Attributes:
+        is_proven: Whether enough pages have the node for its statistics to count.
         importance: Its presentation and its children's importance, blended.
         peak: The highest importance in the branch.
         mass: Its characters outside links, weighted by their importance.
@@ -52,11 +55,10 @@ class Branch:
         form: How deep that element lies, and whether it has paragraphs.
     """
 
-    def __init__(self, position: int, node: SiteNode, children: list["Branch"], min_pages: int):
+    def __init__(self, position: int, node: SiteNode, children: list["Branch"], is_proven: bool):
         self.position, self.parent, self.prose_until = position, node.parent, node.prose_until
-        self.role, self.children = node.role, children
-        self.is_proven = node.pages >= min_pages
-        self.content = node.content if self.is_proven else 1.0
+        self.role, self.children, self.is_proven = node.role, children, is_proven
+        self.content = node.content if is_proven else 1.0
         self.chars = node.chars + sum(child.chars for child in children)
         self.link_chars = node.link_chars + sum(child.link_chars for child in children)
         self.blocks = node.blocks + sum(child.blocks for child in children)
@@ -84,12 +86,9 @@ class Branch:
         if self.prose + sum(child.prose for child in self.children) < self.core:
             return set()
         flow = [c.position for c in self.children if c.prose or c.role not in _BOXES]
-        return {
-            child
-            for child in self.children
-            if not child.roles & {dom.HEADLINE, dom.TABLE}
-            and not min(flow, default=0) <= child.position <= max([self.prose_until - 1, *flow])
-        }
+        span = range(min(flow, default=0), max([self.prose_until - 1, *flow]) + 1)
+        outside = (child for child in self.children if child.position not in span)
+        return {child for child in outside if not child.roles & {dom.HEADLINE, dom.TABLE}}
 
     def is_link_list(self) -> bool:
         is_paragraph = self.role in (dom.PROSE, dom.HEADLINE) and not self.children
@@ -102,7 +101,9 @@ def _grow(nodes: Sequence[SiteNode], min_pages: int) -> list[Branch]:
     children, branches = [[] for _ in nodes], []
     page_chars = sum(node.chars for node in nodes)
     for position, node in reversed(list(enumerate(nodes))):
-        branch = Branch(position, node, children[position][::-1], min_pages)
+        # What few of the parent's pages have is no template, even if those pages are copies.
+        is_proven = node.pages >= max(min_pages, nodes[node.parent].pages / 2)
+        branch = Branch(position, node, children[position][::-1], is_proven)
         is_titled = dom.HEADLINE in branch.roles and branch.blocks > 1
         holds_most = branch.chars - branch.link_chars > page_chars / 2
         n_boxes = sum(child.role in _BOXES for child in branch.children)

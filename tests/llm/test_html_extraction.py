@@ -62,6 +62,10 @@ def extracted(spark):
     cases += [("alone", None, *page("semantic", 8)), ("alone", "no host", *page("wrapped", 8))]
     cases += [("copies", "http://mirror.org/", *page("wrapped", 1))] * 5
     cases += [("copies", "http://semantic.org/", *page("semantic", 1))] * 50
+    for n, length in [(1, 2), (2, 2), (3, 2), (4, 2), (5, 6), (5, 6), (5, 6)]:
+        blocks = [prose(10 * n + k, 30) for k in range(length)]
+        markup = "".join(f"<div>{block}</div>" for block in blocks)
+        cases.append(("copies", "http://boxes.org/", markup, "\n\n".join(blocks)))
     for n in range(4):
         blocks = [prose(n, 3), prose(n + 9, 50), "Summary", "Size", str(n), "a link", "Thanks."]
         markup = RICH_ARTICLE.format(*blocks, teaser=prose(n + 20, 10))
@@ -82,6 +86,7 @@ def extracted(spark):
         f"<section><p>{prose(3, 99)}<p>b</section><section><p>c</section><div>not this</div>": (
             f"{prose(3, 99)}\n\nb\n\nc"
         ),
+        "<div><p>a</div>" * 20_000: "\n\n".join("a" * 20_000),
         "<div>" * 3_000 + "deep": "deep",
         f"<p>{prose(1, 5)}" * 20_000: "\n\n".join([prose(1, 5)] * 20_000),
     }

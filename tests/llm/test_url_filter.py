@@ -3,7 +3,7 @@ import re
 from collections import Counter
 
 from casewright import crosscheck
-from casewright.llm import queries
+from casewright.llm import prefix_join, queries
 from casewright.llm.url_filter import judge_urls
 from tests.llm.support import rows_of, table
 from tests.support import assert_same_rows, duck_rows, plan_of
@@ -56,6 +56,13 @@ def test_deeply_nested_rules_and_odd_urls_match_brute_force(spark, eager_salting
     assert Counter(map(tuple, found)) == Counter((n, *brute_force(u, rules), 2) for n, u in pages)
 
 
+def test_a_dominant_host_is_swept_in_many_ranges(spark):
+    key = "binary(if(id % 3 = 0, 'hot', string(id)) || '/' || id) AS key"
+    points = spark.range(30_000).selectExpr(key)
+    ranges = points.groupBy(prefix_join._range_of("key", prefix_join._boundaries(points))).count()
+    assert max(size for _, size in ranges.collect()) < 2_500
+
+
 def test_incomplete_rules_and_empty_tables(spark):
     pages = table(spark, [(1, "http://a.org/x"), (2, "http://b.net/x")], PAGES)
     rules = [("ORG", None, "allow"), (None, "/", "allow"), ("net", "/", None), ("net", "/", "?")]
