@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casewright.llm.columns import spare_name, text_or_empty
 from casewright.llm.prefix_join import enclosing_prefixes
-from casewright.operators.joins import lookup
+from casewright.operators.joins import salted_join
 from casewright.sources.folders import Scratch
 
 ALLOW, BLOCK = "allow", "block"
@@ -92,7 +92,8 @@ def judge_urls(
     targets = scratch.hold(located.select("host", "path").distinct())
     winners = _winning_rules(targets, scratch.hold(_canonical_rules(rules)), scratch)
     address = F.concat("host", "path")
-    winners = scratch.hold(winners.select(address.alias(key), F.col("winner").alias(winner)))
-    judged = lookup(located.withColumn(key, address), winners, key, "left")
+    # The winners grow with the pages, and compress too well for their file size to be trusted.
+    winners = winners.select(address.alias(key), F.col("winner").alias(winner)).hint("shuffle_hash")
+    judged = salted_join(located.withColumn(key, address), winners, key, "left")
     verdict = F.coalesce(F.col(winner)["verdict"], F.lit(default))
     return judged.withColumns({"rule": F.col(winner)["rule"], "verdict": verdict}).drop(key, winner)
