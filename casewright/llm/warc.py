@@ -1,6 +1,6 @@
 """Writing WARC 1.1 archives, and scanning archives, damaged ones included, record by record.
 
-Tasks stream the files through Arrow's file systems, so memory does not grow with a file's size.
+Tasks stream byte ranges through Arrow's file systems, so a file may have any size.
 A folder is a local path or a ``file``, ``hdfs``, ``s3`` or ``gs`` URI that all executors reach.
 """
 
@@ -16,7 +16,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -34,6 +34,7 @@ _INDEX = pa.schema(
     {"file": pa.string(), "offset": pa.int64(), "length": pa.int64(), "url": pa.string()}
 )
 _SEGMENTS = _INDEX.append(pa.field("readable", pa.bool_())).append(pa.field("digest", pa.binary()))
+_SCANNED = _SEGMENTS.insert(0, pa.field("split", pa.int64()))
 
 
 class Segment(NamedTuple):
@@ -152,18 +153,33 @@ def _find(stream: BinaryIO, marker: bytes, start: int, size: int) -> int:
     return size
 
 
-def segments(stream: BinaryIO, size: int, compressed: bool) -> Iterator[Segment]:
-    """Cut a file into segments that cover every byte. After damage, the next record is sought."""
+def segments(
+    stream: BinaryIO, size: int, compressed: bool, split: range | None = None
+) -> Iterator[Segment]:
+    """Cut a file into segments that cover every byte. After damage, the next record is sought.
+
+    A ``split`` of the file's offsets gets the records that start in it, and the damage that
+    follows each of them.
+    """
     read, marker = (_gzip_record, _GZIP_START) if compressed else (_plain_record, _PLAIN_START)
-    start = 0
+
+    def next_record(start: int, stop: int) -> int:
+        """The first offset in ``start:stop`` at which a record starts, or else the file's end."""
+        limit = min(size, stop + len(marker) - 1)
+        while (start := _find(stream, marker, start, limit)) < limit:
+            if read(stream, start, size):
+                return start
+            start += 1
+        return size
+
+    split = range(size) if split is None else split
+    start = next_record(split.start, split.stop) if split.start else 0
     while start < size:
-        if record := read(stream, start, size):
-            end, url = record[0], _field(record[1], b"WARC-Target-URI")
-        else:
-            end, url = _find(stream, marker, start + 1, size), None
-            while end < size and not read(stream, end, size):
-                end = _find(stream, marker, end + 1, size)
-        digest = hashlib.sha256()
+        record = read(stream, start, size)
+        if record and start >= split.stop:
+            return
+        end, header = record or (next_record(start + 1, size), b"")
+        digest, url = hashlib.sha256(), _field(header, b"WARC-Target-URI")
         for block in _blocks(stream, start, end):
             digest.update(block)
         url = None if url is None else url.decode(errors="replace")
@@ -172,25 +188,48 @@ def segments(stream: BinaryIO, size: int, compressed: bool) -> Iterator[Segment]
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every non-empty WARC file below a folder, and its name as ``file``."""
+    """The ``path``, name (``file``) and ``size`` of every non-empty WARC file below a folder."""
     root = Folder(spark, folder)
     if not root.exists():
-        return no_rows(spark, {"path": "string", "file": "string"})
+        return no_rows(spark, {"path": "string", "file": "string", "size": "bigint"})
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listed = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(literal_path(root.path))
-    return listed.selectExpr("path", f"substr(path, {len(root.path) + 2}) AS file")
+    name = f"substr(path, {len(root.path) + 2}) AS file"
+    return listed.selectExpr("path", name, "length AS size").where("size > 0")
+
 
+def _without_embedded(scanned: DataFrame) -> DataFrame:
+    """Drop what a split found inside an earlier split's record, as in an archived archive."""
+    end = F.col("offset") + F.col("length")
+    extents = scanned.groupBy("file", "split").agg(
+        F.min("offset").alias("first"), F.max(end).alias("end")
+    )
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    overlaps = extents.withColumn("covered", F.max("end").over(earlier)).where("first < covered")
+    compared = scanned.join(materialize(overlaps), ["file", "split"], "left")
+    return compared.where(end > F.coalesce("covered", F.lit(0))).select(*_SEGMENTS.names)
 
-def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``Segment`` of the WARC files below a folder, if it exists, with its ``file``."""
+
+def scan_archives(spark: SparkSession, folder: str, split_bytes: int = 256 << 20) -> DataFrame:
+    """Every ``Segment`` of the WARC files below a folder, if it exists, with its ``file``.
+
+    A task reads about ``split_bytes``, so one file that holds much of a crawl is read by many.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in (row for batch in batches for row in batch.to_pylist()):
             files, path = arrow_location(listed["path"])
+            split = range(listed["split"], listed["split"] + split_bytes)
             with files.open_input_file(path) as source:
                 stream = io.BufferedReader(source, _BUFFER_BYTES)
-                found = segments(stream, source.size(), path.endswith(".gz"))
-                while part := list(islice(found, _SEGMENTS_PER_BATCH)):
-                    yield pa.record_batch([[listed["file"]] * len(part), *zip(*part)], _SEGMENTS)
-
-    return list_archives(spark, folder).mapInArrow(scan, from_arrow_schema(_SEGMENTS))
+                found = segments(stream, listed["size"], path.endswith(".gz"), split)
+                rows = ((split.start, listed["file"], *segment) for segment in found)
+                while part := list(islice(rows, _SEGMENTS_PER_BATCH)):
+                    yield pa.record_batch(list(zip(*part)), _SCANNED)
+
+    archives = list_archives(spark, folder)
+    total_bytes = archives.agg(F.sum("size")).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, total_bytes // split_bytes)
+    splits = archives.selectExpr("*", f"explode(sequence(0L, size - 1, {split_bytes}L)) AS split")
+    scanned = splits.repartition(n_tasks).mapInArrow(scan, from_arrow_schema(_SCANNED))
+    return _without_embedded(materialize(scanned))

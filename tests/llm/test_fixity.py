@@ -6,7 +6,7 @@ import io
 import shutil
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from casewright.llm import fixity, warc
@@ -33,6 +33,31 @@ def test_segments_cover_a_damaged_file_and_recover_its_sound_records(compressed,
     assert (found[-1].url, found[-1].readable) == ("http://a.org/7", True)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.booleans(), st.integers(0, 3_000), st.integers(0, 900), st.integers(1, 1_200))
+@example(compressed=False, at=664, cut=900, step=1)
+def test_splits_of_any_size_give_the_segments_of_the_whole_file(compressed, at, cut, step):
+    content = b"".join(record(n) if compressed else gzip.decompress(record(n)) for n in range(8))
+    content = content[:at] + content[at + cut :]
+    stream, size, by_split = io.BytesIO(content), len(content), []
+    for start in range(0, size, step):
+        # A cut can make one record swallow the next, which a later split then finds inside it.
+        covered = sum(segment.length for segment in by_split)
+        found = warc.segments(stream, size, compressed, range(start, start + step))
+        by_split += [segment for segment in found if segment.offset + segment.length > covered]
+    assert by_split == list(warc.segments(stream, size, compressed))
+
+
+def test_a_split_inside_an_archived_archive_adds_no_records(spark, tmp_path):
+    plain = [gzip.decompress(record(n)) for n in range(12)]
+    outer = gzip.decompress(record(99, b"".join(plain).decode()))
+    content = b"".join([*plain[:3], outer, b"damage", *plain[3:], outer])
+    (tmp_path / "nested.warc").write_bytes(content)
+    scanned = warc.scan_archives(spark, str(tmp_path), split_bytes=700).drop("file").collect()
+    assert len(scanned) == len(plain) + 3
+    assert sorted(scanned) == list(warc.segments(io.BytesIO(content), len(content), False))
+
+
 def test_written_archives_hold_every_row(spark, tmp_path):
     rows = [(None, None), ("http://a.org/x y\r\n", ""), ("u", "\r\n\r\nWARC/1.1\r\né")] * 2
     rows += [("long", prose(0, 200_000)), *((f"http://a.org/{n}", prose(n, 50)) for n in range(60))]
