@@ -7,7 +7,7 @@
 3. The words of the later occurrences are cut out.
 
 Neither exchange forms pairs. A batch settles its own repeats before it sends anything, so a
-passage that a third of the corpus shares travels once per batch, not once per document.
+passage or a row that fills a third of the corpus travels once per batch, not once per copy.
 """
 
 from collections.abc import Callable, Iterator
@@ -83,6 +83,12 @@ def _ranges(marks: bytes | None) -> np.ndarray:
     return np.frombuffer(marks or b"", "<i4").reshape(-1, 2)
 
 
+def _distinct_texts(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each text with an id in a sorted batch. Repeated rows share their marks."""
+    texts = texts.filter(texts["doc"].is_valid())
+    return texts.filter(run_starts(*(texts[name].to_numpy() for name in _TEXT_KEY)))
+
+
 def _occurrences(texts: pa.RecordBatch, owner: np.ndarray, **fields) -> np.ndarray:
     rows = np.zeros(len(owner), _OCCURRENCE)
     for name in _TEXT_KEY:
@@ -150,7 +156,7 @@ def _exchange(
         return combine(*(rows[name].astype(np.uint64) for name in _TEXT_KEY)) % n_buckets
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, (batch.filter(batch["doc"].is_valid()) for batch in batches)):
+        for batch in filter(len, map(_distinct_texts, batches)):
             rows = np.concatenate([occurrences_of(batch[part]) for part in chunks(batch["text"])])
             # A settled record needs no key any more, and only passes through on its way back.
             settled = _mark_repeats(rows, mark_earliest)

@@ -89,3 +89,15 @@ def test_kept_text_keeps_its_line_breaks(spark):
 
 def test_no_documents(spark):
     assert remove_repeats(table(spark, [])).collect() == []
+
+
+def test_every_copy_of_a_much_repeated_row_loses_the_same_words(spark):
+    passage, own = prose(1, 20), prose(2, 5)
+    docs = [(1, passage), (2, f"{own} {passage}"), (2, f"{passage} {own}"), (None, passage)] * 300
+    found = remove_repeats(table(spark, docs)).groupBy("doc_id", "kept_text").count().collect()
+    assert {tuple(row) for row in found} == {
+        (1, passage, 300),
+        (2, f"{own} ", 300),
+        (2, own, 300),
+        (None, passage, 300),
+    }
