@@ -196,14 +196,9 @@ def drop_near_duplicates(
     )
     signed, key = scratch.hold(signed), spare_name()
     groups = _components(signed, max_distance, shard_size, scratch).groupBy("root")
-    winners = groups.agg(F.min("member")["identity"].alias(key)).select(key)
-    copies = signed.groupBy(F.col("member.identity").alias(key)).count()
-    winners = scratch.hold(winners.join(copies, key))
-
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        return docs.withColumn(key, identity).join(chosen.hint("shuffle_hash"), key, "semi")
-
-    kept, repeated = rows_of(winners.where("count = 1")), winners.where("count > 1")
-    if not repeated.isEmpty():
-        kept = kept.union(rows_of(repeated).dropDuplicates([key]))
-    return kept.drop(key)
+    winners = scratch.hold(groups.agg(F.min("member")["identity"].alias(key)).select(key))
+    # Repeated rows are folded on the map side. With keys of one type, the join reuses that shuffle.
+    rows = docs.withColumn(key, identity.cast(winners.schema[key].dataType))
+    if not signed.groupBy("member").count().where("count > 1").isEmpty():
+        rows = rows.dropDuplicates([key])
+    return rows.join(winners.hint("shuffle_hash"), key, "semi").drop(key)

@@ -9,6 +9,7 @@ from casewright.llm import queries, simhash, vantage_tree
 from casewright.llm.components import connected_components
 from casewright.sources.folders import Scratch
 from tests.llm.support import ODD_TEXTS, prose, rows_of, table
+from tests.support import plan_of
 
 
 def plain_fingerprint(text):
@@ -98,5 +99,13 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, eager_salting):
     )
 
 
+def test_a_row_that_fills_the_table_is_folded_before_the_texts_are_shuffled(spark):
+    docs = [(7, prose(7, 30))] * 500 + [(8, prose(7, 30))] * 500 + [(9, prose(9, 30))]
+    kept = simhash.drop_near_duplicates(table(spark, docs))
+    plan = plan_of(kept)
+    assert "partial_first(text" in plan and plan.count("hashpartitioning") == 2
+    assert sorted(row.doc_id for row in kept.collect()) == [7, 9]
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicate_groups(table(spark, [])).collect() == []
