@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from casewright.llm import queries
-from casewright.llm.fixity import audit_replica
+from casewright.llm import fixity, queries
 from casewright.session import build_session
 
 _COMMANDS = (
@@ -15,7 +14,9 @@ _COMMANDS = (
     queries.benchmark_decontamination,
     queries.language_identification,
     queries.html_extraction,
-    audit_replica,
+    fixity.audit_replica,
+    fixity.record_fixity,
+    fixity.audit_against_record,
     queries.personal_data,
     queries.sentencepiece_encoding,
     queries.url_filtering,

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from casewright.frames import union_by_name
 from casewright.llm.warc import scan_archives
 from casewright.session import together
-from casewright.sources.folders import Scratch
+from casewright.sources.folders import Scratch, literal_path
+from casewright.sources.releases import Releases
 
 
 class Shape(NamedTuple):
@@ -27,7 +28,7 @@ class Shape(NamedTuple):
 
 
 class MerkleTree(NamedTuple):
-    """The trees of all files of a replica. Save both tables to audit without reading it again.
+    """The trees of all files of a replica.
 
     Attributes:
         records: The segments of every file, each with the ``parent`` range in which it starts.
@@ -63,6 +64,20 @@ def build_tree(segments: DataFrame, shape: Shape = Shape()) -> MerkleTree:
     return MerkleTree(shape, records, union_by_name(levels))
 
 
+def save_tree(tree: MerkleTree, folder: str) -> None:
+    """Store a tree as the newest release of a folder. A stopped run changes nothing."""
+    with Releases(tree.nodes.sparkSession, folder).publish(shape=tree.shape._asdict()) as release:
+        release.write_table("records", tree.records)
+        release.write_table("nodes", tree.nodes)
+
+
+def load_tree(spark: SparkSession, folder: str) -> MerkleTree:
+    """The tree that was last saved in a folder; fails if there is none."""
+    release = Releases(spark, folder).require_current()
+    tables = (spark.read.parquet(literal_path(release.part(name))) for name in ("records", "nodes"))
+    return MerkleTree(Shape(**release.notes["shape"]), *tables)
+
+
 def _children(trusted: DataFrame, replica: DataFrame, parents: DataFrame | None) -> DataFrame:
     """The rows of both trees that lie below ``parents``, told apart by ``is_trusted``."""
     both = trusted.withColumn("is_trusted", F.lit(True)).unionByName(
@@ -123,3 +138,18 @@ def audit_replica(
     """Read two folders of WARC files once each, and return the findings of ``compare_trees``."""
     scans = [scan_archives(spark, folder) for folder in (trusted_folder, replica_folder)]
     return compare_trees(*together(spark, *(partial(build_tree, scan, shape) for scan in scans)))
+
+
+def record_fixity(
+    spark: SparkSession, trusted_folder: str, tree_folder: str, shape: Shape = Shape()
+) -> DataFrame:
+    """Save the trees of sound WARC files for later audits, and return each file's root digest."""
+    tree = build_tree(scan_archives(spark, trusted_folder), shape)
+    save_tree(tree, tree_folder)
+    return tree.level(shape.levels).selectExpr("file", "lower(hex(digest)) AS root_sha256")
+
+
+def audit_against_record(spark: SparkSession, tree_folder: str, replica_folder: str) -> DataFrame:
+    """Compare a folder of WARC files with its saved trees, which needs no second replica."""
+    trusted = load_tree(spark, tree_folder)
+    return compare_trees(trusted, build_tree(scan_archives(spark, replica_folder), trusted.shape))

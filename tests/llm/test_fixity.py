@@ -10,6 +10,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from casewright.llm import fixity, warc
+from casewright.schema import DataError
 from tests.llm.support import prose, table
 
 PAGES, DATE = "url string, html string", "2025-03-01T00:00:00Z"
@@ -107,6 +108,21 @@ def test_each_kind_of_damage_is_located_and_only_its_branches_are_followed(spark
     assert followed == {(name, offset // SHAPE.range_bytes) for name, offset, *_ in expected}
 
 
+def test_saved_trees_show_where_the_only_copy_has_decayed_since(spark, tmp_path):
+    records, crawl, trees = [record(n) for n in range(20)], tmp_path / "crawl", tmp_path / "t[1]"
+    crawl.mkdir()
+    (crawl / "a.warc.gz").write_bytes(b"".join(records))
+    with pytest.raises(DataError, match="no finished release"):
+        fixity.audit_against_record(spark, str(trees), str(crawl))
+    (root,) = fixity.record_fixity(spark, str(crawl), str(trees), SHAPE).collect()
+    assert root.file == "a.warc.gz" and len(root.root_sha256) == 64
+
+    records[11] = records[11][:99] + b"??" + records[11][101:]
+    (crawl / "a.warc.gz").write_bytes(b"".join(records))
+    found = fixity.audit_against_record(spark, str(trees), str(crawl)).collect()
+    assert [(row.url, row.finding) for row in found] == [("http://a.org/11", "unreadable")]
+
+
 def test_replicas_of_no_pages_agree(spark, tmp_path):
     assert warc.write_archives(table(spark, [], PAGES), str(tmp_path / "a"), DATE).count() == 0
     assert fixity.audit_replica(spark, str(tmp_path / "a"), str(tmp_path)).collect() == []
