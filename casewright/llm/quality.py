@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casewright.llm.arrays import Words, combine, has_twin, utf8
 from casewright.llm.batches import map_texts, struct_array
 from casewright.llm.columns import single_spaced, spare_name, text_or_empty
-from casewright.operators.joins import lookup, salted_join
+from casewright.operators.joins import lookup
 from casewright.operators.sizing import spread
 from casewright.sources.folders import Scratch
 
@@ -18,6 +18,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 _WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _SYMBOLS = b"#*$%&|<>"
+_ONE_WORD_SENTENCE = r"^\s*[\p{Lu}\p{Ll}]+\.\s*$"
 _MEASURES = pa.struct(dict.fromkeys(MEASURES, pa.int64()))
 
 
@@ -72,29 +73,30 @@ def _normalised(line: Column) -> Column:
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     """Per line with a word, its ``doc``, ``host``, ``number``, ``size`` and ``line`` hash."""
-    numbered = texts.select("*", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    return numbered.where(F.col("raw").rlike(r"[^ \t-\r]")).select(
+    numbered = F.transform(
+        F.split("text", "\n"), lambda raw, n: F.struct(n.alias("number"), raw.alias("raw"))
+    )
+    worded = texts.withColumn("lines", F.filter(numbered, lambda x: x["raw"].rlike(r"[^ \t-\r]")))
+    paired = F.transform("lines", lambda x, n: x.withField("before", F.get("lines", n - 1)["raw"]))
+    context = F.when(F.col("raw").rlike(_ONE_WORD_SENTENCE), _normalised(F.col("before")))
+    return worded.select("doc", "host", F.inline(paired)).select(
         "doc",
         "host",
         "number",
         F.length("raw").alias("size"),
-        F.xxhash64("host", _normalised(F.col("raw"))).alias("line"),
+        F.xxhash64("host", _normalised(F.col("raw")), context).alias("line"),
     )
 
 
-def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _frequent_lines(lines: DataFrame, max_documents: int) -> DataFrame:
     """Spark shuffles a distinct count by document first, so a hot line or host is spread out."""
     counted = lines.groupBy("host", "line").agg(F.count_distinct("doc").alias("n_documents"))
-    hosts = lines.groupBy("host").agg(F.count_distinct("doc").alias("host_size"))
-    often = counted.where(F.col("n_documents") > max_documents)
-    often = salted_join(often, hosts, "host", salt_by=["line"], history=lines)
-    return often.where(F.col("n_documents") > max_share * F.col("host_size")).select("line")
+    return counted.where(F.col("n_documents") > max_documents).select("line")
 
 
 def remove_frequent_lines(
     docs: DataFrame,
     max_documents: int = 5,
-    max_share: float = 0.001,
     min_kept_share: float = 0.3,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -102,8 +104,10 @@ def remove_frequent_lines(
 ) -> DataFrame:
     """Remove the lines that many documents of one host share, and mark what that depletes.
 
-    A line goes if more than ``max_documents``, and more than ``max_share``, of its host's
-    documents hold it, ignoring case, the value of numbers and spacing. Blank lines stay.
+    A line goes if more than ``max_documents`` of its host's documents hold it, however large the
+    host is, ignoring case, the value of numbers and spacing. Blank lines stay. Unrelated texts
+    share a line of one word and a full stop by chance, so such a line is the same in two documents
+    only if the line with a word before it is the same too.
 
     Every row is kept and gets ``clean_text``, ``n_removed_lines``, ``kept_share`` (of its
     characters) and ``depleted`` (that share is below ``min_kept_share``), replacing columns of
@@ -117,7 +121,7 @@ def remove_frequent_lines(
     key, loss, size, lines = (spare_name() for _ in range(4))
     with Scratch(spark) as scratch:
         hashed = scratch.hold(_hashed_lines(texts))
-        frequent = _frequent_lines(hashed, max_documents, max_share)
+        frequent = _frequent_lines(hashed, max_documents)
         removed = lookup(hashed, scratch.hold_instead_of_shuffles(frequent), "line", "semi")
         losses = removed.groupBy(F.col("doc").alias(key)).agg(
             F.collect_set(F.struct("number", "size")).alias(loss)

@@ -2,6 +2,8 @@ import hashlib
 import re
 from collections import Counter
 
+import pytest
+
 from casewright.llm import quality, queries
 from tests.llm.support import ODD_TEXTS, prose, rows_of, table, words_of
 
@@ -58,10 +60,22 @@ def test_lines_are_counted_per_host_and_distinct_document(spark, eager_salting):
     assert Counter(actual) == Counter(expected)
 
 
-def test_a_line_must_also_pass_the_share_of_its_host(spark):
-    docs = [(n, "rare" if n < 4 else "common", "host") for n in range(100)]
-    found = quality.remove_frequent_lines(table(spark, docs, HOSTED), 3, max_share=0.1).collect()
-    assert Counter(row.clean_text for row in found) == {"rare": 4, "": 96}
+@pytest.mark.parametrize("host_size", [100, 20_000])
+def test_the_count_of_documents_decides_at_every_host_size(spark, host_size):
+    shared, rare = prose(100_000, 30), prose(200_000, 30)
+    texts = [shared] * 10 + [rare] * 5 + [prose(n, 4) for n in range(host_size - 15)]
+    docs = table(spark, [(n, text, "host") for n, text in enumerate(texts)], HOSTED)
+    changed = quality.remove_frequent_lines(docs).where("clean_text != text")
+    found = changed.select("doc_id", "clean_text", "n_removed_lines", "depleted").collect()
+    assert sorted(map(tuple, found)) == [(n, "", 1, True) for n in range(10)]
+
+
+def test_a_one_word_sentence_goes_only_with_the_line_before_it(spark):
+    own = [f"{prose(n, 30)}\n\nIndeed." for n in range(6)]
+    footer = "Advertisement\nSubscribe!\n版权所有。\nTell a friend\n\nThanks."
+    docs = table(spark, [(n, f"{text}\n{footer}", "host") for n, text in enumerate(own)], HOSTED)
+    found = {row.doc_id: row.clean_text for row in quality.remove_frequent_lines(docs).collect()}
+    assert found == {n: f"{text}\n" for n, text in enumerate(own)}
 
 
 def test_no_documents(spark):
