@@ -9,6 +9,7 @@ size of the item, hence one index per size class:
 * Long items have small minima. A document is sketched for a class by its hashes up to the class's
   greatest sketch value, a small part of it for most classes.
 * The class's smallest item tells which documents are too short to be searched in it at all.
+* An item shorter than a shingle is one shingle of all its words, in a class for that length.
 
 Candidates are then verified on the shingles themselves. Documents are never shuffled.
 """
@@ -37,13 +38,21 @@ _SURE_MATCHES = 3
 _FILTER_BITS = 22
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]+"
+_UNSPACED_CHARACTER = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}ーｰ\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}]\pM*"
+)
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()}))
 
 
 def _plain_words(texts: pa.Array) -> Words:
-    """Words in lower case; punctuation and symbols separate them like white space."""
+    """Words in lower case; punctuation and symbols separate them like white space.
+
+    In scripts that are written without spaces, each character with its marks is a word.
+    """
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
-    return Words(text.translate(_PUNCTUATION_TO_SPACE) for text in utf8(lowered))
+    spaced = pc.replace_substring_regex(lowered, _UNSPACED_CHARACTER, r" \0 ")
+    return Words(text.translate(_PUNCTUATION_TO_SPACE) for text in utf8(spaced))
 
 
 def _shingles(words: Sequence[bytes], length: int) -> set[tuple[bytes, ...]]:
@@ -77,19 +86,24 @@ class ContainmentIndex:
     """One block of benchmark items, sketched and partitioned by size."""
 
     def __init__(self, items: pa.Table, shingle_words: int, threshold: float):
-        self._length, self._threshold = shingle_words, Fraction(str(threshold))
+        self._threshold = Fraction(str(threshold))
         self._ids = items["item_ids"].to_pylist()
         words = _plain_words(items["text"].combine_chunks())
         self._texts = [b" ".join(words.of_text(item)) for item in range(len(items))]
-        starts, hashes = words.windows(shingle_words)
-        by_item = np.split(hashes, np.searchsorted(starts, words.bounds[1:-1]))
-        by_size = defaultdict(dict)
-        for item, shingles in enumerate(map(np.unique, by_item)):
-            if len(shingles):
-                by_size[len(shingles).bit_length()][item] = shingles
+        self._lengths = np.minimum(np.diff(words.bounds), shingle_words)
         self._matches_needed = np.zeros(len(items), np.int64)
         self._may_be_sketched = np.zeros(1 << _FILTER_BITS, bool)
-        self._classes = [self._sketch(members) for members in by_size.values()]
+        lengths = set(self._lengths.tolist()) - {0}
+        self._classes = {length: self._size_classes(words, length) for length in lengths}
+
+    def _size_classes(self, words: Words, length: int) -> list[SizeClass]:
+        """The sketches of the items whose shingles have ``length`` words."""
+        starts, hashes = words.windows(length)
+        bounds, by_size = np.searchsorted(starts, words.bounds), defaultdict(dict)
+        for item in np.flatnonzero(self._lengths == length).tolist():
+            shingles = np.unique(hashes[bounds[item] : bounds[item + 1]])
+            by_size[len(shingles).bit_length()][item] = shingles
+        return [self._sketch(members) for members in by_size.values()]
 
     def _overlap_needed(self, size: int) -> int:
         return math.ceil(self._threshold * size)
@@ -106,14 +120,18 @@ class ContainmentIndex:
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int]]:
         """The documents and items whose sketches overlap as much as containment would imply."""
-        starts, hashes = words.windows(self._length)
+        for length in self._classes:
+            yield from self._candidates_by_length(words, length)
+
+    def _candidates_by_length(self, words: Words, length: int) -> Iterator[tuple[int, int]]:
+        starts, hashes = words.windows(length)
         hopeful = self._may_be_sketched[(hashes % (1 << _FILTER_BITS)).astype(np.intp)]
         docs, hashes = words.owner[starts[hopeful]], hashes[hopeful]
         order = np.lexsort((hashes, docs))
         distinct = order[run_starts(docs[order], hashes[order])]
         docs, hashes = docs[distinct], hashes[distinct]
-        sizes = np.diff(words.bounds)[docs] - self._length + 1
-        for size_class in self._classes:
+        sizes = np.diff(words.bounds)[docs] - length + 1
+        for size_class in self._classes[length]:
             hosts = sizes >= size_class.shortest_host
             doc, item = size_class.matches(docs[hosts], hashes[hosts])
             pairs, shared = np.unique(doc * len(self._ids) + item, return_counts=True)
@@ -124,11 +142,11 @@ class ContainmentIndex:
     def search(self, texts: pa.Array) -> pa.Array:
         """The verified matches of each text."""
         words, found = _plain_words(texts), [[] for _ in range(len(texts))]
-        shingled, present = None, set()
-        for doc, item in sorted(self.candidates(words)):
-            if doc != shingled:
-                shingled, present = doc, _shingles(words.of_text(doc), self._length)
-            wanted = _shingles(self._texts[item].split(), self._length)
+        shingled, present, lengths = None, set(), self._lengths.tolist()
+        for doc, length, item in sorted((d, lengths[i], i) for d, i in self.candidates(words)):
+            if (doc, length) != shingled:
+                shingled, present = (doc, length), _shingles(words.of_text(doc), length)
+            wanted = _shingles(self._texts[item].split(), length)
             if (overlap := len(wanted & present)) >= self._overlap_needed(len(wanted)):
                 found[doc] += [(item_id, overlap / len(wanted)) for item_id in self._ids[item]]
         return pa.array(found, _MATCHES)
@@ -165,9 +183,12 @@ def find_benchmark_items(
     distinct shingles, ignoring case and punctuation. Each match holds ``item_id`` and that exact
     ``containment``. A benchmark over ``block_bytes`` is searched block by block, one pass each.
 
+    An item of fewer than ``shingle_words`` words is contained if the document has all of them in
+    a row. In scripts without spaces, such as Chinese or Thai, each character counts as a word.
+
     Every row is kept and judged on its own; a column named ``output_column`` is replaced. A null
-    or empty text contains nothing. An item that is null or shorter than one shingle is too short
-    to identify and matches nothing. A repeated item counts once, and a null ``item_id`` is kept.
+    or empty text contains nothing. An item that is null or has no word matches nothing. A repeated
+    item counts once, and a null ``item_id`` is kept.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold is a share above zero")

@@ -59,6 +59,28 @@ def test_sketches_spare_unrelated_documents_the_verification():
     assert list(index.candidates(Words(text.encode() for text in texts))) == [(50, 7)]
 
 
+def items_found(spark, texts, items):
+    docs, benchmark = table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS)
+    found = sorted(decontamination.find_benchmark_items(docs, benchmark).collect())
+    return [[match.item_id for match in row.matches] for row in found]
+
+
+def test_short_items_match_as_a_whole(spark):
+    items = ["Kites", "green tea", "Who flew first?", "name the red planet", prose(1, 9), "?!"]
+    texts = [f"{prose(2, 50)} {item.upper()}, {prose(3, 50)}" for item in items]
+    texts += ["green tea", " ".join(items), "kitesurf, tea green, who first flew, name the red"]
+    expected = [[0], [1], [2], [3], [4], [], [1], [0, 1, 2, 3, 4], []]
+    assert items_found(spark, texts, items) == expected
+
+
+def test_items_are_found_inside_unspaced_text(spark):
+    # Made-up questions and texts.
+    items = ["世界上最高的山峰是哪一座山？", "绿茶", "コーヒーはどこですか", "แมวกินอะไร"]
+    texts = [f"请问{item}谢谢" for item in items]
+    texts += ["他问世界上最高的山峰是哪一座呢", "世界上最高的楼是绿色的茶馆", "วันนี้แมวกินอะไรดี"]
+    assert items_found(spark, texts, items) == [[0], [1], [2], [3], [0], [], [3]]
+
+
 def test_odd_rows(spark):
     item = prose(1, 9)
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "x"), (5, "12 34")]
@@ -68,10 +90,12 @@ def test_odd_rows(spark):
     assert len(found) == len(docs)
     assert {row.doc_id: list(map(tuple, row.matches)) for row in found if row.matches} == {
         None: [(None, 1.0), (1, 1.0)],
+        3: [(4, 1.0)],
+        4: [(5, 1.0)],
         20: [(None, 0.8), (1, 0.8)],
     }
     kept = decontamination.drop_contaminated(frame, table(spark, items, ITEMS)).collect()
-    assert len(kept) == len(docs) - 4 and {row.matches for row in kept} == {"mine"}
+    assert len(kept) == len(docs) - 8 and {row.matches for row in kept} == {"mine"}
 
 
 def test_empty_tables_and_no_shuffle(spark):
