@@ -25,8 +25,6 @@ from casewright.operators.joins import lookup, salted_join
 from casewright.operators.sizing import spread
 from casewright.sources.folders import Scratch
 
-# A longer block is one phrase, as templates fill in only short ones.
-_LONGEST_TEMPLATE = 200
 _PHRASE_END = re.compile(r"[.!?:;|·•–—] ")
 _NUMBER = re.compile("[0-9]+")
 _LONG, _INT = pa.int64(), pa.int32()
@@ -51,10 +49,8 @@ def _describe(page: Page) -> tuple:
     chars, blocks, phrases = [0] * len(page.nodes), [0] * len(page.nodes), {}
     for node, text in page.blocks:
         chars[node], blocks[node] = chars[node] + len(text), blocks[node] + 1
-        is_short = len(text) <= _LONGEST_TEMPLATE
-        for phrase in _PHRASE_END.split(text) if is_short else (text,):
-            is_worded = is_short and any(map(str.isalpha, phrase))
-            phrase = _NUMBER.sub("0", phrase) if is_worded else phrase
+        for phrase in _PHRASE_END.split(text):
+            phrase = _NUMBER.sub("0", phrase) if any(map(str.isalpha, phrase)) else phrase
             phrases[page.nodes[node].id, name_of(phrase), len(phrase) + 1] = None
     nodes = [(node.id, node.parent, node.role, node.prose_until) for node in page.nodes]
     uses = [

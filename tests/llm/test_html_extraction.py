@@ -103,6 +103,24 @@ def test_the_main_text_is_all_that_stays(extracted, name):
     assert rows and [row.text[:400] for row in rows if row.text != row.expected] == []
 
 
+def test_a_notice_that_varies_a_little_goes_whatever_its_length(spark):
+    notices = {
+        "short": f"{prose(0, 9)} seen {{number}} times",
+        "counter": f"{prose(0, 45)} seen {{number}} times",
+        "phrase": f"{prose(0, 45)}. Checked by {{name}}",
+    }
+    pages, expected = [], []
+    for host, notice in notices.items():
+        for n in range(1, 7):
+            title, first, last = prose(n, 4), prose(n + 10, 80), prose(n + 20, 80)
+            box = f"<div>{notice.format(number=n, name=prose(n + 30, 1))}</div>"
+            markup = f"<article><h1>{title}</h1><p>{first}</p>{box}<p>{last}</p></article>"
+            pages.append((len(pages), f"http://{host}.org/{n}", markup))
+            expected.append(f"{title}\n\n{first}\n\n{last}")
+    found = extract_main_text(table(spark, pages, PAGES)).collect()
+    assert [row.text for row in sorted(found)] == expected
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     expected = {}
     for row in rows_of(sample_dir, "pages"):
