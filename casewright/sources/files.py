@@ -36,6 +36,7 @@ _CSV_READ_OPTIONS = {
 _STRICT = {"mode": "FAILFAST"}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FILE = "_metadata.file_path AS _file"
+_JSON_LINES_NAME = r"(?i)\.(jsonl|ndjson)(\.(bz2|deflate|gz|lz4|snappy|zstd?))?$"
 
 
 def _listed(paths: Paths) -> list[str]:
@@ -162,49 +163,65 @@ def _has_key(name: str) -> Column:
     return F.exists("records", lambda record: F.array_contains(F.json_object_keys(record), name))
 
 
-def _json_records(
-    spark: SparkSession, paths: Paths, columns: Sequence[str], is_exempt: Column
-) -> DataFrame:
-    """The text of each ``record``, and whether its file is ``exempt`` from having the columns."""
-    files = spark.read.text(_listed(paths), wholetext=True, recursiveFileLookup=True)
+def _json_pieces(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``records`` of each line of a JSON-lines ``_file``, and of each other file as a whole."""
+    # Spark applies a filter on the file name to its listing, so each scan opens only its own files.
+    by_line = F.col("_metadata.file_name").rlike(_JSON_LINES_NAME)
     content = F.ltrim("value", F.lit(f"{_BYTE_ORDER_MARK} \t\r\n"))
+    files = spark.read.text(_listed(paths), wholetext=True, recursiveFileLookup=True)
+    lines = spark.read.text(_listed(paths), lineSep="\n", recursiveFileLookup=True)
+    scans = files.where(~by_line), lines.where(by_line).where(content != "")
+    pieces = union_by_name([scan.selectExpr("value", _FILE) for scan in scans])
     as_array = F.when(content.startswith("{"), F.concat(F.lit("["), content, F.lit("]")))
-    parsed = parse_array(as_array.otherwise(content), "string")
-    files = with_costly_column(files.selectExpr("value", _FILE), "records", parsed)
-    files = with_costly_column(files, "exempt", is_exempt)
+    return with_costly_column(pieces, "records", parse_array(as_array.otherwise(content), "string"))
+
 
+def _check_json(pieces: DataFrame, columns: Sequence[str], may_lack_all: bool = False) -> DataFrame:
+    """Fail if a file is malformed or lacks a column; else give the columns ``found`` in each."""
     are_objects = F.forall("records", lambda record: record.startswith("{")).eqNullSafe(True)
-    present = F.array_compact(F.array(*(F.when(_has_key(name), name) for name in columns)))
-    is_complete = F.col("exempt") | (F.size("records") == 0) | (F.size(present) == len(columns))
-    faulty = files.where(~(are_objects & is_complete)).select("_file", are_objects, present)
-    for file, is_well_formed, found in faulty.take(1):
+    present = (F.when(F.bool_or(_has_key(name)), name) for name in columns)
+    files = pieces.groupBy("_file").agg(
+        F.bool_and(are_objects).alias("is_well_formed"),
+        F.array_compact(F.array(*present)).alias("found"),
+        F.bool_and(F.size("records") == 0).alias("is_empty"),
+    )
+    allowed = [0, len(columns)] if may_lack_all else [len(columns)]
+    is_sound = F.col("is_well_formed") & (F.col("is_empty") | F.size("found").isin(allowed))
+    for file, is_well_formed, found, _ in files.where(~is_sound).take(1):
         if not is_well_formed:
-            raise DataError(f"{unquote(file)} holds JSON lines or is not one array of records")
+            fault = "has malformed records, or holds JSON lines without being named .jsonl"
+            raise DataError(f"{unquote(file)} {fault}")
         require_columns(found, columns, unquote(file))
-    return files.selectExpr("exempt", "explode(records) AS record")
+    return files.select("_file", "found")
 
 
 def read_records(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
-    """Read files that each hold one JSON record or one array of records, and nothing after it.
+    """Read JSON records: a line each in ``.jsonl`` and ``.ndjson`` files, else one or one array.
 
-    A record may leave a field out, but a file in which all records do lacks that column. One task
-    parses a whole file, so land a large collection as many files.
+    A record may leave a field out, but a file in which all records do lacks that column. Many
+    tasks share a JSON-lines file, while one task parses any other file whole, so land a large
+    collection as JSON lines or as many files.
     """
-    records = _json_records(spark, paths, list(columns), F.lit(False))
+    pieces = _json_pieces(spark, paths)
+    _check_json(pieces, list(columns))
+    records = pieces.selectExpr("explode(records) AS record")
     return records.select(F.inline(F.array(F.from_json("record", ddl(columns), _STRICT))))
 
 
 def read_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read a nested corpus as ``lang`` and ``topics``, a map from topic to a list of prompts.
 
-    Each file holds records with these two keys, or else objects from language to topics.
+    Each file holds records with these two keys, or else objects from language to topics, in any
+    of the forms that ``read_records`` takes.
     """
-    columns = TABLES["raw_corpus"]
-    records = _json_records(spark, paths, list(columns), ~_has_key("lang") & ~_has_key("topics"))
+    columns, pieces = TABLES["raw_corpus"], _json_pieces(spark, paths)
+    # With one row per file, this is no larger than Spark's own listing.
+    files = F.broadcast(_check_json(pieces, list(columns), may_lack_all=True))
+    records = pieces.join(files, "_file").selectExpr("found", "explode(records) AS record")
     by_language = F.from_json("record", f"map<string,{columns['topics']}>", _STRICT)
     entries = F.map_entries(by_language).cast(f"array<struct<{ddl(columns)}>>")
     single = F.array(F.from_json("record", ddl(columns), _STRICT))
-    return records.select(F.inline(F.when(F.col("exempt"), entries).otherwise(single)))
+    return records.select(F.inline(F.when(F.size("found") == 0, entries).otherwise(single)))
 
 
 def read_dialogues(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -92,6 +92,37 @@ def test_json_lines_are_not_mistaken_for_one_record(spark, tmp_path):
         read_records(spark, str(tmp_path), {"a": "string"})
 
 
+def test_a_json_lines_file_is_shared_by_many_tasks(spark, tmp_path):
+    rows = [{"a": str(n)} for n in range(2_000)] + [{"b": True}]
+    content = "\r\n".join(map(json.dumps, rows)) + "\r\n\r\n"
+    (tmp_path / "a.jsonl").write_text(content, encoding="utf-8-sig")
+    (tmp_path / "b.json").write_text(json.dumps([{"a": "x", "b": False}], indent=1))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        found = read_records(spark, str(tmp_path), {"a": "string", "b": "boolean"})
+        expected = [{"a": None, "b": None} | row for row in rows] + [{"a": "x", "b": False}]
+        assert_same_rows(found, expected)
+        assert len(set(found.selectExpr("spark_partition_id()").collect())) > 3
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("line", ['{"a": ', '{"a": "x"} junk', "null", '{"other": "x"}'])
+def test_a_bad_json_lines_file_is_named(spark, tmp_path, line):
+    (tmp_path / "a.jsonl").write_text('{"a": "x"}\n' * 100)
+    (tmp_path / "z.ndjson").write_text("{}\n" + line)
+    fault = "lacks the columns a" if "other" in line else "has malformed records"
+    with pytest.raises(DataError, match=f"z.ndjson {fault}"):
+        read_records(spark, str(tmp_path), {"a": "string"})
+
+
+def test_a_corpus_of_either_shape_may_be_json_lines(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text('{"lang": "en", "topics": {"kites": ["a"]}}\n{"other": 1}\n')
+    (tmp_path / "z.jsonl").write_text('{"zh": {"tea": ["b"]}}\n{"de": {}}\n')
+    corpus = dict(read_corpus(spark, str(tmp_path)).collect())
+    assert corpus == {"en": {"kites": ["a"]}, None: None, "zh": {"tea": ["b"]}, "de": {}}
+
+
 def test_corpus_may_be_nested_by_language(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps({"en": {"kites": ["a", None]}, "zh": {}}, indent=1))
     corpus = read_corpus(spark, str(tmp_path))
