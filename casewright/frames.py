@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.schema import ddl, quoted
@@ -31,7 +31,11 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where("false")
 
 
+def constant_rows(rows: Sequence[Mapping], columns: Mapping[str, str]) -> Column:
+    """A literal array of structs, built in one step however long it is. Absent fields are null."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{ddl(columns)}>>")
+
+
 def few_rows(spark: SparkSession, rows: Sequence[Mapping], columns: Mapping[str, str]) -> DataFrame:
     """A table of a few constant rows, made without a Python worker. Absent fields are null."""
-    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{ddl(columns)}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(listed))
+    return spark.range(1, numPartitions=1).select(F.inline(constant_rows(rows, columns)))
