@@ -22,6 +22,9 @@ _COMMANDS = (
     queries.url_filtering,
     queries.quality_rules,
     queries.simhash_near_dedup,
+    queries.source_mixing,
+    queries.phrase_collocations,
+    queries.filter_interactions,
 )
 
 

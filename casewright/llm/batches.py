@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -34,14 +35,24 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def chunks_of(sizes: np.ndarray) -> Iterator[slice]:
+@contextmanager
+def lend(spark: SparkSession, model: object) -> Iterator[Broadcast]:
+    """Share a model for the length of a block, in which all that needs it must be stored."""
+    shared = share(spark, model)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def chunks_of(sizes: np.ndarray, limit: int = _CHUNK_SIZE) -> Iterator[slice]:
     """Cut rows of these sizes into slices of bounded size. A row is never cut, however large."""
-    starts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // _CHUNK_SIZE)).tolist()
+    starts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // limit)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    return chunks_of(pc.binary_length(texts).to_numpy())
+def chunks(texts: pa.Array, limit: int = _CHUNK_SIZE) -> Iterator[slice]:
+    return chunks_of(pc.binary_length(texts).to_numpy(), limit)
 
 
 def map_texts(

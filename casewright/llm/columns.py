@@ -19,6 +19,11 @@ def single_spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[ \t-\r]{2,}|[\t-\r]", " "))
 
 
+def word_count(text: str | Column) -> Column:
+    """The number of words, which ASCII white space separates; 0 for null."""
+    return F.regexp_count(text_or_empty(text), F.lit(r"[^ \t-\r]+")).cast("long")
+
+
 def spare_name() -> str:
     """A name for a working column that no input can have."""
     return f"_{uuid.uuid4().hex}"

@@ -7,13 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewright.frames import few_rows
-from casewright.llm import decontamination, language_id, pii, quality, simhash, tokenization
-from casewright.llm.columns import single_spaced
+from casewright.llm import decontamination, language_id, mixing, pii, quality, simhash, tokenization
+from casewright.llm.collocations import mine_collocations
+from casewright.llm.columns import single_spaced, word_count
+from casewright.llm.filter_audit import audit_filters, filter_signals
 from casewright.llm.html_extraction import extract_main_text
 from casewright.llm.piece_model import PieceModel, read_model
 from casewright.llm.pii_examples import starter_table
 from casewright.llm.substring_dedup import remove_repeats
 from casewright.llm.url_filter import ALLOW, BLOCK, judge_urls
+from casewright.operators.grouping import measure
+from casewright.operators.sizing import spread
+from casewright.sources.folders import materialize
 from casewright.sources.tables import table_path
 
 URL_RULES = (
@@ -128,3 +133,31 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents", "doc_id", "text")
     groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of 150% of the corpus, in at most two epochs, takes of each document."""
+    docs = spread(read(spark, data_dir, "documents", "doc_id", "text", "source"))
+    sized = materialize(docs.withColumn("size", word_count("text")).drop("text"))
+    weights = mixing.cyclic_weights(sized, (5, 2, 1))
+    planned = mixing.plan_mix(sized, weights, budget_share=1.5, max_epochs=2)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "repeats", "source")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language among phrases that occur 100 times."""
+    docs = read(spark, data_dir, "documents", "text", "lang")
+    return mine_collocations(docs, min_count=100, max_words=5, absorbed_percent=100, top=2000)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the five standard filters remove from each source in each order, and at what cost."""
+    signals = filter_signals(read(spark, data_dir, "documents", "doc_id", "text", "source"))
+    labels = measure(
+        read(spark, data_dir, "labels"),
+        ["doc_id"],
+        is_good="bool_or(quality = 1)",
+        is_toxic="bool_or(toxic = 1)",
+    )
+    labelled = signals.join(labels, "doc_id", "left")
+    return audit_filters(labelled, losses={"good_lost": "is_good", "toxic_lost": "is_toxic"})

@@ -20,6 +20,18 @@ def table(spark: SparkSession, rows: Iterable[tuple], ddl: str = DOCS) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
+def data_folder(folder: Path, documents: list[dict], labels: Iterable[dict] = ()) -> str:
+    """A data folder with these two tables; missing columns are null."""
+    folder.mkdir(exist_ok=True)
+    for name, rows, ddl in (
+        ("documents", documents, f"{DOCS}, lang string, source string"),
+        ("labels", list(labels), "doc_id long, quality int, toxic int"),
+    ):
+        schema = to_arrow_schema(DataType.fromDDL(ddl))
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def rows_of(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
