@@ -14,10 +14,24 @@ _MEMORY_PER_FILE_BYTE = 12
 _WORTH_MEASURING = 1_000
 
 
+def _items(sequence) -> list:
+    return [sequence.apply(n) for n in range(sequence.size())]
+
+
 def source_bytes(rows: DataFrame) -> int:
-    """The size of the files behind ``rows``, or a huge number if unknown. Costs no Spark job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(n).computeStats().sizeInBytes()) for n in range(leaves.size()))
+    """The size of the files behind ``rows``, or a huge number if unknown. Costs no Spark job.
+
+    Files that the plan scans more than once count once.
+    """
+    sizes = set()
+    for place, leaf in enumerate(_items(rows._jdf.queryExecution().analyzed().collectLeaves())):
+        origin = place
+        if leaf.nodeName() == "LogicalRelation":
+            relation = leaf.relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                origin = relation.location().rootPaths().mkString("\n")
+        sizes.add((origin, int(leaf.computeStats().sizeInBytes())))
+    return sum(size for _, size in sizes)
 
 
 def _measured_bytes(rows: DataFrame) -> int:
@@ -60,15 +74,19 @@ def shuffle_width(rows: DataFrame) -> int:
     return max(cores, _settings(rows).numShufflePartitions())
 
 
-def _file_splits(rows: DataFrame) -> int:
-    """The number of tasks that will read the files behind ``rows``. Costs no Spark job."""
-    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
-    scans = (leaves.apply(n) for n in range(leaves.size()))
-    return sum(
-        scan.inputRDD().getNumPartitions()
-        for scan in scans
-        if scan.getClass().getSimpleName() == "FileSourceScanExec"
-    )
+def split_bytes(rows: DataFrame) -> int:
+    """How much of a file the session lets one task read."""
+    return _settings(rows).filesMaxPartitionBytes()
+
+
+def _planned_tasks(plan) -> int:
+    """The tasks that a physical plan gets from its file splits, or from a repartition of them."""
+    match plan.getClass().getSimpleName():
+        case "FileSourceScanExec":
+            return plan.inputRDD().getNumPartitions()
+        case "ShuffleExchangeExec":
+            return plan.outputPartitioning().numPartitions()
+    return sum(map(_planned_tasks, _items(plan.children())))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -80,10 +98,11 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or not _WORTH_SPREADING_BYTES < (size := source_bytes(rows)) < _UNKNOWN:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    full_splits = size // _settings(rows).filesMaxPartitionBytes()
+    full_splits = size // split_bytes(rows)
     if full_splits < cores:
         return rows.repartition(cores)
-    return rows.repartition(full_splits) if 0 < 2 * _file_splits(rows) <= full_splits else rows
+    n_tasks = _planned_tasks(rows._jdf.queryExecution().sparkPlan())
+    return rows.repartition(full_splits) if 0 < 2 * n_tasks <= full_splits else rows
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
