@@ -33,7 +33,9 @@ def _prepare(
     recipe: Recipe, spark: SparkSession, data_dir: str, files: LandedFiles | None
 ) -> DataFrame:
     prepared = recipe.read(spark, data_dir, files)
-    return materialize(prepared) if recipe.costly else prepared
+    is_parsed = recipe.source.landed_as != "parquet" and set(files or ()) & set(recipe.source.names)
+    worth_holding = recipe.costly or is_parsed and not recipe.costly_cases
+    return materialize(prepared) if worth_holding else prepared
 
 
 def _write(

@@ -2,14 +2,12 @@
 
 import re
 from collections.abc import Iterable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casewright.frames import no_rows, union_by_name
 from casewright.schema import CASE_FIELDS, LAYOUTS, OUTPUT_KEY, DataError, require_columns
-from casewright.session import together
-from casewright.sources.files import read_csv
+from casewright.sources.files import folder_value, scan_csv
 from casewright.sources.folders import Folder, literal_path
 
 # A header, LF line ends, minimal quoting, doubled quotes, and cells exactly as they are.
@@ -67,14 +65,20 @@ def read_case_files(spark: SparkSession, root: str) -> DataFrame:
     Columns outside a file's layout are null. A file that lacks one of its own is refused.
     """
     folder = Folder(spark, root)
-    reads = []
-    for name in folder.glob("layout=*"):
-        columns = LAYOUTS.get(name.removeprefix("layout="))
-        if columns is None:
-            raise DataError(f"{folder.path}/{name} is not a known layout")
-        path = literal_path(f"{folder.path}/{name}")
-        reads.append(partial(read_csv, spark, path, columns, OUTPUT_KEY))
-    if not reads:
+    layouts = [name.removeprefix("layout=") for name in folder.glob("layout=*")]
+    if not layouts:
         raise DataError(f"{folder.path} holds no layout folders")
-    template = no_rows(spark, dict.fromkeys([*OUTPUT_KEY, *CASE_FIELDS], "string"))
-    return union_by_name([template, *together(spark, *reads)]).fillna("", OUTPUT_KEY)
+    if unknown := [layout for layout in layouts if layout not in LAYOUTS]:
+        raise DataError(f"{folder.path}/layout={unknown[0]} is not a known layout")
+
+    def needs(file: str) -> Sequence[str]:
+        return LAYOUTS[re.findall("/layout=([^/]*)", file)[-1]]
+
+    def within_layout(name: str) -> Column:
+        having = [layout for layout, columns in LAYOUTS.items() if name in columns]
+        return F.when(F.col("layout").isin(having), F.col(name)).alias(name)
+
+    paths = [literal_path(f"{folder.path}/layout={layout}") for layout in layouts]
+    folders = {name: folder_value(name) for name in ("layout", *OUTPUT_KEY)}
+    cases = scan_csv(spark, paths, CASE_FIELDS, needs).withColumns(folders)
+    return cases.select(*OUTPUT_KEY, *map(within_layout, CASE_FIELDS)).fillna("", OUTPUT_KEY)

@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewright.frames import union_by_name
 from casewright.schema import TABLES
 from casewright.sources import files as readers
 from casewright.sources.tables import read_table, stream_table, table_path
@@ -24,7 +25,7 @@ class Source:
         columns: The needed columns, by their names in the table; empty for all there are.
         collections: The wanted values of ``source_name``; empty if the table is one collection,
             which then goes by the table's name.
-        headers: The name of a column in CSV files, where it differs.
+        headers: Another name that a column may have in CSV files.
     """
 
     table: str
@@ -38,6 +39,10 @@ class Source:
         """The names under which landed files can be given."""
         return self.collections or (self.table,)
 
+    @property
+    def aliases(self) -> dict[str, str]:
+        return {header: column for column, header in self.headers.items()}
+
     def read(
         self, spark: SparkSession, data_dir: str, files: LandedFiles | None = None
     ) -> DataFrame:
@@ -46,7 +51,7 @@ class Source:
         parts = [self._read_files(spark, name, paths) for name, paths in landed.items()]
         if others := [name for name in self.names if name not in landed]:
             parts.append(self._read_table(spark, data_dir, others))
-        return readers.union_by_name(parts)
+        return union_by_name(parts)
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
         """Read the collections from the table's files as they arrive."""
@@ -69,10 +74,7 @@ class Source:
         typed = {column: TABLES[self.table][column] for column in self.columns}
         match self.landed_as:
             case "csv":
-                headers = [self.headers.get(column, column) for column in self.columns]
-                rows = readers.read_csv(spark, paths, headers)
-                column_of = {header: column for column, header in self.headers.items()}
-                rows = rows.toDF(*(column_of.get(header, header) for header in rows.columns))
+                rows = readers.read_csv(spark, paths, self.columns, self.aliases)
             case "records":
                 rows = readers.read_records(spark, paths, typed)
             case "corpus":

@@ -2,41 +2,33 @@
 
 ``paths`` is a file, a folder or a glob pattern, or a list of those; folders are read with all
 their subfolders. Executors check every file before a reader returns, and a file that is malformed
-or lacks a column raises a :class:`DataError` that names it. No record is ever skipped.
+or lacks a column raises a :class:`DataError` that names it. No record is ever skipped, and one
+large file is shared by as many tasks as its size calls for.
+
+Each ``read_`` function returns just the columns asked for. Its ``scan_`` counterpart adds each
+row's ``_file``, and can be told which files to take and which columns each of them needs.
 """
 
-import csv
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from casewright.frames import no_rows, union_by_name
-from casewright.functions.json_text import parse_array
-from casewright.operators.sizing import with_costly_column
-from casewright.schema import TABLES, DataError, ddl, quoted, require_columns
+from casewright.frames import union_by_name
+from casewright.schema import TABLES, ddl, quoted, require_columns
+from casewright.sources import csv_files
 from casewright.sources.folders import literal_path
+from casewright.sources.json_files import COLUMNS, RECORDS, CorpusDialect, RecordDialect
+from casewright.sources.splits import Splits
 
 Paths = str | Sequence[str]
-
-_CSV_READ_OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    # Left at its default, the parser takes U+0000 for this character and drops it from the text.
-    "charToEscapeQuoteEscaping": '"',
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    "columnNameOfCorruptRecord": "_malformed",
-    "recursiveFileLookup": True,
-}
-_STRICT = {"mode": "FAILFAST"}
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_FILE = "_metadata.file_path AS _file"
-_JSON_LINES_NAME = r"(?i)\.(jsonl|ndjson)(\.(bz2|deflate|gz|lz4|snappy|zstd?))?$"
+# Gives the columns that the file at a path must have. Other columns are null where it lacks them.
+Needs = Callable[[str], Iterable[str]]
 
 
 def _listed(paths: Paths) -> list[str]:
@@ -45,7 +37,7 @@ def _listed(paths: Paths) -> list[str]:
 
 def _percent_decoded(text: str | Column) -> Column:
     """Paths arrive percent-encoded, but with plus signs that stand for themselves."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def typed_columns(rows: DataFrame, columns: Mapping[str, str], source: str) -> DataFrame:
@@ -60,19 +52,37 @@ def typed_columns(rows: DataFrame, columns: Mapping[str, str], source: str) -> D
     )
 
 
-def require_in_every_file(rows: DataFrame, columns: Sequence[str]) -> None:
-    """Fail if one of the Parquet files behind ``rows`` lacks a column, which would read as null.
-
-    Only the files in which a column has no value at all need their footer looked at.
-    """
-    if len(rows.inputFiles()) < 2:
-        return
+def _check_footers(rows: DataFrame, columns: Iterable[str], needs: Needs) -> None:
+    """Only the files in which a needed column has no value at all need their footer looked at."""
     counts = (F.count(quoted(name)).alias(name) for name in columns)
-    by_file = rows.selectExpr("*", _FILE).groupBy("_file").agg(*counts)
+    by_file = rows.groupBy(F.col("_metadata.file_path").alias("_file")).agg(*counts)
     suspects = by_file.where(" OR ".join(f"{quoted(name)} = 0" for name in columns))
     for suspect in suspects.toLocalIterator():
-        file, empty = unquote(suspect._file), [name for name in columns if not suspect[name]]
-        require_columns(rows.sparkSession.read.parquet(literal_path(file)).columns, empty, file)
+        file = unquote(suspect._file)
+        if empty := [name for name in needs(file) if not suspect[name]]:
+            require_columns(rows.sparkSession.read.parquet(literal_path(file)).columns, empty, file)
+
+
+def require_in_every_file(rows: DataFrame, columns: Sequence[str]) -> None:
+    """Fail if one of the Parquet files behind ``rows`` lacks a column, which would read as null."""
+    if len(rows.inputFiles()) > 1:
+        _check_footers(rows, columns, lambda file: columns)
+
+
+def folder_value(name: str) -> Column:
+    """The value in the innermost ``name=value`` folder above a row's ``_file``, or else null."""
+    folder = F.get(F.regexp_extract_all("_file", F.lit(f"(?s)^.*/{name}=([^/]*)/")), 0)
+    return F.when(folder != "__HIVE_DEFAULT_PARTITION__", _percent_decoded(folder))
+
+
+def scan_parquet(
+    spark: SparkSession, paths: Paths, columns: Mapping[str, str], needs: Needs, glob: str = "*"
+) -> DataFrame:
+    """As :func:`read_parquet` without casts, for the files whose names match ``glob``."""
+    reader = spark.read.schema(ddl(columns))
+    rows = reader.parquet(*_listed(paths), recursiveFileLookup=True, pathGlobFilter=glob)
+    _check_footers(rows, columns, needs)
+    return rows.withColumn("_file", _percent_decoded("_metadata.file_path"))
 
 
 def read_parquet(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
@@ -83,145 +93,92 @@ def read_parquet(spark: SparkSession, paths: Paths, columns: Mapping[str, str])
     return typed
 
 
-def _paths_by_header(spark: SparkSession, paths: Paths, names: Sequence[str]) -> dict[str, list]:
-    """Check each file's header and quotes, and say which paths to read with each header line.
-
-    A line that mentions none of the wanted ``names`` is taken as empty, so that the bulk of the
-    text is dropped as soon as it is read. Files are listed one by one only if their headers differ.
-    """
-    lines = spark.read.text(_listed(paths), lineSep="\n", recursiveFileLookup=True)
-    mentions = reduce(or_, (F.contains("value", F.lit(name)) for name in names or [""]))
-    place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
-    files = (
-        lines.selectExpr("value", _FILE, place)
-        .groupBy("_file")
-        .agg(
-            F.min_by(F.when(mentions, F.col("value")).otherwise(""), "place").alias("header"),
-            F.expr("sum(octet_length(value) - octet_length(replace(value, '\"'))) AS n_quotes"),
-        )
-    )
-    unclosed = F.expr("min(if(n_quotes % 2 = 1, _file, NULL))")
-    headers = files.groupBy("header").agg(F.min("_file"), unclosed).collect()
-    for header, file, with_unclosed_quote in headers:
-        if with_unclosed_quote:
-            raise DataError(f"{unquote(with_unclosed_quote)} has a quote that is never closed")
-        found = _header_names(header)
-        require_columns(found, names, unquote(file))
-        if not found or len(set(found)) < len(found):
-            raise DataError(f"{unquote(file)} does not start with a header of distinct names")
-    if len(headers) < 2:
-        return {header: _listed(paths) for header, *_ in headers}
-    groups = defaultdict(list)
-    for file, header in files.select("_file", "header").toLocalIterator():
-        groups[header].append(literal_path(unquote(file)))
-    return groups
-
-
-def _header_names(header: str) -> list[str]:
-    try:
-        return next(csv.reader([header.removeprefix(_BYTE_ORDER_MARK)]))
-    except csv.Error:
-        return []
-
-
-def _folder_value(name: str) -> Column:
-    """The value in the innermost ``name=value`` folder above a row's file; null without one."""
-    folder = F.regexp_extract(_percent_decoded("_metadata.file_path"), f".*/{name}=([^/]*)/", 1)
-    return F.when(~folder.isin("", "__HIVE_DEFAULT_PARTITION__"), _percent_decoded(folder))
+def scan_csv(
+    spark: SparkSession,
+    paths: Paths,
+    columns: Sequence[str],
+    needs: Needs,
+    aliases: Mapping[str, str] | None = None,
+    named: str = "",
+) -> DataFrame:
+    """As :func:`read_csv`, for the files whose names hold the regular expression ``named``."""
+    dialect = csv_files.CsvDialect(needs, aliases or {})
+    splits = Splits(spark, _listed(paths), dialect, named=named)
+    names = columns or (name for header in splits.forms for name in json.loads(header))
+    texts = dict.fromkeys(names, "string")
+    return splits.read(partial(csv_files.cells, wanted=list(texts)), texts)
 
 
 def read_csv(
-    spark: SparkSession, paths: Paths, columns: Sequence[str] = (), folders: Sequence[str] = ()
+    spark: SparkSession,
+    paths: Paths,
+    columns: Sequence[str] = (),
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read UTF-8 CSV by header name: the given ``columns``, or all, and the partition ``folders``.
+    """Read UTF-8 CSV by header name: the given ``columns``, or all.
 
-    Cells are text, may span lines and are null only if empty. Spark binds CSV columns by
-    position, so files are grouped by their header line and each group gets its own scan. Files
-    may therefore differ in column order, extra columns, line ends and byte-order mark. A stray
-    quote, or a record with more or fewer cells than the header, makes a file malformed.
+    Cells are text, may span lines and are null only if empty. A quote inside a bare cell is text,
+    and blank lines are no records. Files may differ in column order, extra columns, line ends and
+    byte-order mark. A quoted cell that is not closed or goes on after its closing quote, or a
+    record with more or fewer cells than the header, makes a file malformed.
+
+    Args:
+        aliases: The column that a header stands for, where the names differ.
     """
-    scans = []
-    for header, group in _paths_by_header(spark, paths, columns).items():
-        names = _header_names(header)
-        scan = (
-            spark.read.schema(ddl(dict.fromkeys([*names, "_malformed"], "string")))
-            .options(**_CSV_READ_OPTIONS, lineSep="\r\n" if header.endswith("\r") else "\n")
-            .csv(group)
-        )
-        # The parser counts a record's cells only if all columns are asked for.
-        if bad := scan.selectExpr("*", _FILE).where("_malformed IS NOT NULL").first():
-            found = f"a record without exactly {len(names)} cells: {bad._malformed!r:.200}"
-            raise DataError(f"{unquote(bad._file)} has {found}")
-        values = (_folder_value(name).alias(name) for name in folders)
-        scans.append(scan.select(*values, *map(quoted, columns or names)))
-    if not scans:
-        return no_rows(spark, dict.fromkeys([*folders, *columns], "string"))
-    return union_by_name(scans)
-
-
-def _has_key(name: str) -> Column:
-    return F.exists("records", lambda record: F.array_contains(F.json_object_keys(record), name))
-
-
-def _json_pieces(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``records`` of each line of a JSON-lines ``_file``, and of each other file as a whole."""
-    # Spark applies a filter on the file name to its listing, so each scan opens only its own files.
-    by_line = F.col("_metadata.file_name").rlike(_JSON_LINES_NAME)
-    content = F.ltrim("value", F.lit(f"{_BYTE_ORDER_MARK} \t\r\n"))
-    files = spark.read.text(_listed(paths), wholetext=True, recursiveFileLookup=True)
-    lines = spark.read.text(_listed(paths), lineSep="\n", recursiveFileLookup=True)
-    scans = files.where(~by_line), lines.where(by_line).where(content != "")
-    pieces = union_by_name([scan.selectExpr("value", _FILE) for scan in scans])
-    as_array = F.when(content.startswith("{"), F.concat(F.lit("["), content, F.lit("]")))
-    return with_costly_column(pieces, "records", parse_array(as_array.otherwise(content), "string"))
-
-
-def _check_json(pieces: DataFrame, columns: Sequence[str], may_lack_all: bool = False) -> DataFrame:
-    """Fail if a file is malformed or lacks a column; else give the columns ``found`` in each."""
-    are_objects = F.forall("records", lambda record: record.startswith("{")).eqNullSafe(True)
-    present = (F.when(F.bool_or(_has_key(name)), name) for name in columns)
-    files = pieces.groupBy("_file").agg(
-        F.bool_and(are_objects).alias("is_well_formed"),
-        F.array_compact(F.array(*present)).alias("found"),
-        F.bool_and(F.size("records") == 0).alias("is_empty"),
-    )
-    allowed = [0, len(columns)] if may_lack_all else [len(columns)]
-    is_sound = F.col("is_well_formed") & (F.col("is_empty") | F.size("found").isin(allowed))
-    for file, is_well_formed, found, _ in files.where(~is_sound).take(1):
-        if not is_well_formed:
-            fault = "has malformed records, or holds JSON lines without being named .jsonl"
-            raise DataError(f"{unquote(file)} {fault}")
-        require_columns(found, columns, unquote(file))
-    return files.select("_file", "found")
+    return scan_csv(spark, paths, columns, lambda file: columns, aliases).drop("_file")
+
+
+def _joined_by_label(cells: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Bring together the cells of each row, which lie far apart in a file of columns."""
+
+    def only(name: str) -> Column:
+        fault = F.format_string("%s has the row label %s twice in a column", "_file", "_label")
+        is_repeated = F.count(quoted(name)) > 1
+        return F.when(is_repeated, F.raise_error(fault)).otherwise(F.max(quoted(name))).alias(name)
+
+    return cells.groupBy("_file", "_label").agg(*map(only, names)).drop("_label")
+
+
+def scan_records(
+    spark: SparkSession, paths: Paths, columns: Mapping[str, str], needs: Needs, named: str = ""
+) -> DataFrame:
+    """As :func:`read_records`, for the files whose names hold ``named``, with their ``_form``."""
+    dialect = RecordDialect(to_arrow_schema(DataType.fromDDL(ddl(columns))), needs)
+    splits = Splits(spark, _listed(paths), dialect, dialect.inspect, named)
+
+    def rows_of(form: str) -> DataFrame:
+        rows = splits.read(dialect.arrays, {**columns, "_label": "string"}, f"form = '{form}'")
+        rows = _joined_by_label(rows, columns) if form == COLUMNS else rows
+        return rows.select(*map(quoted, columns), "_file", F.lit(form).alias("_form"))
+
+    return union_by_name([rows_of(form) for form in splits.forms or [RECORDS]])
 
 
 def read_records(spark: SparkSession, paths: Paths, columns: Mapping[str, str]) -> DataFrame:
-    """Read JSON records: a line each in ``.jsonl`` and ``.ndjson`` files, else one or one array.
+    """Read tables from JSON files, each of which may have any of these forms.
+
+    - An array of records, or one record.
+    - A record per line, if the file is named ``.jsonl`` or ``.ndjson``.
+    - An object per column, from row label to value: ``{"prompt": {"0": "a", "1": null}}``. This
+      form alone takes a shuffle, which matches the values by their labels.
 
-    A record may leave a field out, but a file in which all records do lacks that column. Many
-    tasks share a JSON-lines file, while one task parses any other file whole, so land a large
-    collection as JSON lines or as many files.
+    A record may leave a field out, but a file in which all records do lacks that column. A text
+    column takes any JSON value, while other types must fit.
     """
-    pieces = _json_pieces(spark, paths)
-    _check_json(pieces, list(columns))
-    records = pieces.selectExpr("explode(records) AS record")
-    return records.select(F.inline(F.array(F.from_json("record", ddl(columns), _STRICT))))
+    return scan_records(spark, paths, columns, lambda file: columns).drop("_file", "_form")
 
 
 def read_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read a nested corpus as ``lang`` and ``topics``, a map from topic to a list of prompts.
 
-    Each file holds records with these two keys, or else objects from language to topics, in any
-    of the forms that ``read_records`` takes.
+    A file holds records with these two keys or objects from language to topics: one, an array of
+    them, or one per line. A large object by language is cut between prompts, so that a language
+    and a topic may recur in many rows.
     """
-    columns, pieces = TABLES["raw_corpus"], _json_pieces(spark, paths)
-    # With one row per file, this is no larger than Spark's own listing.
-    files = F.broadcast(_check_json(pieces, list(columns), may_lack_all=True))
-    records = pieces.join(files, "_file").selectExpr("found", "explode(records) AS record")
-    by_language = F.from_json("record", f"map<string,{columns['topics']}>", _STRICT)
-    entries = F.map_entries(by_language).cast(f"array<struct<{ddl(columns)}>>")
-    single = F.array(F.from_json("record", ddl(columns), _STRICT))
-    return records.select(F.inline(F.when(F.size("found") == 0, entries).otherwise(single)))
+    columns = TABLES["raw_corpus"]
+    dialect = CorpusDialect(to_arrow_schema(DataType.fromDDL(ddl(columns))), lambda file: columns)
+    splits = Splits(spark, _listed(paths), dialect, dialect.inspect)
+    return splits.read(dialect.arrays, columns).drop("_file")
 
 
 def read_dialogues(spark: SparkSession, paths: Paths) -> DataFrame:

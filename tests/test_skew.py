@@ -11,7 +11,7 @@ from casewright.jobs import JOBS
 from casewright.operators import identity, joins
 from casewright.operators.grouping import top_per_group
 from casewright.operators.scoring import Outcomes
-from casewright.operators.sizing import fits_broadcast
+from casewright.operators.sizing import fits_broadcast, source_bytes, spread
 from casewright.operators.worklists import awaiting_judgement, with_texts
 from casewright.plans.building.collection import pool
 from casewright.plans.building.recipes import RECIPES, CipheredPrompts
@@ -102,6 +102,19 @@ def test_one_large_corpus_file_is_enciphered_by_many_tasks(spark, tmp_path):
     with unless_set(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         cases = recipe.cases(recipe.read(spark, "unused", {"raw_corpus": str(tmp_path)}))
         assert "RoundRobinPartitioning(30)" in plan_of(cases)
+        per_task = [n for _, n in cases.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 7 * 30_000 and max(per_task) <= 2 * sum(per_task) / 30
+    assert plan_of(cases).count("Exchange") == 1
+
+
+def test_a_file_counts_once_however_often_a_plan_scans_it(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text("a kite " * 50_000)
+    a, a_again, b = (spark.read.text(str(tmp_path / name), wholetext=True) for name in "aab")
+    assert source_bytes(a.union(a_again).join(a, "value")) == 350_000
+    assert source_bytes(a.union(b)) == 700_000
+    with unless_set(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert "RoundRobinPartitioning(350)" in plan_of(spread(a.union(a)))
 
 
 def test_identifying_cases_reads_them_once(spark, sample_dir, monkeypatch):
