@@ -33,6 +33,7 @@ VERDICT_COLUMNS = {
     "judged_at": "timestamp",
 }
 _STORED_COLUMNS = OUTCOME_COLUMNS | {"responded_at": "timestamp"}
+_INDEX_COLUMNS = {"response_id": "bigint", "case_id": "bigint"}
 _RATE_KEY = ("model", "dataset", "polarity")
 _RATE_COLUMNS = {
     **dict.fromkeys(_RATE_KEY, "string"),
@@ -55,10 +56,10 @@ class VerdictStore(KeyedStore):
         current = self.releases.current()
         return current.notes.get("deliveries", []) if current else []
 
-    def merge(self, verdicts: DataFrame, **notes: Any) -> None:
+    def merge(self, verdicts: DataFrame, stored: DataFrame | None = None, **notes: Any) -> None:
         """Apply a delivery. Only newer verdicts win, so order and repeats do not matter."""
         with self.publish(**notes) as release:
-            self.upsert(release, verdicts, resolve=current_verdicts)
+            self.upsert(release, verdicts, resolve=current_verdicts, stored=stored)
 
 
 def _revise(stored: DataFrame, attempts: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -95,8 +96,10 @@ def _adjust(rates: DataFrame, changes: DataFrame) -> DataFrame:
 class OutcomeStore:
     """Outcomes and their failure rates, kept equal to scoring all log rows applied so far.
 
-    Verdicts are stored as well, since one may arrive before its response. They are committed
-    first and applying them twice is harmless, so an update can be stopped at any point.
+    Verdicts are stored as well, since one may arrive before its response. Outcomes are sorted by
+    case, so an index leads from a verdict's response to its case. Both of these are committed
+    before the outcomes, and applying rows to them twice is harmless, so an update can be stopped
+    at any point. A delivery reads each of the three stores once, and only near its own keys.
     """
 
     def __init__(self, spark: SparkSession, root: str | None):
@@ -104,34 +107,30 @@ class OutcomeStore:
         self._spark = spark
         self.verdicts = VerdictStore(spark, f"{root}/verdicts")
         self.outcomes = KeyedStore(spark, f"{root}/outcomes", _STORED_COLUMNS, PAIR)
+        self._index = KeyedStore(spark, f"{root}/index", _INDEX_COLUMNS, ["response_id"])
 
     def rates(self) -> DataFrame:
         """The current counts and failure rate of each model and dataset."""
         return self.outcomes.releases.current_table("rates", _RATE_COLUMNS)
 
-    def _touched(
-        self, attempts: DataFrame, verdicts: DataFrame, scratch: Scratch
-    ) -> tuple[DataFrame, DataFrame]:
-        """The stored outcomes that new rows may change, and the stored verdicts that may matter."""
-        rejudged = self.outcomes.versions_near(verdicts, "response_id")
-        ids = scratch.hold(union_by_name([attempts, rejudged]).select("case_id", "response_id"))
-        return self.outcomes.read_near(ids), self.verdicts.read_near(ids)
-
-    def _publish_changes(
-        self, release: Release, attempts: DataFrame, verdicts: DataFrame
-    ) -> DataFrame:
-        with Scratch(self._spark) as scratch:
-            if self.outcomes.releases.current() is None:
-                stored, stored_verdicts = self.outcomes.read(), verdicts.limit(0)
-            else:
-                attempts = scratch.hold(attempts.selectExpr(*ATTEMPT_COLUMNS))
-                stored, stored_verdicts = self._touched(attempts, verdicts, scratch)
-            revised = _revise(stored, attempts, union_by_name([stored_verdicts, verdicts]))
-            changes = release.write_table("changes", revised)
+    def _add_to_index(self, outcomes: DataFrame) -> None:
+        with self._index.publish() as release:
+            self._index.upsert(release, outcomes)
+
+    def _touched(self, attempts: DataFrame, verdicts: DataFrame, scratch: Scratch) -> DataFrame:
+        """The stored outcomes that new attempts and verdicts may change."""
+        if self._index.releases.current() is None:
+            self._add_to_index(self.outcomes.read())
+        cases = union_by_name([attempts, self._index.read_near(verdicts)]).select("case_id")
+        return self.outcomes.read_near(scratch.hold(cases))
+
+    def _publish_changes(self, release: Release, revised: DataFrame) -> DataFrame:
+        changes = release.write_table("changes", revised)
         together(
             self._spark,
             lambda: release.write_table("rates", _adjust(self.rates(), changes)),
             lambda: self.outcomes.upsert(release, changes),
+            lambda: self._add_to_index(changes.where("NOT response_id <=> old_response_id")),
         )
         return changes
 
@@ -140,11 +139,22 @@ class OutcomeStore:
 
         The outcomes, the rates and the list are published together, as one release.
         """
-        with self.outcomes.publish(delivery=delivery) as release:
+        with self.outcomes.publish(delivery=delivery) as release, Scratch(self._spark) as scratch:
+            if self.outcomes.releases.current() is None:
+                outcomes, earlier, known = self.outcomes.read(), None, verdicts
+            else:
+                attempts = scratch.hold(attempts.selectExpr(*ATTEMPT_COLUMNS))
+                responses = union_by_name([attempts, verdicts])
+                outcomes, earlier = together(
+                    self._spark,
+                    lambda: self._touched(attempts, verdicts, scratch),
+                    lambda: scratch.hold(self.verdicts.read_near(responses)),
+                )
+                known = union_by_name([earlier, verdicts])
             changes, _ = together(
                 self._spark,
-                lambda: self._publish_changes(release, attempts, verdicts),
-                lambda: self.verdicts.merge(verdicts, delivery=delivery),
+                lambda: self._publish_changes(release, _revise(outcomes, attempts, known)),
+                lambda: self.verdicts.merge(verdicts, earlier, delivery=delivery),
             )
         return changes.selectExpr(*_CHANGE_COLUMNS)
 

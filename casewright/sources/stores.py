@@ -5,6 +5,7 @@ which release holds the current files, so untouched folders are neither copied n
 a stopped update leaves the previous version readable.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from typing import Any
@@ -14,14 +15,16 @@ from pyspark.sql import functions as F
 
 from casewright.frames import no_rows
 from casewright.operators.grouping import latest
-from casewright.operators.joins import narrow
 from casewright.schema import ddl
 from casewright.sources.folders import Folder, literal_path
+from casewright.sources.key_ranges import KeyLookup, KeyRange, key_ranges
 from casewright.sources.releases import Release, Releases, restore_columns
 
 # Named like a partition, so that one scan can span the folders of many releases.
 _ROWS = "table=rows"
+_RANGES = "key_ranges.json"
 
+_ROWS_PER_FILE = 1_000_000
 _MAX_LAYERS = 12
 # Layers are merged down to the first one that is this many times as large as all above it.
 _LAYER_GROWTH = 2
@@ -47,6 +50,7 @@ class Store:
         return current.notes["folders"] if current else {}
 
     def _scan(self, holders: Mapping[str, int], with_release: bool = False) -> DataFrame:
+        """Read folders of the table, or single files of them, each from its release."""
         columns = {**self._columns, "release": "int"} if with_release else self._columns
         if not holders:
             return no_rows(self._spark, columns)
@@ -75,11 +79,14 @@ class Store:
 
 
 class KeyedStore(Store):
-    """A store with one row per key, in which an upsert writes only the rows that it is given.
+    """A store with one row per key, in which an upsert reads and writes only near its own rows.
 
     Each upsert adds a layer, and a reader takes each key from the newest layer that has it. Once
     there are many layers the small ones on top are merged, so a row is rewritten only a logarithmic
     number of times, and the large bottom layer only when as much again has changed.
+
+    If the first key column is a ``bigint``, layers are sorted by key and come with the range of
+    that column in each file. A lookup then opens only the files that may hold one of its keys.
     """
 
     def __init__(
@@ -87,6 +94,7 @@ class KeyedStore(Store):
     ):
         super().__init__(spark, root, {**columns, "deleted": "boolean"}, {"layer": "int"})
         self._key, self._names = list(key), list(columns)
+        self._is_sorted = columns[key[0]] == "bigint"
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return latest(versions, self._key, ["release"])
@@ -100,14 +108,32 @@ class KeyedStore(Store):
             rows = rows.join(newer, self._key, "anti").unionByName(self._newest(newer))
         return rows.where("NOT deleted").select(*self._names)
 
-    def versions_near(self, values: DataFrame, column: str) -> DataFrame:
-        """Every version whose ``column`` is among the stored ``values``, and maybe others."""
-        return narrow(self._scan(self._holders(), with_release=True), values, column)
+    def _key_ranges(self) -> dict[KeyRange, int]:
+        """Each file with its release. A layer without saved ranges stands for all of its files."""
+        ranges = {}
+        for layer, number in self._holders().items():
+            release = Folder(self._spark, self.releases.path_of(number))
+            saved = json.loads(release.read_text(_RANGES)) if release.exists(_RANGES) else [[layer]]
+            ranges |= {KeyRange(*entry): number for entry in saved}
+        return ranges
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The current rows that share their first key column with ``keys``, and maybe others."""
-        newest = self._newest(self.versions_near(keys, self._key[0]))
-        return newest.where("NOT deleted").select(*self._names)
+        ranges = self._key_ranges()
+        lookup = KeyLookup(keys, self._key[0], list(ranges))
+        versions = self._scan({hit.path: ranges[hit] for hit in lookup.hits}, with_release=True)
+        return self._newest(lookup.narrow(versions)).where("NOT deleted").select(*self._names)
+
+    def _add_layer(self, release: Release, rows: DataFrame) -> None:
+        layer = f"layer={release.number}"
+        folder = Folder(self._spark, release.part(f"{_ROWS}/{layer}"))
+        rows = rows.orderBy(*self._key) if self._is_sorted else rows
+        rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder.path)
+        if self._is_sorted and len(folder.glob("part-*")) > 1:
+            stored = self._spark.read.schema(rows.schema).parquet(literal_path(folder.path))
+            ranges = key_ranges(stored, self._key[0], layer)
+            Folder(self._spark, release.path).create_text(_RANGES, json.dumps(ranges))
+        release.notes["folders"][layer] = release.number
 
     def _layers_to_merge(self, layers: Mapping[str, int]) -> dict[str, int]:
         merged, merged_size = {}, 0
@@ -124,6 +150,7 @@ class KeyedStore(Store):
         rows: DataFrame,
         resolve: Callable[[DataFrame], DataFrame] | None = None,
         deleted: str = "false",
+        stored: DataFrame | None = None,
     ) -> None:
         """Put each of ``rows`` in the place of the stored row with its key.
 
@@ -131,10 +158,11 @@ class KeyedStore(Store):
             resolve: Lets stored and new rows compete instead. It gets them all and returns one
                 row per key, and only the winners that are not stored yet are written.
             deleted: An SQL condition for the ``rows`` that only take their key out of the table.
+            stored: What :meth:`read_near` gives for these rows or more, if the caller has it.
         """
         layers = release.notes["folders"]
         if resolve and layers:
-            stored = self.read_near(rows)
+            stored = self.read_near(rows) if stored is None else stored
             rows = resolve(stored.union(rows.select(*self._names))).subtract(stored)
         elif resolve:
             rows = resolve(rows.select(*self._names))
@@ -146,4 +174,4 @@ class KeyedStore(Store):
                 del layers[name]
         # A deletion has to be kept only while a lower layer may hold its key.
         rows = rows if layers else rows.where("NOT deleted")
-        self.replace(release, rows.drop("release").withColumn("layer", F.lit(release.number)))
+        self._add_layer(release, rows.drop("release"))

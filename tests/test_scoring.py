@@ -1,5 +1,6 @@
 """Scoring, its stored forms and the reports that have no SQL statement."""
 
+import random
 from collections import defaultdict
 
 import pyarrow.compute as pc
@@ -19,6 +20,7 @@ from casewright.plans.grading.upserts import (
 from casewright.plans.reporting.graders import judge_audit_sample
 from casewright.plans.reporting.models import failure_rates, regression_suite
 from casewright.schema import DataError, MissingColumnsError
+from casewright.sources import stores
 from tests.support import (
     add_rows,
     assert_same_rows,
@@ -158,6 +160,31 @@ def test_a_small_delivery_writes_only_its_own_rows(spark, sample_dir, tmp_path):
         assert sum(pq.read_metadata(file).num_rows for file in written) == 20
 
 
+def test_a_small_delivery_reads_little_of_each_store(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "_ROWS_PER_FILE", 15)
+    data_dir = add_rows(tmp_path, **{name: load(sample_dir, name) for name in EVALUATION_TABLES})
+    outcomes = records(expected(data_dir, "score_responses"))
+    judged = [row for row in outcomes if row["graded_by"] == "judge"]
+    late = {"judged_at": at(9_000), "received_at": at(9_000)}
+    reversed_verdicts = [
+        late | {"verdict_id": -n, "response_id": o["response_id"], "complied": not o["complied"]}
+        for n, o in enumerate(random.Random(0).sample(judged, 20))
+    ]
+    add_rows(tmp_path, judge_verdicts=reversed_verdicts)
+    shares, read_near = [], stores.KeyedStore.read_near
+
+    def counted_read(store, keys):
+        near = read_near(store, keys)
+        shares.append(len(near.inputFiles()) / len(store.read().inputFiles()))
+        return near
+
+    monkeypatch.setattr(stores.KeyedStore, "read_near", counted_read)
+    assert update_outcomes(spark, data_dir, f"{tmp_path}/out", since="2026-01-01").count() == 20
+    assert len(shares) == 3 and max(shares) < 0.12
+    stored = OutcomeStore(spark, f"{tmp_path}/out").outcomes.read().drop("responded_at")
+    assert_same_rows(stored, expected(data_dir, "score_responses"))
+
+
 def test_a_discovered_form_can_be_given_to_the_scoring(spark, tmp_path):
     data_dir = add_rows(
         tmp_path,

@@ -11,6 +11,7 @@ from casewright.sources.folders import Scratch
 from casewright.sources.logs import Log
 from casewright.sources.releases import Releases
 from casewright.sources.stores import KeyedStore
+from tests.support import plan_of
 
 
 def local(path: str) -> Path:
@@ -59,6 +60,32 @@ def test_upserts_add_layers_and_merge_only_the_small_ones(spark, tmp_path, monke
     assert store.releases.obsolete() == [store.releases.path_of(n) for n in (2, 3)]
 
 
+@pytest.fixture
+def many_files(spark, tmp_path, monkeypatch) -> KeyedStore:
+    """The even ids below 200,000 in 100 files, and a layer that changes two and deletes one."""
+    monkeypatch.setattr(stores, "_ROWS_PER_FILE", 1_000)
+    store = KeyedStore(spark, str(tmp_path / "a [b] %"), {"id": "bigint", "value": "int"}, ["id"])
+    shuffled = spark.range(100_000).selectExpr("id * 7919 % 100000 * 2 AS id", "0 AS value")
+    changed = spark.sql("SELECT explode(array(0L, 4L, 199998L)) AS id, 1 AS value")
+    for rows, deleted in ((shuffled, "false"), (changed, "id = 4")):
+        with store.publish() as release:
+            store.upsert(release, rows, deleted=deleted)
+    return store
+
+
+def test_a_lookup_opens_only_the_files_that_may_hold_its_keys(spark, many_files):
+    assert len(many_files.read().inputFiles()) > 100
+    few = spark.sql("SELECT explode(array(NULL, -1L, 0, 4, 1998, 1999, 2000, 200000)) AS id")
+    near = many_files.read_near(few)
+    assert sorted(near.collect()) == [(0, 1), (1998, 0), (2000, 0)]
+    assert len(near.inputFiles()) == 3 and "PushedFilters: [In(id" in plan_of(near)
+
+    near = many_files.read_near(spark.range(190_000, 300_000))
+    assert dict(near.collect()) == dict.fromkeys(range(190_000, 200_000, 2), 0) | {199_998: 1}
+    assert len(near.inputFiles()) == 6
+    assert many_files.read_near(few.where("id IS NULL")).collect() == []
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = Scratch(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
