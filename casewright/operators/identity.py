@@ -1,5 +1,6 @@
 """Stable identities for rows that come without keys."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -14,32 +15,50 @@ _COPIES_PER_BLOCK = 50_000
 _DIGEST_DIGITS = 32
 
 
+def each_copy(counted: DataFrame, copies: str, number: str) -> DataFrame:
+    """Repeat each row as often as its positive ``copies`` say, with a ``number`` from 1.
+
+    A row with very many copies is generated in blocks, spread over the cluster.
+    """
+    few = counted.where(f"{copies} <= {_COPIES_PER_BLOCK}").selectExpr("*", "1L AS _first")
+    many = (
+        counted.where(f"{copies} > {_COPIES_PER_BLOCK}")
+        .selectExpr("*", f"explode(sequence(1L, {copies}, {_COPIES_PER_BLOCK}L)) AS _first")
+        .repartition(shuffle_width(counted))
+    )
+    numbers = f"sequence(_first, least({copies}, _first + {_COPIES_PER_BLOCK - 1}))"
+    return few.union(many).withColumn(number, F.expr(f"explode({numbers})")).drop("_first")
+
+
 def identify(cases: DataFrame) -> DataFrame:
     """Add ``case_id``: a digest of the row's text columns, a hyphen, and its number among copies.
 
     Ids depend on neither row order nor file split, and further rows never change them. A null
     adds nothing to the digest, so ids also survive new, empty columns.
 
-    Identical rows are counted on the map side and then generated anew, so no task has to sort
-    them. A row with very many copies is regenerated in blocks, spread over the cluster.
+    Identical rows are counted on the map side and then generated anew, so no task has to sort them.
     """
     names = sorted(cases.columns)
     fields = (f"'{name}:' || octet_length({name}) || ':' || {name}" for name in names)
     digest = f"left(sha2(concat_ws('', {', '.join(fields)}), 256), {_DIGEST_DIGITS})"
-    counted = measure(cases, cases.columns, _copies="count(*)")
-    few = counted.where(f"_copies <= {_COPIES_PER_BLOCK}").selectExpr("*", "1L AS _first")
-    many = (
-        counted.where(f"_copies > {_COPIES_PER_BLOCK}")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_BLOCK}L)) AS _first")
-        .repartition(shuffle_width(cases))
-    )
-    numbers = f"sequence(_first, least(_copies, _first + {_COPIES_PER_BLOCK - 1}))"
-    return (
-        few.union(many)
-        .withColumn("_digest", F.expr(digest))
-        .withColumn("_number", F.expr(f"explode({numbers})"))
-        .selectExpr("_digest || '-' || _number AS case_id", *cases.columns)
+    counted = measure(cases, cases.columns, _copies="count(*)", _digest=digest)
+    numbered = each_copy(counted, "_copies", "_number")
+    return numbered.selectExpr("_digest || '-' || _number AS case_id", *cases.columns)
+
+
+def places_within(rows: DataFrame, key: Sequence[str], order: str, copies: str) -> DataFrame:
+    """Add ``place``: the ``copies`` that come before a row within its ``key``, in a fixed order.
+
+    The rows of a key are dealt into slices by the column ``order``, which must tell them apart.
+    Each slice is counted through on its own, so a dominant key is shared by all tasks.
+    """
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(order), F.lit(shuffle_width(rows))))
+    by_key = f"PARTITION BY {', '.join(key)}"
+    starts = measure(sliced, [*key, "_slice"], n=f"sum({copies})").selectExpr(
+        *key, "_slice", f"sum(n) OVER ({by_key} ORDER BY _slice) - n AS _start"
     )
+    place = f"_start + sum({copies}) OVER ({by_key}, _slice ORDER BY {order}) - {copies} AS place"
+    return sliced.join(starts, [*key, "_slice"]).selectExpr(*rows.columns, place)
 
 
 def number_rows(stored: DataFrame, name: str, first: int) -> tuple[DataFrame, int]:
