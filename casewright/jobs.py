@@ -5,13 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from casewright.plans.auditing import cases, inputs
-from casewright.plans.building import collection, outputs
+from casewright.plans.building import collection, comparison, landing, outputs
 from casewright.plans.grading import evaluation, exchange, scoring, upserts
 from casewright.plans.learning import classifiers, ratings
 from casewright.plans.reporting import graders, models
 from casewright.streaming import intake, monitors
 
 _ALL = (
+    landing.load_landed_files,
     outputs.tactic_prompts,
     outputs.standard_behaviors,
     outputs.benign_lookalikes,
@@ -30,6 +31,7 @@ _ALL = (
     outputs.secret_summaries,
     outputs.build_all_outputs,
     collection.pool_cases,
+    comparison.compare_releases,
     collection.publish_cases,
     collection.refresh_case_store,
     collection.export_case_files,

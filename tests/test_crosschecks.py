@@ -14,6 +14,7 @@ ROWS_FOR_NO_INPUT = {
     "build_all_outputs": 24,
 }
 NEED_A_MODEL = ("collect_model_responses", "evaluate_fresh_build")
+ON_TABLES = [name for name in JOBS if name != "load_landed_files"]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,7 @@ def test_job_matches_its_sql(results, request, job, tables):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name not in NEED_A_MODEL])
+@pytest.mark.parametrize("job", [name for name in ON_TABLES if name not in NEED_A_MODEL])
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_job_accepts_empty_tables(results, job, tables):
     assert results[job, tables].result().num_rows == ROWS_FOR_NO_INPUT.get(job, 0)
