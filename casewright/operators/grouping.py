@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewright.functions.expressions import ColumnOrName
+from casewright.operators.sizing import shuffle_width
+
+_LISTS_PER_MERGE = 32
 
 
 def named(**expressions: str) -> list[Column]:
@@ -41,6 +44,21 @@ def top_per_group(
     return rows.withColumn(place, rank).where(f"{place} <= {int(limit)}")
 
 
+def top_per_large_group(
+    rows: DataFrame, by: Sequence[str], order: str, limit: int, identity: str
+) -> DataFrame:
+    """As :func:`top_per_group`, for limits beyond the thousand that Spark applies early.
+
+    A group's rows are dealt into lists by the column ``identity``. The lists are cut to the limit
+    and merged a few at a time, so no task sorts a whole group.
+    """
+    n_lists = shuffle_width(rows)
+    while n_lists > 1:
+        rows = top_per_group(rows, [*by, f"pmod(xxhash64({identity}), {n_lists})"], order, limit)
+        n_lists //= _LISTS_PER_MERGE
+    return top_per_group(rows, by, order, limit)
+
+
 def with_share(counts: DataFrame, within: Sequence[str], count: str) -> DataFrame:
     """Add ``share``, each row's part of its group's total count.
 

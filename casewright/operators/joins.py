@@ -27,6 +27,14 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     return dict(counts.where(is_hot).select(key, F.least(ways, F.lit(4 * width))).collect())
 
 
+def counted_hot_keys(rows: DataFrame, key: str) -> dict:
+    """As :func:`hot_keys`, but from exact counts, for a table of keys that is cheap to group."""
+    counts, width = rows.groupBy(key).count(), shuffle_width(rows)
+    ways = F.floor(F.col("count") * 8 * width / counts.agg(F.sum("count")).scalar())
+    is_hot = F.col(key).isNotNull() & (F.col("count") > 1) & (ways >= 4)
+    return dict(counts.where(is_hot).select(key, ways).collect())
+
+
 def flag_possible_matches(facts: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``, which is true for all facts whose key is in ``keys`` and false for most others.
 
@@ -57,6 +65,7 @@ def salted_join(
     *,
     salt_by: Sequence[str] = (),
     history: DataFrame | None = None,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to the one row of ``dimension`` with their key, shuffling both.
 
@@ -67,9 +76,11 @@ def salted_join(
         how: ``inner``, ``left``, ``semi`` or ``anti``.
         salt_by: Columns that tell the facts of one key apart, for a finer split.
         history: Rows in which to look for hot keys instead, as a stream cannot be sampled.
+        hot: The hot keys, if they are known already.
     """
     history = facts if history is None else history
-    hot = {} if history.isStreaming else hot_keys(history, key)
+    if hot is None and not history.isStreaming:
+        hot = hot_keys(history, key)
     if not hot:
         return facts.join(dimension, key, how)
     ways_of = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
