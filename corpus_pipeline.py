@@ -22,7 +22,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of copies and near copies."""
+    """Keep one row, that with the least id, of each group of copies and near copies.
+
+    Null and blank texts form one group, and a row with a null id stays only if no other can.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -40,7 +43,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``lossless`` and ``n_tokens`` to every row. A null text has no tokens."""
+    """Add ``token_ids``, ``lossless`` and ``n_tokens`` to every row.
+
+    Columns of those names are replaced. A null text has no tokens.
+    """
     encoded = tokenization.encode(docs, piece_model())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
