@@ -9,15 +9,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from casewright.llm.arrays import bounds_of, run_starts
 from casewright.llm.columns import text_or_empty
+from casewright.operators.sizing import shuffle_width
 
 # Functions see about this many bytes of text at a time, which bounds their working memory.
 _CHUNK_SIZE = 1 << 19
+_SHARDS_PER_TASK = 2
 
 
 class _WithCode:
@@ -67,6 +69,12 @@ def map_texts(
     return F.arrow_udf(apply, from_arrow_type(returns))(text_or_empty(text), *others)
 
 
+def by_shard(packed: DataFrame, n_shards: int) -> GroupedData:
+    """Group by the int column ``shard``. Unlike a hash, this gives all tasks equally many."""
+    n_tasks = max(shuffle_width(packed), -(-n_shards // _SHARDS_PER_TASK))
+    return packed.repartitionById(n_tasks, "shard").groupBy("shard")
+
+
 def struct_array(kind: pa.StructType, *fields) -> pa.StructArray:
     """Build a struct column from one list or array per field."""
     arrays = [pa.array(values, field.type) for values, field in zip(fields, kind, strict=True)]

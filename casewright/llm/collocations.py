@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from casewright.llm.columns import text_or_empty
 from casewright.llm.phrase_counts import BLOCK_BYTES, frequent_phrases
-from casewright.operators.grouping import measure, top_per_group
+from casewright.operators.grouping import measure, top_per_large_group
 from casewright.operators.joins import lookup
-from casewright.operators.sizing import shuffle_width
 
-_LISTS_PER_MERGE = 32
 _ORDER = "score DESC, a DESC, phrase"
 _PARTS = """
     transform(sequence(1, n_words - 1), k -> substring_index(phrase, ' ', k))
@@ -68,16 +66,6 @@ def _scored(parts: DataFrame, absorbed_percent: int) -> DataFrame:
     )
 
 
-def _ranked(scored: DataFrame, top: int) -> DataFrame:
-    """Rank by merging short lists, so that no task sorts all phrases of a language."""
-    n_lists = shuffle_width(scored)
-    while n_lists > 1:
-        one_list = ["lang", f"pmod(xxhash64(phrase), {n_lists})"]
-        scored = top_per_group(scored, one_list, _ORDER, top, "rank")
-        n_lists //= _LISTS_PER_MERGE
-    return top_per_group(scored, ["lang"], _ORDER, top, "rank")
-
-
 def mine_collocations(
     docs: DataFrame,
     min_count: int = 100,
@@ -108,5 +96,6 @@ def mine_collocations(
     lang = text_or_empty(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")))
     texts = docs.select(lang.alias("lang"), text_or_empty(text_column).alias("text"))
     counts = frequent_phrases(texts, min_count, max_words, block_bytes)
-    ranked = _ranked(_scored(_with_part_counts(counts), absorbed_percent), top)
-    return ranked.selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
+    scored = _scored(_with_part_counts(counts), absorbed_percent)
+    ranked = top_per_large_group(scored, ["lang"], _ORDER, top, "phrase")
+    return ranked.selectExpr("lang", "bigint(place) AS rank", "phrase", "a", "l", "r", "n", "score")

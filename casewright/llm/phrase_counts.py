@@ -5,14 +5,13 @@
 2. A phrase is a candidate if its bucket is heavy and, by the Apriori rule, the two phrases that are
    one word shorter pass as well. No frequent phrase can fail either test.
 3. The candidates are broadcast as a double-array trie. A cursor at every word advances level by
-   level, visits to accepting states are counted, and Spark sums the counts of all tasks.
+   level, visits to accepting states are counted, and the counts are summed shard by shard.
 
 Heavy buckets and candidates grow with the corpus, so both are broadcast in blocks of measured size,
 with one pass over the texts for each block.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,10 +22,9 @@ from pyspark.sql import functions as F
 
 from casewright.frames import union_by_name
 from casewright.llm.arrays import bounds_of, combine
-from casewright.llm.batches import chunks, lend
+from casewright.llm.batches import by_shard, chunks, lend
 from casewright.llm.double_array import ROOT, DoubleArrayTrie
 from casewright.llm.spans import Spans, end_to_end
-from casewright.operators.grouping import add_up
 from casewright.operators.sizing import shuffle_width, spread
 from casewright.sources.folders import Scratch
 
@@ -85,10 +83,11 @@ class _Tokens:
         groups = pa.table(key | {"n": np.arange(len(starts))}).group_by(list(key), False)
         return groups.aggregate([("n", "min")])["n_min"].to_numpy()
 
-    def phrases(self, starts: np.ndarray, length: int) -> pa.RecordBatch:
+    def spelled(self, starts: np.ndarray, length: int) -> pa.Array:
+        """Each phrase, then a tab, which no phrase holds, and then its language."""
         langs, *words = self._numbers(starts, length)
-        joined = pc.binary_join_element_wise(*map(self.vocabulary.take, words), " ")
-        return pa.record_batch({"lang": self.lang_names.take(langs), "phrase": joined})
+        phrases = pc.binary_join_element_wise(*map(self.vocabulary.take, words), " ")
+        return pc.binary_join_element_wise(phrases, self.lang_names.take(langs), "\t")
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[_Tokens]:
@@ -117,6 +116,10 @@ class _GrowingPhrases:
         return (self._hashes % self._n_buckets).view(np.int64)
 
 
+def _sharded(shards: np.ndarray, packed: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"shard": shards.astype(np.int32), "packed": packed})
+
+
 def _heavy_buckets(texts: DataFrame, n_shards: int, min_count: int, max_words: int) -> DataFrame:
     """Every ``bucket`` that at least ``min_count`` phrase occurrences fall in."""
 
@@ -130,7 +133,7 @@ def _heavy_buckets(texts: DataFrame, n_shards: int, min_count: int, max_words: i
             # Laid out by byte plane, the sorted buckets and their small counts compress well.
             as_bytes = records.astype("<i8").view(np.uint8).reshape(-1, 8)
             packed = [as_bytes[start:end].T.tobytes() for start, end in pairwise(bounds_of(sizes))]
-            yield pa.record_batch({"shard": shards, "packed": pa.array(packed, pa.binary())})
+            yield _sharded(shards, pa.array(packed, pa.binary()))
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         totals = np.zeros(1 << _SHARD_BITS, np.int64)
@@ -140,8 +143,8 @@ def _heavy_buckets(texts: DataFrame, n_shards: int, min_count: int, max_words: i
         heavy = np.flatnonzero(totals >= min_count)
         yield pa.record_batch({"bucket": key[0].as_py() << _SHARD_BITS | heavy})
 
-    counted = texts.mapInArrow(count, "shard long, packed binary")
-    return counted.groupBy("shard").applyInArrow(add_up, "bucket long")
+    counted = texts.mapInArrow(count, "shard int, packed binary")
+    return by_shard(counted, n_shards).applyInArrow(add_up, "bucket long")
 
 
 def _blocks(stored: DataFrame, row_bytes: str, key: str, limit: int) -> list[DataFrame]:
@@ -157,28 +160,50 @@ class _BucketBlock:
         self._heavy = np.sort(heavy["bucket"].to_numpy() // n_blocks)
         self._number, self._n_blocks = number, n_blocks
 
-    def nominate(self, batches: Batches, n_shards: int, max_words: int) -> Batches:
+    def _found(self, batches: Batches, n_shards: int, max_words: int) -> Iterator[pa.Table]:
         """The candidates in these buckets. Any bucket of another block may be heavy."""
         low_bits = (1 << _FILTER_BITS) - 1
         quick_test = np.zeros(low_bits + 1, bool)
         quick_test[self._heavy & low_bits] = True
         for tokens in _tokenized(batches):
-            phrases = _GrowingPhrases(tokens, n_shards)
+            phrases, found = _GrowingPhrases(tokens, n_shards), []
             for length in range(1, max_words + 1):
                 buckets, blocks = np.divmod(phrases.grow(), self._n_blocks)
                 is_ours, is_likely = blocks == self._number, quick_test[buckets & low_bits]
                 likely = np.flatnonzero(is_ours & is_likely)
                 likely = likely[tokens.one_of_each(phrases.starts[likely], length)]
-                found = self._heavy.take(np.searchsorted(self._heavy, buckets[likely]), mode="clip")
-                yield tokens.phrases(phrases.starts[likely[found == buckets[likely]]], length)
+                nearest = np.searchsorted(self._heavy, buckets[likely])
+                heavy = likely[self._heavy.take(nearest, mode="clip") == buckets[likely]]
+                spelled = tokens.spelled(phrases.starts[heavy], length)
+                found.append(pa.table({"bucket": buckets[heavy], "spelled": spelled}))
                 phrases.keep(is_likely | ~is_ours)
                 phrases.keep(np.diff(phrases.starts, append=-1) == 1)
+            yield pa.concat_tables(found)
+
+    def nominate(self, batches: Batches, n_shards: int, max_words: int, n_lists: int) -> Batches:
+        """Each candidate in a task's texts once, in lists that equal candidates always share."""
+        found = pa.schema({"bucket": pa.int64(), "spelled": pa.string()}).empty_table()
+        for more in self._found(batches, n_shards, max_words):
+            both = pa.concat_tables([found, more])
+            found = both.group_by(both.column_names, use_threads=False).aggregate([])
+        lists = found["bucket"].to_numpy() % n_lists
+        numbers, sizes = np.unique(lists, return_counts=True)
+        in_order = found["spelled"].take(np.argsort(lists)).combine_chunks()
+        yield _sharded(numbers, pa.ListArray.from_arrays(bounds_of(sizes), in_order))
+
+
+def _distinct_candidates(batches: Batches) -> Batches:
+    found = pa.array([], pa.string())
+    for batch in batches:
+        found = pa.chunked_array([found, batch["packed"].flatten()]).unique()
+    parts = pc.split_pattern(found, "\t", max_splits=1)
+    yield pa.record_batch({"lang": pc.list_element(parts, 1), "phrase": pc.list_element(parts, 0)})
 
 
 class _CandidateBlock:
     """Candidates in a trie whose keys are a language and then the words of a phrase."""
 
-    def __init__(self, candidates: pa.Table):
+    def __init__(self, candidates: pa.Table, n_shards: int):
         langs, phrases = (candidates[name].combine_chunks() for name in ("lang", "phrase"))
         split = pc.ascii_split_whitespace(pc.if_else(pc.equal(phrases, ""), None, phrases))
         symbols = pa.concat_arrays([langs, split.flatten()]).dictionary_encode()
@@ -187,7 +212,7 @@ class _CandidateBlock:
         keys = np.insert(word_symbols, bounds_of(n_words)[:-1], lang_symbols)
         self._alphabet = symbols.dictionary
         self._trie = DoubleArrayTrie(keys, bounds_of(n_words + 1), len(self._alphabet))
-        self._candidates = candidates
+        self._candidates, self._shard_size = candidates, len(candidates) // n_shards + 1
 
     def _symbols(self, values: pa.Array) -> np.ndarray:
         return pc.index_in(values, self._alphabet).fill_null(-1).to_numpy()
@@ -206,17 +231,21 @@ class _CandidateBlock:
             places, states = places.compress(runs_on) + 1, states.compress(runs_on)
 
     def count(self, batches: Batches) -> Batches:
-        """How often each ``candidate``, by its number, occurs in one task's texts."""
+        """How often each candidate occurs in a task's texts, as one vector cut into shards."""
         visits = np.zeros(self._trie.n_states, np.int64)
         for tokens in _tokenized(batches):
             visits += np.bincount(np.concatenate(list(self._visits(tokens))), minlength=len(visits))
         counts = visits[self._trie.accepting]
-        yield pa.record_batch({"candidate": np.flatnonzero(counts), "count": counts[counts > 0]})
+        bounds = np.append(np.arange(0, len(counts), self._shard_size), len(counts))
+        yield _sharded(np.arange(len(bounds) - 1), pa.ListArray.from_arrays(bounds, counts))
 
-    def spell_out(self, batches: Batches) -> Batches:
-        for batch in batches:
-            named = self._candidates.take(batch["candidate"])
-            yield from named.append_column("count", batch["count"]).to_batches()
+    def frequent(self, shard: int, batches: Batches, min_count: int) -> Batches:
+        """Sum a shard over all tasks, and name the candidates that reach ``min_count``."""
+        candidates = self._candidates.slice(shard * self._shard_size, self._shard_size)
+        vectors = (batch["packed"].flatten().to_numpy() for batch in batches)
+        totals = sum(counts.reshape(-1, len(candidates)).sum(axis=0) for counts in vectors)
+        counted = candidates.append_column("count", pa.array(totals))
+        yield from counted.filter(totals >= min_count).to_batches()
 
 
 def _candidates(
@@ -224,17 +253,20 @@ def _candidates(
 ) -> DataFrame:
     """A superset of the frequent phrases, and the empty phrase of each language that has any."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(shuffle_width(texts), text_bytes // _TEXT_BYTES_PER_SHARD)
+    width = shuffle_width(texts)
+    n_shards = max(width, text_bytes // _TEXT_BYTES_PER_SHARD)
     heavy = _heavy_buckets(spread(texts), n_shards, min_count, max_words)
     blocks = _blocks(scratch.hold_instead_of_shuffles(heavy), "8", "bucket", block_bytes)
 
     def nominated_by(number: int) -> DataFrame:
         block = _BucketBlock(blocks[number].toArrow(), number, len(blocks))
         with lend(texts.sparkSession, block) as lent:
-            found = spread(texts).mapInArrow(
-                lambda batches: lent.value.nominate(batches, n_shards, max_words), _PHRASE
+            lists = spread(texts).mapInArrow(
+                lambda batches: lent.value.nominate(batches, n_shards, max_words, width),
+                "shard int, packed array<string>",
             )
-            return scratch.hold_instead_of_shuffles(found.distinct())
+            found = by_shard(lists, width).applyInArrow(_distinct_candidates, _PHRASE)
+            return scratch.hold_instead_of_shuffles(found)
 
     phrases = union_by_name([nominated_by(number) for number in range(len(blocks))])
     return phrases.union(scratch.hold(phrases.selectExpr("lang", "'' AS phrase").distinct()))
@@ -252,19 +284,19 @@ def frequent_phrases(
     Args:
         block_bytes: How much is collected and broadcast at a time. It never changes the result.
     """
-    spark = texts.sparkSession
+    spark, width = texts.sparkSession, shuffle_width(texts)
     results = Scratch(spark)
 
     def counts_of(block: DataFrame) -> DataFrame:
-        with lend(spark, _CandidateBlock(block.toArrow())) as lent:
+        def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+            return lent.value.frequent(key[0].as_py(), batches, min_count)
+
+        with lend(spark, _CandidateBlock(block.toArrow(), width)) as lent:
             by_task = spread(texts).mapInArrow(
-                lambda batches: lent.value.count(batches), "candidate long, count long"
-            )
-            totals = add_up(by_task, ["candidate"], "count").where(F.col("count") >= min_count)
-            named = totals.mapInArrow(
-                lambda batches: lent.value.spell_out(batches), f"{_PHRASE}, count long"
+                lambda batches: lent.value.count(batches), "shard int, packed array<long>"
             )
-            return results.hold_instead_of_shuffles(named)
+            totals = by_shard(by_task, width).applyInArrow(add_up, f"{_PHRASE}, count long")
+            return results.hold_instead_of_shuffles(totals)
 
     with Scratch(spark) as scratch:
         candidates = _candidates(texts, min_count, max_words, block_bytes, scratch)
