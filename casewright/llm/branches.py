@@ -1,4 +1,7 @@
-"""Which branches of a page stay, given what the site's style tree knows about each of its nodes."""
+"""How important each branch of a page is, given what the site's style tree knows about its nodes.
+
+Entropy measures the importance. What the markup and the layout suggest only scales it, as a prior.
+"""
 
 from collections.abc import Sequence
 from statistics import fmean
@@ -8,6 +11,8 @@ from casewright.llm import dom
 
 # How much of a node's importance comes from its children, per style that the node has.
 _ATTENUATION = 0.9
+# The priors of a branch with a hint of furniture in its name, and of one that looks like furniture.
+_HINTED_PRIOR, _FURNITURE_PRIOR = 0.6, 0.2
 _MAX_LINK_SHARE = 0.6
 # Text that every page repeats still outweighs no text.
 _LEAST_IMPORTANCE = 0.01
@@ -32,6 +37,7 @@ class SiteNode(NamedTuple):
 
     parent: int
     role: int
+    suspicion: int
     prose_until: int
     pages: int
     styles: int
@@ -47,6 +53,8 @@ class Branch:
 
     Attributes:
         is_proven: Whether enough pages have the node for its statistics to count.
+        prior: What its names make of its importance. A site's statistics overrule the name of a
+            fixed part, which then is a mere hint.
         importance: Its presentation and its children's importance, blended.
         peak: The highest importance in the branch.
         mass: Its characters outside links, weighted by their importance.
@@ -59,6 +67,11 @@ class Branch:
         self.position, self.parent, self.prose_until = position, node.parent, node.prose_until
         self.role, self.children, self.is_proven = node.role, children, is_proven
         self.content = node.content if is_proven else 1.0
+        is_declared = node.role in (dom.ARTICLE, dom.MAIN, dom.HEADLINE)
+        self.prior = _HINTED_PRIOR if node.suspicion and not is_declared else 1.0
+        self.is_furniture = node.role == dom.FURNITURE or (
+            node.suspicion == dom.NAMED_FIXED and not (is_proven or is_declared)
+        )
         self.chars = node.chars + sum(child.chars for child in children)
         self.link_chars = node.link_chars + sum(child.link_chars for child in children)
         self.blocks = node.blocks + sum(child.blocks for child in children)
@@ -109,7 +122,8 @@ def _grow(nodes: Sequence[SiteNode], min_pages: int) -> list[Branch]:
         n_boxes = sum(child.role in _BOXES for child in branch.children)
         holds_all = branch.chars > _NEARLY_ALL * page_chars and n_boxes > 0 and branch.blocks > 2
         wraps_page = dom.MAIN in branch.roles or is_titled and holds_most or holds_all
-        if position and (node.role != dom.FURNITURE or wraps_page):
+        if position and (not branch.is_furniture or wraps_page):
+            branch.prior = 1.0 if wraps_page else branch.prior
             children[node.parent].append(branch)
         branches.append(branch)
     return branches[::-1]
@@ -164,15 +178,22 @@ def _front_matter(branches: list[Branch], path: list[Branch], threshold: float)
     return [*list(filter(is_title, headings))[-1:], *filter(is_lead, siblings)]
 
 
-def kept_nodes(nodes: Sequence[SiteNode], threshold: float, min_pages: int) -> list[bool]:
-    """Whether each node's own text is part of the page's main text.
+class Rating(NamedTuple):
+    """The importance of a node's own text, and whether its blocks are also judged one by one."""
+
+    importance: float
+    judges_blocks: bool = False
+
+
+def rate_nodes(nodes: Sequence[SiteNode], threshold: float, min_pages: int) -> list[Rating]:
+    """Rate each node of a page. No node of the main branch is rated above a branch that holds it.
 
     The main branch is the deepest one that still holds the bulk of the text, weighted by
-    importance. Within it, a branch goes if nothing in it reaches ``threshold``, if it is mostly
-    links, or if it only borders on the text. Plain paragraphs, lists and headings share the fate
-    of their parent, and the cells of a data table that of the table.
+    importance. Branches outside it get the prior of furniture, and so do those inside that are
+    mostly links or only border on the text. Plain paragraphs, lists and headings are rated as their
+    parent, since their blocks are judged one by one, and the cells of a data table as the table.
     """
-    branches, kept = _grow(nodes, min_pages), [False] * len(nodes)
+    branches = _grow(nodes, min_pages)
     path = branches[:1]
     while path[-1].role != dom.ARTICLE and (child := _dominant_child(path[-1])):
         path.append(child)
@@ -180,18 +201,21 @@ def kept_nodes(nodes: Sequence[SiteNode], threshold: float, min_pages: int) -> l
     is_declared = bool(main.roles & {dom.ARTICLE, dom.MAIN})
     fringes = set() if is_declared else main.fringes()
 
-    def stays(branch: Branch) -> bool:
+    def importance(branch: Branch) -> float:
         if branch.mass > main.mass / 2 and branch.role != dom.PROSE:
-            return is_declared or not branch.is_link_list() or bool(branch.children)
-        is_noise = branch.peak < threshold and branch.role not in (dom.PROSE, dom.HEADLINE)
-        return not (is_noise or branch.is_link_list() or branch in fringes)
-
-    if not stays(main) or main.peak < threshold and not is_declared:
-        return kept
-    pending = [(branch, False) for branch in (main, *_front_matter(branches, path, threshold))]
+            is_text = is_declared or not branch.is_link_list() or branch.children
+            return 1.0 if is_text else _FURNITURE_PRIOR * branch.peak
+        peak = 1.0 if branch.role in (dom.PROSE, dom.HEADLINE) else branch.peak
+        is_aside = branch.is_link_list() or branch in fringes
+        return peak * (_FURNITURE_PRIOR if is_aside else branch.prior)
+
+    ratings = [Rating(_FURNITURE_PRIOR * branch.content) for branch in branches]
+    top = min(importance(main), 1.0 if is_declared else main.peak)
+    pending = [(branch, top, False) for branch in (main, *_front_matter(branches, path, threshold))]
     while pending:
-        branch, in_table = pending.pop()
-        kept[branch.position] = True
+        branch, above, in_table = pending.pop()
         in_table |= branch.role == dom.TABLE and (is_declared or branch.mass <= main.mass / 2)
-        pending += [(child, in_table) for child in branch.children if in_table or stays(child)]
-    return kept
+        ratings[branch.position] = Rating(above, branch.is_proven and not in_table)
+        for child in branch.children:
+            pending.append((child, above if in_table else min(above, importance(child)), in_table))
+    return ratings

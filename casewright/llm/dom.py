@@ -13,8 +13,12 @@ from html.parser import HTMLParser
 import xxhash
 
 # What the markup says an element is. PROSE is a paragraph, heading or list without a class, and a
-# SECTION is declared as one or repeats the class of an earlier sibling.
+# SECTION is declared as one or repeats the class of an earlier sibling. FURNITURE is declared by
+# its tag, or named as something that differs from page to page, which entropy cannot show.
 CONTAINER, PROSE, STYLED_PROSE, HEADLINE, TABLE, SECTION, ARTICLE, MAIN, FURNITURE = range(9)
+# What its class, id and role suggest: nothing, a hint such as ``social-impact``, a part of the
+# template such as ``cookie-bar``, or a part that varies such as ``comment-list``.
+UNSUSPECTED, HINTED, NAMED_FIXED, NAMED_VARYING = range(4)
 
 _PROSE_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption caption summary".split()
@@ -36,14 +40,24 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead"},
 }
-_ENDED_BY_ANY_BLOCK = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ENDED_BY_ANY_BLOCK = _HEADING_TAGS | {"p"}
 # Words in a class, id or role that name a page's furniture rather than its content.
-_FURNITURE_WORDS = frozenset(
-    """ad adbox ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookiebar cookies copyright foot
-    footer gdpr header login mainmenu masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo recommended related replies reply share sidebar signup social sponsor
-    sponsored subnav subscribe toolbar topbar topnav trending""".split()
+_VARYING_WORDS = frozenset(
+    """ad adbox ads advert advertisement advertising adverts aside breadcrumb breadcrumbs comment
+    comments complementary contentinfo footer mainmenu nav navbar navigation pagination promo
+    recommended related replies reply sidebar sponsor sponsored subnav topnav trending""".split()
+)
+_FURNITURE_WORDS = _VARYING_WORDS | frozenset(
+    """banner consent cookie cookiebar cookies copyright foot gdpr header login masthead menu modal
+    newsletter notice popup share signup social subscribe toolbar topbar""".split()
+)
+# Words that say where such a part is or how it is built, and do not change what it is.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box btn button buttons col column container
+    content entry form global icon icons inline inner item items js left link links list main module
+    outer page panel post posts primary reader right secondary section site slot stories text thread
+    top unit user widget wrap wrapper""".split()
 )
 # Headings with which such a part of the page may open instead.
 _FURNITURE_HEADING = re.compile(
@@ -70,9 +84,11 @@ class Node:
     id: int
     parent: int
     role: int
+    suspicion: int = UNSUSPECTED
     style: list[int] = field(default_factory=list)
     link_chars: int = 0
     prose_until: int = 0
+    is_heading: bool = False
 
 
 @dataclass(slots=True)
@@ -80,6 +96,7 @@ class _OpenElement:
     tag: str
     id: int = 0
     role: int = CONTAINER
+    suspicion: int = UNSUSPECTED
     unread: bool = False
     children: dict[str, int] = field(default_factory=dict)
 
@@ -117,37 +134,44 @@ class Page(HTMLParser):
     def parse_html_declaration(self, i: int) -> int:
         return self.parse_bogus_comment(i)
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str | None]) -> bool:
+    def _suspicion(self, tag: str, attributes: dict[str, str | None]) -> int:
+        """The strongest that any of an element's names arouses."""
         # The id of a heading or paragraph is an anchor, often made of its own words.
         keys = ("class", "role") if tag in _ENDED_BY_ANY_BLOCK else ("class", "role", "id")
-        names = " ".join(attributes.get(key) or "" for key in keys)
-        words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
-        if self._open_tags["article"] or words & {"entry", "post", "article", "content"}:
-            words.discard("header")
-        return not words.isdisjoint(_FURNITURE_WORDS) and not self._open_tags["pre"]
+        names, strongest = " ".join(attributes.get(key) or "" for key in keys), UNSUSPECTED
+        for name in () if self._open_tags["pre"] else _STATE_CLASS.sub("", names).split():
+            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            if self._open_tags["article"] or words & {"entry", "post", "article", "content"}:
+                words.discard("header")
+            if words & _FURNITURE_WORDS:
+                named = NAMED_VARYING if words & _VARYING_WORDS else NAMED_FIXED
+                is_compound = words - _FURNITURE_WORDS - _LAYOUT_WORDS
+                strongest = max(strongest, HINTED if is_compound else named)
+        return strongest
 
-    def _role(self, tag: str, attributes: dict[str, str | None]) -> int:
+    def _role(self, tag: str, attributes: dict[str, str | None], suspicion: int) -> int:
         if tag == "h1":
             return HEADLINE
         if tag == "main" or attributes.get("role") == "main":
             return MAIN
         if tag == "header" and self._open_tags["article"]:
             return SECTION
-        if tag in _FURNITURE_TAGS or attributes and self._is_furniture(tag, attributes):
+        if tag in _FURNITURE_TAGS or suspicion == NAMED_VARYING:
             return FURNITURE
         if tag in _PROSE_TAGS:
             return STYLED_PROSE if attributes.get("class") else PROSE
         return {"article": ARTICLE, "section": SECTION, "table": TABLE}.get(tag, CONTAINER)
 
     def _push_block(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent, label, role = self._open[-1], tag, self._role(tag, attributes)
+        suspicion = self._suspicion(tag, attributes) if attributes else UNSUSPECTED
+        parent, label, role = self._open[-1], tag, self._role(tag, attributes, suspicion)
         if names := attributes.get("class") or tag not in _PROSE_TAGS and attributes.get("id"):
             label += "." + _SERIAL_NUMBER.sub("", names.strip().partition(" ")[0])
         if tag not in _PROSE_TAGS:
             ordinal = parent.children[label] = parent.children.get(label, 0) + 1
             label += f"#{ordinal}"
             role = SECTION if role == CONTAINER and names and ordinal > 1 else role
-        self._push(_OpenElement(tag, name_of(label, parent.id), role))
+        self._push(_OpenElement(tag, name_of(label, parent.id), role, suspicion))
 
     def _push(self, element: _OpenElement) -> None:
         self._open.append(element)
@@ -169,7 +193,7 @@ class Page(HTMLParser):
         position = self._positions[self._open[depth].id]
         for element in self._open[depth + 1 :]:
             self.nodes[position].style.append(element.id)
-            self.nodes.append(Node(element.id, position, element.role))
+            self.nodes.append(Node(element.id, position, element.role, element.suspicion))
             position = self._positions[element.id] = len(self.nodes) - 1
         return position
 
@@ -182,6 +206,7 @@ class Page(HTMLParser):
             position = self._position_of_open_element()
             node = self.nodes[position]
             node.link_chars += min(self._link_chars, len(text))
+            node.is_heading = self._open[-1].tag in _HEADING_TAGS
             if node.role in (PROSE, STYLED_PROSE):
                 self.nodes[node.parent].prose_until = len(self.nodes)
             self.blocks.append((position, text))
@@ -213,7 +238,7 @@ class Page(HTMLParser):
         if "hidden" in attributes or "display:none" in style or "visibility:hidden" in style:
             return True
         is_styled_inline = tag not in _BLOCK_TAGS and "class" in attributes
-        return is_styled_inline and self._is_furniture(tag, attributes)
+        return is_styled_inline and self._suspicion(tag, attributes) == NAMED_VARYING
 
     def _handle_void(self, tag: str) -> None:
         """One line break is a space; a rule, or a second break, ends the block."""

@@ -2,25 +2,30 @@
 
 The trees of all pages of a host are merged into one. What a site repeats has low entropy there:
 a node whose children are always laid out alike, and text whose phrases recur from page to page.
-Such branches are removed from each page. Markup that names a menu, an advert or reader comments
-is believed as well, since those can differ on every page and a small site shows no repetition.
+Such branches are removed from each page, and so is any single block that is made of the phrases of
+the site's template. Names in the markup are only a prior. They settle what entropy cannot show:
+adverts and reader comments that differ on every page, and the furniture of a site with few pages.
 
 The merged tree is a table with a row per node, built by aggregation, so no host is ever gathered
-in one task. Pages with the same nodes share a layout, and each layout is pruned once.
+in one task. Pages with the same nodes share a layout, and each layout is rated once.
 """
 
 import re
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterator
+from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from casewright.llm.batches import map_texts, struct_array
-from casewright.llm.branches import SiteNode, kept_nodes
+from casewright.llm.branches import SiteNode, rate_nodes
 from casewright.llm.columns import spare_name
 from casewright.llm.dom import Page, name_of
 from casewright.llm.url_filter import host_of
+from casewright.operators.grouping import measure
 from casewright.operators.joins import lookup, salted_join
 from casewright.operators.sizing import spread
 from casewright.sources.folders import Scratch
@@ -28,36 +33,47 @@ from casewright.sources.folders import Scratch
 _PHRASE_END = re.compile(r"[.!?:;|·•–—] ")
 _NUMBER = re.compile("[0-9]+")
 _LONG, _INT = pa.int64(), pa.int32()
+_NODE = {"id": _LONG, **dict.fromkeys(("parent", "role", "suspicion", "prose_until"), _INT)}
+_AMOUNTS = ("chars", "link_chars", "blocks", "phrase_chars")
 _PARSED = pa.struct(
     {
         "layout": _LONG,
-        "nodes": pa.list_(
-            pa.struct({"id": _LONG, "parent": _INT, "role": _INT, "prose_until": _INT})
-        ),
-        "uses": pa.list_(
-            pa.struct(
-                {"id": _LONG, "style": _LONG, "chars": _INT, "link_chars": _INT, "blocks": _INT}
-            )
-        ),
+        "nodes": pa.list_(pa.struct(_NODE)),
+        "uses": pa.list_(pa.struct({"id": _LONG, "style": _LONG, **dict.fromkeys(_AMOUNTS, _INT)})),
         "phrases": pa.list_(pa.struct({"id": _LONG, "phrase": _LONG, "size": _INT})),
-        "blocks": pa.list_(pa.struct({"node": _INT, "text": pa.string()})),
+        "blocks": pa.list_(pa.struct({"node": _INT, "heading": pa.bool_(), "text": pa.string()})),
     }
 )
+_RATED = pa.struct(
+    {
+        "importance": pa.list_(pa.float64()),
+        "template": pa.list_(pa.struct({"node": _INT, "phrase": _LONG, "entropy": pa.float64()})),
+    }
+)
+# A shorter block is a label or a word that pages share by chance, and is not judged on its own.
+_LEAST_JUDGED_CHARS = 12
+
+
+def _phrases(block: str) -> Iterator[tuple[int, int]]:
+    """The name and the size of each phrase. Within words, all numbers are alike."""
+    for phrase in _PHRASE_END.split(block):
+        phrase = _NUMBER.sub("0", phrase) if any(map(str.isalpha, phrase)) else phrase
+        yield name_of(phrase), len(phrase) + 1
 
 
 def _describe(page: Page) -> tuple:
-    chars, blocks, phrases = [0] * len(page.nodes), [0] * len(page.nodes), {}
+    chars, blocks, phrases = [0] * len(page.nodes), [0] * len(page.nodes), defaultdict(dict)
     for node, text in page.blocks:
         chars[node], blocks[node] = chars[node] + len(text), blocks[node] + 1
-        for phrase in _PHRASE_END.split(text):
-            phrase = _NUMBER.sub("0", phrase) if any(map(str.isalpha, phrase)) else phrase
-            phrases[page.nodes[node].id, name_of(phrase), len(phrase) + 1] = None
-    nodes = [(node.id, node.parent, node.role, node.prose_until) for node in page.nodes]
+        phrases[node].update(_phrases(text))
+    nodes = [(n.id, n.parent, n.role, n.suspicion, n.prose_until) for n in page.nodes]
     uses = [
-        (node.id, name_of(repr(node.style)), own_chars, node.link_chars, own_blocks)
-        for node, own_chars, own_blocks in zip(page.nodes, chars, blocks)
+        (n.id, name_of(repr(n.style)), chars[k], n.link_chars, blocks[k], sum(phrases[k].values()))
+        for k, n in enumerate(page.nodes)
     ]
-    return name_of(repr(nodes)), nodes, uses, list(phrases), page.blocks
+    listed = [(page.nodes[k].id, *phrase) for k, own in phrases.items() for phrase in own.items()]
+    texts = [(node, page.nodes[node].is_heading, text) for node, text in page.blocks]
+    return name_of(repr(nodes)), nodes, uses, listed, texts
 
 
 def _parse(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
@@ -67,57 +83,128 @@ def _parse(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
     return struct_array(_PARSED, *zip(*map(_describe, pages)))
 
 
-def _style_tree(parsed: DataFrame) -> DataFrame:
-    """One row per node ``id`` of every ``site``, with the statistics of a ``SiteNode``."""
-    amounts = ("chars", "link_chars", "blocks")
+def _style_tree(parsed: DataFrame, min_pages: int, scratch: Scratch) -> DataFrame:
+    """One row per node ``id`` of every ``site``, with the statistics of a ``SiteNode``.
+
+    Its ``template`` has the phrases that over half of its pages hold, each with its entropy. They
+    are thus at most twice as many as the phrases of an average page.
+    """
+
+    def to_base_pages(entropy: Column) -> Column:
+        return F.round(F.coalesce(F.try_divide(entropy, F.ln("pages")), F.lit(0.0)), 9)
+
     styles = (
         parsed.select(F.col("nodes")[0]["id"].alias("site"), F.inline("uses"))
         .groupBy("site", "id", "style")
-        .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in amounts))
+        .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in _AMOUNTS))
     )
     nodes = styles.groupBy("site", "id").agg(
         F.sum("n").alias("pages"),
         F.count("*").alias("styles"),
         F.expr("ln(sum(n)) - sum(n * ln(n)) / sum(n)").alias("style_entropy"),
-        *((F.sum(name) / F.sum("n")).alias(name) for name in amounts),
+        *((F.sum(name) / F.sum("n")).alias(name) for name in _AMOUNTS),
     )
-    phrases = parsed.select(F.inline("phrases")).groupBy("id", "phrase")
-    phrases = phrases.agg(F.count("*").alias("n"), F.sum("size").alias("weight"))
-    phrase_entropy = F.expr("sum(weight * ln(n)) / sum(weight)").alias("phrase_entropy")
-
-    def to_base_pages(entropy: str) -> Column:
-        return F.coalesce(F.try_divide(entropy, F.ln("pages")), F.lit(0.0))
-
-    return nodes.join(phrases.groupBy("id").agg(phrase_entropy), "id", "left").withColumns(
+    nodes = scratch.hold(nodes)
+    phrases = parsed.select(F.inline("phrases"))
+    repeated = measure(phrases, ["id", "phrase"], n="count(*)", weight="sum(size)").where("n > 1")
+    sizes = nodes.select("id", "pages")
+    in_template = (2 * F.col("n") > F.col("pages")) & (F.col("n") >= min_pages)
+    entry = F.struct("phrase", to_base_pages(F.ln("n")).alias("entropy"))
+    repetition = (
+        lookup(repeated, sizes, "id", salt_by=["phrase"], history=phrases)
+        .groupBy("id")
+        .agg(
+            F.expr("sum(weight * ln(n))").alias("weighted"),
+            F.collect_list(F.when(in_template, entry)).alias("template"),
+        )
+    )
+    tree = nodes.join(repetition, "id", "left").withColumns(
         {
-            "presentation": F.round(to_base_pages("style_entropy"), 9),
-            "content": F.round(1 - to_base_pages("phrase_entropy"), 9),
+            "presentation": to_base_pages(F.col("style_entropy")),
+            "content": 1 - to_base_pages(F.expr("try_divide(weighted, phrase_chars * pages)")),
         }
     )
+    return scratch.hold_instead_of_shuffles(tree)
 
 
-def _pruned_layouts(
+def _rated_layouts(
     parsed: DataFrame, tree: DataFrame, threshold: float, min_pages: int
 ) -> DataFrame:
-    """Each ``layout`` with whether each of its nodes is ``kept``."""
+    """Each ``layout`` with its nodes' ``importance``, and the ``template`` of those that stay."""
     # Where a site repeats everything, as a mirror of one page does, repetition marks nothing out.
-    typical = F.expr("round(try_divide(sum(content * chars * pages), sum(chars * pages)), 9)")
-    sites = tree.groupBy("site").agg(F.least(F.lit(threshold), typical).alias("threshold"))
+    typical = "round(try_divide(sum(content * chars * pages), sum(chars * pages)), 9)"
+    sites = measure(tree, ["site"], typical=f"coalesce({typical}, 1)")
     places = parsed.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*")
-    placed = F.struct("pos", F.struct(*SiteNode._fields).alias("node"))
+    placed = F.struct("pos", F.struct(*SiteNode._fields).alias("node"), "template")
     layouts = lookup(places.distinct(), tree, "id", salt_by=["layout"], history=places)
     layouts = layouts.groupBy("site", "layout").agg(
-        F.sort_array(F.collect_list(placed))["node"].alias("nodes")
+        F.sort_array(F.collect_list(placed)).alias("nodes")
     )
 
-    def prune(nodes: pa.Array, thresholds: pa.Array) -> pa.Array:
-        trees = ([SiteNode(**node) for node in layout.as_py()] for layout in nodes)
-        pruned = map(partial(kept_nodes, min_pages=min_pages), trees, thresholds.to_pylist())
-        return pa.array(pruned, pa.list_(pa.bool_()))
-
-    kept = F.arrow_udf(prune, "array<boolean>")("nodes", "threshold")
+    def rate(placed: list[dict], typical: float) -> tuple[list, list]:
+        nodes = [SiteNode(**each["node"]) for each in placed]
+        if typical < threshold:
+            nodes = [n._replace(content=1.0 if n.content >= typical else n.content) for n in nodes]
+        ratings = rate_nodes(nodes, threshold, min_pages)
+        template = [
+            (each["pos"], entry["phrase"], entry["entropy"])
+            for each, rating in zip(placed, ratings)
+            if rating.importance >= threshold and rating.judges_blocks
+            for entry in each["template"] or ()
+        ]
+        return [rating.importance for rating in ratings], template
+
+    def rate_all(nodes: pa.Array, typical: pa.Array) -> pa.Array:
+        return pa.array(list(map(rate, nodes.to_pylist(), typical.to_pylist())), _RATED)
+
+    rated = F.arrow_udf(rate_all, from_arrow_type(_RATED))("nodes", "typical")
     layouts = salted_join(layouts, sites, "site", salt_by=["layout"], history=tree)
-    return layouts.select("layout", kept.alias("kept"))
+    return layouts.select("layout", rated)
+
+
+def _template_blocks(blocks: list[dict], template: list[dict], threshold: float) -> list[bool]:
+    """Whether each block is too unimportant, as measured against the best block of its page.
+
+    A page that most of a site copies thus keeps its text. A heading stays with what follows it.
+    """
+    entropy = {(entry["node"], entry["phrase"]): entry["entropy"] for entry in template}
+
+    def importance(block: dict) -> float:
+        names, sizes = zip(*_phrases(block["text"]))
+        return 1 - fmean([entropy.get((block["node"], name), 0) for name in names], sizes)
+
+    importances = list(map(importance, blocks))
+    least, dropped = threshold * max(importances, default=0), [True]
+    for block, own in zip(reversed(blocks), reversed(importances)):
+        is_judged = dropped[-1] if block["heading"] else len(block["text"]) >= _LEAST_JUDGED_CHARS
+        dropped.append(is_judged and own < least)
+    return dropped[:0:-1]
+
+
+def _main_text(blocks: Column, rated: Column, threshold: float) -> Column:
+    """Only the pages whose main text may hold template phrases are sent to Python again."""
+
+    def judge(pages: pa.Array) -> pa.Array:
+        judged = (p and _template_blocks(**p, threshold=threshold) for p in pages.to_pylist())
+        return pa.array(judged, pa.list_(pa.bool_()))
+
+    kept = F.filter(blocks, lambda block: F.get(rated["importance"], block["node"]) >= threshold)
+    page = F.struct(kept.alias("blocks"), rated["template"].alias("template"))
+    dropped = F.arrow_udf(judge, "array<boolean>")(F.when(F.size(rated["template"]) > 0, page))
+    flags = F.coalesce(dropped, F.array())
+    texts = F.zip_with(kept["text"], flags, lambda text, goes: F.when(~goes.eqNullSafe(True), text))
+    return F.array_join(texts, "\n\n")
+
+
+def style_tree(
+    pages: DataFrame, min_pages: int = 3, url_column: str = "url", html_column: str = "html"
+) -> DataFrame:
+    """The merged tree of every host, for inspection: a row per node with its importances."""
+    scratch = Scratch(pages.sparkSession)
+    page = map_texts(_parse, _PARSED, html_column, host_of(url_column)).alias("page")
+    parsed = scratch.hold(spread(pages).select(page)).select("page.*")
+    tree = _style_tree(parsed, min_pages, scratch)
+    return tree.select("site", "id", "pages", "styles", "presentation", "content")
 
 
 def extract_main_text(
@@ -133,19 +220,19 @@ def extract_main_text(
     Character references are decoded, and white space within a block becomes one space. Every row
     is kept with its other columns, and ``output_column`` is replaced if it exists. Null or empty
     HTML gives the empty text. A page whose URL is null or has no host is judged on its own.
-    Repeated rows count as further pages, but a site made only of copies keeps its text.
+    Repeated rows count as further pages, but a site made only of copies keeps its text. Branches
+    that tie for the main text all stay.
 
     Args:
-        threshold: The importance, from 0 to 1, below which a branch is noise.
-        min_pages: A node seen on fewer pages is taken to be important.
+        threshold: The importance, from 0 to 1, below which a branch or a block is noise.
+        min_pages: A node or a phrase seen on fewer pages is taken to be important.
     """
-    scratch, page, layout, kept = Scratch(pages.sparkSession), *(spare_name() for _ in range(3))
+    scratch, page, layout, rated = Scratch(pages.sparkSession), *(spare_name() for _ in range(3))
     parse = map_texts(_parse, _PARSED, html_column, host_of(url_column))
     rows = scratch.hold(spread(pages).withColumn(page, parse).drop(html_column))
     parsed = rows.select(f"{page}.*")
-    layouts = _pruned_layouts(parsed, scratch.hold(_style_tree(parsed)), threshold, min_pages)
-    layouts = scratch.hold(layouts.toDF(layout, kept))
+    layouts = _rated_layouts(parsed, _style_tree(parsed, min_pages, scratch), threshold, min_pages)
+    layouts = scratch.hold(layouts.toDF(layout, rated))
     rows = lookup(rows.withColumn(layout, F.col(page)["layout"]), layouts, layout)
-    blocks = F.filter(F.col(page)["blocks"], lambda block: F.get(kept, block["node"]))
-    text = F.array_join(blocks["text"], "\n\n")
-    return rows.withColumn(output_column, text).drop(page, layout, kept)
+    text = _main_text(F.col(page)["blocks"], F.col(rated), threshold)
+    return rows.withColumn(output_column, text).drop(page, layout, rated)

@@ -1,5 +1,9 @@
 import html
+import math
 import re
+from collections import Counter, defaultdict
+from itertools import product, starmap
+from statistics import fmean
 
 import pytest
 from hypothesis import given, settings
@@ -7,11 +11,13 @@ from hypothesis import strategies as st
 
 from casewright.llm import queries
 from casewright.llm.dom import Page
-from casewright.llm.html_extraction import extract_main_text
+from casewright.llm.html_extraction import extract_main_text, style_tree
 from tests.llm.support import prose, rows_of, table
 
 PAGES = "page_id long, url string, html string"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in "abcd")
+NOTICE = "<p>We use cookies. Subscribe to our newsletter for more.</p>"
+RIGHTS = "<p>Copyright {} The Site. All rights reserved.</p>"
 # Made-up page layouts. Only the style tree can tell the furniture of the unnamed ones apart.
 LAYOUTS = {
     "semantic": f"""<header><h1>The Site</h1><nav><ul>{LINKS}</ul></nav></header>
@@ -121,18 +127,96 @@ def test_a_notice_that_varies_a_little_goes_whatever_its_length(spark):
     assert [row.text for row in sorted(found)] == expected
 
 
+@pytest.mark.parametrize("n_pages", [1, 10])
+def test_unique_prose_outweighs_a_word_in_a_compound_name(spark, n_pages):
+    layouts = {
+        "open": '<article class="post comments-open"><h2>{0}</h2><p>{1}<p>{2} {3} {4}</article>',
+        "work": """<article><h1>{0}</h1><section id="related-work"><p>{1}</section>
+            <section id="social-impact"><p>{2} {3} {4}</section></article>""",
+        "price": '<article><h1>{0}</h1><p>{1}<p>{2} <span class="share-price">{3}</span> {4}',
+    }
+    pages, expected = [], []
+    for (host, layout), n in product(layouts.items(), range(n_pages)):
+        parts = [prose(5 * n + k, size) for k, size in enumerate((4, 50, 20, 1, 20))]
+        markup = f"<ul>{LINKS}</ul>{layout.format(*parts)}"
+        pages.append((len(pages), f"http://{host}.org/{n}", markup))
+        expected.append("{}\n\n{}\n\n{} {} {}".format(*parts))
+    found = extract_main_text(table(spark, pages, PAGES)).collect()
+    assert [row.text for row in sorted(found)] == expected
+
+
+def test_entropy_judges_single_blocks_and_overrules_the_name_of_a_fixed_part(spark):
+    layouts = {
+        "plain": "<h1>{0}</h1>{notice}<p>{1}<p>{2}{rights}",
+        "declared": "<article><h1>{0}</h1><p>{1}<h3>Stay in touch</h3>{notice}<p>{2}</article>",
+        "misnamed": "<article><h1>{0}</h1><div class=notice>{1}</div><p>{2}{rights}</article>",
+        "tied": "<h1>{0}</h1><div><p>{1}</p></div><div><p>{2}</p></div>{rights}",
+    }
+    pages, expected = [], []
+    for (host, layout), n in product(layouts.items(), range(10)):
+        blocks = [prose(n, 4), prose(n + 10, 40), prose(n + 10, 40)[::-1]]
+        markup = layout.format(*blocks, notice=NOTICE, rights=RIGHTS.format(2010 + n))
+        pages.append((len(pages), f"http://{host}.org/{n}", markup))
+        expected.append("\n\n".join(blocks))
+    found = extract_main_text(table(spark, pages, PAGES)).collect()
+    assert [row.text for row in sorted(found)] == expected
+
+
+def test_the_tree_equals_one_merged_in_plain_python(spark):
+    sites = [(name, page(name, n)[0]) for name in LAYOUTS for n in (1, 2, 2, 3)]
+    sites += [("mixed", page(name, 1)[0]) for name in LAYOUTS]
+    styles, phrases = defaultdict(Counter), defaultdict(Counter)
+    for parsed in starmap(Page, sites):
+        for position, node in enumerate(parsed.nodes):
+            styles[node.id][tuple(node.style)] += 1
+            texts = (re.sub("[0-9]+", "0", text) for at, text in parsed.blocks if at == position)
+            phrases[node.id].update({p for text in texts for p in re.split("[.!?:] ", text)})
+
+    pages = table(spark, [(0, f"http://{host}/", markup) for host, markup in sites], PAGES)
+    tree = style_tree(pages).collect()
+    assert {row.id for row in tree} == set(styles) and len(tree) == len(styles)
+    for row in tree:
+        m, held = styles[row.id].total(), phrases[row.id]
+        weights = [n * (len(phrase) + 1) for phrase, n in held.items()]
+        spreads = [math.log(n, max(m, 2)) for n in held.values()]
+        entropy = -sum(n / m * math.log(n / m, max(m, 2)) for n in styles[row.id].values())
+        assert (row.pages, row.styles) == (m, len(styles[row.id]))
+        assert row.presentation == pytest.approx(entropy, abs=1e-8)
+        assert row.content == pytest.approx(1 - fmean(spreads or [0], weights or [1]), abs=1e-8)
+
+
+def article_of(markup):
+    article = re.search("(?s)<article>(.*)</article>", markup)[1]
+    blocks = [re.sub("<[^>]*>", " ", block) for block in re.split("<p>|<h1>", article)]
+    return "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     expected = {}
     for row in rows_of(sample_dir, "pages"):
-        article = re.search("(?s)<article>(.*)</article>", row["html"])[1]
-        blocks = [re.sub("<[^>]*>", " ", block) for block in re.split("<p>|<h1>", article)]
-        blocks = [" ".join(html.unescape(block).split()) for block in blocks]
-        text = "\n\n".join(filter(None, blocks))
+        text = article_of(row["html"])
         expected[row["page_id"]] = (row["url"], text, len(text))
     found = queries.html_extraction(spark, sample_dir).collect()
     assert {row.page_id: row[1:] for row in found} == expected
 
 
+def test_without_telling_names_it_takes_entropy_to_find_the_sample_articles(spark, sample_dir):
+    rows = rows_of(sample_dir, "pages")
+    hosts = [row["url"].split("/")[2] for row in rows]
+    pages = []
+    for row, host in zip(rows, hosts):
+        notice = NOTICE if hosts.count(host) >= 3 else ""
+        markup = row["html"].replace("</article>", f"{notice}</article>").replace('"ad"', '"k7"')
+        markup = re.sub("(</?)(nav|article|footer)>", r"\1div>", markup)
+        pages.append((row["url"], markup, article_of(row["html"])))
+    frame = table(spark, pages, "url string, html string, article string")
+    with_entropy, without = (
+        extract_main_text(frame, min_pages=n).where("text != article").collect()
+        for n in (3, len(rows) + 1)
+    )
+    assert with_entropy == [] and len(without) > 0.8 * len(rows)
+
+
 fragments = ["<", ">", "</", "p", "div", "td", "li", "svg", " ", "!", "[", "--", "&#", "9" * 5_000]
 
 
