@@ -77,9 +77,10 @@ class Decoder:
 def encode(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
     """Add the ``token_ids`` of each whole text, and whether they decode to it, as ``lossless``.
 
-    The ids are those of the SentencePiece library, without begin or end marks. A text is not
-    lossless if the model normalises it or it holds ``▁``. Every row is kept and encoded on its
-    own, columns of the two names are replaced, and a null text is empty and has no ids.
+    The ids are those of the SentencePiece library, without begin or end marks. Of equally good
+    unigram paths, the one with the longer last piece wins. A text is not lossless if the model
+    normalises it or it holds ``▁``. Every row is kept and encoded on its own, columns of the two
+    names are replaced, and a null text is empty and has no ids.
     """
     shared = share(docs.sparkSession, (Encoder(model), Decoder(model)))
 

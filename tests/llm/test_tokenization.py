@@ -35,7 +35,7 @@ def bpe():
     return Pair(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
 
 
-def unigram_file(kind_of_last=piece_model.NORMAL):
+def unigram_file(kind_of_last=piece_model.NORMAL, n_scores=576):
     """A made-up unigram model without byte fallback, with the standard NFKC normaliser."""
 
     def piece(text, score, kind):
@@ -46,7 +46,7 @@ def unigram_file(kind_of_last=piece_model.NORMAL):
     texts = {"".join(draw.choices("abcfié", k=draw.randint(1, 4))) for _ in range(300)}
     texts = sorted(texts | {f"▁{text}" for text in texts if len(text) < 3} | {"▁"})
     pieces = [piece(b"<unk>", 0, piece_model.UNKNOWN), piece(b"<s>", 0, piece_model.CONTROL)]
-    pieces += [piece(text.encode(), -draw.randrange(64, 640) / 64, 1) for text in texts]
+    pieces += [piece(text.encode(), -draw.randrange(64, 64 + n_scores) / 64, 1) for text in texts]
     normaliser = sentencepiece.SentencePieceNormalizer(
         rule_name="nmt_nfkc",
         add_dummy_prefix=True,
@@ -71,6 +71,12 @@ def test_awkward_texts_and_glued_pieces_are_encoded_as_by_the_library(bpe):
     bpe.assert_agree([*AWKWARD, *glued, "y" * 5_000, "漢字の文" * 20_000, *pieces])
 
 
+def test_equally_good_unigram_paths_are_settled_as_by_the_library():
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("abcfié ", k=30)) for _ in range(300)]
+    Pair(unigram_file(n_scores=1)).assert_agree(texts)
+
+
 def test_a_unigram_model_with_character_rules_is_encoded_as_by_the_library():
     draw = random.Random(1)
     alphabet = [*"aabbccfi  z?", "\t", "ﬁ", "e\u0301", "Ａ", "ａ", "\u00a0", "\x01", "龘"]
