@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -122,6 +123,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """How many shuffles in the plan carry the column."""
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+
+
 @contextmanager
 def stop_before_finishing(release: str) -> Iterator[None]:
     """Expect the enclosed job to be stopped after it wrote a release but before it finished it."""

@@ -1,7 +1,6 @@
 """The plans for tables too large to broadcast, in which one key holds a third of the rows."""
 
 import json
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from casewright.plans.building.recipes import RECIPES, CipheredPrompts
 from casewright.session import unless_set
 from casewright.sources.tables import read_evaluation, read_table
 from casewright.streaming.repeats import thin_repeats
-from tests.support import assert_same_rows, duck_rows, plan_of
+from tests.support import assert_same_rows, duck_rows, plan_of, shuffles_of
 
 
 @pytest.fixture
@@ -51,12 +50,6 @@ def test_broadcast_depends_on_the_size_of_what_is_selected(spark, sample_dir, no
     assert fits_broadcast(few_ids) and not fits_broadcast(cases)
 
 
-def shuffles_of(rows, column):
-    """How many shuffles in the plan carry the column."""
-    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
-
-
 def test_answer_text_is_shuffled_at_most_once(spark, sample_dir, eager_salting):
     evaluation = read_evaluation(spark, sample_dir)
     outcomes, waiting = Outcomes(evaluation).all(), awaiting_judgement(evaluation)
