@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from casewright.llm.arrays import Words, combine, has_twin, utf8
 from casewright.llm.batches import map_texts, struct_array
 from casewright.llm.columns import single_spaced, spare_name, text_or_empty
-from casewright.operators.joins import lookup
-from casewright.operators.sizing import spread
+from casewright.operators.joins import counted_hot_keys, lookup, salted_join
+from casewright.operators.sizing import fits_broadcast, spread
 from casewright.sources.folders import Scratch
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _SYMBOLS = b"#*$%&|<>"
-_ONE_WORD_SENTENCE = r"^\s*[\p{Lu}\p{Ll}]+\.\s*$"
 _MEASURES = pa.struct(dict.fromkeys(MEASURES, pa.int64()))
 
 
@@ -71,14 +70,15 @@ def _normalised(line: Column) -> Column:
     return single_spaced(F.regexp_replace(F.lower(line), "[0-9]+", "0"))
 
 
-def _hashed_lines(texts: DataFrame) -> DataFrame:
+def _hashed_lines(texts: DataFrame, chance_letters: int) -> DataFrame:
     """Per line with a word, its ``doc``, ``host``, ``number``, ``size`` and ``line`` hash."""
     numbered = F.transform(
         F.split("text", "\n"), lambda raw, n: F.struct(n.alias("number"), raw.alias("raw"))
     )
     worded = texts.withColumn("lines", F.filter(numbered, lambda x: x["raw"].rlike(r"[^ \t-\r]")))
     paired = F.transform("lines", lambda x, n: x.withField("before", F.get("lines", n - 1)["raw"]))
-    context = F.when(F.col("raw").rlike(_ONE_WORD_SENTENCE), _normalised(F.col("before")))
+    one_short_word = rf"^\s*(?!\.)[\p{{Lu}}\p{{Ll}}]{{0,{chance_letters}}}\.\s*$"
+    context = F.when(F.col("raw").rlike(one_short_word), _normalised(F.col("before")))
     return worded.select("doc", "host", F.inline(paired)).select(
         "doc",
         "host",
@@ -98,6 +98,7 @@ def remove_frequent_lines(
     docs: DataFrame,
     max_documents: int = 5,
     min_kept_share: float = 0.3,
+    chance_letters: int = 10,
     id_column: str = "doc_id",
     text_column: str = "text",
     host_column: str = "source",
@@ -106,21 +107,25 @@ def remove_frequent_lines(
 
     A line goes if more than ``max_documents`` of its host's documents hold it, however large the
     host is, ignoring case, the value of numbers and spacing. Blank lines stay. Unrelated texts
-    share a line of one word and a full stop by chance, so such a line is the same in two documents
-    only if the line with a word before it is the same too.
+    share a line of one short word and a full stop by chance. With up to ``chance_letters`` letters,
+    such a line is therefore the same in two documents only if the line with a word before it is
+    the same too; 0 turns that off.
 
     Every row is kept and gets ``clean_text``, ``n_removed_lines``, ``kept_share`` (of its
     characters) and ``depleted`` (that share is below ``min_kept_share``), replacing columns of
     those names. A null text is empty, loses nothing and is not depleted. Null is a host like any
     other. Rows count as one document if id, host and text are equal, nulls included.
+
+    The texts are shuffled only if the caller selects them and the losses are too many to broadcast.
+    A row with many copies is salted then.
     """
     spark, text = docs.sparkSession, text_or_empty(text_column)
     host = F.xxhash64(host_column)
-    identity = F.struct(F.col(id_column).alias("id"), F.xxhash64(host, text).alias("hash"))
+    identity = F.concat_ws(":", F.col(id_column).cast("string"), F.hex(F.xxhash64(host, text)))
     texts = spread(docs.select(identity.alias("doc"), host.alias("host"), text.alias("text")))
     key, loss, size, lines = (spare_name() for _ in range(4))
     with Scratch(spark) as scratch:
-        hashed = scratch.hold(_hashed_lines(texts))
+        hashed = scratch.hold(_hashed_lines(texts, chance_letters))
         frequent = _frequent_lines(hashed, max_documents)
         removed = lookup(hashed, scratch.hold_instead_of_shuffles(frequent), "line", "semi")
         losses = removed.groupBy(F.col("doc").alias(key)).agg(
@@ -129,7 +134,11 @@ def remove_frequent_lines(
         losses = Scratch(spark).hold_instead_of_shuffles(losses)
 
     joined = docs.withColumns({key: identity, size: F.length(text) + 1})
-    joined = joined.join(losses.hint("shuffle_hash"), key, "left")
+    if fits_broadcast(losses):
+        joined = joined.join(F.broadcast(losses), key, "left")
+    else:
+        hot = counted_hot_keys(joined, key)
+        joined = salted_join(joined, losses.hint("shuffle_hash"), key, "left", hot=hot)
     joined = joined.withColumns({loss: F.coalesce(loss, F.array()), lines: F.split(text, "\n")})
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(loss)["number"])
     lost = F.aggregate(F.col(loss)["size"], F.size(loss), lambda total, more: total + more)

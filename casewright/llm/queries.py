@@ -124,7 +124,6 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         (~failed & ~F.col("depleted")).alias("kept"),
         "n_removed_lines",
         "kept_share",
-        F.sha2("clean_text", 256).alias("clean_sha256"),
     )
 
 

@@ -1,8 +1,11 @@
 """Small made-up corpora, and helpers to turn them into tables."""
 
 import random
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from statistics import median
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from casewright.session import unless_set
+
 DOCS = "doc_id long, text string"
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "12 34", "a\x00b  c d 😀", "y" * 700_000]
 
@@ -40,6 +45,31 @@ def words_of(text: str | None) -> list[str]:
     return [word.decode() for word in (text or "").encode().split()]
 
 
+def one_row_in_three(spark: SparkSession) -> DataFrame:
+    """6,000 documents with a line in common, of which a third are copies of a single row."""
+    ids = spark.range(0, 6_000, 1, 32).selectExpr("if(id % 3 = 0, 7, id) AS doc_id")
+    own = "repeat(translate(string(doc_id), '0123456789', 'abcdefghij') || ' ', 20)"
+    return ids.selectExpr("doc_id", f"{own} || '\\n{prose(0, 15)}' AS text")
+
+
+@contextmanager
+def fixed_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", number)
+    try:
+        with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def assert_balanced(rows: DataFrame, total: int) -> None:
+    """No task of the last stage has more than twice the rows of the median task."""
+    placed = rows.selectExpr("*", "spark_partition_id() AS task").collect()
+    sizes = Counter(row.task for row in placed).values()
+    assert sum(sizes) == total and max(sizes) <= 2 * median(sizes), sorted(sizes)
+
+
 def prose(seed: int, n_words: int, vocabulary: int = 50_000) -> str:
     """Invented words of letters; different seeds share no passage."""
     draw = random.Random(seed)

@@ -1,11 +1,21 @@
-import hashlib
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from casewright.llm import quality, queries
-from tests.llm.support import ODD_TEXTS, prose, rows_of, table, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_balanced,
+    fixed_partitions,
+    one_row_in_three,
+    prose,
+    rows_of,
+    table,
+    words_of,
+)
+from tests.support import shuffles_of
 
 HOSTED = "doc_id long, text string, source string"
 
@@ -20,22 +30,38 @@ def plain_measures(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-def test_sample_documents_match_brute_force(spark, sample_dir):
-    def key(doc, line):
-        return doc["source"], " ".join(words_of(re.sub("[0-9]+", "0", line.lower())))
+def keyed_lines(doc):
+    """Each line with what it is counted under; a blank line with nothing."""
+    before = None
+    for line in doc["text"].split("\n"):
+        plain = " ".join(words_of(re.sub("[0-9]+", "0", line.lower())))
+        is_chance = re.fullmatch(r"[^\W\d_]{1,10}\.", plain)
+        yield line, plain and (doc["source"], plain, before if is_chance else None)
+        before = plain or before
+
 
+def test_sample_documents_match_brute_force(spark, sample_dir):
     docs = rows_of(sample_dir, "documents")
-    by_doc = ({key(doc, line) for line in doc["text"].split("\n") if line.strip()} for doc in docs)
-    counts = Counter(line for lines in by_doc for line in lines)
+    counts = Counter(key for doc in docs for key in {key for _, key in keyed_lines(doc) if key})
     found = {row.doc_id: row for row in queries.quality_rules(spark, sample_dir).collect()}
+    cleaned = quality.remove_frequent_lines(queries.read(spark, sample_dir, "documents"))
+    clean_texts = dict(cleaned.select("doc_id", "clean_text").collect())
     assert len(found) == len(docs) and sum(row.n_removed_lines for row in found.values()) > 0
     for doc in docs:
         row, measures = found[doc["doc_id"]], plain_measures(doc["text"])
-        kept = [line for line in doc["text"].split("\n") if counts[key(doc, line)] <= 5]
+        kept = [line for line, key in keyed_lines(doc) if counts[key] <= 5]
         share = sum(len(line) + 1 for line in kept) / (len(doc["text"]) + 1)
         failed = measures[0] < 20 or 100 * measures[4] > 30 * measures[0]
         assert row[1:8] == (*measures, failed, not failed and share >= 0.3)
-        assert row.clean_sha256 == hashlib.sha256("\n".join(kept).encode()).hexdigest()
+        assert clean_texts[doc["doc_id"]] == "\n".join(kept)
+
+
+def test_a_dominant_row_is_split_and_no_text_is_shuffled(spark, no_broadcasts):
+    docs = one_row_in_three(spark).withColumn("source", F.lit("s"))
+    with fixed_partitions(spark, 16):
+        verdicts = quality.remove_frequent_lines(docs).select("doc_id", "depleted")
+        assert_balanced(verdicts, 6_000)
+    assert shuffles_of(verdicts, "doc_id") == 1 and shuffles_of(verdicts, "text") == 0
 
 
 def test_measures_of_odd_texts(spark):
@@ -72,10 +98,12 @@ def test_the_count_of_documents_decides_at_every_host_size(spark, host_size):
 
 def test_a_one_word_sentence_goes_only_with_the_line_before_it(spark):
     own = [f"{prose(n, 30)}\n\nIndeed." for n in range(6)]
-    footer = "Advertisement\nSubscribe!\n版权所有。\nTell a friend\n\nThanks."
+    footer = "Advertisement.\nAdvertisement\nSubscribe!\n版权所有。\nTell a friend\n\nThanks."
     docs = table(spark, [(n, f"{text}\n{footer}", "host") for n, text in enumerate(own)], HOSTED)
     found = {row.doc_id: row.clean_text for row in quality.remove_frequent_lines(docs).collect()}
     assert found == {n: f"{text}\n" for n, text in enumerate(own)}
+    strict = quality.remove_frequent_lines(docs, chance_letters=0).collect()
+    assert {row.clean_text for row in strict} == {f"{prose(n, 30)}\n\n" for n in range(6)}
 
 
 def test_no_documents(spark):
