@@ -6,19 +6,24 @@ is named by a hash of what it replaces, and its class is a hash of its name and
 all tasks agree on names and classes without exchanging a dictionary.
 
 The surroundings of a passage can change only its first and last symbol in each step. What is
-left is its *interior*, which depends on the passage alone.
+left is its *interior*, which depends on the passage alone. So do the symbols that it sheds at both
+ends on the way. They spell the whole passage in a logarithmic number of symbols, so two passages
+are equal exactly if they shed the same.
 """
 
+from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-from casewright.llm.arrays import Words, combine, run_starts
+from casewright.llm.arrays import Words, combine, mix, run_starts
 
 _POSITION_BITS = 32
 _TIE_BITS = 16
 _MAX_RANKED_SIZE = (1 << 15) - 1
+# Two of the primes of XXH64, one for each half of a signature.
+_SIGNATURE_BASES = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 class Level(NamedTuple):
@@ -38,7 +43,26 @@ class Level(NamedTuple):
         )
 
 
-def compress_runs(level: Level) -> Level:
+class Step(NamedTuple):
+    """A compression. Each new symbol stands for the old ones from its entry in ``starts`` on."""
+
+    before: Level
+    after: Level
+    starts: np.ndarray
+
+    def shed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Name what each interior loses: a run on the left, one on the right, and a last symbol."""
+        old, new, starts = self.before, self.after, np.append(self.starts, len(self.before.names))
+        inner_low = np.minimum(starts[new.low], old.high)
+        inner_high = np.maximum(starts[new.high], inner_low)
+        return (
+            old.names[old.low] * (inner_low - old.low).view(np.uint64),
+            old.names[old.high - 1] * (old.high - inner_high).view(np.uint64),
+            new.names.take(new.low, mode="clip") * (new.high - new.low == 1),
+        )
+
+
+def compress_runs(level: Level) -> Step:
     """Name each run of one symbol. An interior's outer runs may go on outside, and drop out."""
     opens = run_starts(level.names)
     starts, merged_into = np.flatnonzero(opens), np.cumsum(opens) - 1
@@ -47,10 +71,10 @@ def compress_runs(level: Level) -> Level:
     names[runs] = combine(names[runs], repeats[runs].astype(np.uint64))
     low, high = merged_into[level.low] + 1, merged_into[level.high - 1]
     sizes = np.add.reduceat(level.sizes, starts)
-    return Level(names, sizes, low, high, level.passages).without_spent()
+    return Step(level, Level(names, sizes, low, high, level.passages), starts)
 
 
-def compress_pairs(level: Level, seed: int) -> Level:
+def compress_pairs(level: Level, seed: int) -> Step:
     """Name each left-right pair. An outer symbol drops out if its partner would be outside."""
     is_left = combine(level.names, seed) >> 63 == 0
     pairs = np.flatnonzero(is_left[:-1] & ~is_left[1:])
@@ -62,7 +86,18 @@ def compress_pairs(level: Level, seed: int) -> Level:
     low = merged_into[level.low] + ~is_left[level.low]
     high = merged_into[level.high - 1] + ~is_left[level.high - 1]
     sizes = np.add.reduceat(level.sizes, starts)
-    return Level(names, sizes, low, high, level.passages).without_spent()
+    return Step(level, Level(names, sizes, low, high, level.passages), starts)
+
+
+def _rounds(words: Words, starts: np.ndarray, window: int) -> Iterator[tuple[Step, Step]]:
+    """Compress runs and then pairs, until none of the windows at ``starts`` has an interior."""
+    passages, seeds = np.arange(len(starts)), count()
+    level = Level(words.hashes(), words.sizes() + 1, starts, starts + window, passages)
+    while len(level.passages):
+        runs = compress_runs(level)
+        pairs = compress_pairs(runs.after.without_spent(), next(seeds))
+        yield runs, pairs
+        level = pairs.after.without_spent()
 
 
 def _range_max(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -91,15 +126,21 @@ def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     at any level. Equal windows always have the same anchor, and overlapping windows mostly do.
     """
     starts = words.window_starts(window)
-    level = Level(
-        words.hashes(), words.sizes() + 1, starts, starts + window, np.arange(len(starts))
-    )
     chosen, chosen_ranks = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.int64)
-    seeds = count()
-    while len(level.passages):
+    for (level, *_), _ in _rounds(words, starts, window):
         names, ranks = _longest_pairs(level)
         better = np.flatnonzero(ranks > chosen_ranks[level.passages])
         improved = level.passages[better]
         chosen[improved], chosen_ranks[improved] = names[better], ranks[better]
-        level = compress_pairs(compress_runs(level), next(seeds))
     return starts, chosen
+
+
+def signatures(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start of every window, and in two rows of 64 bits a name for the symbols it sheds."""
+    starts = words.window_starts(window)
+    halves = np.zeros((len(_SIGNATURE_BASES), len(starts)), np.uint64)
+    for step in (step for steps in _rounds(words, starts, window) for step in steps):
+        (left, right, last), passages = step.shed(), step.before.passages
+        for half, base in zip(halves, _SIGNATURE_BASES):
+            half[passages] = ((half[passages] * base + left) * base + right) * base + last
+    return starts, mix(halves)

@@ -2,12 +2,13 @@
 
 1. Recompression gives every window of words an anchor, a high-level symbol that equal windows
    share. Anchors are exchanged, and those found in several documents reveal possible repeats.
-2. Only the windows of those anchors are exchanged in turn, as 128-bit digests of their words,
-   which verifies the repeats and tells which document has each first.
+2. Only the windows of those anchors are exchanged in turn, each under a 128-bit name for the
+   symbols that spell it. That verifies the repeats and tells which document has each first.
 3. The words of the later occurrences are cut out.
 
 Neither exchange forms pairs. A batch settles its own repeats before it sends anything, so a
-passage or a row that fills a third of the corpus travels once per batch, not once per copy.
+passage that fills a third of the corpus reaches its bucket once per batch, not once per copy. The
+texts are shuffled once, to meet their marks, and a row with many copies is salted for that.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +17,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +29,10 @@ from casewright.llm.arrays import (
     run_starts,
     utf8,
 )
-from casewright.llm.batches import chunks, map_texts, struct_array
+from casewright.llm.batches import by_shard, chunks, map_texts, struct_array
 from casewright.llm.columns import text_or_empty, with_fields
-from casewright.llm.recompression import anchors
+from casewright.llm.recompression import anchors, signatures
+from casewright.operators.joins import counted_hot_keys, salted_join
 from casewright.operators.sizing import shuffle_width, spread
 from casewright.sources.folders import Scratch
 
@@ -51,7 +52,7 @@ _OCCURRENCE = np.dtype(
 )
 # The checksum keeps apart different texts that have the same id.
 _TEXT_KEY = ("doc", "checksum")
-_PACKED = "bucket long, packed binary"
+_PACKED = "shard int, packed binary"
 _RESULT = pa.struct(
     {
         "n_words": pa.int64(),
@@ -69,7 +70,7 @@ def _pack(rows: np.ndarray, buckets: np.ndarray) -> pa.Table:
     used, sizes = np.unique(buckets, return_counts=True)
     as_bytes = rows.view(np.uint8).reshape(-1, _OCCURRENCE.itemsize)
     packed = [as_bytes.take(order[a:b], axis=0).T.tobytes() for a, b in pairwise(bounds_of(sizes))]
-    return pa.table({"bucket": pa.array(used, pa.int64()), "packed": pa.array(packed, pa.binary())})
+    return pa.table({"shard": pa.array(used, pa.int32()), "packed": pa.array(packed, pa.binary())})
 
 
 def _unpack(bucket: pa.Table) -> np.ndarray:
@@ -108,15 +109,19 @@ def _anchor_occurrences(texts: pa.RecordBatch, window: int) -> np.ndarray:
 
 
 def _window_occurrences(texts: pa.RecordBatch, window: int) -> np.ndarray:
-    digests, firsts = [], []
-    for text, marks in zip(utf8(texts["text"]), texts["marks"].to_pylist()):
+    """Recompress each suspect range once, which gives all its windows their signatures."""
+    passages, places = [], []
+    for number, (text, marks) in enumerate(zip(utf8(texts["text"]), texts["marks"].to_pylist())):
         words = text.split() if marks else []
-        marked = [at for first, end in _ranges(marks).tolist() for at in range(first, end)]
-        digests += [xxhash.xxh3_128_digest(b" ".join(words[at : at + window])) for at in marked]
-        firsts.append(np.array(marked, np.int32))
-    owner = np.repeat(np.arange(len(firsts)), [len(marked) for marked in firsts])
-    key, tail = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2).T
-    return _occurrences(texts, owner, key=key, key_tail=tail, first=np.concatenate(firsts), count=1)
+        for first, end in _ranges(marks).tolist():
+            passages.append(b" ".join(words[first : end + window - 1]))
+            places.append((number, first))
+    suspects = Words(passages)
+    starts, (key, tail) = signatures(suspects, window)
+    passage = suspects.owner[starts]
+    owner, offset = np.array(places, np.int64).reshape(-1, 2)[passage].T
+    first = offset + starts - suspects.bounds[passage]
+    return _occurrences(texts, owner, key=key, key_tail=tail, first=first, count=1)
 
 
 def _mark_repeats(rows: np.ndarray, mark_earliest: bool) -> np.ndarray:
@@ -173,9 +178,9 @@ def _exchange(
         return _pack(rows, bucket_of_text(rows))
 
     # Where a record goes depends on its batch, so a retried task must form the same batches.
-    by_key = texts.sortWithinPartitions(*_TEXT_KEY).mapInArrow(send, _PACKED).groupBy("bucket")
-    by_text = by_key.applyInArrow(compare, _PACKED).groupBy("bucket")
-    return by_text.applyInArrow(_gather, "doc long, checksum int, marks binary")
+    sent = texts.sortWithinPartitions(*_TEXT_KEY).mapInArrow(send, _PACKED)
+    marked = by_shard(sent, n_buckets).applyInArrow(compare, _PACKED)
+    return by_shard(marked, n_buckets).applyInArrow(_gather, "doc long, checksum int, marks binary")
 
 
 def _cut_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
@@ -215,18 +220,20 @@ def remove_repeats(
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc"), text_or_empty(text_column).alias("text")
     )
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    checksum, row = F.hash("text"), F.concat_ws(":", "doc", "checksum").alias("row")
+    keyed, scratch = texts.withColumn("checksum", checksum), Scratch(docs.sparkSession)
+    sizes = scratch.hold(keyed.select(row, F.octet_length("text").alias("size")))
+    text_bytes, hot = sizes.agg(F.sum("size")).first()[0] or 0, counted_hot_keys(sizes, "row")
     n_buckets = max(shuffle_width(docs), text_bytes // _TEXT_BYTES_PER_BUCKET)
-    checksum = F.hash("text")
 
     by_anchor = partial(_anchor_occurrences, window=window)
     shared = _exchange(spread(texts).withColumn("checksum", checksum), by_anchor, n_buckets, True)
-    shared = Scratch(docs.sparkSession).hold_instead_of_shuffles(shared)
+    shared = scratch.hold_instead_of_shuffles(shared)
 
     # Both joins keep every text, so they share one shuffle of the corpus.
     def with_marks(marks: DataFrame) -> DataFrame:
-        keyed = texts.withColumn("checksum", checksum)
-        return keyed.join(marks.hint("shuffle_hash"), list(_TEXT_KEY), "left")
+        marks = marks.select(row, "marks").hint("shuffle_hash")
+        return salted_join(keyed.select("*", row), marks, "row", "left", hot=hot)
 
     by_window = partial(_window_occurrences, window=window)
     repeated = _exchange(with_marks(shared), by_window, n_buckets, False)

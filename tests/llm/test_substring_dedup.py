@@ -9,9 +9,18 @@ from hypothesis import strategies as st
 from casewright import crosscheck
 from casewright.llm import queries
 from casewright.llm.arrays import Words
-from casewright.llm.recompression import anchors
+from casewright.llm.recompression import anchors, signatures
 from casewright.llm.substring_dedup import remove_repeats
-from tests.llm.support import ODD_TEXTS, prose, rows_of, table, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_balanced,
+    fixed_partitions,
+    one_row_in_three,
+    prose,
+    rows_of,
+    table,
+    words_of,
+)
 from tests.support import assert_same_rows, duck_rows
 
 
@@ -50,6 +59,21 @@ def test_an_anchor_does_not_depend_on_the_surroundings(before, after, passage):
     assert embedded[len(before)] == alone
 
 
+@pytest.mark.parametrize(("alphabet", "window"), [("ab", 2), ("ab", 13), ("abc", 5), ("aab", 40)])
+def test_windows_have_the_same_signature_exactly_if_they_are_equal(alphabet, window):
+    draw = random.Random(window)
+    words = Words(" ".join(draw.choices(alphabet, k=n)).encode() for n in range(300))
+    starts, halves = signatures(words, window)
+    spelled = [tuple(words.items[at : at + window]) for at in starts]
+    for half in halves.tolist():
+        assert len(set(spelled)) == len(set(half)) == len(set(zip(spelled, half)))
+
+
+def test_a_dominant_row_is_shared_by_many_tasks(spark, no_broadcasts):
+    with fixed_partitions(spark, 16):
+        assert_balanced(remove_repeats(one_row_in_three(spark)), 6_000)
+
+
 def test_longer_windows_share_higher_symbols():
     words = Words([prose(1, 5_000).encode()])
     short, long = (len(set(anchors(words, window)[1].tolist())) for window in (13, 100))
