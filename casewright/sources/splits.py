@@ -273,6 +273,7 @@ class Splits:
         # The listing adds no rows. It tells the optimizer how large the result is, which would
         # otherwise seem as small as the table of splits, and fit for a broadcast.
         weight = self._listing.where("length < 0").selectExpr("path AS file")
-        splits = self._table.where(f"missing IS NOT NULL AND ({where})").unionByName(weight, True)
         # Dealt out from one hand, as Spark deals out its own listing, all tasks get equally many.
-        return splits.coalesce(1).repartition(self._n_tasks).mapInArrow(rows, returned)
+        splits = self._table.where(f"missing IS NOT NULL AND ({where})").coalesce(1)
+        dealt = splits.unionByName(weight, allowMissingColumns=True).repartition(self._n_tasks)
+        return dealt.mapInArrow(rows, returned)
