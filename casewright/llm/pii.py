@@ -93,15 +93,10 @@ def _labelled_ranges(labels: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 class Tagger(NamedTuple):
-    """A fitted model. Label 0 is outside; ``2k + 1`` begins kind ``k`` and ``2k + 2`` goes on.
-
-    A chain cannot count, so it may take a long run of like words for one endless span. A span of
-    more than ``max_words``, twice the longest that it learned from, is not believed.
-    """
+    """A fitted model. Label 0 is outside; ``2k + 1`` begins kind ``k`` and ``2k + 2`` goes on."""
 
     kinds: tuple[str, ...]
     model: crf.Crf
-    max_words: int
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans on each text's best path, without the quotes and punctuation around them."""
@@ -111,7 +106,7 @@ class Tagger(NamedTuple):
             owner, start, end = words.owner[first], int(words.starts[first]), int(words.ends[last])
             start = end - len(texts[owner][start:end].lstrip(_OPENING_MARKS))
             end = start + len(texts[owner][start:end].rstrip(_CLOSING_MARKS))
-            if start < end and last - first < self.max_words:
+            if start < end:
                 found[owner].append(Span(self.kinds[labels[first] // 2], start, end, True))
         return found
 
@@ -163,8 +158,7 @@ def train_tagger(
     allowed = (label == 0) | (label % 2 == 1) | (previous == label) | (previous == label - 1)
     labels = _word_labels(words, spans, kinds)
     model = crf.fit(words.features(), labels, words.bounds, N_FEATURES, allowed, epochs)
-    longest = max((last - first + 1 for first, last in _labelled_ranges(labels)), default=0)
-    return Tagger(kinds, model, 2 * longest)
+    return Tagger(kinds, model)
 
 
 def _redacted(text: str, spans: Sequence[Span]) -> str:
@@ -182,7 +176,8 @@ def find_personal_data(
     """Add the ``Span`` records of each whole text, ordered by start.
 
     Every row is kept and judged on its own; a column named ``output_column`` is replaced. A null
-    or empty text has no spans. Pattern spans always stay, and win over a tagged span they overlap.
+    or empty text has no spans, and a span may have any length. Pattern spans always stay, and win
+    over a tagged span that they overlap.
     """
     shared = share(docs.sparkSession, tagger)
 

@@ -25,6 +25,18 @@ PATTERNS = {
         "my name is <{Word} {Word}>",
         "<{Given_name} {Word}>",
         "<{Given_name} {Letter}. {Word}>",
+        "<{Name} {Name}> {acting}",
+        "<{Name} {Name}>, {word}",
+        "{word}\n<{Name} {Name}>\n{word}",
+        "<{Name} {Name}> {grammar}",
+        "{word} <{Name} {Name}>",
+        "{grammar} <{Name} {Name}>",
+        "{Grammar} <{Name} {Name}>",
+        "{word}, <{Name} {Name}>, {placing}",
+        "{grammar} <{Name} {Name}-{Name}>",
+        "{word} <{Name} {Letter}. {Name}>",
+        "{word}. <{Name} {Name}> {acting}",
+        "{Title}. <{Name} {particle} {Name}>",
     ),
     "address": (
         "<## {Word} {Street}>",
@@ -41,6 +53,7 @@ PATTERNS = {
         "{Calling}: <### #### ####>",
         "{Calling}: <##########>",
         "{calling} <## ## ## ## ##>",
+        "{calling} <## ## ## ## ## {pairs}>",
     ),
     "birth_date": (
         "{birth} <####-##-##>",
@@ -65,14 +78,41 @@ PATTERNS = {
 }
 # What resembles personal data but is none.
 LOOKALIKES = (
-    "{Word} {Word}",
-    "{Word} {Word} {Word}",
-    "{Word}: {Word} {Word}",
+    "{Thing} {Word}",
+    "{Word} {Thing}",
+    "{Word} {Word} {Thing}",
+    "{Thing} {Thing} {Word}",
+    "{Naming} {Thing} {Thing}",
+    "{Naming} {Word} {Thing}",
+    "{Naming} {Thing}",
+    "{placing} {Name} {Name}",
+    "{Placing} {Name} {Name}",
+    "{grammar} {Thing} {Name}",
+    "{grammar} {Name} {Thing}",
+    "{grammar} {Word} {grammar}",
+    "{grammar} ####-##-##",
+    "{word}. {Word} {grammar} {placing}",
+    "{word}. {Grammar} {placing} {grammar}",
+    "{word}. {Name} {Name} {name}",
+    "{word}.\n{Name} {Name} {name}",
+    "{word}.\n{Name} {Name}.\n{Word}",
+    "{Placing} {Word}",
+    "{Grammar} {Word}",
+    "{Word} {Grammar}",
+    "{Word} {Placing}",
+    "{word} {Word} {word}",
+    "{Word} {particle} {word}",
+    "{Word}, {Word}",
+    "{Word}. {Word}",
+    "{word}. {Word}. {Word}. {Word} {word}",
+    "{Word} {Word} {Word} {Word}",
+    "{Word}: {Word} {word}",
+    "{word} {pairs}",
     "{word}. {Word}. {Word}",
     "{WORD} {WORD}-{WORD} #.#",
     "{word} | {word} | {Word}",
     "{Word} #",
-    "## {Word} {Word}",
+    "## {Word} {Thing}",
     "{Word} {Street}",
     "{Street}. {Word}",
     "{Letter}. {Word}",
@@ -95,6 +135,7 @@ LOOKALIKES = (
     "{word}.##@{word}.{word}",
     "{word} {hex}",
     '{word} = "{word}"',
+    "{word}. {Word} {acting}",
     *(f"{{{cue}}} {{word}}" for cue in CUES),
     *(f"{{{cue.capitalize()}}} {{word}}" for cue in CUES),
 )
@@ -112,6 +153,8 @@ def _fill(pattern: str, draw: random.Random) -> str:
 
     makers = {
         "word": lambda: drawn(string.ascii_lowercase, 1, draw.choice((5, 9, 9, 20))),
+        "name": lambda: drawn(string.ascii_lowercase, 3, draw.choice((6, 8, 11))),
+        "pairs": lambda: _fill(" ".join(["##"] * 5 * draw.randint(1, 8)), draw),
         "letter": lambda: drawn(string.ascii_lowercase, 1, 1),
         "marks": lambda: drawn("!#$%&*+.?@^~", 1, 4),
         "hex": lambda: drawn("0123456789abcdef", 24, 64),
@@ -122,6 +165,8 @@ def _fill(pattern: str, draw: random.Random) -> str:
         if (slot := match[1]) is None:
             return draw.choice(string.digits)
         name = slot.lower()
+        if slot == "word" and draw.random() < 0.3:
+            name = draw.choice(("grammar", "grammar", "placing", "particle"))
         word = makers[name]() if name in makers else draw.choice(CUES[name].split())
         return word if slot.islower() else word.upper() if slot.isupper() else word.capitalize()
 
@@ -132,7 +177,7 @@ def _noise(draw: random.Random) -> str:
     """The pattern of a headline, list or shout: many words in one style, stray cues among them."""
     cases = draw.sample((str.lower, str.capitalize, str.upper), draw.randint(1, 2))
     ending = draw.choice(("", "", ",", ".", "!", "{marks}", "{marks}"))
-    slots = draw.choices(("word", "letter", "street"), (20, 2, 1), k=draw.randint(3, 24))
+    slots = draw.choices(("word", "letter", "street"), (20, 2, 1), k=draw.randint(5, 24))
     return " ".join(f"{{{draw.choice(cases)(slot)}}}{ending}" for slot in slots)
 
 
@@ -141,7 +186,7 @@ def labelled_lines(n_lines: int, seed: int = 0) -> Iterator[dict]:
     draw = random.Random(seed)
     positives = [(kind, pattern) for kind, patterns in PATTERNS.items() for pattern in patterns]
     for _ in range(n_lines):
-        text, spans = _fill(draw.choice(("", "{Word} ", "{Word} {word} ")), draw), []
+        text, spans = _fill(draw.choice(("", "", "{Word}, ", "{Word} {word} ")), draw), []
         for _ in range(draw.randint(1, 3)):
             if draw.random() < 0.45:
                 kind, pattern = draw.choice(positives)
@@ -152,8 +197,8 @@ def labelled_lines(n_lines: int, seed: int = 0) -> Iterator[dict]:
             else:
                 is_noise = draw.random() < 0.25
                 text += _fill(_noise(draw) if is_noise else draw.choice(LOOKALIKES), draw)
-            ending = draw.choice(("", "", "", ",", "!", ". {Word}"))
-            text += _fill(ending + " {word}" * draw.choice((0, 1, 2, 2, 3, 3, 4, 4)), draw) + " "
+            ending = draw.choice((" {word}",) * 3 + (",", ".", "!", ". {Word} {word}"))
+            text += _fill(ending + " {word}" * draw.choice((0, 0, 1, 1, 2, 3)), draw) + " "
         yield {"text": text.rstrip(), "spans": spans}
 
 

@@ -1,4 +1,9 @@
-"""Word-shape features: what each word of a text, and its neighbours on the line, look like."""
+"""Word-shape features: what each word of a text, and its neighbours on the line, look like.
+
+A chain of labels cannot count, so each word is also told how long its run of capitalised words or
+of numbers is, and what leads up to it. That sets a name apart from a headline, and a list of phone
+numbers from a row of figures.
+"""
 
 import re
 import string
@@ -25,17 +30,40 @@ CUES = {
     "identity": "ssn passport taxpayer dni",
     "secret": "token password passwd secret key api_key apikey access_token secret_key bearer",
     "bank": "iban account konto",
+    "acting": "added agreed arrived asked called came can died had has joined left lives met said "
+    "says sent signed spoke told went will won works would writes wrote",
+    "particle": "van von de da di del der bin al",
+    # Words that speak against a name: by standing before a capitalised phrase, or by being in it.
+    "placing": "the a an in at near our your its this",
+    "grammar": "after all and any are as ask before but by for from he hello her hi his how if is "
+    "it last many more most my next no not now of on or please she so some thanks that their then "
+    "there these they to today us was we what when where who why with yesterday you",
+    "thing": "bank board center centre city code college committee commons company corporation "
+    "council county court customer data desk east free general global group help home hospital "
+    "hotel house human inc institute island lake library licence license ltd manager market media "
+    "museum new news north office open page park policy press privacy project public report "
+    "research reserved resources review rights river sales san school service services software "
+    "south states store support system systems team terms union united west world monday tuesday "
+    "wednesday thursday friday saturday sunday",
 }
 NEIGHBOURS = (-2, -1, 0, 1, 2)
 N_FEATURES = 1 << 17
 
-_CUE_NAMES = ("", *CUES)
+_CUE_NAMES = ("", *CUES, "opening")
 _CUE_OF = {
     word + ending: number
-    for number, words in enumerate(CUES.values(), 1)
+    for number, (name, words) in enumerate(CUES.items(), 1)
     for word in words.split()
     for ending in ("", ".", ",", ":", ".:", ".,")
+    if not (ending and name in ("acting", "particle", "placing", "grammar"))
 }
+_ANNOUNCING = [_CUE_NAMES.index(name) for name in ("title", "naming", "placing", "grammar")]
+_THING = _CUE_NAMES.index("thing")
+_ENDS_LIKE_A_THING = re.compile(
+    r"..([st]ion|ment|ness|ity|itie|ship|ware|ology|ical|ional|ative|[aeu]ture|[rtn]ing)s?\W*$"
+)
+# Runs of like words are told apart by which of these lengths they reach.
+_RUN_LENGTHS = (1, 2, 3, 4, 5, 7)
 _LONGEST_OUTLINE = 7
 _FEATURES_PER_NEIGHBOUR = N_FEATURES // len(NEIGHBOURS)
 
@@ -48,7 +76,7 @@ def _shape_character(character: str) -> int:
     return ord(character if character in string.punctuation else "~")
 
 
-def _describe(shape: str, cue: str) -> list[int]:
+def _describe(shape: str, cue: int = 0, run: int = 0, lead: int = 0) -> list[int]:
     """The hashed features of a word of this shape, such as ``Xxxx,`` or ``ddd-dd-dddd``."""
     core = shape.strip(string.punctuation)
     outline, detail = re.sub(r"(.)\1+", r"\1", core), re.sub(r"([Xx])\1\1+", r"\1\1\1", core)
@@ -61,6 +89,8 @@ def _describe(shape: str, cue: str) -> list[int]:
         f"edges {shape[:1].strip('Xxd')} {shape[-1:].strip('Xxd')} {bool(cue)}",
         f"cue {cue}",
         f"cased cue {cue} {outline[:2]}",
+        f"run {outline[:2]} {run}",
+        f"led run {outline[:1]} {run} {lead}",
     )
     return [zlib.crc32(feature.encode()) % _FEATURES_PER_NEIGHBOUR for feature in features]
 
@@ -84,15 +114,47 @@ class ShapedWords:
         self._line = np.searchsorted(np.flatnonzero(shaped == ord("\n")), starts, "right")
         self.bounds = np.append(np.flatnonzero(run_starts(self._line)), len(starts))
 
-        # Words come in few combinations of shape and cue, and each is described only once.
+        lowered = joined.lower().split()
+        cues = np.fromiter(map(_CUE_OF.get, lowered, repeat(0)), np.int64)
+        runs, leads = self._runs(shaped[starts + 1], shaped[ends], cues, lowered)
+
+        # Words come in few combinations of shape, cues and run, and each is described only once.
         shapes = pa.array(shaped.tobytes().split(), pa.string()).dictionary_encode()
-        cues = np.fromiter(map(_CUE_OF.get, joined.lower().split(), repeat(0)), np.int64)
-        kinds = pa.array(shapes.indices.to_numpy() * len(_CUE_NAMES) + cues).dictionary_encode()
         spelled = shapes.dictionary.to_pylist()
-        distinct = (divmod(kind, len(_CUE_NAMES)) for kind in kinds.dictionary.to_pylist())
-        described = [_describe(spelled[shape], _CUE_NAMES[cue]) for shape, cue in distinct]
+        sizes = len(spelled) + 1, len(_CUE_NAMES), len(_RUN_LENGTHS) + 1, len(_CUE_NAMES)
+        kinds = np.ravel_multi_index((shapes.indices.to_numpy(), cues, runs, leads), sizes)
+        kinds = pa.array(kinds).dictionary_encode()
+        distinct = np.transpose(np.unravel_index(kinds.dictionary.to_numpy(), sizes)).tolist()
+        described = [_describe(spelled[shape], *others) for shape, *others in distinct]
         self._kinds = kinds.indices.to_numpy()
-        self._described = np.array([*described, _describe("", "")])
+        self._described = np.array([*described, _describe("")])
+
+    def _runs(
+        self, initials: np.ndarray, finals: np.ndarray, cues: np.ndarray, lowered: list[str]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the length class of its run and the cue that leads up to that run.
+
+        A run ends at punctuation, other than an initial's, and after a cue that announces it. A
+        capitalised run that holds a word for a thing has that as its cue instead. One that opens a
+        sentence, where a capital is no evidence, is marked unless something telling follows it.
+        """
+        is_initial = (initials == ord("X")) & (self.ends - self.starts == 2)
+        ends_run = ~(np.isin(finals, list(b"Xxd")) | is_initial) | np.isin(cues, _ANNOUNCING)
+        opens = run_starts(self._line, initials) | np.roll(ends_run, 1)
+        run = np.cumsum(opens) - 1
+        lengths = np.searchsorted(_RUN_LENGTHS, np.bincount(run), "right")[run]
+        leads = (np.roll(cues, 1) * ~run_starts(self._line))[opens]
+        ends_sentence = np.isin(finals, list(b".!?"))
+        opens_sentence = run_starts(self._line) | np.roll(ends_sentence, 1)
+        is_plain = (initials == ord("x")) & (cues == 0) & ~opens_sentence
+        tells_nothing = ends_sentence | ~ends_run & np.roll(is_plain, -1)
+        is_opening = opens_sentence[opens] & tells_nothing[np.roll(opens, -1)] & (leads == 0)
+        leads[is_opening] = _CUE_NAMES.index("opening")
+        for word in np.flatnonzero((initials == ord("X")) & (lengths > 1)).tolist():
+            if cues[word] == _THING or _ENDS_LIKE_A_THING.search(lowered[word][-20:]):
+                leads[run[word]] = _THING
+        is_marked = initials != ord("x")
+        return lengths * is_marked, leads[run] * is_marked
 
     def _neighbours(self):
         """Per offset, the features of each kind of word and the kind of each word's neighbour."""

@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 
 from casewright.llm import crf, pii, queries
 from casewright.llm.pii_examples import labelled_lines, starter_table
+from casewright.llm.word_shapes import CUES
+from tests.llm.marked_sentences import MARKED_SENTENCES
 from tests.llm.support import ODD_TEXTS, prose, rows_of, table
 
 LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
@@ -79,6 +81,22 @@ def test_held_out_lines_are_tagged(tagger):
     assert len(found & expected) > 0.93 * max(len(found), len(expected))
 
 
+def test_hand_written_sentences_with_unlisted_names(tagger):
+    expected = {(s, span) for s in MARKED_SENTENCES for span in re.findall(r"\[(.*?)]", s)}
+    assert not {span.split()[0].lower() for _, span in expected} & set(CUES["given_name"].split())
+    texts = [re.sub(r"[][]", "", sentence) for sentence in MARKED_SENTENCES]
+    tagged = zip(MARKED_SENTENCES, texts, tagger.tag(texts))
+    found = {(s, text[span.start : span.end]) for s, text, spans in tagged for span in spans}
+    precision, recall = (len(found & expected) / len(each) for each in (found, expected))
+    assert precision >= 0.8 and recall >= 0.8, (found - expected, expected - found)
+
+
+@pytest.mark.parametrize("n_numbers", [1, 2, 3, 8, 200])
+def test_any_number_of_phone_numbers_in_a_row_is_covered(tagger, n_numbers):
+    numbers = " ".join(["01 23 45 67 89"] * n_numbers)
+    assert tagger.tag([f"phone {numbers}"]) == [[("phone", 6, 6 + len(numbers), True)]]
+
+
 def test_sample_documents(spark, sample_dir):
     found = {row.doc_id: row for row in queries.personal_data(spark, sample_dir).collect()}
     for doc in rows_of(sample_dir, "documents"):
@@ -98,6 +116,8 @@ def test_redaction_and_odd_rows(spark, tagger):
         "Born 1980-02-03, hired 2011-04-05.": "Born <BIRTH_DATE>, hired 2011-04-05.",
         'set api_key="9f8e7d6c5b4a39281706f5e4d3c2b1a0"': 'set api_key="<SECRET>"',
         "Write to a@b.org or +1 (555) 010-0199.": "Write to <EMAIL> or <PHONE>.",
+        "Priya Raman wrote in.": "<NAME> wrote in.",
+        "Contact Customer Support today.": "Contact Customer Support today.",
         "Both: 1.2.3.4@b.org": "Both: <EMAIL>",
         "The General Public License, version 3.": "The General Public License, version 3.",
         prose(1, 20_000) + " 078-05-1120": prose(1, 20_000) + " <ID_NUMBER>",
