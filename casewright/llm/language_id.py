@@ -2,13 +2,14 @@
 
 A text is the mean of the embeddings of its hashed character n-grams (Joulin et al., 2017). The
 model is fitted by stochastic gradient descent on a bounded sample and applied to whole texts.
-Part of the sample is kept back to calibrate the scores and the two grounds for rejection: an
-unsure score, and a text that looks like none of the learned languages.
+Cross-validation on the sample calibrates the scores and the two grounds for rejection: an unsure
+score, and a text that looks like none of the learned languages.
 """
 
 import unicodedata
-from collections.abc import Iterator, Sequence
-from itertools import product
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewright.functions.expressions import recode
 from casewright.llm.arrays import bounds_of, map_characters
 from casewright.llm.batches import map_texts, share, struct_array
 from casewright.llm.columns import spare_name, text_or_empty, with_fields
+from casewright.operators.grouping import top_per_large_group
 from casewright.operators.sizing import spread
 
 UNDETERMINED = "und"
@@ -29,11 +32,12 @@ _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 16
 # Short excerpts of each training text teach, and calibrate, the model for short inputs.
 _EXCERPT_WORDS = (1, 2, 4, 8, 16, 48)
-_CALIBRATION_FOLDS = 5
-_LEAST_CALIBRATION_TEXTS = 20
+_FOLDS = 2
 _LEAST_STEPS = 4_000
 # A text is foreign if its share of known subwords is below this part of an unusual known text's.
 _FAMILIARITY_MARGIN = 0.5
+# However little there is to calibrate on, a text below one of these is rejected.
+_LEAST_SCORE, _LEAST_KNOWN_SHARE = 0.5, 0.05
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
@@ -47,6 +51,10 @@ class Example(NamedTuple):
     whole: bool
 
 
+# The examples of one training text; the whole text comes first.
+Text = list[Example]
+
+
 def _word_character(character: str) -> int:
     """Letters and marks in lower case; all else is zero, the word boundary."""
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else 0
@@ -95,12 +103,11 @@ class LanguageModel(NamedTuple):
     known: np.ndarray
     sharpness: float = 1.0
     length_power: float = 0.0
-    min_score: float = 0.0
-    min_known_share: float = 0.0
+    min_score: float = _LEAST_SCORE
+    min_known_share: float = _LEAST_KNOWN_SHARE
 
-    def probabilities(self, means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        scale = self.sharpness * sizes**self.length_power
-        return _softmax(means.astype(np.float64) @ self.output * scale[:, None])
+    def probabilities(self, logits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return _softmax(logits * (self.sharpness * sizes**self.length_power)[:, None])
 
     def compacted(self) -> "LanguageModel":
         """The same model with the linear layer folded into the embeddings, if that is smaller."""
@@ -136,7 +143,7 @@ class _Predictor:
             unknown = [UNDETERMINED] * len(texts)
             return struct_array(_PREDICTION, unknown, np.zeros(len(texts)), ~has_letter)
         sums, sizes = self._sums(texts)
-        probabilities = model.probabilities(sums[:, :-1] / sizes[:, None], sizes)
+        probabilities = model.probabilities(sums[:, :-1] / sizes[:, None] @ model.output, sizes)
         best = np.array(model.languages, object)[probabilities.argmax(axis=1)]
         scores = probabilities.max(axis=1) * has_letter
         doubtful = (scores < model.min_score) | (sums[:, -1] / sizes < model.min_known_share)
@@ -162,19 +169,20 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sample(docs: DataFrame, text_column: str, label_column: str, max_texts: int) -> DataFrame:
-    """At most ``max_texts`` distinct texts, about equally many per language, chosen by hash."""
-    labelled = docs.select(
-        text_or_empty(text_column).alias("text"), F.col(label_column).cast("string").alias("lang")
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    """Of each language, its equal share of ``max_texts``: the distinct texts of least hash."""
+    labelled = docs.where(F.col(label_column).isNotNull()).select(
+        text_or_empty(text_column).alias("text"), text_or_empty(label_column).alias("lang")
+    )
+    n_languages = labelled.select("lang").distinct().count()
+    if n_languages > max_texts:
+        raise ValueError(f"max_texts must allow a text for each of the {n_languages} languages")
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    counted = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n"))
-    sizes = counted.orderBy(F.desc("n"), "lang").take(max_texts)
-    cutoffs = [F.lit(2.0**63 * max_texts / len(sizes) / max(n, 1)) for _, n in sizes]
-    languages = F.lit([lang for lang, _ in sizes]).cast("array<string>")
-    cutoff = F.map_from_arrays(languages, F.array(*cutoffs))[F.col("lang")]
-    drawn = labelled.where(F.col("draw") < cutoff).distinct()
-    bags = drawn.mapInArrow(_bags, "draw long, lang string, bags array<binary>")
-    return bags.orderBy("draw", "lang").limit(max_texts)
+    draws, quota = labelled.select("lang", "draw").distinct(), max_texts // max(n_languages, 1)
+    chosen = top_per_large_group(draws, ["lang"], "draw", quota, "draw")
+    last_draws = dict(chosen.groupBy("lang").agg(F.max("draw")).collect())
+    drawn = labelled.where(F.col("draw") <= recode("lang", last_draws, "bigint")).distinct()
+    return drawn.mapInArrow(_bags, "draw long, lang string, bags array<binary>")
 
 
 def _examples(bags: Sequence[bytes], language: int) -> Iterator[Example]:
@@ -209,34 +217,66 @@ def _least_score(scores: np.ndarray, right: np.ndarray, precision: float) -> flo
     surest_first = np.argsort(-scores)
     is_precise = np.cumsum(right[surest_first]) >= precision * np.arange(1, len(scores) + 1)
     if is_precise[-1]:
-        return 0.5
+        return _LEAST_SCORE
     cut = scores[surest_first][is_precise].min(initial=1)
-    return max(0.5, float(min(cut, np.quantile(scores, 1 - right.mean()))))
+    return max(_LEAST_SCORE, float(min(cut, np.quantile(scores, 1 - right.mean()))))
+
+
+def _fit(
+    languages: tuple[str, ...], texts: Sequence[Text], dimensions: int, epochs: int, rate: float
+) -> LanguageModel:
+    """Embeddings start at zero, so a subword that training never saw speaks for no language."""
+    output = np.random.default_rng(0).normal(size=(dimensions, len(languages))).astype(np.float32)
+    embeddings = np.zeros((1 << _BUCKET_BITS, dimensions), np.float32)
+    model = LanguageModel(languages, embeddings, output, _texts_per_bucket(texts) > 0)
+    if texts:
+        _descend(model, list(chain.from_iterable(texts)), epochs, rate)
+    return model
+
+
+def _texts_per_bucket(texts: Sequence[Text]) -> np.ndarray:
+    counts = np.zeros(1 << _BUCKET_BITS, np.int32)
+    for whole, *_ in texts:
+        counts[whole.buckets] += 1
+    return counts
+
+
+def _least_known_share(texts: Sequence[Text]) -> float:
+    """Judge each text's subwords by all the other texts, as a new text will be judged."""
+    is_in_others = _texts_per_bucket(texts) > 1
+    shares = [whole.shares @ is_in_others[whole.buckets] for whole, *_ in texts] or [0]
+    return max(_LEAST_KNOWN_SHARE, _FAMILIARITY_MARGIN * float(np.quantile(shares, 0.01)))
+
+
+def _cross_validated(
+    texts: Sequence[Text], fit: Callable[[Sequence[Text]], LanguageModel]
+) -> Iterator[tuple[Example, np.ndarray]]:
+    """Each example with its logits by a model that saw its language but not its text."""
+    for fold in range(_FOLDS):
+        others = [text for number, text in enumerate(texts) if number % _FOLDS != fold]
+        model, learned = fit(others), {whole.language for whole, *_ in others}
+        for each in chain.from_iterable(texts[fold::_FOLDS]):
+            if each.language in learned:
+                yield each, each.shares @ model.embeddings[each.buckets] @ model.output
 
 
 def _calibrate(
-    model: LanguageModel, examples: Sequence[Example], precision: float
+    model: LanguageModel, trials: Sequence[tuple[Example, np.ndarray]], precision: float
 ) -> LanguageModel:
-    """Fit the scale of the logits by likelihood, then both grounds for rejection."""
-    means = np.array([each.shares @ model.embeddings[each.buckets] for each in examples])
-    sizes = np.array([each.size for each in examples], np.float64)
-    truth = np.array([each.language for each in examples])
+    """Fit the scale of the logits by likelihood, and then the least score to accept."""
+    logits = np.array([logits for _, logits in trials], np.float64)
+    sizes, truth, whole = map(np.array, zip(*((e.size, e.language, e.whole) for e, _ in trials)))
 
     def log_likelihood(candidate: LanguageModel) -> float:
-        of_truth = candidate.probabilities(means, sizes)[np.arange(len(truth)), truth]
+        of_truth = candidate.probabilities(logits, sizes)[np.arange(len(truth)), truth]
         return np.log(of_truth + 1e-6).sum()
 
     scales = product(np.geomspace(0.02, 5, 25), (0, 0.15, 0.3, 0.5))
     scaled = (model._replace(sharpness=factor, length_power=power) for factor, power in scales)
     model = max(scaled, key=log_likelihood)
-
-    whole = np.array([each.whole for each in examples])
-    probabilities = model.probabilities(means[whole], sizes[whole])
+    probabilities = model.probabilities(logits[whole], sizes[whole])
     right = probabilities.argmax(axis=1) == truth[whole]
-    min_score = _least_score(probabilities.max(axis=1), right, precision)
-    known_shares = [each.shares @ model.known[each.buckets] for each in examples if each.whole]
-    min_known_share = _FAMILIARITY_MARGIN * np.quantile(known_shares, 0.01)
-    return model._replace(min_score=min_score, min_known_share=float(min_known_share))
+    return model._replace(min_score=_least_score(probabilities.max(axis=1), right, precision))
 
 
 def train_language_model(
@@ -251,31 +291,23 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model on the rows that have a label and a text with a letter.
 
-    The same rows give the same model in any order. Repeated texts count once. With under a
-    hundred texts none is kept back, and the model is neither calibrated nor rejects by score.
+    The same rows give the same model in any order. Repeated texts count once, and every language
+    gets the same quota of them. Both grounds for rejection apply however few texts there are.
 
     Args:
         max_texts: The bound on the training sample; allow a few hundred per language. Only
             subword counts are gathered, so a text's length does not matter.
-        precision: The share of accepted calibration texts whose language must be right.
+        precision: The share of accepted cross-validated texts whose language must be right.
     """
     sample = _sample(docs, text_column, label_column, max_texts).collect()
-    languages = tuple(sorted({row.lang for row in sample}))
-    calibrates = len(sample) >= _CALIBRATION_FOLDS * _LEAST_CALIBRATION_TEXTS
-    fitting, kept_back = [], []
-    for number, language in enumerate(languages):
-        for rank, row in enumerate((row for row in sample if row.lang == language), 1):
-            part = kept_back if calibrates and rank % _CALIBRATION_FOLDS == 0 else fitting
-            part.extend(_examples(row.bags, number))
-    # Embeddings start at zero, so a subword that training never saw speaks for no language.
-    output = np.random.default_rng(0).normal(size=(dimensions, len(languages))).astype(np.float32)
-    embeddings = np.zeros((1 << _BUCKET_BITS, dimensions), np.float32)
-    model = LanguageModel(languages, embeddings, output, np.zeros(1 << _BUCKET_BITS, bool))
-    for example in fitting:
-        model.known[example.buckets] = True
-    if fitting:
-        _descend(model, fitting, epochs, rate)
-    return _calibrate(model, kept_back, precision) if kept_back else model
+    sample.sort(key=lambda row: (row.lang, row.draw))
+    languages = tuple(dict.fromkeys(row.lang for row in sample))
+    texts = [list(_examples(row.bags, languages.index(row.lang))) for row in sample]
+    texts = list(filter(None, texts))
+    fit = partial(_fit, languages, dimensions=dimensions, epochs=epochs, rate=rate)
+    model = fit(texts)._replace(min_known_share=_least_known_share(texts))
+    trials = list(_cross_validated(texts, fit))
+    return _calibrate(model, trials, precision) if trials else model
 
 
 def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:

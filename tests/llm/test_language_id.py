@@ -1,11 +1,12 @@
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from casewright.llm import language_id, queries
-from tests.llm.support import ODD_TEXTS, rows_of, table
+from tests.llm.support import ODD_TEXTS, data_folder, prose, rows_of, table
 
 LABELLED = "text string, lang string"
 
@@ -78,6 +79,58 @@ def test_a_tiny_table_trains_the_same_model_in_any_order(spark):
     assert [row.lang_pred for row in found] == ["x", "y"]
 
 
+def test_chunked_sums_equal_a_plain_mean_and_softmax(spark, sample_dir, model):
+    def bucket(gram):
+        hashed = 1
+        for letter in gram:
+            hashed = ((hashed ^ hashed >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+        return max(hashed >> 14, 1)
+
+    texts = [row["text"][:n] for row, n in zip(rows_of(sample_dir, "documents"), range(2, 40))]
+    texts.insert(20, " ".join(texts) * 100)
+    for row in language_id.identify_language(table(spark, enumerate(texts)), model).collect():
+        words = "".join(c if c.isalpha() else " " for c in row.text.lower()).split()
+        padded = (f"\0{word}\0" for word in words)
+        grams = [w[i : i + n] for w in padded for n in range(1, 5) for i in range(len(w) - n + 1)]
+        buckets = [bucket(gram) for gram in grams if gram != "\0"]
+        logits = model.embeddings[buckets].mean(axis=0, dtype=float) @ model.output
+        logits *= model.sharpness * len(buckets) ** model.length_power
+        odds = np.exp(logits - logits.max())
+        assert row.lang_pred == model.languages[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = model._replace(embeddings=np.zeros_like(model.embeddings))
+    found = language_id.identify_language(table(spark, [(1, "the")]), undecided).first()
+    assert found[2:] == (min(model.languages), 1 / len(model.languages), True)
+
+
+def test_held_out_labels_change_nothing(spark, sample_dir, tmp_path):
+    docs = rows_of(sample_dir, "documents")[:120]
+    altered = [d | {"lang": "xx"} if zlib.crc32(b"%d" % d["doc_id"]) % 4 == 2 else d for d in docs]
+    first, second = (
+        sorted(queries.language_identification(spark, data_folder(tmp_path / name, rows)).collect())
+        for name, rows in {"true": docs, "altered": altered}.items()
+    )
+    assert altered != docs and first == second
+
+
+@pytest.mark.parametrize("n_texts", [1, 20, 99, 100])
+def test_a_foreign_text_is_rejected_however_few_texts_there_are(spark, sample_dir, n_texts):
+    rows = [(row["text"], row["lang"]) for row in rows_of(sample_dir, "documents")[:n_texts]]
+    model = language_id.train_language_model(table(spark, rows, LABELLED))
+    texts = [(0, rows[0][0]), (1, "Это предложение написано на другом языке.")]
+    assert language_id.drop_rejected(table(spark, texts), model).collect() == texts[:1]
+
+
+def test_every_language_gets_its_quota(spark):
+    sizes = {f"l{n}": 1 + 4 * n * n for n in range(21)}
+    rows = [(prose(k, 3) + lang, lang) for lang, size in sizes.items() for k in range(size)] * 2
+    sample = language_id._sample(table(spark, rows, LABELLED), "text", "lang", max_texts=200)
+    assert Counter(row.lang for row in sample.collect()) == {k: min(n, 9) for k, n in sizes.items()}
+
+
 def test_nothing_to_learn_from(spark):
     model = language_id.train_language_model(table(spark, [], LABELLED))
     found = language_id.identify_language(table(spark, [(1, "words"), (2, None)]), model).collect()
