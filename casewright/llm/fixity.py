@@ -135,7 +135,10 @@ def compare_trees(trusted: MerkleTree, replica: MerkleTree) -> DataFrame:
 def audit_replica(
     spark: SparkSession, trusted_folder: str, replica_folder: str, shape: Shape = Shape()
 ) -> DataFrame:
-    """Read two folders of WARC files once each, and return the findings of ``compare_trees``."""
+    """Read two folders of WARC files once each, and return the findings of ``compare_trees``.
+
+    A folder that does not exist raises ``FileNotFoundError``; an empty one has no records.
+    """
     scans = [scan_archives(spark, folder) for folder in (trusted_folder, replica_folder)]
     return compare_trees(*together(spark, *(partial(build_tree, scan, shape) for scan in scans)))
 

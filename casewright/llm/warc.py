@@ -10,25 +10,25 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from casewright.frames import no_rows
 from casewright.llm.columns import text_or_empty
-from casewright.sources.folders import Folder, arrow_location, literal_path, materialize
+from casewright.sources.folders import Folder, arrow_location, materialize
 
 _GZIP_START, _PLAIN_START, _BLANK_LINE = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 _GZIP_WINDOW = 31
 _READ_BYTES = 1 << 13
 _BUFFER_BYTES = 1 << 22
-_MAX_HEADER_BYTES = 1 << 20
 _SEGMENTS_PER_BATCH = 10_000
 _INDEX = pa.schema(
     {"file": pa.string(), "offset": pa.int64(), "length": pa.int64(), "url": pa.string()}
@@ -80,6 +80,8 @@ def write_archives(
     if target.glob("*"):
         raise FileExistsError(f"{target.path} is not empty")
     location = target.path
+    files, root = arrow_location(location)
+    files.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (files, root), task = arrow_location(location), TaskContext.get()
@@ -87,7 +89,6 @@ def write_archives(
         for number, first in enumerate(rows):
             name, index, offset = f"part-{task.partitionId():05}-{number:04}.warc.gz", [], 0
             draft = f"{root}/.{name}.{task.taskAttemptId()}"
-            files.create_dir(root)
             with files.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
                 for url, payload in chain([first], rows):
                     url, payload = url.as_py(), payload.as_py()
@@ -115,28 +116,32 @@ def _field(header: bytes, name: bytes) -> bytes | None:
     return found and found[1].rstrip()
 
 
+def _extend_header(head: bytearray, more: bytes) -> bytes | None:
+    """Add to the start of a record. Returns its header, however long, once that is complete."""
+    head += more
+    end = head.find(_BLANK_LINE, max(len(head) - len(more) - len(_BLANK_LINE), 0))
+    is_no_record = not _PLAIN_START.startswith(head[: len(_PLAIN_START)])
+    return b"" if is_no_record else bytes(head[:end]) if end >= 0 else None
+
+
 def _gzip_record(stream: BinaryIO, start: int, size: int) -> tuple[int, bytes] | None:
-    inflater, head = zlib.decompressobj(_GZIP_WINDOW), b""
+    inflater, head, header = zlib.decompressobj(_GZIP_WINDOW), bytearray(), None
     for block in _blocks(stream, start, size):
         try:
             inflated = inflater.decompress(block)
         except zlib.error:
             break
-        head += inflated[: _MAX_HEADER_BYTES - len(head)]
+        header = _extend_header(head, inflated) if header is None else header
         if inflater.eof:
-            end = stream.tell() - len(inflater.unused_data)
-            return (end, head.partition(_BLANK_LINE)[0]) if head.startswith(_PLAIN_START) else None
+            return (stream.tell() - len(inflater.unused_data), header) if header else None
     return None
 
 
 def _plain_record(stream: BinaryIO, start: int, size: int) -> tuple[int, bytes] | None:
-    head = b""
-    for block in _blocks(stream, start, min(size, start + _MAX_HEADER_BYTES)):
-        if _BLANK_LINE in (head := head + block):
-            break
-    header = head.partition(_BLANK_LINE)[0]
+    attempts = map(partial(_extend_header, bytearray()), _blocks(stream, start, size))
+    header = next((header for header in attempts if header is not None), b"")
     length = _field(header, b"Content-Length") or b""
-    if not (header.startswith(_PLAIN_START) and length.isdigit() and len(length) < 19):
+    if not (length.isdigit() and len(length) < 19):
         return None
     end = start + len(header) + int(length) + 2 * len(_BLANK_LINE)
     closing = _blocks(stream, end - len(_BLANK_LINE), end)
@@ -188,14 +193,23 @@ def segments(
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, name (``file``) and ``size`` of every non-empty WARC file below a folder."""
+    """The ``path``, name (``file``) and ``size`` of every non-empty WARC file below a folder.
+
+    Endings match in any case, and names that Spark would hide count too. A folder that does not
+    exist is an error, so that a mistyped name cannot pass for a sound replica.
+    """
     root = Folder(spark, folder)
-    if not root.exists():
-        return no_rows(spark, {"path": "string", "file": "string", "size": "bigint"})
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listed = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(literal_path(root.path))
-    name = f"substr(path, {len(root.path) + 2}) AS file"
-    return listed.selectExpr("path", name, "length AS size").where("size > 0")
+    if not root.has_folder(""):
+        raise FileNotFoundError(f"{root.path} is not a folder")
+    files, base = arrow_location(root.path)
+    sizes = {
+        found.path.removeprefix(base).lstrip("/"): found.size
+        for found in files.get_file_info(FileSelector(base, recursive=True))
+        if found.size and found.base_name.lower().endswith((".warc", ".warc.gz"))
+    }
+    listed = pa.table({"file": list(sizes), "size": list(sizes.values())})
+    named = spark.createDataFrame(listed, "file string, size long")
+    return named.select(F.concat(F.lit(f"{root.path}/"), "file").alias("path"), "*")
 
 
 def _without_embedded(scanned: DataFrame) -> DataFrame:
@@ -211,7 +225,7 @@ def _without_embedded(scanned: DataFrame) -> DataFrame:
 
 
 def scan_archives(spark: SparkSession, folder: str, split_bytes: int = 256 << 20) -> DataFrame:
-    """Every ``Segment`` of the WARC files below a folder, if it exists, with its ``file``.
+    """Every ``Segment`` of the files that ``list_archives`` finds, with its ``file``.
 
     A task reads about ``split_bytes``, so one file that holds much of a crawl is read by many.
     """
@@ -222,7 +236,7 @@ def scan_archives(spark: SparkSession, folder: str, split_bytes: int = 256 << 20
             split = range(listed["split"], listed["split"] + split_bytes)
             with files.open_input_file(path) as source:
                 stream = io.BufferedReader(source, _BUFFER_BYTES)
-                found = segments(stream, listed["size"], path.endswith(".gz"), split)
+                found = segments(stream, listed["size"], path.lower().endswith(".gz"), split)
                 rows = ((split.start, listed["file"], *segment) for segment in found)
                 while part := list(islice(rows, _SEGMENTS_PER_BATCH)):
                     yield pa.record_batch(list(zip(*part)), _SCANNED)

@@ -3,7 +3,9 @@
 import gzip
 import hashlib
 import io
+import random
 import shutil
+from itertools import accumulate
 
 import pytest
 from hypothesis import example, given, settings
@@ -123,6 +125,39 @@ def test_saved_trees_show_where_the_only_copy_has_decayed_since(spark, tmp_path)
     assert [(row.url, row.finding) for row in found] == [("http://a.org/11", "unreadable")]
 
 
+def test_the_audit_equals_a_comparison_of_every_record_under_random_damage(spark, tmp_path):
+    draw, expected = random.Random(0), set()
+    for name in ("a.warc.gz", "_b.warc.gz", "_2024/d.warc.gz", "C.WARC.GZ", ".e/f.warc"):
+        pack = bytes if name.lower().endswith(".gz") else gzip.decompress
+        sound = [pack(record(n)) for n in range(150)]
+        copied = list(map(bytearray, sound))
+        # Never two neighbours, whose damage would be one unreadable stretch.
+        for n in draw.sample(range(0, 150, 2), 12):
+            copied[n][draw.randrange(len(copied[n]))] ^= draw.randrange(1, 256)
+        for offset, ours, theirs in zip(accumulate(map(len, sound), initial=0), sound, copied):
+            digests = [hashlib.sha256(each).hexdigest() for each in (ours, theirs)]
+            expected |= {(name, offset, len(ours), *digests)} if ours != theirs else set()
+        for replica, records in {"trusted": sound, "replica": copied}.items():
+            (tmp_path / replica / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / replica / name).write_bytes(b"".join(records))
+    found = fixity.audit_replica(spark, f"{tmp_path}/trusted", f"{tmp_path}/replica", SHAPE)
+    assert sorted(map(tuple, found.drop("url", "finding").collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_a_header_may_have_any_length(compressed):
+    url = "http://a.org/" + "x" * (2 << 20)
+    content = warc.record_bytes("1", url, DATE, b"text")
+    content = content if compressed else gzip.decompress(content)
+    (found,) = warc.segments(io.BytesIO(content), len(content), compressed)
+    assert found.readable and found.url == url
+
+
+def test_a_mistyped_folder_is_not_a_sound_replica(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="trustd"):
+        fixity.audit_replica(spark, f"{tmp_path}/trustd", f"{tmp_path}/replca")
+
+
 def test_replicas_of_no_pages_agree(spark, tmp_path):
     assert warc.write_archives(table(spark, [], PAGES), str(tmp_path / "a"), DATE).count() == 0
     assert fixity.audit_replica(spark, str(tmp_path / "a"), str(tmp_path)).collect() == []
