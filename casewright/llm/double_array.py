@@ -20,7 +20,7 @@ _SEARCH_WIDTH = 4 * _N_LABELS
 
 
 def _first_fit(labels: list[int], bounds: list[int]) -> Iterator[int]:
-    """For each row of labels, the least recent base at which all its slots are free."""
+    """For each row of labels, the first base near the end at which all its slots are free."""
     floor, used = _N_LABELS, 0
     for start, end in pairwise(bounds):
         blocked = row = 0

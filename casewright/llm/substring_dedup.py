@@ -2,8 +2,9 @@
 
 1. Recompression gives every window of words an anchor, a high-level symbol that equal windows
    share. Anchors are exchanged, and those found in several documents reveal possible repeats.
-2. Only the windows of those anchors are exchanged in turn, each under a 128-bit name for the
-   symbols that spell it. That verifies the repeats and tells which document has each first.
+2. Only the windows of those anchors are exchanged in turn, each under a name for the symbols that
+   spell it, with 96 bits beyond those of its bucket. That verifies the repeats and tells which
+   document has each first.
 3. The words of the later occurrences are cut out.
 
 Neither exchange forms pairs. A batch settles its own repeats before it sends anything, so a
@@ -168,6 +169,8 @@ def _exchange(
             buckets = rows["key"] % n_buckets
             buckets[settled] = bucket_of_text(rows.take(settled))
             rows["key"][settled] = rows["key_tail"][settled] = 0
+            # A bucket has a fixed size, so the bits that did not choose it tell its keys apart.
+            rows["key"] >>= 32
             yield from _pack(rows, buckets).to_batches()
 
     def compare(bucket: pa.Table) -> pa.Table:
@@ -220,9 +223,9 @@ def remove_repeats(
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc"), text_or_empty(text_column).alias("text")
     )
-    checksum, row = F.hash("text"), F.concat_ws(":", "doc", "checksum").alias("row")
-    keyed, scratch = texts.withColumn("checksum", checksum), Scratch(docs.sparkSession)
-    sizes = scratch.hold(keyed.select(row, F.octet_length("text").alias("size")))
+    checksum, scratch = F.hash("text"), Scratch(docs.sparkSession)
+    keyed = texts.withColumn("row", F.concat_ws(":", "doc", checksum))
+    sizes = scratch.hold(keyed.select("row", F.octet_length("text").alias("size")))
     text_bytes, hot = sizes.agg(F.sum("size")).first()[0] or 0, counted_hot_keys(sizes, "row")
     n_buckets = max(shuffle_width(docs), text_bytes // _TEXT_BYTES_PER_BUCKET)
 
@@ -232,8 +235,9 @@ def remove_repeats(
 
     # Both joins keep every text, so they share one shuffle of the corpus.
     def with_marks(marks: DataFrame) -> DataFrame:
-        marks = marks.select(row, "marks").hint("shuffle_hash")
-        return salted_join(keyed.select("*", row), marks, "row", "left", hot=hot)
+        marks = marks.select(F.concat_ws(":", *_TEXT_KEY).alias("row"), "marks")
+        joined = salted_join(keyed, marks.hint("shuffle_hash"), "row", "left", hot=hot)
+        return joined.withColumn("checksum", checksum)
 
     by_window = partial(_window_occurrences, window=window)
     repeated = _exchange(with_marks(shared), by_window, n_buckets, False)

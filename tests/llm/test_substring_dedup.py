@@ -14,6 +14,7 @@ from casewright.llm.substring_dedup import remove_repeats
 from tests.llm.support import (
     ODD_TEXTS,
     assert_balanced,
+    data_folder,
     fixed_partitions,
     one_row_in_three,
     prose,
@@ -21,7 +22,7 @@ from tests.llm.support import (
     table,
     words_of,
 )
-from tests.support import assert_same_rows, duck_rows
+from tests.support import assert_same_rows, duck_rows, plan_of
 
 
 def brute_force(docs, window):
@@ -74,6 +75,15 @@ def test_a_dominant_row_is_shared_by_many_tasks(spark, no_broadcasts):
         assert_balanced(remove_repeats(one_row_in_three(spark)), 6_000)
 
 
+@pytest.mark.parametrize("n_copies", [1, 50])
+def test_the_texts_are_shuffled_once(spark, tmp_path, no_broadcasts, n_copies):
+    docs = [{"doc_id": n, "text": prose(n % 9, 20)} for n in [*range(50), *[99] * n_copies]]
+    result = queries.substring_dedup(spark, data_folder(tmp_path, docs))
+    result.collect()
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    assert final_plan.count("text:string") == 1
+
+
 def test_longer_windows_share_higher_symbols():
     words = Words([prose(1, 5_000).encode()])
     short, long = (len(set(anchors(words, window)[1].tolist())) for window in (13, 100))
