@@ -47,6 +47,15 @@ class SiteNode(NamedTuple):
     link_chars: float
     blocks: float
 
+    def on_a_mirror(self, typical_content: float) -> "SiteNode":
+        """The node on a site that repeats nearly all of its text.
+
+        There, only more than the typical repetition marks a node out, and none overrules a name.
+        """
+        content = 1.0 if self.content >= typical_content else self.content
+        pages = 0 if self.suspicion == dom.NAMED_FIXED else self.pages
+        return self._replace(content=content, pages=pages)
+
 
 class Branch:
     """A node with the totals of everything below it.

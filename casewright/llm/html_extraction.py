@@ -131,7 +131,6 @@ def _rated_layouts(
     parsed: DataFrame, tree: DataFrame, threshold: float, min_pages: int
 ) -> DataFrame:
     """Each ``layout`` with its nodes' ``importance``, and the ``template`` of those that stay."""
-    # Where a site repeats everything, as a mirror of one page does, repetition marks nothing out.
     typical = "round(try_divide(sum(content * chars * pages), sum(chars * pages)), 9)"
     sites = measure(tree, ["site"], typical=f"coalesce({typical}, 1)")
     places = parsed.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*")
@@ -144,7 +143,7 @@ def _rated_layouts(
     def rate(placed: list[dict], typical: float) -> tuple[list, list]:
         nodes = [SiteNode(**each["node"]) for each in placed]
         if typical < threshold:
-            nodes = [n._replace(content=1.0 if n.content >= typical else n.content) for n in nodes]
+            nodes = [node.on_a_mirror(typical) for node in nodes]
         ratings = rate_nodes(nodes, threshold, min_pages)
         template = [
             (each["pos"], entry["phrase"], entry["entropy"])

@@ -67,6 +67,7 @@ def extracted(spark):
     cases += [("alone", f"http://{n}.net", *page(n, 9)) for n in ("semantic", "wrapped")]
     cases += [("alone", None, *page("semantic", 8)), ("alone", "no host", *page("wrapped", 8))]
     cases += [("copies", "http://mirror.org/", *page("wrapped", 1))] * 5
+    cases += [("copies", "http://named-mirror.org/", *page("semantic", 1))] * 5
     cases += [("copies", "http://semantic.org/", *page("semantic", 1))] * 50
     for n, length in [(1, 2), (2, 2), (3, 2), (4, 2), (5, 6), (5, 6), (5, 6)]:
         blocks = [prose(10 * n + k, 30) for k in range(length)]
