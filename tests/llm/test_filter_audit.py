@@ -11,11 +11,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from casewright import crosscheck
 from casewright.llm import queries, spans
 from casewright.llm.byte_transducer import ByteTransducer
 from casewright.llm.filter_audit import audit_filters, filter_signals
 from tests.llm.support import ODD_TEXTS, data_folder, prose, rows_of, table, words_of
-from tests.support import assert_same_rows, plan_of, records
+from tests.support import assert_same_rows, duck_rows, plan_of, records
 
 PIECES = ["a", "Z", "é", "😀", "#", "|", "\0", " ", "\t\r", "\x85", "\xa0", "eightlet", "x" * 17]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1)
@@ -82,7 +83,9 @@ def test_words_are_told_apart_even_if_all_hashes_collide(monkeypatch):
 
 def test_sample_documents(spark, sample_dir):
     expected = plain_audit(rows_of(sample_dir, "documents"), rows_of(sample_dir, "labels"))
-    assert_same_rows(queries.filter_interactions(spark, sample_dir), expected)
+    audit = queries.filter_interactions(spark, sample_dir).toArrow()
+    assert_same_rows(audit, expected)
+    assert_same_rows(audit, duck_rows(sample_dir, crosscheck.statement("filter_interactions")))
 
 
 def test_odd_texts_and_every_threshold(spark, tmp_path):
