@@ -52,7 +52,7 @@ def places_within(rows: DataFrame, key: Sequence[str], order: str, copies: str)
     The rows of a key are dealt into slices by the column ``order``, which must tell them apart.
     Each slice is counted through on its own, so a dominant key is shared by all tasks.
     """
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(order), F.lit(shuffle_width(rows))))
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(order), F.lit(8 * shuffle_width(rows))))
     by_key = f"PARTITION BY {', '.join(key)}"
     starts = measure(sliced, [*key, "_slice"], n=f"sum({copies})").selectExpr(
         *key, "_slice", f"sum(n) OVER ({by_key} ORDER BY _slice) - n AS _start"

@@ -13,6 +13,7 @@ from casewright.operators.changelog import CONTENT
 from casewright.plans.building.collection import pool_cases
 from casewright.plans.building.comparison import compare_cases, compare_releases
 from casewright.schema import CASE_FIELDS, MissingColumnsError
+from casewright.session import unless_set
 from tests.support import assert_same_rows, current_release, load, records
 
 HISTORIES = [
@@ -112,7 +113,10 @@ def test_optional_fields_may_be_absent_but_not_the_prompt(spark):
         compare_cases(old, new.drop("prompt"))
 
 
-def test_the_rows_of_a_dominant_key_are_numbered_by_many_tasks(spark):
+def test_the_rows_of_a_dominant_key_are_numbered_by_many_tasks(spark, no_broadcasts):
     rows = spark.range(30_000).selectExpr("'hot' AS key", "id", "2 AS copies")
-    placed = identity.places_within(rows, ["key"], "id", "copies")
-    assert sorted(row.place for row in placed.collect()) == list(range(0, 60_000, 2))
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = identity.places_within(rows, ["key"], "id", "copies")
+        places, tasks = zip(*placed.select("place", F.spark_partition_id()).collect())
+    assert sorted(places) == list(range(0, 60_000, 2))
+    assert max(Counter(tasks).values()) < len(tasks) / 3
