@@ -6,6 +6,8 @@ any depth below a folder ``source_name=<collection>``::
     raw_behaviors/behaviors.csv
     raw_tactics/source_name=tactics/2025/march.json.gz
     raw_prompts/source_name=summary_train/part-0.parquet
+
+As everywhere in Spark, names that start with ``_`` or ``.`` are markers and drafts, not data.
 """
 
 import re
