@@ -3,12 +3,12 @@
 A text is the mean of the embeddings of its hashed character n-grams (Joulin et al., 2017). The
 model is fitted by stochastic gradient descent on a bounded sample and applied to whole texts.
 Cross-validation on the sample calibrates the scores and the two grounds for rejection: an unsure
-score, and a text that looks like none of the learned languages.
+score, and a text that looks like none of the learned languages. The folds' models are averaged.
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from itertools import chain, product
 from typing import NamedTuple
 
@@ -248,16 +248,23 @@ def _least_known_share(texts: Sequence[Text]) -> float:
     return max(_LEAST_KNOWN_SHARE, _FAMILIARITY_MARGIN * float(np.quantile(shares, 0.01)))
 
 
-def _cross_validated(
-    texts: Sequence[Text], fit: Callable[[Sequence[Text]], LanguageModel]
-) -> Iterator[tuple[Example, np.ndarray]]:
-    """Each example with its logits by a model that saw its language but not its text."""
-    for fold in range(_FOLDS):
-        others = [text for number, text in enumerate(texts) if number % _FOLDS != fold]
-        model, learned = fit(others), {whole.language for whole, *_ in others}
-        for each in chain.from_iterable(texts[fold::_FOLDS]):
-            if each.language in learned:
-                yield each, each.shares @ model.embeddings[each.buckets] @ model.output
+def _folds(texts: Sequence[Text]) -> Iterator[tuple[list[Text], list[Text]]]:
+    """The texts to fit on and those to hold out. A language's only text is never held out."""
+    sizes = Counter(whole.language for whole, *_ in texts)
+    folds = [n % _FOLDS if sizes[text[0].language] > 1 else None for n, text in enumerate(texts)]
+    for held in range(_FOLDS):
+        fitting = [text for text, fold in zip(texts, folds) if fold != held]
+        yield fitting, [text for text, fold in zip(texts, folds) if fold == held]
+
+
+def _averaged(members: Sequence[LanguageModel]) -> LanguageModel:
+    """One model whose logits are the mean of theirs."""
+    return LanguageModel(
+        members[0].languages,
+        np.hstack([member.embeddings for member in members]),
+        np.vstack([member.output for member in members]) / len(members),
+        np.any([member.known for member in members], axis=0),
+    )
 
 
 def _calibrate(
@@ -304,9 +311,12 @@ def train_language_model(
     languages = tuple(dict.fromkeys(row.lang for row in sample))
     texts = [list(_examples(row.bags, languages.index(row.lang))) for row in sample]
     texts = list(filter(None, texts))
-    fit = partial(_fit, languages, dimensions=dimensions, epochs=epochs, rate=rate)
-    model = fit(texts)._replace(min_known_share=_least_known_share(texts))
-    trials = list(_cross_validated(texts, fit))
+    members, trials = [], []
+    for fitting, held_out in _folds(texts):
+        members.append(member := _fit(languages, fitting, dimensions, epochs, rate).compacted())
+        for each in chain.from_iterable(held_out):
+            trials.append((each, each.shares @ member.embeddings[each.buckets] @ member.output))
+    model = _averaged(members)._replace(min_known_share=_least_known_share(texts))
     return _calibrate(model, trials, precision) if trials else model
 
 
