@@ -1,8 +1,9 @@
-"""Data skipping: which files of a table sorted by a whole-number key a lookup has to open."""
+"""Data skipping: which files and pages of a table sorted by a whole-number key a lookup reads."""
 
 import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.operators.joins import narrow
+from casewright.schema import quoted
 
-# Up to this many keys become a filter of the scan, which Parquet applies to its pages.
-_MOST_PUSHED_KEYS = 1_000
+# Up to this many keys, repeats included, become a filter of the scan.
+_MOST_PUSHED_KEYS = 2_000
+_MOST_PUSHED_INTERVALS = 64
 
 
 class KeyRange(NamedTuple):
@@ -46,6 +49,25 @@ def _ranges_with_a_key(keys: DataFrame, ranges: Sequence[KeyRange]) -> list[KeyR
     return [ranges[number] for (number,) in hits]
 
 
+def covering_intervals(values: Sequence[int], limit: int) -> list[tuple[int, int]]:
+    """At most ``limit`` closed intervals around sorted values, leaving out their widest gaps."""
+    widest_first = sorted(range(1, len(values)), key=lambda n: values[n - 1] - values[n])
+    cuts = sorted({0, *widest_first[: limit - 1], len(values)})
+    return [(values[start], values[end - 1]) for start, end in pairwise(cuts)]
+
+
+def _is_among(key: str, values: Sequence[int]) -> str:
+    """An SQL test for sorted values, by which Parquet can skip the pages between them.
+
+    Of a list, Parquet goes only by the least and the greatest value, so intervals are added.
+    """
+    if not values:
+        return "false"
+    intervals = covering_intervals(values, _MOST_PUSHED_INTERVALS)
+    nearby = " OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in intervals)
+    return f"{key} IN ({', '.join(f'{value}L' for value in values)}) AND ({nearby})"
+
+
 class KeyLookup:
     """A lookup of the values of the column ``key`` in ``keys``, in files with these ``ranges``.
 
@@ -56,17 +78,19 @@ class KeyLookup:
     def __init__(self, keys: DataFrame, key: str, ranges: Sequence[KeyRange]):
         self._keys, self._key, self._listed = keys.select(key).dropna(), key, None
         self.hits = [each for each in ranges if each.low == -math.inf]
-        if not (known := [each for each in ranges if each.low > -math.inf]):
+        if not ranges or self._keys.dtypes[0][1] not in ("int", "bigint"):
+            self.hits = list(ranges)
             return
-        values = sorted(value for (value,) in self._keys.distinct().take(_MOST_PUSHED_KEYS + 1))
-        if len(values) > _MOST_PUSHED_KEYS:
-            self.hits += _ranges_with_a_key(self._keys, known)
-        else:
-            self._listed, after = values, [*values, math.inf]
+        known = [each for each in ranges if each.low > -math.inf]
+        if len(first := self._keys.take(_MOST_PUSHED_KEYS + 1)) <= _MOST_PUSHED_KEYS:
+            self._listed = sorted({value for (value,) in first})
+            after = [*self._listed, math.inf]
             self.hits += [one for one in known if after[bisect_left(after, one.low)] <= one.high]
+        elif known:
+            self.hits += _ranges_with_a_key(self._keys, known)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop, without a shuffle, all or most of the rows of those files that have other keys."""
         if self._listed is None:
             return narrow(rows, self._keys, self._key)
-        return rows.where(F.col(self._key).isin(self._listed))
+        return rows.where(_is_among(quoted(self._key), self._listed))

@@ -25,6 +25,8 @@ _ROWS = "table=rows"
 _RANGES = "key_ranges.json"
 
 _ROWS_PER_FILE = 1_000_000
+# A lookup decodes a whole Parquet page for each of its keys.
+_ROWS_PER_PAGE = 2_000
 _MAX_LAYERS = 12
 # Layers are merged down to the first one that is this many times as large as all above it.
 _LAYER_GROWTH = 2
@@ -86,7 +88,8 @@ class KeyedStore(Store):
     number of times, and the large bottom layer only when as much again has changed.
 
     If the first key column is a ``bigint``, layers are sorted by key and come with the range of
-    that column in each file. A lookup then opens only the files that may hold one of its keys.
+    that column in each file. A lookup then opens only the files that may hold one of its keys, and
+    a small one decodes only the pages near them.
     """
 
     def __init__(
@@ -128,7 +131,8 @@ class KeyedStore(Store):
         layer = f"layer={release.number}"
         folder = Folder(self._spark, release.part(f"{_ROWS}/{layer}"))
         rows = rows.orderBy(*self._key) if self._is_sorted else rows
-        rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder.path)
+        writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder.path)
         if self._is_sorted and len(folder.glob("part-*")) > 1:
             stored = self._spark.read.schema(rows.schema).parquet(literal_path(folder.path))
             ranges = key_ranges(stored, self._key[0], layer)

@@ -123,6 +123,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans decoded, before any filter, when ``rows`` was collected."""
+
+    def below(plan) -> int:
+        kind, children = plan.getClass().getSimpleName(), plan.children()
+        if kind == "FileSourceScanExec":
+            return plan.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        return sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def shuffles_of(rows: DataFrame, column: str) -> int:
     """How many shuffles in the plan carry the column."""
     plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -3,15 +3,18 @@
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from casewright.schema import DataError
 from casewright.sources import stores
 from casewright.sources.folders import Scratch
+from casewright.sources.key_ranges import covering_intervals
 from casewright.sources.logs import Log
 from casewright.sources.releases import Releases
 from casewright.sources.stores import KeyedStore
-from tests.support import plan_of
+from tests.support import plan_of, rows_scanned
 
 
 def local(path: str) -> Path:
@@ -86,6 +89,29 @@ def test_a_lookup_opens_only_the_files_that_may_hold_its_keys(spark, many_files)
     assert many_files.read_near(few.where("id IS NULL")).collect() == []
 
 
+@pytest.mark.parametrize("rows_per_file", [1_000_000, 50_000])
+def test_scattered_keys_cost_a_page_each(spark, tmp_path, monkeypatch, rows_per_file):
+    monkeypatch.setattr(stores, "_ROWS_PER_FILE", rows_per_file)
+    store = KeyedStore(spark, str(tmp_path), {"id": "bigint", "value": "int"}, ["id"])
+    with store.publish() as release:
+        store.upsert(release, spark.range(0, 1_000_000, 1, 1).withColumn("value", F.lit(7)))
+    assert len(store.read().inputFiles()) == 1_000_000 // rows_per_file
+    wanted = list(range(123, 1_000_000, 50_000))
+    keys = spark.range(1).select(F.explode(F.lit([-(2**63), *wanted * 2, 2**63 - 1])).alias("id"))
+    near = store.read_near(keys)
+    assert sorted(near.collect()) == [(key, 7) for key in wanted]
+    assert len(wanted) <= rows_scanned(near) <= 45_000
+
+
+@given(st.sets(st.integers(-(2**63), 2**63 - 1)).map(sorted), st.integers(1, 6))
+def test_intervals_cover_their_values_and_skip_the_widest_gaps(values, limit):
+    intervals = covering_intervals(values, limit)
+    assert len(intervals) == min(limit, len(values))
+    assert all(sum(low <= value <= high for low, high in intervals) == 1 for value in values)
+    gaps = sorted((b - a for a, b in zip(values, values[1:])), reverse=True)
+    assert sum(high - low for low, high in intervals) == sum(gaps[limit - 1 :])
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = Scratch(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
