@@ -21,6 +21,7 @@ from casewright.operators.joins import lookup
 from casewright.sources.folders import Scratch, materialize
 
 _DRAW_BITS = 62
+_PLACE_BITS = 44
 # A range of draws is cut into at most this many bins, each with at least about that many rows.
 _MAX_BINS = 1024
 _ROWS_PER_BIN = 256
@@ -190,3 +191,19 @@ def repeat_rows(planned: DataFrame) -> DataFrame:
     """The mix itself: each row of :func:`plan_mix` once per repeat, with its ``epoch`` from 1."""
     epochs = F.explode(F.sequence(F.lit(1), "repeats"))
     return planned.where("repeats > 0").withColumn("epoch", epochs)
+
+
+def interleave(planned: DataFrame, seed: int = 0, id_column: str = "doc_id") -> DataFrame:
+    """As :func:`repeat_rows`, with a seeded ``position`` from 0 up to 1 at which to train on a row.
+
+    Each source's epochs follow one another over that whole span, each in an order of its own. Any
+    stretch of positions thus holds the sources near their target shares, and no document recurs
+    before its source's epoch is over. Nothing is shuffled: ``floor(position * n)`` numbers ``n``
+    shards. Rows with the same id, null included, share their place in an epoch. Columns named
+    ``epoch`` and ``position`` are replaced.
+    """
+    done, n_epochs = F.col("epoch") - 1, F.col("target") / F.col("source_size")
+    draw = F.xxhash64(F.lit(seed), "epoch", id_column)
+    place = F.shiftrightunsigned(draw, 64 - _PLACE_BITS) / (1 << _PLACE_BITS)
+    position = (done + place * F.least(n_epochs - done, F.lit(1.0))) / n_epochs
+    return repeat_rows(planned).withColumn("position", position)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewright.llm import mixing, queries
-from casewright.llm.mixing import cyclic_weights, plan_mix, repeat_rows
+from casewright.llm.mixing import cyclic_weights, interleave, plan_mix, repeat_rows
 from tests.llm.support import ODD_TEXTS, data_folder, rows_of, table, words_of
 from tests.support import assert_same_rows, plan_of, records
 
@@ -94,6 +94,19 @@ def test_the_sample_follows_the_seed_and_not_the_row_order(spark):
     assert 440 < len(chosen(table(spark, rows, SIZED), 2) & first) < 560
 
 
+def test_every_stretch_of_an_interleaved_mix_has_the_target_shares(spark):
+    rows = [(n, "small" if n % 10 == 0 else "large", 10) for n in range(20_000)]
+    weights = table(spark, [("small", 1.0), ("large", 3.0)], WEIGHTS)
+    mix = interleave(plan_mix(table(spark, rows, SIZED), weights, 1.0, max_epochs=3))
+    in_order = sorted(records(mix), key=lambda row: row["position"])
+    shards = Counter((int(row["position"] * 10), row["source"]) for row in in_order)
+    sizes = {"small": 500, "large": 1_500}
+    assert shards == pytest.approx({(n, s): sizes[s] for n in range(10) for s in sizes}, rel=0.15)
+    epochs, ids = zip(*((r["epoch"], r["doc_id"]) for r in in_order if r["source"] == "small"))
+    assert list(epochs) == [1] * 2_000 + [2] * 2_000 + [3] * 1_000
+    assert 400 < len(set(ids[:1_000]) & set(ids[2_000:3_000])) < 600
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "a", 5), (1, "a", 5), (None, None, 10), (3, "", 20), (4, "a", None), (5, "a", -2)]
     rows += [(6, "unlisted", 7), (7, "empty", 0), (8, "unweighted", 3)]
@@ -103,6 +116,9 @@ def test_odd_rows_and_clashing_columns(spark):
     assert {row["key"] for row in planned.collect()} == {"mine"} and planned.count() == len(rows)
     mixed = Counter((row.doc_id, row.epoch) for row in repeat_rows(planned).collect())
     assert mixed == {(1, 1): 2, (1, 2): 2, (1, 3): 2, (None, 1): 1, (3, 1): 1}
+    placed = interleave(planned.withColumn("position", F.lit("mine"))).collect()
+    assert Counter((row.doc_id, row.epoch) for row in placed if 0 <= row.position < 1) == mixed
+    assert interleave(planned.where("false")).collect() == []
 
 
 def test_odd_texts_are_sized_and_an_empty_table_gives_no_rows(spark, tmp_path):
