@@ -2,17 +2,30 @@
 
 A phrase is only as strong as its weakest cut. Each cut into a first part and a rest is scored by
 how much more frequent the phrase is than the frequencies of the two parts predict.
+
+A phrase occurs no more often than any part of it, so it scores at most ``1000 * n / f``, where
+``f`` counts its first or its last word. The strongest phrases therefore begin and end with rare
+words. A large corpus is mined around its rarest words first, and around more of them only until
+that bound proves that no other phrase can rank. Most frequent phrases then never enter a trie.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewright.frames import union_by_name
+from casewright.llm import rare_words
 from casewright.llm.columns import text_or_empty
 from casewright.llm.phrase_counts import BLOCK_BYTES, frequent_phrases
 from casewright.operators.grouping import measure, top_per_large_group
-from casewright.operators.joins import lookup
+from casewright.operators.joins import lookup, narrow
+from casewright.operators.sizing import source_bytes
+from casewright.sources.folders import Scratch
 
 _ORDER = "score DESC, a DESC, phrase"
+_FILE_BYTES_PER_EXCERPT = 32
+_ANCHOR_GROWTH = 8
 _PARTS = """
     transform(sequence(1, n_words - 1), k -> substring_index(phrase, ' ', k))
     || transform(sequence(1, n_words - 1), k -> substring_index(phrase, ' ', k - n_words))
@@ -66,6 +79,51 @@ def _scored(parts: DataFrame, absorbed_percent: int) -> DataFrame:
     )
 
 
+def _ranked(scored: DataFrame, top: int) -> DataFrame:
+    ranked = top_per_large_group(scored, ["lang"], _ORDER, top, "phrase")
+    return ranked.selectExpr("lang", "bigint(place) AS rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def _rarest_first(
+    texts: DataFrame,
+    min_count: int,
+    max_words: int,
+    absorbed_percent: int,
+    top: int,
+    block_bytes: int,
+    n_excerpts: int,
+) -> Iterator[DataFrame]:
+    """Round by round, the rankings of the languages that ever more excerpts settle.
+
+    Only a phrase with anchors at both ends can beat the bound. Its parts and the longer phrases
+    that hold it all have an anchor as well, so the excerpts give all of their counts exactly.
+    """
+    spark = texts.sparkSession
+    results = Scratch(spark)
+    with Scratch(spark) as scratch:
+        words = scratch.hold_instead_of_shuffles(rare_words.frequent_words(texts, min_count))
+        while limit := rare_words.anchor_limit(words, n_excerpts):
+            anchors = words.where(f"phrase != '' AND count <= {limit}")
+            with Scratch(spark) as briefly:
+                excerpts = rare_words.excerpts(texts, anchors, max_words - 1, block_bytes, briefly)
+                counts = frequent_phrases(excerpts, min_count, max_words, block_bytes)
+            counts = counts.where("contains(phrase, ' ')").unionByName(words.drop("hash"))
+            scored = _scored(_with_part_counts(counts), absorbed_percent)
+            bound = f"(CAST(n AS decimal(19)) * 1000) div {limit + 1}"
+            sure = results.hold(_ranked(scored.where(f"score > {bound}"), top))
+            settled = sure.where(F.col("rank") == top).select("lang")
+            yield sure.join(settled, "lang", "semi")
+            words = scratch.hold(lookup(words, settled, "lang", "anti", salt_by=["phrase"]))
+            if words.isEmpty():
+                return
+            n_excerpts *= _ANCHOR_GROWTH
+        unsettled = results.hold(words.where("phrase = ''").select("lang"))
+        rest = narrow(texts, unsettled, "lang")
+        counts = frequent_phrases(rest, min_count, max_words, block_bytes)
+    ranked = _ranked(_scored(_with_part_counts(counts), absorbed_percent), top)
+    yield ranked.join(unsettled, "lang", "semi")
+
+
 def mine_collocations(
     docs: DataFrame,
     min_count: int = 100,
@@ -75,6 +133,7 @@ def mine_collocations(
     text_column: str = "text",
     lang_column: str = "lang",
     block_bytes: int = BLOCK_BYTES,
+    first_excerpts: int = 1 << 26,
 ) -> DataFrame:
     """The ``top`` phrases of 2 to ``max_words`` words of each language, by their weakest cut.
 
@@ -90,12 +149,15 @@ def mine_collocations(
         min_count: Rarer phrases are not considered.
         absorbed_percent: A phrase is dropped if a longer frequent one, itself dropped or not,
             holds it and has at least this share of its count.
+        first_excerpts: Around how many occurrences of the rarest words to look first. A corpus
+            that is no larger than these excerpts would be is mined whole. The result is the same.
     """
-    if min_count < 1 or max_words < 2:
-        raise ValueError("min_count must be at least 1, and max_words at least 2")
+    if min(min_count, first_excerpts) < 1 or max_words < 2:
+        raise ValueError("min_count and first_excerpts must be positive, and max_words at least 2")
     lang = text_or_empty(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")))
     texts = docs.select(lang.alias("lang"), text_or_empty(text_column).alias("text"))
+    if source_bytes(texts) > first_excerpts * _FILE_BYTES_PER_EXCERPT:
+        options = min_count, max_words, absorbed_percent, top, block_bytes, first_excerpts
+        return union_by_name(list(_rarest_first(texts, *options)))
     counts = frequent_phrases(texts, min_count, max_words, block_bytes)
-    scored = _scored(_with_part_counts(counts), absorbed_percent)
-    ranked = top_per_large_group(scored, ["lang"], _ORDER, top, "phrase")
-    return ranked.selectExpr("lang", "bigint(place) AS rank", "phrase", "a", "l", "r", "n", "score")
+    return _ranked(_scored(_with_part_counts(counts), absorbed_percent), top)

@@ -51,7 +51,7 @@ def _hashes(values: pa.Array) -> np.ndarray:
     return Spans(data, bounds[:-1], bounds[1:]).hashes()
 
 
-class _Tokens:
+class Tokens:
     """The lower-cased words of some rows of ``lang`` and ``text``, end to end.
 
     Attributes:
@@ -74,6 +74,10 @@ class _Tokens:
         follows_on[np.searchsorted(starts, np.flatnonzero(kinds == _BREAK))] = False
         self.runs_on = follows_on[1:]
 
+    def hashes(self) -> np.ndarray:
+        """For each position, a hash of its language and its word."""
+        return combine(_hashes(self.lang_names)[self.langs], _hashes(self.vocabulary)[self.words])
+
     def _numbers(self, starts: np.ndarray, length: int) -> list[np.ndarray]:
         return [self.langs[starts], *(self.words[starts + n] for n in range(length))]
 
@@ -90,15 +94,15 @@ class _Tokens:
         return pc.binary_join_element_wise(phrases, self.lang_names.take(langs), "\t")
 
 
-def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[_Tokens]:
+def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
     for batch in batches:
-        yield from (_Tokens(batch[rows]) for rows in chunks(batch["text"], _CHUNK_BYTES))
+        yield from (Tokens(batch[rows]) for rows in chunks(batch["text"], _CHUNK_BYTES))
 
 
 class _GrowingPhrases:
     """The hashed phrases that begin at ``starts``, which grow a word at a time from none."""
 
-    def __init__(self, tokens: _Tokens, n_shards: int):
+    def __init__(self, tokens: Tokens, n_shards: int):
         self._runs_on, self._n_buckets = tokens.runs_on, n_shards << _SHARD_BITS
         self._word_hashes = _hashes(tokens.vocabulary)[tokens.words]
         self._hashes = _hashes(tokens.lang_names)[tokens.langs]
@@ -124,7 +128,7 @@ def _heavy_buckets(texts: DataFrame, n_shards: int, min_count: int, max_words: i
     """Every ``bucket`` that at least ``min_count`` phrase occurrences fall in."""
 
     def count(batches: Batches) -> Batches:
-        for tokens in _tokenized(batches):
+        for tokens in tokenized(batches):
             phrases = _GrowingPhrases(tokens, n_shards)
             hits = np.concatenate([phrases.grow() for _ in range(max_words)])
             buckets, counts = np.unique(hits, return_counts=True)
@@ -165,7 +169,7 @@ class _BucketBlock:
         low_bits = (1 << _FILTER_BITS) - 1
         quick_test = np.zeros(low_bits + 1, bool)
         quick_test[self._heavy & low_bits] = True
-        for tokens in _tokenized(batches):
+        for tokens in tokenized(batches):
             phrases, found = _GrowingPhrases(tokens, n_shards), []
             for length in range(1, max_words + 1):
                 buckets, blocks = np.divmod(phrases.grow(), self._n_blocks)
@@ -217,7 +221,7 @@ class _CandidateBlock:
     def _symbols(self, values: pa.Array) -> np.ndarray:
         return pc.index_in(values, self._alphabet).fill_null(-1).to_numpy()
 
-    def _visits(self, tokens: _Tokens) -> Iterator[np.ndarray]:
+    def _visits(self, tokens: Tokens) -> Iterator[np.ndarray]:
         """The states that the cursors reach: at their language, and then after each word."""
         words, langs = self._symbols(tokens.vocabulary), self._symbols(tokens.lang_names)
         words, langs = words[tokens.words], langs[tokens.langs]
@@ -233,7 +237,7 @@ class _CandidateBlock:
     def count(self, batches: Batches) -> Batches:
         """How often each candidate occurs in a task's texts, as one vector cut into shards."""
         visits = np.zeros(self._trie.n_states, np.int64)
-        for tokens in _tokenized(batches):
+        for tokens in tokenized(batches):
             visits += np.bincount(np.concatenate(list(self._visits(tokens))), minlength=len(visits))
         counts = visits[self._trie.accepting]
         bounds = np.append(np.arange(0, len(counts), self._shard_size), len(counts))

@@ -12,11 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from casewright import crosscheck
-from casewright.llm import collocations, queries
+from casewright.llm import collocations, queries, rare_words
 from casewright.llm.arrays import bounds_of
 from casewright.llm.collocations import mine_collocations
 from casewright.llm.double_array import ROOT, DoubleArrayTrie
 from casewright.llm.phrase_counts import frequent_phrases
+from casewright.sources.folders import Scratch
 from tests.llm.support import ODD_TEXTS, rows_of, table
 from tests.support import assert_same_rows, duck_rows
 
@@ -114,6 +115,50 @@ def test_small_blocks_and_a_short_list(spark):
     assert sorted(map(tuple, found)) == plain_ranking(plain_counts(babble(150), 4), 60, 25)
 
 
+def with_rare_names(n_docs: int) -> list[tuple]:
+    """Texts of common words, with names of rare words that overlap and hold one another."""
+    draw = random.Random(1)
+    common = [f"c{n}" for n in range(12)] + ["."]
+    forms = ["A{0} b{0}", "a{0} b{0} c1 d{0}", "e{0} c2 c3 c4 f{0}", "g{0} h{0} i{0}", "b{0} c5"]
+    names = [form.format(n) for n in range(8) for form in forms for _ in range(3 + n)]
+    texts = [draw.choices(common, k=60) for _ in range(n_docs)]
+    for name in names:
+        draw.choice(texts).insert(draw.randrange(61), name)
+    return [("named", " ".join(words)) for words in texts]
+
+
+@pytest.mark.parametrize("filter_bytes", [0, 1 << 20])
+def test_excerpts_count_every_phrase_with_an_anchor_exactly(spark, filter_bytes):
+    rows = with_rare_names(100) + [("odd", text or "") for text in ODD_TEXTS] * 4
+    texts, f = table(spark, rows, TEXTS), plain_counts(rows, 4)
+    words = rare_words.frequent_words(texts, 4)
+    expected = [(lang, "".join(key), n) for (lang, key), n in f.items() if len(key) < 2]
+    assert sorted(map(tuple, words.drop("hash").collect())) == sorted(expected)
+    anchors = words.where("phrase != '' AND count <= 7")
+    cut = rare_words.excerpts(texts, anchors, 4, filter_bytes, Scratch(spark))
+    found = plain_counts(cut.collect(), 4)
+    anchored = {key: n for key, n in f.items() if any(f[key[0], (w,)] <= 7 for w in key[1])}
+    assert len(anchored) > 50 and anchored.items() <= found.items()
+    assert all(n <= f[key] for key, n in found.items())
+
+
+@pytest.mark.parametrize(("others", "mined_shares"), [(0, [0.03, 0.25]), (9, [0.03, 0.25, 0.01])])
+def test_mining_the_rarest_words_first_changes_no_rank(spark, monkeypatch, others, mined_shares):
+    rows = with_rare_names(400) + [(None, "too few phrases"), ("void", None)] * others
+    sizes = []
+
+    def measured(texts, *options):
+        sizes.append(texts.agg(F.sum(F.length("text"))).first()[0])
+        return frequent_phrases(texts, *options)
+
+    monkeypatch.setattr(collocations, "frequent_phrases", measured)
+    docs = Scratch(spark).hold(table(spark, rows, TEXTS))
+    found = mine_collocations(docs, min_count=4, top=8, first_excerpts=30).collect()
+    assert sorted(map(tuple, found)) == plain_ranking(plain_counts(rows, 4), top=8)
+    whole = sum(len(text or "") for _, text in rows)
+    assert all(size < share * whole for size, share in zip(sizes, mined_shares, strict=True))
+
+
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     big = 10**13
     f = {("en", ()): 9 * big - 1, ("en", ("a",)): 3 * big, ("en", ("b",)): 3 * big + 3}
