@@ -30,6 +30,7 @@ _ALL = (
     outputs.injection_cases,
     outputs.secret_summaries,
     outputs.build_all_outputs,
+    landing.build_from_landed_files,
     collection.pool_cases,
     comparison.compare_releases,
     collection.publish_cases,

@@ -41,7 +41,10 @@ def expand_system_prompts(rows: DataFrame, system_prompts: Mapping[str, str]) ->
     return rows.select("*", F.explode(choices).alias("variant", "system_prompt"))
 
 
-def flatten_corpus(corpus: DataFrame) -> DataFrame:
-    """Turn ``lang`` and a map of ``topics`` to prompt lists into ``lang, topic, prompt`` rows."""
-    by_topic = corpus.selectExpr("lang", "explode(topics) AS (topic, prompts)")
-    return by_topic.selectExpr("lang", "topic", "explode(prompts) AS prompt")
+def flatten_corpus(corpus: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """Turn ``lang`` and a map of ``topics`` to prompt lists into ``lang, topic, prompt`` rows.
+
+    The ``extras`` columns are repeated for every prompt.
+    """
+    by_topic = corpus.selectExpr("lang", "explode(topics) AS (topic, prompts)", *extras)
+    return by_topic.selectExpr("lang", "topic", "explode(prompts) AS prompt", *extras)

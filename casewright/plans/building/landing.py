@@ -6,6 +6,8 @@ any depth below a folder ``source_name=<collection>``::
     raw_behaviors/behaviors.csv
     raw_tactics/source_name=tactics/2025/march.json.gz
     raw_prompts/source_name=summary_train/part-0.parquet
+    raw_corpus/by_language.json
+    raw_dialogues/Travel plans.jsonl
 
 As everywhere in Spark, names that start with ``_`` or ``.`` are markers and drafts, not data.
 """
@@ -22,12 +24,14 @@ from pyspark.sql import functions as F
 from casewright.frames import no_rows, union_by_name
 from casewright.functions.expressions import recode
 from casewright.operators.grouping import measure
+from casewright.operators.reshape import flatten_corpus
+from casewright.plans.building.outputs import build_all_outputs
 from casewright.plans.building.recipes import RECIPES
 from casewright.schema import TABLES, DataError
 from casewright.session import together
 from casewright.sources import files as readers
-from casewright.sources.folders import Folder, literal_path, materialize
-from casewright.sources.releases import Releases
+from casewright.sources.folders import Folder, Scratch, literal_path, materialize
+from casewright.sources.releases import Release, Releases
 from casewright.sources.splits import COMPRESSED
 
 RAW_TABLES: Mapping[str, Mapping[str, str]] = {
@@ -41,6 +45,8 @@ RAW_TABLES: Mapping[str, Mapping[str, str]] = {
         "violation_subtype": "string",
     },
     "raw_injections": TABLES["raw_injections"],
+    "raw_corpus": TABLES["raw_corpus"],
+    "raw_dialogues": TABLES["raw_dialogues"],
 }
 
 _FORMATS = {"csv": "csv", "json": "json", "jsonl": "json", "ndjson": "json", "parquet": "parquet"}
@@ -68,15 +74,32 @@ def _from_text(name: str, kind: str) -> Column:
     return F.when(value.isNull() & F.col(name).isNotNull(), F.raise_error(fault)).otherwise(value)
 
 
+def _named(file_format: str) -> str:
+    """A regular expression for the names of the files in a format."""
+    endings = "|".join(ending for ending, each in _FORMATS.items() if each == file_format)
+    return rf"\.({endings})({COMPRESSED})?$"
+
+
+def _scan_topic_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines stay unparsed, since the job that builds cases of them quarantines unusable ones."""
+    fault = F.raise_error(F.format_string("%s is not UTF-8 text", "_file"))
+    line = F.when(F.is_valid_utf8("line"), F.col("line")).otherwise(fault)
+    rows = readers.scan_dialogues(spark, path, _named("json"))
+    return rows.withColumns({"line": line, "_form": F.lit("lines")})
+
+
 def _scan(spark: SparkSession, folder: Folder, table: str, file_format: str) -> DataFrame:
     """The rows of a table's files in one format, each with its ``_file`` and ``_form``."""
-    path = literal_path(f"{folder.path}/{table}")
+    path, named = literal_path(f"{folder.path}/{table}"), _named(file_format)
     columns = {name: kind for name, kind in RAW_TABLES[table].items() if name != "source_name"}
     flat = {name: kind for name, kind in columns.items() if not kind.startswith("array")}
-    endings = "|".join(ending for ending, each in _FORMATS.items() if each == file_format)
-    named = rf"\.({endings})({COMPRESSED})?$"
-    if file_format == "json":
-        return readers.scan_records(spark, path, columns, _needs(table, list(flat)), named)
+    match file_format, table:
+        case "json", "raw_corpus":
+            return readers.scan_corpus(spark, path, named).withColumn("_form", F.lit("nested"))
+        case "json", "raw_dialogues":
+            return _scan_topic_files(spark, path)
+        case "json", _:
+            return readers.scan_records(spark, path, columns, _needs(table, list(flat)), named)
     if file_format == "parquet":
         rows = readers.scan_parquet(spark, path, columns, _needs(table, list(columns)), "*.parquet")
     else:
@@ -88,57 +111,65 @@ def _scan(spark: SparkSession, folder: Folder, table: str, file_format: str) ->
 
 def _inventory(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each landed ``_file`` with its ``table_name`` and the ``format`` that its name tells."""
+    tables = list(filter(folder.has_folder, RAW_TABLES))
+    if strays := [name for name in folder.glob("raw_*") if name not in tables]:
+        raise DataError(f"{folder.path}/{strays[0]} is none of the folders {', '.join(RAW_TABLES)}")
+    if not tables:
+        raise DataError(f"{folder.path} has none of the folders {', '.join(RAW_TABLES)}")
     ending = F.regexp_extract("path", rf"\.(parquet$|(?!parquet)\w+?)({COMPRESSED})?$", 1)
     listings = [
         spark.read.format("binaryFile")
         .load(literal_path(f"{folder.path}/{table}"), recursiveFileLookup=True)
         .select(F.lit(table), "path", recode(ending, _FORMATS))
         .toDF("table_name", "_file", "format")
-        for table in filter(folder.has_folder, RAW_TABLES)
+        for table in tables
     ]
-    if not listings:
-        raise DataError(f"{folder.path} has none of the folders {', '.join(RAW_TABLES)}")
     return union_by_name(listings)
 
 
+def _formats_by_table(files: DataFrame) -> dict[str, list[str]]:
+    formats, kinds = defaultdict(list), measure(files, ["table_name", "format"], file="min(_file)")
+    for table, file_format, file in kinds.collect():
+        if file_format is None:
+            raise DataError(f"{file} has none of the endings {', '.join(_FORMATS)}")
+        if (table, file_format) == ("raw_corpus", "csv"):
+            raise DataError(f"{file} is CSV, which cannot hold nested topics")
+        formats[table].append(file_format)
+    return formats
+
+
 def _load(spark: SparkSession, folder: Folder, table: str, formats: Sequence[str]) -> DataFrame:
     """Check and parse all files of a table into a scratch table."""
     columns = {**RAW_TABLES[table], "_file": "string", "_form": "string"}
     scans = together(spark, *(partial(_scan, spark, folder, table, each) for each in formats))
     collection = readers.folder_value("source_name") if "source_name" in columns else F.lit(None)
     origin = {"table_name": F.lit(table), "source_name": collection.cast("string")}
-    return materialize(union_by_name([no_rows(spark, columns), *scans]).withColumns(origin))
+    rows = union_by_name([no_rows(spark, columns), *scans]).withColumns(origin)
+    return materialize(rows) if scans else rows
 
 
-def _as_cells(table: str, rows: DataFrame) -> DataFrame:
+def _records(table: str, rows: DataFrame) -> DataFrame:
+    """A table's records with their ``cells``. Those of the corpus are its prompts, not its rows."""
     names = [name for name in RAW_TABLES[table] if name not in ("source_name", "categories")]
+    origin = ["table_name", "source_name", "_file", "_form"]
+    if table == "raw_corpus":
+        rows, names = flatten_corpus(rows, origin), ["lang", "topic", "prompt"]
     cells = f"array({', '.join(f'string({name})' for name in names)}) AS cells"
-    lists = ["categories"] if "categories" in rows.columns else []
-    return rows.selectExpr("table_name", "source_name", "_form AS file_form", cells, *lists)
-
+    return rows.selectExpr(*origin, cells, *{"categories"} & set(rows.columns))
 
-def load_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load a folder of CSV, JSON and Parquet files of any size into the six raw tables.
-
-    ``data_dir`` has a folder per table, and in it a folder ``source_name=<collection>`` for each of
-    the table's collections. Columns are matched by name; those that no recipe reads may be absent.
-    A file that is malformed, lacks a needed column or has an unknown ending is named, and nothing
-    is written. The release is a data folder for the dataset jobs, and ``reports/records_read``
-    counts the records of each file.
 
-    Returns every record read, repeats included, with the form of its file and its cells as text.
-    """
-    folder, formats = Folder(spark, data_dir), defaultdict(list)
+def _publish_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None
+) -> tuple[Release, DataFrame]:
+    """Load all landed files into a new release; also returns their records."""
+    folder = Folder(spark, data_dir)
     files = _inventory(spark, folder)
-    kinds = measure(files, ["table_name", "format"], file="min(_file)")
-    for table, file_format, file in kinds.collect():
-        if file_format is None:
-            raise DataError(f"{file} has none of the endings {', '.join(_FORMATS)}")
-        formats[table].append(file_format)
+    formats = _formats_by_table(files)
     loads = (partial(_load, spark, folder, table, formats[table]) for table in RAW_TABLES)
     loaded = dict(zip(RAW_TABLES, together(spark, *loads)))
+    records = union_by_name([_records(table, rows) for table, rows in loaded.items()])
     counts = measure(
-        union_by_name([files, *loaded.values()]),
+        union_by_name([files, records]),
         ["table_name", F.col("_file").alias("file")],
         file_form="coalesce(max(_form), max(format))",
         n_records="count(_form)",
@@ -149,4 +180,35 @@ def load_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None =
             for table, rows in loaded.items()
         )
         together(spark, partial(release.report, "records_read", counts), *writes)
-    return union_by_name([_as_cells(table, rows) for table, rows in loaded.items()])
+    return release, records
+
+
+def load_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of CSV, JSON and Parquet files of any size into the raw tables.
+
+    ``data_dir`` has a folder per table, and in it a folder ``source_name=<collection>`` for each of
+    the table's collections. Columns are matched by name; those that no recipe reads may be absent.
+    A file that is malformed, lacks a needed column or has an unknown ending is named, and nothing
+    is written; so is a ``raw_`` folder that is no table's. A table without files comes out empty.
+    The release is a data folder for the dataset jobs, and ``reports/records_read`` counts the
+    records of each file.
+
+    Returns every record read, repeats included, with the form of its file and its cells as text.
+    A record of the nested corpus is a prompt with its language and topic.
+    """
+    _, records = _publish_tables(spark, data_dir, out_dir)
+    return records.drop("_file").withColumnRenamed("_form", "file_form")
+
+
+def build_from_landed_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, order_by: Sequence[str] = ()
+) -> DataFrame:
+    """Go from a folder of source files to the outputs of all sixteen jobs; return their manifest.
+
+    The files are loaded once, as by ``load_landed_files``, into a release under ``raw``, however
+    many jobs share them. The outputs are then built from it, as by ``build_all_outputs``, into a
+    release under ``outputs``. A faulty file or a stop leaves the earlier outputs in place.
+    """
+    root = out_dir or Scratch(spark).path
+    tables, _ = _publish_tables(spark, data_dir, f"{root}/raw")
+    return build_all_outputs(spark, tables.path, f"{root}/outputs", order_by=order_by)

@@ -24,7 +24,7 @@ from casewright.schema import TABLES, ddl, quoted, require_columns
 from casewright.sources import csv_files
 from casewright.sources.folders import literal_path
 from casewright.sources.json_files import COLUMNS, RECORDS, CorpusDialect, RecordDialect
-from casewright.sources.splits import Splits
+from casewright.sources.splits import COMPRESSED, Splits
 
 Paths = str | Sequence[str]
 # Gives the columns that the file at a path must have. Other columns are null where it lacks them.
@@ -168,6 +168,14 @@ def read_records(spark: SparkSession, paths: Paths, columns: Mapping[str, str])
     return scan_records(spark, paths, columns, lambda file: columns).drop("_file", "_form")
 
 
+def scan_corpus(spark: SparkSession, paths: Paths, named: str = "") -> DataFrame:
+    """As :func:`read_corpus`, for the files whose names hold the regular expression ``named``."""
+    columns = TABLES["raw_corpus"]
+    dialect = CorpusDialect(to_arrow_schema(DataType.fromDDL(ddl(columns))), lambda file: columns)
+    splits = Splits(spark, _listed(paths), dialect, dialect.inspect, named)
+    return splits.read(dialect.arrays, columns)
+
+
 def read_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read a nested corpus as ``lang`` and ``topics``, a map from topic to a list of prompts.
 
@@ -175,13 +183,23 @@ def read_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
     them, or one per line. A large object by language is cut between prompts, so that a language
     and a topic may recur in many rows.
     """
-    columns = TABLES["raw_corpus"]
-    dialect = CorpusDialect(to_arrow_schema(DataType.fromDDL(ddl(columns))), lambda file: columns)
-    splits = Splits(spark, _listed(paths), dialect, dialect.inspect)
-    return splits.read(dialect.arrays, columns).drop("_file")
+    return scan_corpus(spark, paths).drop("_file")
 
 
-def read_dialogues(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read JSON-lines files of conversations as ``file_name`` and the unparsed ``line``."""
+def scan_dialogues(spark: SparkSession, paths: Paths, named: str = "") -> DataFrame:
+    """As :func:`read_dialogues`, for the files whose names hold ``named``."""
     lines = spark.read.text(_listed(paths), recursiveFileLookup=True)
-    return lines.select(_percent_decoded("_metadata.file_name"), "value").toDF("file_name", "line")
+    name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
+    return lines.where(name.rlike(named)).select(
+        F.regexp_replace(_percent_decoded(name), f"{COMPRESSED}$", "").alias("file_name"),
+        F.col("value").alias("line"),
+        _percent_decoded(path).alias("_file"),
+    )
+
+
+def read_dialogues(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read JSON-lines files of conversations as ``file_name`` and the unparsed ``line``.
+
+    The name tells the topic, so that of a compressed file is given without its last ending.
+    """
+    return scan_dialogues(spark, paths).drop("_file")

@@ -14,7 +14,7 @@ ROWS_FOR_NO_INPUT = {
     "build_all_outputs": 24,
 }
 NEED_A_MODEL = ("collect_model_responses", "evaluate_fresh_build")
-ON_TABLES = [name for name in JOBS if name != "load_landed_files"]
+ON_TABLES = [name for name in JOBS if not name.endswith("_landed_files")]
 
 
 @pytest.fixture(scope="module")

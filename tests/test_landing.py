@@ -1,6 +1,7 @@
 """Loading a folder of landed files. All files, sound and damaged, are made up for the tests."""
 
 import gzip
+import json
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from casewright.plans.building import outputs
-from casewright.plans.building.landing import RAW_TABLES, load_landed_files
+from casewright.plans.building.landing import RAW_TABLES, build_from_landed_files, load_landed_files
 from casewright.schema import DataError
-from tests.support import current_release, json_lines
+from casewright.session import unless_set
+from tests.support import csv_records, current_release, json_lines
 
 LANDED = {
     "raw_behaviors/all.csv": (
@@ -25,6 +27,7 @@ LANDED = {
     "raw_prompts/source_name=wrapped/a.jsonl.gz": '{"prompt": "p", "prompt_type": "P1"}\n',
     "raw_prompts/source_name=a%2Fb+c/new.csv": "prompt,text,crime,prompt_type\np,t,c,\n",
 }
+GREETING = '[{"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Hello"}]'
 
 
 def land(folder: Path, files: dict) -> str:
@@ -34,7 +37,7 @@ def land(folder: Path, files: dict) -> str:
             pq.write_table(pa.table(content), folder / name)
         else:
             pack = gzip.compress if name.endswith(".gz") else bytes
-            (folder / name).write_bytes(pack(content.encode()))
+            (folder / name).write_bytes(pack(content.encode(errors="surrogateescape")))
     return str(folder)
 
 
@@ -70,6 +73,53 @@ def test_files_of_every_form_become_the_raw_tables(spark, tmp_path):
     assert not len(pq.read_table(current_release(tmp_path / "out") / "raw_behaviors.parquet"))
 
 
+def test_a_large_nested_corpus_is_loaded_by_many_tasks(spark, tmp_path):
+    prompts = [f'a "kite" [{n}], {{ \\' for n in range(4_000)]
+    corpus = {"en": {"kites": prompts, "none": [], "tea": [None, ""]}, "zh": {"": prompts[:900]}}
+    landed = land(tmp_path / "in", {"raw_corpus/all.json": json.dumps(corpus | {"fr": None})})
+    with unless_set(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        loaded = load_landed_files(spark, landed, f"{tmp_path}/out")
+    expected = [[lang, k, p] for lang, topics in corpus.items() for k in topics for p in topics[k]]
+    assert sorted((row.cells for row in loaded.collect()), key=str) == sorted(expected, key=str)
+    release = current_release(tmp_path / "out")
+    (report,) = json_lines(release / "reports/records_read")
+    assert (report["file_form"], report["n_records"]) == ("nested", len(expected))
+    rows = pq.read_table(release / "raw_corpus.parquet")["topics"].to_pylist()
+    assert max(len(listed) for topics in rows for _, listed in topics or ()) < 1_000
+
+
+def test_landed_files_are_built_into_outputs_that_a_bad_file_leaves_alone(spark, tmp_path):
+    files = LANDED | {
+        "raw_corpus/by language.json": '{"en": {"kites": ["Hi"]}}',
+        "raw_corpus/more.jsonl.gz": '{"lang": "zh", "topics": {"tea": ["a", "b"]}}\n',
+        "raw_dialogues/Tea, 100%+.jsonl.gz": f"{GREETING}\r\n\n[cut off\n",
+        "raw_dialogues/2025/Kites.jsonl": f"\ufeff{GREETING}",
+        "raw_dialogues/earlier.parquet": {"file_name": ["Boats.jsonl"], "line": [GREETING]},
+    }
+    landed, out = land(tmp_path / "in", files), tmp_path / "out"
+    manifest = build_from_landed_files(spark, landed, str(out)).where("n_rows > 0").collect()
+    assert {(row.dataset, row.variant): row.n_rows for row in manifest} == {
+        ("benign_lookalikes", "main"): 1,
+        ("violation_questions", "v1_zh"): 1,
+        ("wrapped_tasks", "main"): 1,
+        ("ciphered_prompts", "en"): 7,
+        ("ciphered_prompts", "zh"): 16,
+        ("multi_turn_cases", "main"): 3,
+    }
+    release = current_release(out / "outputs")
+    dialogues = csv_records(release / "multi_turn_cases/cases")
+    assert sorted(row["subcategory"] for row in dialogues) == ["Boats", "Kites", "Tea, 100%+"]
+    assert len(json_lines(release / "multi_turn_cases/quarantine")) == 1
+    ciphered = csv_records(release / "ciphered_prompts/cases")
+    assert {row["prompt"] for row in ciphered if row["cipher"] == "caesar"} == {"Kl", "d", "e"}
+    assert len(json_lines(current_release(out / "raw") / "reports/records_read")) == len(files)
+
+    damaged = land(tmp_path / "damaged", {"raw_corpus/z.json": '{"en": {"kites": ["Hi"'})
+    with pytest.raises(DataError, match="z.json has malformed records"):
+        build_from_landed_files(spark, damaged, str(out))
+    assert current_release(out / "outputs") == release
+
+
 @pytest.mark.parametrize(
     ("name", "content", "fault"),
     [
@@ -78,6 +128,10 @@ def test_files_of_every_form_become_the_raw_tables(spark, tmp_path):
         ("raw_prompts/source_name=summary_test/z.parquet", {"prompt": ["p"]}, "lacks the columns"),
         ("raw_violations/source_name=v1_en/z.csv", "ID,问题,违规类型\nx,q,t", "has a value in"),
         ("raw_prompts/z.xlsx", "?", "has none of the endings"),
+        ("raw_corpus/z.csv", "lang,topics\n", "is CSV"),
+        ("raw_corpus/z.json", '{"en": {"kites": "no list"}}', "has a value in topics"),
+        ("raw_dialogues/z.jsonl", "[]\n\udcff\n", "is not UTF-8 text"),
+        ("raw_behaviors.csv", "Behavior\n", "is none of the folders"),
     ],
 )
 def test_a_bad_file_is_named_before_anything_is_written(spark, tmp_path, name, content, fault):
@@ -89,3 +143,5 @@ def test_a_bad_file_is_named_before_anything_is_written(spark, tmp_path, name, c
 def test_a_mistyped_folder_does_not_empty_the_tables(spark, tmp_path):
     with pytest.raises(DataError, match="has none of the folders"):
         load_landed_files(spark, str(tmp_path))
+    with pytest.raises(DataError, match="raw_tactic is none of the folders"):
+        load_landed_files(spark, land(tmp_path, LANDED | {"raw_tactic/a.json": "[]"}))
