@@ -30,9 +30,9 @@ from casewright.plans.building.recipes import RECIPES
 from casewright.schema import TABLES, DataError
 from casewright.session import together
 from casewright.sources import files as readers
+from casewright.sources.copies import COMPRESSED
 from casewright.sources.folders import Folder, Scratch, literal_path, materialize
 from casewright.sources.releases import Release, Releases
-from casewright.sources.splits import COMPRESSED
 
 RAW_TABLES: Mapping[str, Mapping[str, str]] = {
     "raw_tactics": TABLES["raw_tactics"],

@@ -77,6 +77,8 @@ class CsvDialect:
         aliases: The column that a header stands for, where the names differ.
     """
 
+    delimiter = "\n"
+
     def __init__(self, needed: Callable[[str], Iterable[str]], aliases: Mapping[str, str]):
         self._needed, self._aliases = needed, aliases
 

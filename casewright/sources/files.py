@@ -22,9 +22,10 @@ from pyspark.sql.types import DataType
 from casewright.frames import union_by_name
 from casewright.schema import TABLES, ddl, quoted, require_columns
 from casewright.sources import csv_files
+from casewright.sources.copies import COMPRESSED
 from casewright.sources.folders import literal_path
 from casewright.sources.json_files import COLUMNS, RECORDS, CorpusDialect, RecordDialect
-from casewright.sources.splits import COMPRESSED, Splits
+from casewright.sources.splits import Splits
 
 Paths = str | Sequence[str]
 # Gives the columns that the file at a path must have. Other columns are null where it lacks them.

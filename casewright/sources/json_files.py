@@ -15,7 +15,8 @@ from typing import Any, NamedTuple, NoReturn
 import numpy as np
 import pyarrow as pa
 
-from casewright.sources.splits import COMPRESSED, Piece
+from casewright.sources.copies import COMPRESSED
+from casewright.sources.splits import Piece
 
 RECORDS, COLUMNS = "records", "columns"
 
@@ -178,6 +179,8 @@ class RecordDialect:
         needed: Those of them that the file at a path must have.
     """
 
+    delimiter = '"'
+
     def __init__(self, schema: pa.Schema, needed: Callable[[str], Iterable[str]]):
         self._types, self._needed = dict(zip(schema.names, schema.types)), needed
         self._wants_objects = any(pa.types.is_map(t) or pa.types.is_struct(t) for t in schema.types)

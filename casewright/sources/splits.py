@@ -9,9 +9,7 @@ to cut. No text is shuffled, and a task holds one block or one record at a time.
 import codecs
 import json
 import re
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from shutil import copyfileobj
 from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
@@ -23,13 +21,12 @@ from pyspark.sql.types import DataType
 from casewright.operators.grouping import measure
 from casewright.operators.sizing import source_bytes, split_bytes
 from casewright.schema import DataError, ddl, require_columns
-from casewright.sources.folders import Folder, Scratch, arrow_location
+from casewright.sources.copies import locate, open_located
+from casewright.sources.folders import Scratch
 
 _MOST_BLOCK_BYTES = 8 << 20
 _LEAST_TASK_BYTES = 256 << 10
 _PEEK_BYTES = 64 << 10
-_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd", "lz4": "lz4"}
-COMPRESSED = rf"\.({'|'.join(_CODECS)})"
 
 _SCHEMA = pa.schema(
     {
@@ -62,8 +59,7 @@ class Piece(NamedTuple):
     missing: list[str] | None = None
 
     def open(self) -> pa.NativeFile:
-        files, path = arrow_location(self.location)
-        return files.open_input_file(path)
+        return open_located(self.location)
 
     def read(self) -> bytes:
         with self.open() as stream:
@@ -74,7 +70,13 @@ class Piece(NamedTuple):
 
 
 class Dialect(Protocol):
-    """How the files of one format are cut. A ``ValueError`` marks a file as malformed."""
+    """How the files of one format are cut. A ``ValueError`` marks a file as malformed.
+
+    Attributes:
+        delimiter: A character that every record has, and that says nothing at the end of a file.
+    """
+
+    delimiter: str
 
     def separators(self, file: str) -> bytes:
         """The bytes after which a block may begin."""
@@ -149,46 +151,11 @@ def _cut_files(blocks: DataFrame, dialect: Dialect) -> DataFrame:
     return _updated(blocks, survey).groupBy("file").applyInArrow(cut, from_arrow_schema(_SCHEMA))
 
 
-def _arrow_reaches(spark: SparkSession, path: str) -> bool:
-    try:
-        files, location = arrow_location(Folder(spark, path).path)
-        files.get_file_info(location)
-    except (OSError, pa.ArrowException):
-        return False
-    return True
-
-
-def _plain_copies(files: DataFrame, folder: str) -> DataFrame:
-    """Copy files to where tasks can read any range of them, unpacking compressed ones."""
-
-    def copy(file: dict) -> dict:
-        if "content" in file:
-            raw = pa.BufferReader(file["content"])
-        else:
-            store, path = arrow_location(file["path"])
-            raw = store.open_input_file(path)
-        location = f"{folder}/{uuid.uuid4().hex}"
-        store, path = arrow_location(location)
-        codec = _CODECS.get(file["path"].rpartition(".")[2].lower())
-        with pa.input_stream(raw, codec) as source, store.open_output_stream(path) as target:
-            copyfileobj(source, target)
-            return {"file": file["path"], "location": location, "size": target.tell()}
-
-    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            try:
-                yield pa.RecordBatch.from_pylist([copy(file)])
-            except OSError as error:
-                raise OSError(f"{file['path']} could not be copied: {error}") from error
-
-    return files.mapInArrow(copy_all, "file string, location string, size long")
-
-
 class Splits:
     """The checked splits of all files at some paths. A faulty file raises a :class:`DataError`.
 
     Compressed files, and those of a store that only Spark can open, are first copied to the shared
-    scratch folder. The latter pass whole through a task for that.
+    scratch folder.
 
     Args:
         inspect: Checks a split and fills in its ``form`` and ``missing``, if cutting could not.
@@ -214,7 +181,7 @@ class Splits:
         step = min(total // self._n_tasks + 1, per_task, _MOST_BLOCK_BYTES)
 
         scratch = Scratch(spark)
-        files = self._located(all(_arrow_reaches(spark, path) for path in paths), scratch.path)
+        files = locate(listing, paths, named, dialect.delimiter, scratch.path)
         blocks = files.selectExpr("*", f"explode(sequence(0, size, {step})) AS start")
         blocks = blocks.withColumn("end", F.expr(f"least(start + {step}, size)"))
         splits = _cut_files(blocks.repartition(self._n_tasks), dialect)
@@ -223,13 +190,6 @@ class Splits:
         self._table = scratch.hold(splits)
         self.forms = self._checked_forms()
 
-    def _located(self, is_reachable: bool, copies: str) -> DataFrame:
-        if not is_reachable:
-            return _plain_copies(self._listing.select("path", "content"), copies)
-        is_packed = F.col("_metadata.file_name").rlike(f"(?i){COMPRESSED}$")
-        plain = self._listing.where(~is_packed).selectExpr("path AS file", "path", "length")
-        return _plain_copies(self._listing.where(is_packed).select("path"), copies).union(plain)
-
     def _checked_forms(self) -> list[str]:
         """A file lacks the columns that all of its splits with records lack."""
         in_all = "aggregate(each, get(each, 0), (these, those) -> array_intersect(these, those))"

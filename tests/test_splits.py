@@ -8,6 +8,7 @@ import csv
 import gzip
 import io
 import json
+import random
 import tracemalloc
 from collections import defaultdict
 from pathlib import Path
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from casewright.schema import DataError, MissingColumnsError
 from casewright.session import unless_set
-from casewright.sources import csv_files, splits
+from casewright.sources import copies, csv_files, splits
 from casewright.sources.files import read_corpus, read_csv, read_records
+from casewright.sources.folders import Scratch
 from casewright.sources.json_files import CorpusDialect, RecordDialect
 from casewright.sources.splits import Piece
 from tests.support import assert_same_rows, plan_of, records
@@ -52,6 +54,14 @@ def small_splits(spark):
         yield
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """The test's folder under a path that only Spark opens."""
+    table, hadoop = tmp_path.name.replace("_", "-"), spark._jsc.hadoopConfiguration()
+    hadoop.set(f"fs.viewfs.mounttable.{table}.link./in", tmp_path.as_uri())
+    return f"viewfs://{table}/in"
+
+
 def cut(file: Path, text: str, dialect, step: int) -> list[Piece]:
     """What the tasks do to a file, one after the other."""
     size = file.write_bytes(text.encode())
@@ -215,10 +225,40 @@ def test_compressed_files_are_read(spark, tmp_path):
     assert found == {"en": {"kites": ["a"]}, "zh": {}, "de": None}
 
 
-def test_a_store_that_only_spark_opens_is_read(spark, tmp_path):
+def test_a_store_that_only_spark_opens_is_read(spark, tmp_path, mounted):
     (tmp_path / "a.csv").write_text("a\nx\n")
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./in", tmp_path.as_uri())
-    assert records(read_csv(spark, "viewfs://test/in/a.csv")) == [{"a": "x"}]
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"a\r\ny\r\n"))
+    (tmp_path / "c.csv.bz2").write_bytes(bz2.compress(b'a\n"z\n"'))
+    (tmp_path / "d.csv.zst").write_bytes(pa.compress(b"a\nw", "zstd", asbytes=True))
+    (tmp_path / "empty.csv").touch()
+    assert_same_rows(read_csv(spark, mounted), [{"a": cell} for cell in ("x", "y", "z\n", "w")])
+
+
+def test_many_tasks_copy_a_file_of_such_a_store_exactly(spark, tmp_path, mounted, small_splits):
+    noise = random.Random(0)
+    content = b"\n\n" + noise.randbytes(100_000) + b"x" * 40_000 + b"\n" * 40_000 + b"\r\n."
+    (tmp_path / "100% a+b.csv").write_bytes(content)
+    with Scratch(spark) as scratch:
+        listing = spark.read.load(mounted, "binaryFile")
+        file, location, size = copies.locate(listing, [mounted], "", "\n", scratch.path).first()
+        assert (file, size) == (listing.first().path, len(content))
+        assert max(map(scratch.size, scratch.glob("*"))) < len(content) / 3
+        with copies.open_located(location) as copy:
+            assert copy.read() == content
+            for start in noise.sample(range(size), 50):
+                assert copy.read_at(30_000, start) == content[start : start + 30_000]
+
+
+def test_large_files_of_such_a_store_are_read_and_checked(spark, tmp_path, mounted, small_splits):
+    rows = [{"a": f'é {n}\r\n"x",\\', "b": f'a {n}" nail'} for n in range(3_000)]
+    lines = map(csv_line, ["ab", *(row.values() for row in rows)])
+    (tmp_path / "one.csv").write_bytes("\r\n".join([*lines, ""]).encode("utf-8-sig"))
+    (tmp_path / "one.json").write_text(json.dumps(rows))
+    (tmp_path / "z.json").write_text(json.dumps(rows)[:-2])
+    assert_same_rows(read_csv(spark, f"{mounted}/one.csv"), rows)
+    assert_same_rows(read_records(spark, f"{mounted}/one.json", TWO_TEXTS), rows)
+    with pytest.raises(DataError, match="z.json has malformed records"):
+        read_records(spark, f"{mounted}/z.json", TWO_TEXTS)
 
 
 def test_a_large_file_is_not_taken_for_a_small_table(spark, tmp_path):
