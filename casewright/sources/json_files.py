@@ -2,14 +2,15 @@
 
 A file is cut at commas between records, or between the values of a column or a topic. A split
 gets the brackets and keys that are open at its start put before it, and is closed at its end. If
-all splits parse, so does the file, and together they hold exactly its values.
+all splits parse, so does the file, and together they hold exactly its values. A sequence of
+objects, each starting on a new line, is cut between them instead.
 """
 
 import json
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import suppress
-from itertools import chain
+from itertools import chain, pairwise
 from typing import Any, NamedTuple, NoReturn
 
 import numpy as np
@@ -21,7 +22,9 @@ from casewright.sources.splits import Piece
 RECORDS, COLUMNS = "records", "columns"
 
 _JSON_LINES = re.compile(rf"(?i)\.(jsonl|ndjson)({COMPRESSED})?$")
-_MALFORMED = "has malformed records, or holds JSON lines without being named .jsonl"
+# This never occurs within one JSON value: no string holds a line end, and a comma is missing.
+_NEXT_OBJECT = re.compile(rb"\}[ \t\r]*\n[ \t\r\n]*\{")
+_MALFORMED = "has malformed records"
 _OBJECT_OF_OBJECTS = re.compile(rb'\s*\{\s*"((?:[^"\\]|\\.)*)"\s*:\s*\{')
 _CLOSERS = str.maketrans("[{", "]}")
 _QUOTE, _COMMA = b'",'
@@ -113,10 +116,13 @@ def _with_distinct_keys(pairs: list[tuple[str, Any]]) -> dict:
 
 
 def _values(split: Piece) -> list:
-    """The JSON value of each line of a split of JSON lines, or the one value of any other."""
+    """The JSON values of a split of lines or of a sequence, or the one value of any other."""
     body, hook = split.read().strip(b" \t\r\n"), None
     if _JSON_LINES.search(split.file):
         texts = body.split(b"\n")
+    elif split.note is None or _NEXT_OBJECT.search(body):
+        cuts = [0, *(found.start() + 1 for found in _NEXT_OBJECT.finditer(body)), len(body)]
+        texts = [body[start:end] for start, end in pairwise(cuts)]
     else:
         at_start, at_end = split.note
         if at_start and body[:1] in b"]}" or at_end and body[-1:] in b"[{":
@@ -172,7 +178,9 @@ def _column(values: list, name: str, kind: pa.DataType) -> pa.Array:
 
 
 class RecordDialect:
-    """Tables as an array of records, one record, a record per line, or an object per column.
+    """Tables as an array of records, one record, a sequence of them, or an object per column.
+
+    The note of a split of lines or of a sequence is None.
 
     Args:
         schema: The wanted columns.
@@ -186,22 +194,33 @@ class RecordDialect:
         self._wants_objects = any(pa.types.is_map(t) or pa.types.is_struct(t) for t in schema.types)
 
     def separators(self, file: str) -> bytes:
-        return b"\n" if _JSON_LINES.search(file) else b","
+        return b"\n" if _JSON_LINES.search(file) else b",{"
+
+    def survey(self, block: Piece) -> list[Outline | None] | int | None:
+        """Where an object of a sequence ends, if the block shows one, and else its outlines.
 
-    def survey(self, block: Piece) -> list[Outline | None] | None:
-        """Lines, and a file of one block, need no survey."""
+        Lines, and a file of one block, need no survey.
+        """
         if _JSON_LINES.search(block.file) or block.end - block.start == block.size:
             return None
-        return outlines(block.read(), block.start)
+        text = block.read()
+        found = _NEXT_OBJECT.search(text)
+        return block.start + found.start() + 1 if found else outlines(text, block.start)
 
     def _cuts_in_objects(self, first_key: str) -> list[str]:
         """Within which brackets to cut an object whose first value is an object too."""
         return [] if self._wants_objects else ["{", "{{"]
 
     def cut(self, blocks: Sequence[Piece]) -> Iterable[Piece]:
-        if blocks[0].note is None:
-            return [block._replace(note=[[], []]) for block in blocks]
-        nested = _OBJECT_OF_OBJECTS.match(blocks[0].peek())
+        first = blocks[0]
+        if _JSON_LINES.search(first.file):
+            return blocks
+        if first.note is None:
+            return [first._replace(note=[[], []])]
+        if cuts := [block.note for block in blocks if isinstance(block.note, int)]:
+            bounds = pairwise([first.start, *cuts, first.size])
+            return [first._replace(start=start, end=end, note=None) for start, end in bounds]
+        nested = _OBJECT_OF_OBJECTS.match(first.peek())
         return _splits(blocks, self._cuts_in_objects(nested[1].decode()) if nested else ["["])
 
     def _by_record(self, records: list[dict]) -> dict[str, pa.Array]:
@@ -220,7 +239,7 @@ class RecordDialect:
 
     def _parse(self, split: Piece) -> tuple[str, dict[str, pa.Array]]:
         match values := _values(split):
-            case [dict(members)] if not (self._wants_objects or _JSON_LINES.search(split.file)):
+            case [dict(members)] if split.note and not self._wants_objects:
                 if all(type(value) is dict for value in members.values()):
                     return COLUMNS, self._by_label(members)
                 if any(split.note) or any(type(members.get(name)) is dict for name in self._types):
@@ -250,7 +269,7 @@ class CorpusDialect(RecordDialect):
             has_only_topics = all(isinstance(value, dict | None) for value in members.values())
             if has_only_topics and members.keys().isdisjoint(self._types):
                 records += [{"lang": lang, "topics": topics} for lang, topics in members.items()]
-            elif members is values[0] and any(split.note):
+            elif members is values[0] and any(split.note or ()):
                 raise ValueError("has other members beside its languages")
             else:
                 records.append(members)

@@ -88,8 +88,7 @@ def test_malformed_records_stop_the_read(spark, tmp_path):
 
 def test_json_lines_are_not_mistaken_for_one_record(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"a": "x"}\n{"a": "y"}\n')
-    with pytest.raises(DataError, match="holds JSON lines"):
-        read_records(spark, str(tmp_path), {"a": "string"})
+    assert_same_rows(read_records(spark, str(tmp_path), {"a": "string"}), [{"a": "x"}, {"a": "y"}])
 
 
 def test_a_json_lines_file_is_shared_by_many_tasks(spark, tmp_path):

@@ -136,6 +136,40 @@ def test_damaged_json_is_refused_wherever_it_is_cut(file, rows, place, sign, rep
             rows_of(cut(file, text, TABLES, step), TABLES.arrays)
 
 
+@thorough
+@given(JSON_ROWS, INDENTS, st.sampled_from(["\n", " \r\n\r\n"]), STEPS)
+def test_a_sequence_of_records_survives_any_cut(file, rows, indent, line_end, step):
+    rows = [*rows, dict.fromkeys("ab"), dict.fromkeys("ab")]
+    sparse = ({name: cell for name, cell in row.items() if cell is not None} for row in rows)
+    text = "\ufeff" + line_end.join(json.dumps(row, indent=indent) for row in sparse)
+    found = rows_of(cut(file, text, TABLES, step), TABLES.arrays)
+    assert [{name: row.get(name) for name in "ab"} for row in found] == rows
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        '[{"a": "x"}\n{"a": "y"}]',
+        '{"a": "x"}\n{"a": "y"}\n{"a": ',
+        '{"a": "x"}\n{"a": "y"} junk\n{"a": "z"}',
+        '{"a": "x}\n{y"}',
+        '{"a": "x"},\n{"a": "y"}\n{"a": "z"}',
+    ],
+)
+def test_a_damaged_sequence_is_refused_wherever_it_is_cut(file, text):
+    for step in range(1, len(text) + 1):
+        with pytest.raises(ValueError, match="malformed"):
+            rows_of(cut(file, text, TABLES, step), TABLES.arrays)
+
+
+def test_json_as_spark_writes_it_is_shared_by_many_tasks(spark, tmp_path, small_splits):
+    rows = spark.range(0, 12_000, 1, 1).selectExpr("if(id % 3 = 0, NULL, 'kite ' || id) AS a")
+    rows.write.json(f"{tmp_path}/out")
+    found = read_records(spark, f"{tmp_path}/out", {"a": "string"})
+    assert_same_rows(found, records(rows))
+    assert max(tasks_with_rows(found)) < 12_000 / 4
+
+
 @thorough
 @given(
     st.dictionaries(JSON_TEXTS, st.dictionaries(JSON_TEXTS, st.lists(JSON_TEXTS), max_size=3)),
