@@ -96,7 +96,7 @@ class CsvDialect:
                 headers = next(filter(None, csv.reader(lines)), [])
             except csv.Error as error:
                 raise ValueError(f"does not start with a header: {error}") from error
-        names = [self._aliases.get(header, header) for header in headers]
+        names = [self._aliases.get(each, each) or f"_c{n}" for n, each in enumerate(headers)]
         if len(set(names)) < len(names):
             raise ValueError("does not start with a header of distinct names")
         return names

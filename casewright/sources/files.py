@@ -121,7 +121,8 @@ def read_csv(
     Cells are text, may span lines and are null only if empty. A quote inside a bare cell is text,
     and blank lines are no records. Files may differ in column order, extra columns, line ends and
     byte-order mark. A quoted cell that is not closed or goes on after its closing quote, or a
-    record with more or fewer cells than the header, makes a file malformed.
+    record with more or fewer cells than the header, makes a file malformed. A column without a
+    name, such as a saved row index, is called ``_c`` and its place from 0.
 
     Args:
         aliases: The column that a header stands for, where the names differ.

@@ -80,6 +80,12 @@ def test_records_tell_a_null_column_from_a_missing_one(spark, tmp_path):
         read_records(spark, str(tmp_path), columns | {"d": "string"})
 
 
+def test_unnamed_csv_columns_go_by_their_place(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",a,,\n0,x,,note\n")
+    expected = [{"_c0": "0", "a": "x", "_c2": None, "_c3": "note"}]
+    assert_same_rows(read_csv(spark, str(tmp_path)), expected)
+
+
 def test_malformed_records_stop_the_read(spark, tmp_path):
     (tmp_path / "a.json").write_text('[{"a": "x"}, {"a": ')
     with pytest.raises(DataError, match="a.json"):
