@@ -145,11 +145,19 @@ def test_dialogue_lines_know_their_file(spark, tmp_path):
     assert_same_rows(read_dialogues(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("record", ['{"a": "x"}\n', '{\n"a": "x"\n}\n\n'])
+def test_a_sequence_of_records_is_read_whole_beside_an_array(spark, tmp_path, record):
+    (tmp_path / "a.json").write_text(json.dumps([{"a": "y"}] * 100, indent=1))
+    (tmp_path / "z.json").write_text(record * 5)
+    expected = [{"a": "y"}] * 100 + [{"a": "x"}] * 5
+    assert_same_rows(read_records(spark, str(tmp_path), {"a": "string"}), expected)
+
+
 @pytest.mark.parametrize(
     "content",
     [
-        '{"a": "x"}\n' * 5,
-        '{\n"a": "x"\n}\n\n' * 5,
+        '{"a": "x"}\n' * 5 + '{"a": ',
+        '{\n"a": "x"\n},\n\n' * 5,
         '[{"a": "x"}]\n[{"a": "y"}]',
         '[{"a": "x"}] junk',
         '[{"a": "x"}, null]',
