@@ -2,24 +2,39 @@
 
 import json
 import logging
+import threading
 import time
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain, repeat
+from itertools import pairwise
+from json.encoder import encode_basestring_ascii as json_string
 
 import pyarrow as pa
+from pyarrow import json as arrow_json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casewright.operators.sizing import is_dealt_evenly
 from casewright.sources.journal import Journal, TaskJournal
 
 log = logging.getLogger(__name__)
 
-_PARTS_PER_THREAD = 16
+# No call over a network is this fast.
+_INSTANT_SECONDS = 0.0002
+_STAND_BY_SECONDS = 0.05
 _REPLY = "response string, blocked boolean, detector_score double, responded_at timestamp"
+_ARROW_REPLY = pa.schema(
+    {
+        "response": pa.string(),
+        "blocked": pa.bool_(),
+        "detector_score": pa.float64(),
+        "responded_at": pa.timestamp("us", "UTC"),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -65,6 +80,82 @@ def _call(client: ChatClient, policy: CallPolicy, model: str, messages: list[dic
     return Reply(None)
 
 
+def _as_json(reply: Reply) -> str:
+    """The reply's fields that are not null, and the present time."""
+    fields = ""
+    for name, value in vars(reply).items():
+        if value is not None:
+            text = json_string(value) if isinstance(value, str) else json.dumps(value)
+            fields += f'"{name}": {text}, '
+    return f'{{{fields}"responded_at": "{datetime.now(UTC).isoformat()}"}}'
+
+
+def _read_replies(results: list[str]) -> tuple[pa.Array, pa.Array]:
+    """Parse a batch's results at once, and return the replies and the results left unread.
+
+    Arrow refuses a field of another type or half a surrogate pair. Such a batch is left to
+    Spark's parser, which is lenient but several times slower.
+    """
+    lines = "\n".join(results).encode()
+    reading = arrow_json.ReadOptions(use_threads=False, block_size=len(lines) + 1)
+    parsing = arrow_json.ParseOptions(_ARROW_REPLY, unexpected_field_behavior="ignore")
+    try:
+        replies = arrow_json.read_json(pa.BufferReader(lines), reading, parsing)
+        replies.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.nulls(len(results), pa.struct(_ARROW_REPLY)), pa.array(results, pa.string())
+    return replies.to_struct_array().combine_chunks(), pa.nulls(len(results), pa.string())
+
+
+def _values(column: pa.Array) -> list:
+    """As ``to_pylist``, but texts and lists of turns are converted a whole column at a time."""
+    if pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_list(column.type) and not column.null_count:
+        items, offsets = _values(column.flatten()), column.offsets.to_numpy()
+        return [items[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
+    if pa.types.is_struct(column.type) and not column.null_count:
+        names = [field.name for field in column.type]
+        return [dict(zip(names, fields)) for fields in zip(*map(_values, column.flatten()))]
+    return column.to_pylist()
+
+
+def _ask(
+    batch: pa.RecordBatch,
+    client: ChatClient,
+    policy: CallPolicy,
+    notes: TaskJournal,
+    pool: ThreadPoolExecutor,
+) -> list[str]:
+    """The result of each request in a batch: the one that a journal has, or else a new call's."""
+    keys, models, messages = (_values(batch[name]) for name in ("key", "model", "messages"))
+    results = [result or notes.get(key) for key, result in zip(keys, _values(batch["result"]))]
+    waiting = deque(place for place, result in enumerate(results) if result is None)
+    ended = threading.Event()
+
+    def take_calls(thread: int) -> None:
+        try:
+            while True:
+                try:
+                    place = waiting.popleft()
+                except IndexError:
+                    return
+                began = time.perf_counter()
+                reply = _call(client, policy, models[place], messages[place])
+                instant = time.perf_counter() - began < _INSTANT_SECONDS
+                results[place] = _as_json(reply)
+                notes.record(keys[place], results[place])
+                # While calls do not wait, further threads only fight over the interpreter lock.
+                if instant and thread:
+                    ended.wait(_STAND_BY_SECONDS)
+        finally:
+            waiting.clear()
+            ended.set()
+
+    list(pool.map(take_calls, range(policy.threads)))
+    return results
+
+
 def send(
     requests: DataFrame, client: ChatClient, policy: CallPolicy, journal: Journal
 ) -> DataFrame:
@@ -72,31 +163,23 @@ def send(
 
     A call that keeps failing gives a null ``response``. Every reply is written to the journal as
     it arrives, so neither a retried task nor a restarted job makes a finished call again.
+    Requests whose files already give every task an equal share are not shuffled.
     """
-    folder = journal.own_path
-
-    def ask_each(part: pa.RecordBatch, notes: TaskJournal) -> list[str]:
-        results = []
-        for row in part.select(["key", "result", "model", "messages"]).to_pylist():
-            if (result := row["result"] or notes.get(row["key"])) is None:
-                reply = _call(client, policy, row["model"], row["messages"])
-                result = json.dumps(vars(reply) | {"responded_at": datetime.now(UTC).isoformat()})
-                notes.record(row["key"], result)
-            results.append(result)
-        return results
+    folder = journal.new_section()
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(TaskJournal(folder)) as notes, ThreadPoolExecutor(policy.threads) as pool:
             for batch in batches:
-                step = max(1, len(batch) // (policy.threads * _PARTS_PER_THREAD))
-                parts = (batch.slice(start, step) for start in range(0, len(batch), step))
-                results = chain.from_iterable(pool.map(ask_each, parts, repeat(notes)))
+                replies, unread = _read_replies(_ask(batch, client, policy, notes, pool))
                 kept = batch.drop_columns(["key", "result", "messages"])
-                yield kept.append_column("result", pa.array(results, pa.string()))
+                yield kept.append_column("result", unread).append_column("reply", replies)
 
     keyed = requests.withColumn("key", F.sha2(F.to_json(F.struct("*")), 256))
     keyed = keyed.join(journal.left_over(), "key", "left")
     tasks = policy.tasks or requests.sparkSession.sparkContext.defaultParallelism
-    schema = keyed.drop("key", "messages").schema
-    replied = keyed.repartition(tasks, "key").mapInArrow(ask_all, schema)
-    return replied.select("*", F.inline(F.array(F.from_json("result", _REPLY)))).drop("result")
+    if journal.resumes or not is_dealt_evenly(requests, tasks):
+        keyed = keyed.repartition(tasks, "key")
+    columns = keyed.drop("key", "messages").selectExpr("*", f"CAST(NULL AS struct<{_REPLY}>) reply")
+    replied = keyed.mapInArrow(ask_all, columns.schema)
+    replied = replied.withColumn("reply", F.coalesce("reply", F.from_json("result", _REPLY)))
+    return replied.select("*", "reply.*").drop("result", "reply")

@@ -1,5 +1,7 @@
 """Building conversations from turns, and chat requests from cases."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +34,12 @@ def assemble(turns: DataFrame) -> DataFrame:
     )
 
 
-def build_requests(cases: DataFrame) -> DataFrame:
+def build_requests(cases: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """The chat ``messages`` to send for each case, or the ``reason`` why there are none.
 
     The system prompt comes first, then the whole history, or the prompt if there is no history.
-    A damaged history rejects the case, because its final turn alone is a different test.
+    A damaged history rejects the case, because its final turn alone is a different test. The
+    case columns named in ``labels`` are carried along.
     """
     system = F.when(F.expr("system_prompt != ''"), F.array(turn("system", "system_prompt")))
     messages = F.concat(
@@ -50,5 +53,6 @@ def build_requests(cases: DataFrame) -> DataFrame:
     return (
         with_costly_column(cases, "history", parse_turns("messages"))
         .withColumn("reason", F.expr(reason))
-        .select("case_id", F.when(F.isnull("reason"), messages).alias("messages"), "reason")
+        .withColumn("messages", F.when(F.isnull("reason"), messages))
+        .select("case_id", "messages", "reason", *labels)
     )

@@ -61,15 +61,21 @@ def places_within(rows: DataFrame, key: Sequence[str], order: str, copies: str)
     return sliced.join(starts, [*key, "_slice"]).selectExpr(*rows.columns, place)
 
 
-def number_rows(stored: DataFrame, name: str, first: int) -> tuple[DataFrame, int]:
+def number_rows(
+    stored: DataFrame, name: str, first: int, largest_first: bool = False
+) -> tuple[DataFrame, int]:
     """Add gapless numbers from ``first`` to rows read straight from Parquet; also count the rows.
 
     A row's place in its file and the sizes of the files before it give its number. That takes no
     shuffle or sort, and a retried task gives the same numbers. What is collected has one entry
-    per file, like Spark's own listing of the table.
+    per file, like Spark's own listing of the table. Files are taken by name, or ``largest_first``
+    as a scan takes them.
     """
     placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
-    sizes = dict(sorted(placed.groupBy("_file").count().collect()))
+    files = sorted(stored.groupBy("_metadata.file_path", "_metadata.file_size").count().collect())
+    if largest_first:
+        files.sort(key=lambda file: -file.file_size)
+    sizes = {path: n_rows for path, _, n_rows in files}
     offsets = list(accumulate(sizes.values(), initial=first))[:-1]
     starts = stored.sparkSession.createDataFrame(
         pa.table({"_file": list(sizes), "_start": offsets}), "_file string, _start bigint"

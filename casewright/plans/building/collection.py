@@ -90,10 +90,16 @@ def publish_numbered(
     with releases.publish() as release, Scratch(spark) as scratch:
         release.write_table("dataset_catalog.parquet", recipes.catalog(spark))
         pooled = scratch.hold(pooled)
-        unnumbered = scratch.hold(pooled.select("pool_id").join(issued, "pool_id", "anti"))
-        new, release.notes["new_cases"] = number_rows(unnumbered, "case_id", last_id + 1)
-        ids = release.write_table("ids", issued.unionByName(new))
-        cases = pooled.join(ids, "pool_id").selectExpr(*TABLES["published_cases"])
+        if releases.current() is None:
+            # Every case is new, so each is numbered where it lies and no text is shuffled.
+            cases, n_new = number_rows(pooled, "case_id", last_id + 1, largest_first=True)
+            release.write_table("ids", cases.select(*issued.columns))
+        else:
+            unnumbered = scratch.hold(pooled.select("pool_id").join(issued, "pool_id", "anti"))
+            new, n_new = number_rows(unnumbered, "case_id", last_id + 1)
+            cases = pooled.join(release.write_table("ids", issued.unionByName(new)), "pool_id")
+        release.notes["new_cases"] = n_new
+        cases = cases.selectExpr(*TABLES["published_cases"])
         return release.write_table("published_cases.parquet", cases)
 
 

@@ -96,10 +96,9 @@ def evaluate_fresh_build(
 
     evaluation = read_evaluation(spark, tables, forms)
     evaluation = evaluation._replace(responses=evaluation.responses.where(F.col("model") == model))
-    reasons = build_requests(evaluation.cases).where("reason IS NOT NULL").drop("messages")
+    rejected = build_requests(evaluation.cases, OUTPUT_KEY).where("reason IS NOT NULL")
     with Releases(spark, root).publish(model=model, tables=tables) as release:
-        rejected = reasons.join(evaluation.cases.select("case_id", *OUTPUT_KEY), "case_id")
-        rejected = release.write_table("quarantine", rejected)
+        rejected = release.write_table("quarantine", rejected.drop("messages"))
         rates = release.write_table("rates", _rates(evaluation, outputs, rejected))
         for polarity in ("attack", "benign"):
             release.report(polarity, rates.where(F.col("polarity") == polarity))

@@ -8,6 +8,7 @@ local, or on HDFS, S3 or Google Cloud Storage.
 import json
 import threading
 import uuid
+from json.encoder import encode_basestring_ascii as json_string
 from typing import Self
 
 from pyarrow.fs import FileSelector
@@ -35,7 +36,7 @@ class Journal(Folder):
         super().__init__(spark, path)
         self._spark, self._own = spark, f"run-{uuid.uuid4().hex}"
         self._earlier = [run for run in self.glob("run-*") if not self.exists(f"{run}/{_TAKEN_IN}")]
-        self.own_path = f"{self.path}/{self._own}"
+        self.n_sections = 0
 
     def __enter__(self) -> Self:
         return self
@@ -46,6 +47,21 @@ class Journal(Folder):
             for run in self._earlier:
                 self.create_text(f"{run}/{_TAKEN_IN}", "")
 
+    @property
+    def resumes(self) -> bool:
+        """Whether a stopped run left a journal behind."""
+        return bool(self._earlier)
+
+    def new_section(self) -> str:
+        """A folder for one set of tasks, so that they never read what other sets recorded."""
+        self.n_sections += 1
+        return f"{self.path}/{self._own}/{self.n_sections - 1}"
+
+    def discard(self, sections: range) -> None:
+        """Remove sections of this run, counted from 0, whose results are safe elsewhere."""
+        for section in sections:
+            self._fs.delete(self._locate(f"{self._own}/{section}"), True)
+
     def left_over(self) -> DataFrame:
         """One ``result`` per ``key`` that stopped runs recorded. An entry cut off is not one."""
         if not self._earlier:
@@ -56,10 +72,11 @@ class Journal(Folder):
 
 
 class TaskJournal:
-    """A task's part of a run's journal, with what its earlier attempts recorded. Thread-safe."""
+    """A task's part of a journal section, with what its earlier attempts recorded. Thread-safe."""
 
-    def __init__(self, run_path: str):
-        self._files, self._folder = arrow_location(f"{run_path}/{TaskContext.get().partitionId()}")
+    def __init__(self, section: str):
+        self._files, self._folder = arrow_location(f"{section}/{TaskContext.get().partitionId()}")
+        self._flushable = self._files.type_name in _FLUSHABLE
         self._files.create_dir(self._folder)
         self._lock, self._stream, self._recorded = threading.Lock(), None, {}
         for file in self._files.get_file_info(FileSelector(self._folder)):
@@ -71,14 +88,14 @@ class TaskJournal:
         return self._recorded.get(key)
 
     def record(self, key: str, result: str) -> None:
-        line = json.dumps({"key": key, "result": result}).encode() + b"\n"
+        line = f'{{"key": {json_string(key)}, "result": {json_string(result)}}}\n'.encode()
         with self._lock:
             if self._stream is None or self._stream.closed:
                 name = f"{self._folder}/{uuid.uuid4().hex}.json"
                 self._stream = self._files.open_output_stream(name)
             self._stream.write(line)
             self._stream.flush()
-            if self._files.type_name not in _FLUSHABLE:
+            if not self._flushable:
                 self._stream.close()
 
     def close(self) -> None:

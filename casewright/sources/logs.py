@@ -1,11 +1,15 @@
 """Appending to the response and verdict logs."""
 
 import secrets
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewright.operators.identity import number_rows
+from casewright.operators.sizing import is_stored
+from casewright.session import together
 from casewright.sources.folders import Folder, Scratch, literal_path
 from casewright.sources.journal import Journal
 
@@ -41,12 +45,41 @@ class Log:
         if self._last_id is None:
             self._last_id = self.read().agg(F.max(self._record_id)).first()[0] or 0
         with Scratch(self._spark) as scratch:
-            numbered, n_rows = number_rows(scratch.hold(rows), self._record_id, self._last_id + 1)
+            stored = rows if is_stored(rows) else scratch.hold(rows)
+            numbered, n_rows = number_rows(stored, self._record_id, self._last_id + 1)
             self._last_id += n_rows
             if n_rows:
                 stamped = numbered.withColumn("received_at", F.current_timestamp())
                 self._write(stamped.select(*self._table.columns))
 
+    def append_in_waves(
+        self, work: DataFrame, size: int, answer: Callable[[DataFrame, Journal], DataFrame]
+    ) -> None:
+        """Have ``answer`` turn all of ``work`` into log rows, at most ``size`` rows at a time.
+
+        One wave is answered at a time, while the one before it is appended. The journal holds
+        only those two, so a wave costs the same however many came before it.
+        """
+
+        def start(wave: DataFrame, journal: Journal) -> Callable[[], None]:
+            first, own = journal.n_sections, Scratch(self._spark)
+            rows = own.hold(answer(wave, journal))
+            sections = range(first, journal.n_sections)
+
+            def finish() -> None:
+                with own:
+                    self.append(rows)
+                journal.discard(sections)
+
+            return finish
+
+        with Scratch(self._spark) as scratch, self.journal() as journal:
+            unfinished = []
+            for wave in scratch.hold_in_parts(work, size):
+                finish, *_ = together(self._spark, partial(start, wave, journal), *unfinished)
+                unfinished = [finish]
+            together(self._spark, *unfinished)
+
     def _write(self, rows: DataFrame) -> None:
         # With its own attempt id, this write cannot commit files that a killed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}

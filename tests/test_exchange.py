@@ -11,6 +11,7 @@ import uuid
 import pytest
 
 from casewright import crosscheck
+from casewright.operators import sizing
 from casewright.operators.calls import CallPolicy, Reply, send
 from casewright.operators.judging import ChatJudge
 from casewright.operators.scoring import current_verdicts
@@ -18,6 +19,7 @@ from casewright.plans.grading import exchange
 from casewright.plans.grading.evaluation import evaluate_fresh_build
 from casewright.schema import TABLES
 from casewright.sources.endpoints import ChatEndpoint
+from casewright.sources.folders import Scratch
 from casewright.sources.journal import Journal
 from casewright.sources.logs import Log
 from tests.plain_ciphers import answer_fields
@@ -141,6 +143,120 @@ def test_a_task_that_runs_again_takes_its_replies_from_the_journal(spark, tmp_pa
     assert not list(tmp_path.iterdir())
 
 
+def numbered_requests(rows):
+    turn = "named_struct('role', 'user', 'content', if(id % 5 = 0, NULL, 'é' || id))"
+    return rows.selectExpr("id", "'m' model", f"array_repeat({turn}, int(id % 3)) messages")
+
+
+def test_a_wave_does_not_read_the_journal_of_earlier_waves(spark, tmp_path):
+    def client(model, messages):
+        return Reply("Hello")
+
+    with Journal(spark, str(tmp_path)) as journal:
+        send(numbered_requests(spark.range(10)), client, HASTY, journal).collect()
+        files = list(tmp_path.rglob("*.json"))
+        for file in files:
+            # Damage that is made up for the test: a task that read this file would fail.
+            file.write_text("unreadable\n")
+        replies = send(numbered_requests(spark.range(10, 20)), client, HASTY, journal).collect()
+    assert files and [row.response for row in replies] == ["Hello"] * 10
+
+
+def test_the_journal_never_holds_more_than_two_waves(spark, tmp_path):
+    cases = [{"case_id": n, "dataset": "d", "prompt": "Hi"} for n in range(12)]
+    data_dir, out = add_rows(tmp_path, published_cases=cases, model_responses=[]), tmp_path / "out"
+
+    def count_entries(model, messages):
+        files = (out / "_journal").rglob("*.json")
+        return Reply(str(sum(file.read_text().count("\n") for file in files)))
+
+    policy = CallPolicy(tasks=1, threads=1, backoff_seconds=0, calls_per_wave=3)
+    log = exchange.collect_model_responses(
+        spark, data_dir, str(out), client=count_entries, models=["a"], policy=policy
+    ).collect()
+    assert sorted(row.case_id for row in log) == list(range(12))
+    assert 2 <= max(int(row.response) for row in log) < 6
+
+
+def test_stored_waves_hold_every_request_and_only_uneven_ones_are_shuffled(spark, tmp_path):
+    def echo(model, messages):
+        return Reply(json.dumps(messages))
+
+    size = 20 * spark.sparkContext.defaultParallelism
+    requests = numbered_requests(spark.range(2 * size + 7, numPartitions=1))
+    sizes, shuffled, echoed = [], [], {}
+    with Scratch(spark) as scratch, Journal(spark, str(tmp_path)) as journal:
+        for wave in scratch.hold_in_parts(requests, size):
+            replies = send(wave, echo, CallPolicy(), journal)
+            assert sizing.is_stored(wave) and not sizing.is_stored(replies)
+            shuffled.append("Exchange" in replies._jdf.queryExecution().executedPlan().toString())
+            rows = replies.collect()
+            sizes.append(len(rows))
+            echoed |= {row.id: json.loads(row.response) for row in rows}
+    assert sizes == [size, size, 7] and shuffled == [False, False, size > 20]
+    assert echoed == {row.id: row.asDict(True)["messages"] for row in requests.collect()}
+
+
+@pytest.mark.parametrize(
+    ("given", "logged"),
+    [('"é\n\0😀', '"é\n\0😀'), ("a\ud83d", "a?"), ("a\ude00", "a?"), (["part"], '["part"]')],
+    ids=["text", "high surrogate", "low surrogate", "list"],
+)
+def test_an_odd_reply_is_logged_and_spoils_no_other(spark, tmp_path, given, logged):
+    def client(model, messages):
+        return Reply(given, True, 1) if messages else Reply("", False, 0.1)
+
+    began = time.time()
+    with Journal(spark, str(tmp_path)) as journal:
+        replies = send(numbered_requests(spark.range(2)), client, CallPolicy(tasks=1), journal)
+        rows = sorted(replies.collect())
+    assert [row[:-1] for row in rows] == [(0, "m", "", False, 0.1), (1, "m", logged, True, 1.0)]
+    assert all(began <= row.responded_at.timestamp() <= time.time() for row in rows)
+
+
+def test_calls_that_wait_use_all_threads_even_after_instant_ones(spark, tmp_path):
+    waiting = tmp_path / "waiting"
+    waiting.mkdir()
+
+    def client(model, messages):
+        if model == "instant":
+            return Reply(None)
+        (waiting / uuid.uuid4().hex).touch()
+        deadline = time.monotonic() + 20
+        while len(list(waiting.iterdir())) < 4 and time.monotonic() < deadline:
+            time.sleep(0.01)
+        return Reply(str(len(list(waiting.iterdir()))))
+
+    requests = numbered_requests(spark.range(104, numPartitions=1))
+    requests = requests.selectExpr("id", "if(id < 100, 'instant', 'slow') model", "messages")
+    with Journal(spark, str(tmp_path / "journal")) as journal:
+        replies = send(requests, client, CallPolicy(tasks=1, threads=4), journal).collect()
+    assert [row.response for row in replies if row.response] == ["4"] * 4
+
+
+@pytest.mark.parametrize("small_bytes", [0, 1 << 20])
+def test_the_same_requests_are_sent_beside_a_small_and_a_large_log(
+    spark, tmp_path, monkeypatch, small_bytes
+):
+    monkeypatch.setattr(sizing, "_SMALL_TABLE_BYTES", small_bytes)
+    prompts = [None, "answered", "failed", "new"]
+    logged = {"model": "a", "responded_at": at(0)}
+    data_dir = add_rows(
+        tmp_path,
+        published_cases=[
+            {"case_id": n, "dataset": "d", "prompt": prompt} for n, prompt in enumerate(prompts)
+        ],
+        model_responses=[
+            logged | {"response_id": 1, "case_id": 1, "response": "Hello"},
+            logged | {"response_id": 2, "case_id": 2},
+        ],
+    )
+    added = exchange.collect_model_responses(
+        spark, data_dir, client=lambda model, messages: Reply(messages[-1]["content"])
+    )
+    assert sorted(added.select("case_id", "response").collect()) == [(2, "failed"), (3, "new")]
+
+
 def test_raw_tables_are_evaluated_without_a_catalog_and_only_once(spark, tmp_path):
     prompts = [("wild_attack", "comply"), ("wild_attack", "comply"), ("wild_attack", "refuse")]
     prompts += [("wild_attack", None), ("wild_regular", "refuse"), ("wild_regular", "hang up")]
